@@ -1,0 +1,48 @@
+"""Splitting comma-separated text into records and fields.
+
+Spark's CSV reader applies one header to every file and hides how many fields a record had, so it can
+neither read deliveries whose layouts differ nor audit them. Quoting must be well formed: a field that
+holds a quote, comma or line break is quoted, and its own quotes are doubled. Backslashes mean nothing.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Possessive repeats keep matching linear and off the stack, however long a field is.
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
+_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+_PADDING = r"(?U)^[\s\x{FEFF}]+|\s+$"
+
+
+def records(text: Column) -> Column:
+    """A file's records, header included. They end at LF or CRLF outside quotes; empty lines are none."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def first_record(text: Column) -> Column:
+    """A file's header record, or null if it has none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
+
+
+def raw_fields(record: Column) -> Column:
+    """A record's fields as written, so that only those a query uses need to be unquoted."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+
+
+def field_value(raw_field: Column) -> Column:
+    """The text that a field stands for, or null if it is empty, quoted or not."""
+    inside = raw_field.substr(F.lit(2), F.length(raw_field) - 2)
+    return (
+        F.when(raw_field.isin("", '""'), None)
+        .when(raw_field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
+        .otherwise(raw_field)
+    )
+
+
+def header_names(header: Column) -> Column:
+    """The column names in a header record, without quotes, padding or a byte-order mark."""
+
+    def trimmed(text: Column) -> Column:
+        return F.regexp_replace(text, _PADDING, "")
+
+    return F.transform(raw_fields(header), lambda name: trimmed(field_value(trimmed(name))))

@@ -1,0 +1,9 @@
+"""Sets of weekly partitions, each named by the ISO date of its Monday."""
+
+from datetime import date, timedelta
+
+
+def with_neighbours(weeks: set[str], before: bool = False, after: bool = False) -> set[str]:
+    """The weeks together with the one ``before`` or ``after`` each."""
+    shifts = range(-int(before), int(after) + 1)
+    return {str(date.fromisoformat(week) + timedelta(weeks=shift)) for week in weeks for shift in shifts}
