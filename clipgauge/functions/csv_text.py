@@ -8,9 +8,9 @@ holds a quote, comma or line break is quoted, and its own quotes are doubled. Ba
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive repeats keep matching linear and off the stack, however long a field is.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
-_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+# The groups repeat possessively, which keeps matching linear and off the stack however long a field is.
+_RECORD = r'(?:[^"\r\n]+|"[^"]*"|\r(?!\n))++'
+_FIELD = r'((?:"[^"]*")*+[^,]*),'
 _PADDING = r"(?U)^[\s\x{FEFF}]+|\s+$"
 
 

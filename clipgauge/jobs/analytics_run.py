@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipgauge.jobs.report_export import read_deliveries, write_outputs
-from clipgauge.operators.reuse import checkpoint, side_by_side
+from clipgauge.operators.reuse import checkpoint, materialise, side_by_side
 from clipgauge.operators.sampling import sample_rows
 from clipgauge.plans.categories import category_labels
 from clipgauge.plans.quality import bad_title_count
@@ -69,7 +69,7 @@ def activity_join_sizes(viewers: DataFrame, actions: DataFrame) -> DataFrame:
 
 def _report_statistics(spark: SparkSession, csv_path: str, out_dir: str) -> dict[str, int]:
     # The clean rows are checkpointed as Parquet, so that each consumer reads only its own columns.
-    readings = write_snapshot(read_deliveries(spark, csv_path, out_dir), scratch_folder(spark, "clean-rows"))
+    readings = materialise(read_deliveries(spark, csv_path, out_dir))
     _, counts, sampled_rows, distinct_words, category_ids = side_by_side(
         spark,
         [

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipgauge.functions.periods import week_start
-from clipgauge.operators.enrichment import dated, has_audience, identified
+from clipgauge.operators.enrichment import dated, filter_min_views, identified
 from clipgauge.operators.ranking import greatest_row
 from clipgauge.plans.deliveries import conform_exports
 from clipgauge.plans.readings import load_readings
@@ -40,7 +40,7 @@ class DailyStats:
 
     def merge(self, delivered: DataFrame) -> None:
         """Update and insert from cleaned readings that carry their delivery's ``export_id`` and ``arrived_at``."""
-        usable = dated(identified(delivered.where(has_audience())))
+        usable = dated(identified(filter_min_views(delivered)))
         self._table.upsert(_winning_rows(usable), _winning_rows)
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from clipgauge.functions.parsing import is_switched_on
 from clipgauge.functions.periods import month_start
-from clipgauge.operators.enrichment import has_audience, identified, with_stats_day
+from clipgauge.operators.enrichment import filter_min_views, identified, with_stats_day
 from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.skew import find_hot_keys, salted_join
 from clipgauge.plans.readings import load_readings
@@ -23,7 +23,7 @@ _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 def monthly_rows(readings: DataFrame) -> DataFrame:
     """The readings with enough views, each with the ``stats_month`` of its day, null if that is unknown."""
-    kept = with_stats_day(readings.where(has_audience()))
+    kept = with_stats_day(filter_min_views(readings))
     return kept.withColumn("stats_month", month_start(F.col("stats_day"))).drop("stats_day")
 
 

@@ -1,17 +1,13 @@
 """Channel totals kept current load by load, without reading earlier loads again."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipgauge.operators.cleaning import clean
 from clipgauge.operators.enrichment import audience_readings
 from clipgauge.plans.reports import channel_totals
-from clipgauge.sources.backfill import split_into_loads
-from clipgauge.sources.folders import join_path, scratch_folder
 from clipgauge.sources.stored_table import StoredTable
-from clipgauge.sources.tables import SCHEMAS
+from clipgauge.streaming.job import StreamJob
 
 _SCHEMA = (
     "channel_title string, total_views bigint, total_engagement bigint, avg_engagement_rate double, num_videos bigint"
@@ -29,24 +25,28 @@ def combine_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def update_channel_totals(spark: SparkSession, loads: Mapping[str, Sequence[str]], path: str) -> DataFrame:
-    """Add named loads of raw Parquet statistics to the totals stored at ``path``, and return those.
+class ChannelTotals(StreamJob):
+    """Stored totals that a scheduled run brings up to date with the files that have landed since the last.
 
-    A load is committed together with its name. One that was added before is skipped unread, so a replay
-    changes nothing and a restart continues with the first load that did not finish.
+    Spark's file source keeps track of which files make up which load. The totals are committed together
+    with the load's name, so a replay changes nothing and a restart continues with the unfinished load.
     """
-    totals = StoredTable(spark, path, _SCHEMA)
-    for name, files in loads.items():
-        if not totals.has_load(name):
-            raw = spark.read.schema(SCHEMAS["video_stats"]).parquet(*files)
-            added = channel_totals(audience_readings(clean(raw)))
-            totals.replace(totals.partitions(), combine_totals(totals.read().unionByName(added)), name)
-    return totals.read()
+
+    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+        super().__init__(spark, out_dir)
+        self._totals = StoredTable(spark, self.path("totals"), _SCHEMA)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return audience_readings(clean(stream)).select("channel_title", "views", "engagement", "engagement_rate")
+
+    def apply(self, batch: DataFrame, load: str) -> None:
+        updated = combine_totals(self._totals.read().unionByName(channel_totals(batch)))
+        self._totals.replace(self._totals.partitions(), updated, load)
+
+    def result(self) -> DataFrame:
+        return self._totals.read()
 
 
 def run_incremental_channel_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the stored channel totals from ``video_stats``, one load at a time."""
-    out_dir = out_dir or scratch_folder(spark, "channel-totals")
-    backfill = split_into_loads(spark, data_dir, "video_stats", out_dir)
-    loads = {f"load-{number}": files for number, files in enumerate(backfill.loads)}
-    return update_channel_totals(spark, loads, join_path(out_dir, "totals"))
+    return ChannelTotals(spark, out_dir).backfill(data_dir, "video_stats")

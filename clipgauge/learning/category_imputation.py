@@ -34,7 +34,8 @@ def described_videos(readings: DataFrame, buckets: int) -> DataFrame:
 def impute_categories(readings: DataFrame, features: int = 2**16) -> DataFrame:
     """Every video's usual category, if any, beside the guess of a naive Bayes model trained on 80% of those."""
     known = main_categories(readings).withColumnRenamed("category_id", "known_category")
-    videos = with_split_name(described_videos(readings, 16 * features).join(known, "video_id", "left"), keys=["video_id"])
+    described = described_videos(readings, 16 * features)
+    videos = with_split_name(described.join(known, "video_id", "left"), keys=["video_id"])
     side = F.when(F.col("known_category").isNull(), "unlabelled").otherwise(F.col("split_name"))
     videos = checkpoint(videos.withColumn("split_name", side))
     shown = ["video_id", "known_category", "split_name"]
@@ -44,7 +45,8 @@ def impute_categories(readings: DataFrame, features: int = 2**16) -> DataFrame:
         return videos.select(*shown, F.lit(None).cast("int").alias("predicted_category"))
     videos = with_features(videos, max(1, min(features, _MAX_WEIGHTS // len(labels.labels))))
     model = NaiveBayes(modelType="complement").fit(labels.transform(videos.where(is_training())))
-    guesses = IndexToString(inputCol="prediction", outputCol="guess", labels=labels.labels).transform(model.transform(videos))
+    naming = IndexToString(inputCol="prediction", outputCol="guess", labels=labels.labels)
+    guesses = naming.transform(model.transform(videos))
     return guesses.select(*shown, F.col("guess").cast("int").alias("predicted_category"))
 
 

@@ -14,4 +14,5 @@ def descriptive_words() -> Column:
 
 def with_features(rows: DataFrame, size: int) -> DataFrame:
     """Replace the array ``terms`` with ``features``, a presence vector. Hashing needs no vocabulary."""
-    return HashingTF(numFeatures=size, binary=True, inputCol="terms", outputCol="features").transform(rows).drop("terms")
+    hashing = HashingTF(numFeatures=size, binary=True, inputCol="terms", outputCol="features")
+    return hashing.transform(rows).drop("terms")

@@ -8,7 +8,7 @@ cheaper than the last (Bögeholz, Brand and Todor, "In-database connected compon
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipgauge.operators.reuse import checkpoint
+from clipgauge.operators.reuse import checkpoint, materialise
 from clipgauge.operators.skew import HotKeys, find_hot_keys, salted_join
 
 
@@ -33,8 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
+    """Kept as a table, because a checkpoint would inherit a size estimate that is cubed at every step."""
     links = edges.where(F.col("a") != F.col("b"))
-    return checkpoint(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return materialise(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:

@@ -18,6 +18,11 @@ def has_audience(min_views: int = MIN_VIEWS) -> Column:
     return F.col("views") >= min_views
 
 
+def filter_min_views(readings: DataFrame, min_views: int = MIN_VIEWS) -> DataFrame:
+    """The readings with at least ``min_views`` views. Those whose count was unreadable have none."""
+    return readings.where(has_audience(min_views))
+
+
 def enrich(readings: DataFrame, categories: Mapping[int, str] = CATEGORY_NAMES) -> DataFrame:
     """Append engagement, its rate, the publishing hour and weekday, and the category's name."""
     reactions = engagement(F.col("likes"), F.col("comment_count"))
@@ -34,7 +39,7 @@ def enrich(readings: DataFrame, categories: Mapping[int, str] = CATEGORY_NAMES)
 
 def audience_readings(readings: DataFrame, min_views: int = MIN_VIEWS) -> DataFrame:
     """The rows that reports are made from: readings with at least ``min_views`` views, enriched."""
-    return enrich(readings.where(has_audience(min_views)))
+    return enrich(filter_min_views(readings, min_views))
 
 
 def identified(readings: DataFrame) -> DataFrame:
@@ -42,6 +47,11 @@ def identified(readings: DataFrame) -> DataFrame:
     return readings.where(is_filled("video_id"))
 
 
+def non_empty_titles(rows: DataFrame) -> DataFrame:
+    """The rows that have a title, be it only white space."""
+    return rows.where(is_filled("title"))
+
+
 def with_stats_day(readings: DataFrame) -> DataFrame:
     """Append ``stats_day``, the day of the reading, or null where ``trending_date`` is unreadable."""
     return readings.withColumn("stats_day", calendar_day(F.col("trending_date")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipgauge.operators.reuse import checkpoint
+from clipgauge.operators.skew import lookup_join
 
 Order = Sequence[Column | str]
 
@@ -57,7 +58,7 @@ def rank_within(rows: DataFrame, by: Sequence[str], order: Order, total: str | N
     weight = F.col(total) if total else F.lit(0)
     group = Window.partitionBy(*(F.col("_slice")[name] for name in by))
     earlier = group.orderBy("_slice._partition").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (
+    slices = checkpoint(
         sliced.groupBy("_slice")
         .agg(F.count("*").alias("size"), F.sum(weight).alias("weight"), F.min("_row").alias("_first_row"))
         .select(
@@ -74,7 +75,7 @@ def rank_within(rows: DataFrame, by: Sequence[str], order: Order, total: str | N
     if total:
         so_far = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
         added += [(F.col("_weight_before") + F.sum(weight).over(so_far)).alias("running_total"), "group_total"]
-    return sliced.join(slices, "_slice").select(*rows.columns, *added)
+    return lookup_join(sliced, slices, "_slice", hot={}).select(*rows.columns, *added)
 
 
 def ranked_quantile(value: str, fraction: float) -> Column:

@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from clipgauge.sources.folders import is_finished, shared_folder
+from clipgauge.sources.folders import is_finished, scratch_folder, shared_folder
 from clipgauge.sources.sinks import write_snapshot
 
 Result = TypeVar("Result")
@@ -45,6 +45,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: readers can skip columns, and the planner sees its true size."""
+    return write_snapshot(rows, scratch_folder(rows.sparkSession, "table"))
+
+
 def resume_or_build(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table saved in ``folder``, which unlike a plain checkpoint outlives the application.
 

@@ -18,6 +18,8 @@ DEFAULT_ROWS_PER_TASK = 250_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 8 * 2**20
 _SAMPLED_ROWS_PER_LANE = 100
+# Lanes are hashed to tasks, and two or three might well end up in the same one.
+_MIN_LANES = 16
 
 Keys = str | Sequence[str]
 HotKeys = dict[int, int]
@@ -50,7 +52,7 @@ def find_hot_keys(rows: DataFrame, *key_sets: Keys) -> HotKeys:
         .orderBy(F.desc("lanes"))
         .limit(MAX_HOT_KEYS)
     )
-    return {key.key_hash: math.ceil(key.lanes) for key in heaviest.collect()}
+    return {key.key_hash: max(_MIN_LANES, math.ceil(key.lanes)) for key in heaviest.collect()}
 
 
 class Lanes:
@@ -97,7 +99,9 @@ def salted_join(
     return lanes.dealt.join(lanes.copied(lookup), lanes.on, how).drop("_lane")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join a table that ought to be tiny. It is measured first: broadcast if it is, salted if it is not.
 
     This spares ``facts`` both the sample and the shuffle in the usual case. ``lookup`` is read twice.
@@ -105,4 +109,4 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), _names(on), how)
-    return salted_join(facts, lookup, on, how)
+    return salted_join(facts, lookup, on, how, hot)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clipgauge.functions.measures import engagement
 from clipgauge.functions.parsing import is_filled
 from clipgauge.operators.components import connected_components
-from clipgauge.operators.enrichment import MIN_VIEWS, dated, has_audience
+from clipgauge.operators.enrichment import MIN_VIEWS, dated, filter_min_views, has_audience
 from clipgauge.operators.ranking import rank_within, ranked_quantile
 from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.skew import salted_join
@@ -18,7 +18,7 @@ from clipgauge.sources.tables import load_table
 def channel_scorecard(readings: DataFrame, min_views: int = MIN_VIEWS) -> DataFrame:
     """Channel figures from each video's latest reading only, so that running totals count once."""
     reactions = engagement(F.col("likes"), F.col("comment_count")).alias("engagement")
-    videos = latest_video_stats(readings).where(has_audience(min_views))
+    videos = filter_min_views(latest_video_stats(readings), min_views)
     ranked = rank_within(
         videos.select("channel_title", "video_id", "views", reactions), ["channel_title"], ["views", "video_id"]
     )

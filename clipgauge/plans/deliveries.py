@@ -14,7 +14,7 @@ from clipgauge.sources.csv_files import CsvFiles
 from clipgauge.sources.csv_layout import EXPORT_LAYOUT, absent_names
 from clipgauge.sources.exports import export_id_of, restore_exports
 from clipgauge.sources.folders import join_path, scratch_folder
-from clipgauge.sources.sinks import write_report
+from clipgauge.sources.sinks import write_csv
 from clipgauge.sources.tables import STATS_COLUMNS, load_table
 
 REJECTED_FILES_NAME = "rejected_files.csv"
@@ -25,7 +25,7 @@ _log = logging.getLogger(__name__)
 def report_rejected_files(headers: DataFrame, out_dir: str) -> None:
     """Save the list of files that are empty or lack a required column, so that none is lost unnoticed."""
     path = join_path(out_dir, REJECTED_FILES_NAME)
-    write_report(EXPORT_LAYOUT.rejections(headers), path, [F.asc("file")], single_file=False)
+    write_csv(EXPORT_LAYOUT.rejections(headers).hint("rebalance"), path)
     _log.info("Files that gave no rows are listed in %s", path)
 
 

@@ -75,7 +75,8 @@ def approx_frequent_words(rows: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy("lane")
         .agg(F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"), F.count("*").alias("words"))
     )
-    merged = lanes.agg(
+    # Grouped by a constant, because an ungrouped merge fails on a task that gets no sketch.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("words").alias("total_words")
     )
     return (

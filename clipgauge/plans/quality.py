@@ -26,14 +26,14 @@ def bad_title_count(readings: DataFrame, min_views: int = MIN_VIEWS) -> DataFram
     )
 
 
-def _is_invalid(name: str) -> Column:
-    """Whether a raw value is there but not in a form that cleaning accepts."""
+def _is_valid(name: str) -> Column:
+    """Whether a raw value that is not null has a form that cleaning accepts."""
     text = F.col(name)
     if name in FLAG_COLUMNS:
-        return text.isNotNull() & ~text.isin("True", "False")
+        return text.isin("True", "False")
     if name == "publish_time":
-        return text.isNotNull() & wall_clock_time(text).isNull()
-    return text.isNotNull() & whole_number(text, "bigint" if name in COUNT_COLUMNS else "int").isNull()
+        return wall_clock_time(text).isNotNull()
+    return whole_number(text, "bigint" if name in COUNT_COLUMNS else "int").isNotNull()
 
 
 def coercion_audit(raw: DataFrame, min_views: int = MIN_VIEWS) -> DataFrame:
@@ -43,27 +43,29 @@ def coercion_audit(raw: DataFrame, min_views: int = MIN_VIEWS) -> DataFrame:
     silently enter the averages.
     """
     is_kept = F.coalesce(whole_number(F.col("views")), F.lit(0)) >= min_views
-    verdicts = {
-        name: F.when(F.col(name).isNull(), "null").when(_is_invalid(name), "invalid").otherwise("valid")
-        for name in CLEANED_COLUMNS
-    }
-    judged = raw.select(is_kept.alias("is_kept"), *(verdict.alias(name) for name, verdict in verdicts.items()))
+    validity = (F.when(F.col(name).isNotNull(), _is_valid(name)).alias(name) for name in CLEANED_COLUMNS)
+    patterns = raw.groupBy(is_kept.alias("is_kept"), *validity).count()
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
     tallies = (
         F.struct(
             F.lit(name).alias("column_name"),
-            *(F.count_if(F.col(name) == kind).alias(f"{kind}_values") for kind in ("null", "valid", "invalid")),
-            F.count_if(F.col("is_kept") & (F.col(name) != "valid")).alias("reaching_reports"),
+            rows_where(F.col(name).isNull()).alias("null_values"),
+            rows_where(F.col(name)).alias("valid_values"),
+            rows_where(~F.col(name)).alias("invalid_values"),
+            rows_where(F.col("is_kept") & ~F.col(name).eqNullSafe(True)).alias("reaching_reports"),
         )
         for name in CLEANED_COLUMNS
     )
-    return judged.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    return patterns.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
 def invalid_rows(raw: DataFrame) -> DataFrame:
-    """The raw rows that hold an invalid value, with the columns at fault as ``invalid_columns``."""
-    faults = F.array_compact(F.array(*(F.when(_is_invalid(name), name) for name in CLEANED_COLUMNS)))
-    is_faulty = F.greatest(*map(_is_invalid, CLEANED_COLUMNS))
-    return raw.where(is_faulty).withColumn("invalid_columns", faults)
+    """The raw rows that hold an invalid value, with the columns at fault listed in ``invalid_columns``."""
+    faults = F.concat_ws(",", *(F.when(F.col(name).isNotNull() & ~_is_valid(name), name) for name in CLEANED_COLUMNS))
+    return raw.withColumn("invalid_columns", faults).where(F.col("invalid_columns") != "")
 
 
 def run_bad_title_count(spark: SparkSession, data_dir: str) -> DataFrame:

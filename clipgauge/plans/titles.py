@@ -7,10 +7,9 @@ are counted over the audience readings, like the reports.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipgauge.functions.parsing import is_filled
 from clipgauge.functions.periods import week_start
 from clipgauge.functions.text import keywords, tag_set, words
-from clipgauge.operators.enrichment import dated
+from clipgauge.operators.enrichment import dated, non_empty_titles
 from clipgauge.operators.overlap import overlapping_pairs
 from clipgauge.operators.ranking import top_overall, top_per_group
 from clipgauge.operators.reuse import checkpoint
@@ -21,7 +20,7 @@ from clipgauge.sources.tables import load_table
 
 def title_words(rows: DataFrame) -> DataFrame:
     """One ``word`` row per occurrence in a title."""
-    return rows.where(is_filled("title")).select(F.explode(words(F.col("title"))).alias("word"))
+    return non_empty_titles(rows).select(F.explode(words(F.col("title"))).alias("word"))
 
 
 def word_counts(rows: DataFrame) -> DataFrame:

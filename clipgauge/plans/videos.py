@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clipgauge.functions.measures import engagement_rate
-from clipgauge.functions.parsing import is_filled
-from clipgauge.operators.enrichment import dated, identified, with_stats_day
+from clipgauge.operators.enrichment import dated, identified, non_empty_titles, with_stats_day
 from clipgauge.operators.ranking import greatest_row, rank_within, top_overall
+from clipgauge.operators.reuse import checkpoint
+from clipgauge.operators.skew import lookup_join
 from clipgauge.plans.readings import load_audience, load_readings
 
 # What makes one reading later than another; the columns after the day settle differing readings of one day.
@@ -79,20 +80,21 @@ def trending_streaks(readings: DataFrame) -> DataFrame:
 def daily_rank_moves(audience: DataFrame, k: int = 100) -> DataFrame:
     """Each day's ``k`` most engaging videos and where they stood the day before, even far down the list."""
     days = daily_peaks(audience).drop("views")
-    placed = rank_within(days, ["stats_day"], [F.desc("engagement"), "video_id"])
-    follows = F.datediff("stats_day", F.lag("stats_day").over(_history())) == 1
-    previous_place = F.when(follows, F.lag("place").over(_history()))
-    return (
-        placed.withColumn("place", F.col("place").cast("int"))
-        .select("stats_day", "place", "video_id", "engagement", previous_place.alias("previous_place"))
-        .where(F.col("place") <= k)
-        .withColumn("places_gained", F.col("previous_place") - F.col("place"))
+    chart = rank_within(days, ["stats_day"], [F.desc("engagement"), "video_id"]).select(
+        "stats_day", F.col("place").cast("int"), "video_id", "engagement"
     )
+    leaders = checkpoint(chart.where(F.col("place") <= k))
+
+    entry = ["stats_day", "video_id"]
+    day_before = chart.select(F.date_add("stats_day", 1), "video_id", "place").toDF(*entry, "previous_place")
+    previous = lookup_join(day_before, leaders.select(*entry), entry, hot={})
+    gained = F.col("previous_place") - F.col("place")
+    return leaders.join(previous, entry, "left").select(*chart.columns, "previous_place", gained.alias("places_gained"))
 
 
 def title_history(readings: DataFrame) -> DataFrame:
     """Each video's titles in order, valid from one day up to the first day of the next title."""
-    titled = dated(identified(readings)).where(is_filled("title"))
+    titled = non_empty_titles(dated(identified(readings)))
     days = titled.groupBy("video_id", "stats_day").agg(F.max("title").alias("title"))
     is_new = ~F.col("title").eqNullSafe(F.lag("title").over(_history()))
     return (

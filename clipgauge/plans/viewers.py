@@ -38,7 +38,8 @@ def viewer_activity_left(viewers: DataFrame, actions: DataFrame) -> DataFrame:
 
     A left join cannot split a hot key on its right side, so the idle viewers are found separately.
     """
-    idle = salted_join(viewers.select("user_id", "user_name"), actions.select("user_id").distinct(), "user_id", "left_anti")
+    active = actions.select("user_id").distinct()
+    idle = salted_join(viewers.select("user_id", "user_name"), active, "user_id", "left_anti")
     return (
         viewer_activity_inner(viewers, actions)
         .withColumn("has_action", F.lit(True))

@@ -7,7 +7,8 @@ from clipgauge.operators.overlap import overlapping_pairs
 from clipgauge.operators.ranking import top_per_group
 from clipgauge.operators.reuse import cached, checkpoint
 from clipgauge.operators.skew import Lanes, find_hot_keys
-from clipgauge.recommender.evaluation import FAVOURITE_RATING, PAIR
+from clipgauge.recommender.evaluation import FAVOURITE_RATING
+from clipgauge.recommender.model import PAIR
 from clipgauge.recommender.training import both_sides
 from clipgauge.sources.tables import load_table
 
@@ -21,7 +22,7 @@ def rating_biases(ratings: DataFrame, sweeps: int = 10, damping: int = 10) -> Da
     """
     pairs = checkpoint(ratings.groupBy(*PAIR).agg(F.count("*").alias("votes"), F.sum("rating").alias("stars")))
     mean = pairs.agg(F.sum("stars") / F.sum("votes")).first()[0] or 0.0
-    hot = find_hot_keys(pairs, "user_id", "item_id")
+    hot = find_hot_keys(pairs, *PAIR)
     user_lanes, item_lanes = Lanes(pairs, "user_id", hot), Lanes(pairs, "item_id", hot)
 
     def laid_out(lanes: Lanes) -> DataFrame:

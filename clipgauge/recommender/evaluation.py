@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.sampling import is_training, train_test_split, with_split_name
 from clipgauge.operators.skew import find_hot_keys, salted_join
-from clipgauge.recommender.model import RatingMatrix, fit_als
+from clipgauge.recommender.model import PAIR, RatingMatrix, fit_als
 from clipgauge.recommender.retrieval import recommend
 from clipgauge.sources.tables import load_table
 
-PAIR = ("user_id", "item_id")
 FAVOURITE_RATING = 4
 
 
@@ -28,7 +27,7 @@ def rmse(prediction: Column | None = None) -> Column:
 def keyed_split(ratings: DataFrame) -> DataFrame:
     """Every rating with its side of the split. A test row ``is_cold`` if its user or item is not trained."""
     rows = with_split_name(ratings.select(*PAIR, "rating"), keys=PAIR)
-    hot = find_hot_keys(ratings, "user_id", "item_id")
+    hot = find_hot_keys(ratings, *PAIR)
     marked = rows
     for key in PAIR:
         untrained = rows.groupBy(key).agg(F.bool_and(~is_training()).alias(f"cold_{key}")).where(f"cold_{key}")
@@ -76,7 +75,8 @@ def hit_rate(ratings: DataFrame, k: int = 10) -> DataFrame:
         fans.join(model.users, "user_id", "left_semi")
         .join(lists, "user_id", "left")
         .withColumns({"recommended": F.coalesce("recommended", F.array()), "hits": F.coalesce("hits", F.lit(0))})
-        .withColumns({f"precision_at_{k}": F.col("hits") / k, f"recall_at_{k}": F.col("hits") / F.col("num_favourites")})
+        .withColumn(f"precision_at_{k}", F.col("hits") / k)
+        .withColumn(f"recall_at_{k}", F.col("hits") / F.col("num_favourites"))
     )
 
 

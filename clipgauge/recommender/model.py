@@ -3,33 +3,25 @@
 import json
 import math
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipgauge.functions.draws import SEED
 from clipgauge.operators.reuse import checkpoint, side_by_side
-from clipgauge.operators.skew import find_hot_keys, salted_join
+from clipgauge.operators.skew import HotKeys, Lanes, find_hot_keys, salted_join
+from clipgauge.recommender.least_squares import AlsSettings, fit_vectors
 from clipgauge.sources.folders import child_names, join_path, publish_note, read_note
 from clipgauge.sources.sinks import write_snapshot
 
+PAIR = ("user_id", "item_id")
+
+_NUMBER = {"user_id": "user_no", "item_id": "item_no"}
 _ID_BUCKETS = 4099
 _RATINGS_PER_BLOCK_PAIR = 20_000
 
 
-@dataclass(frozen=True)
-class AlsSettings:
-    """Training settings. With ``implicit``, a rating is a strength of interest, weighted by ``alpha``."""
-
-    rank: int = 10
-    reg_param: float = 0.1
-    iterations: int = 5
-    implicit: bool = False
-    alpha: float = 1.0
-    seed: int = SEED
-
-
 def dot_product(left: str, right: str, rank: int) -> Column:
     """The dot product of two array columns, written out so that it is compiled with its stage."""
     return F.expr(" + ".join(f"double({left}[{index}]) * {right}[{index}]" for index in range(rank)))
@@ -45,7 +37,7 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Append ``prediction`` to ``(user_id, item_id)`` rows, dropping users and items it has not seen."""
-        hot = find_hot_keys(pairs, "user_id", "item_id")
+        hot = find_hot_keys(pairs, *PAIR)
         users = self.users.select("user_id", F.col("factors").alias("user_factors"))
         items = self.items.select("item_id", F.col("factors").alias("item_factors"))
         joined = salted_join(salted_join(pairs, users, "user_id", hot=hot), items, "item_id", hot=hot)
@@ -78,54 +70,58 @@ class FactorModel:
 
 
 class RatingMatrix:
-    """Ratings renumbered to the 32-bit ids that MLlib needs, ready to be factorised any number of times."""
+    """Ratings renumbered to the 32-bit ids that MLlib needs, ready to be factorised any number of times.
+
+    MLlib gives all ratings of an id to one task. An id with too many is therefore entered under several
+    numbers, each with a share of its ratings, and gets its one vector from all of them after the training.
+    """
 
     def __init__(self, ratings: DataFrame):
-        ratings = ratings.select("user_id", "item_id", "rating")
-        self._users, self._items, hot = side_by_side(
-            ratings.sparkSession,
-            [
-                lambda: checkpoint(_numbered(ratings, "user_id", "user_no")),
-                lambda: checkpoint(_numbered(ratings, "item_id", "item_no")),
-                lambda: find_hot_keys(ratings, "user_id", "item_id"),
-            ],
-        )
-        cells = salted_join(ratings, self._users.drop("num_ratings"), "user_id", hot=hot)
-        cells = salted_join(cells, self._items.drop("num_ratings"), "item_id", hot=hot)
-        self._cells = checkpoint(cells.select("user_no", "item_no", "rating"))
+        self._spark = ratings.sparkSession
+        self._hot = find_hot_keys(ratings, *PAIR)
+        numbered = side_by_side(self._spark, [partial(_number_ids, ratings, key, self._hot) for key in PAIR])
+        self._ids = dict(zip(PAIR, numbered))
+        cells = ratings.select(*PAIR, "rating")
+        for key in PAIR:
+            lanes = Lanes(cells, key, self._hot)
+            cells = lanes.dealt.join(self._ids[key].drop("num_ratings"), lanes.on).drop(*lanes.on)
+        self._cells = checkpoint(cells)
         self.size, self.mean = self._cells.agg(F.count("*"), F.avg("rating")).first()
 
     def factorise(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Train a model. Its number of blocks follows the data, so the cluster's size does not change it."""
-        if self.size:
-            blocks = math.ceil(math.sqrt(self.size / _RATINGS_PER_BLOCK_PAIR))
-            fitted = ALS(
-                userCol="user_no",
-                itemCol="item_no",
-                rank=settings.rank,
-                regParam=settings.reg_param,
-                maxIter=settings.iterations,
-                implicitPrefs=settings.implicit,
-                alpha=settings.alpha,
-                seed=settings.seed,
-                numUserBlocks=blocks,
-                numItemBlocks=blocks,
-            ).fit(self._cells)
-            user_vectors, item_vectors = fitted.userFactors, fitted.itemFactors
-        else:
-            user_vectors = item_vectors = self._cells.select("user_no", F.array("rating"))
-
-        def with_own_ids(ids: DataFrame, vectors: DataFrame, number: str) -> DataFrame:
-            return checkpoint(ids.join(vectors.toDF(number, "factors"), number).drop(number))
-
-        users, items = side_by_side(
-            self._cells.sparkSession,
-            [
-                lambda: with_own_ids(self._users, user_vectors, "user_no"),
-                lambda: with_own_ids(self._items, item_vectors, "item_no"),
-            ],
-        )
-        return FactorModel(users, items, settings)
+        """Train a model."""
+        vectors = dict(zip(PAIR, self._train(settings)))
+        steps = [partial(self._by_own_id, key, other, vectors, settings) for key, other in (PAIR, PAIR[::-1])]
+        return FactorModel(*side_by_side(self._spark, steps), settings)
+
+    def _train(self, settings: AlsSettings) -> list[DataFrame]:
+        """The vectors of users and of items, by number. Blocks follow the data, not the size of the cluster."""
+        if not self.size:
+            return [self._cells.select(_NUMBER[key], F.array("rating").alias("factors")) for key in PAIR]
+        blocks = math.ceil(math.sqrt(self.size / _RATINGS_PER_BLOCK_PAIR))
+        fitted = ALS(
+            userCol="user_no",
+            itemCol="item_no",
+            rank=settings.rank,
+            regParam=settings.reg_param,
+            maxIter=settings.iterations,
+            implicitPrefs=settings.implicit,
+            alpha=settings.alpha,
+            seed=settings.seed,
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
+        ).fit(self._cells)
+        return [fitted.userFactors.toDF("user_no", "factors"), fitted.itemFactors.toDF("item_no", "factors")]
+
+    def _by_own_id(self, key: str, other: str, vectors: dict[str, DataFrame], settings: AlsSettings) -> DataFrame:
+        ids, number = self._ids[key], _NUMBER[key]
+        side = ids.join(vectors[key], number).select(key, "num_ratings", "factors")
+        if self._hot:
+            is_split = F.xxhash64(key).isin(list(self._hot))
+            theirs = self._cells.join(ids.where(is_split).select(key, number), number)
+            refitted = fit_vectors(theirs.join(vectors[other], _NUMBER[other]), key, vectors[other], settings)
+            side = side.where(~is_split).union(refitted)
+        return checkpoint(side)
 
 
 def fit_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -133,13 +129,17 @@ def fit_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Factor
     return RatingMatrix(ratings).factorise(settings)
 
 
-def _numbered(ratings: DataFrame, key: str, number: str) -> DataFrame:
-    """Give every id its own small number by counting within hash buckets, the same way on any layout.
+def _number_ids(ratings: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Give every id, or every lane of a hot one, its own small number by counting within hash buckets.
 
-    MLlib assigns blocks by remainder, which the prime number of buckets keeps even.
+    The numbers do not depend on the layout. MLlib assigns blocks by remainder, which a prime number of
+    buckets keeps even.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(_ID_BUCKETS))
-    position = F.row_number().over(Window.partitionBy(bucket).orderBy(key)).cast("bigint") - 1
-    fitting = (position * _ID_BUCKETS + bucket).try_cast("int")
-    ids = ratings.groupBy(key).agg(F.count("*").alias("num_ratings"))
-    return ids.withColumn(number, F.coalesce(fitting, F.raise_error(f"Too many values of {key} for 32 bits")))
+    lanes = Lanes(ratings, key, hot)
+    ids = lanes.copied(ratings.groupBy(key).agg(F.count("*").alias("num_ratings")))
+    bucket = F.pmod(F.xxhash64(*lanes.on), F.lit(_ID_BUCKETS))
+    position = F.row_number().over(Window.partitionBy(bucket).orderBy(*lanes.on)).cast("bigint") - 1
+    number = F.coalesce(
+        (position * _ID_BUCKETS + bucket).try_cast("int"), F.raise_error(f"Too many values of {key} for 32 bits")
+    )
+    return checkpoint(ids.withColumn(_NUMBER[key], number))

@@ -11,138 +11,128 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipgauge.operators.ranking import rank_within, top_per_group
 from clipgauge.operators.reuse import checkpoint, spread
-from clipgauge.operators.skew import Lanes, salted_join
-from clipgauge.recommender.model import FactorModel, dot_product
+from clipgauge.operators.skew import Lanes, find_hot_keys, salted_join
+from clipgauge.recommender.model import PAIR, FactorModel, dot_product
 
 BLOCK_SIZE = 16_384
-_USERS_PER_PRODUCT = 128
+# Few enough that their scores against one block stay in the processor's cache.
+_USERS_PER_PRODUCT = 16
 # Covers the error of single-precision scores when they are compared with the bound.
 _BOUND_MARGIN = 1.0001
 
 
-def recommend(
-    model: FactorModel, k: int, exclude: DataFrame | None = None, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def recommend(model: FactorModel, k: int, exclude: DataFrame | None = None, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``(user_id, place, item_id, score)`` for every user's ``k`` best items outside the ``exclude`` pairs."""
     length = F.sqrt(dot_product("factors", "factors", model.settings.rank)).alias("length")
     users = model.users.select("user_id", "factors", length)
-    longest_first = rank_within(model.items.select("item_id", "factors", length), [], [F.desc("length"), "item_id"])
-    index = F.col("place") - 1
-    items = checkpoint(
-        longest_first.select(
-            "item_id",
-            "factors",
-            "length",
-            F.floor(index / block_size).cast("int").alias("block"),
-            (index % block_size).cast("int").alias("slot"),
-        )
-    )
+    items = model.items.select("item_id", "factors", length)
+    schema = f"user_id {users.dtypes[0][1]}, place int, item_id {items.dtypes[0][1]}, score float"
 
-    search = _BlockSearch(items, k, exclude)
-    best = search.first_block(users)
-    ceilings = [row.length for row in items.where((F.col("slot") == 0) & (F.col("block") > 0)).select("length").collect()]
-    if not ceilings:
+    longest_first = [F.desc("length"), "item_id"]
+    first_block = items.orderBy(*longest_first).limit(block_size).toArrow()
+    best = _search_first_block(users, first_block, exclude, k, schema)
+    if len(first_block) < block_size:
         return best
 
     best = checkpoint(best)
     bars = best.where(F.col("place") == k).select("user_id", F.col("score").alias("bar"))
-    challengers = search.further_blocks(_blocks_in_reach(users.join(bars, "user_id", "left"), ceilings))
+    numbered = rank_within(items, [], longest_first).withColumn("block", F.floor((F.col("place") - 1) / block_size))
+    blocks = numbered.where(F.col("block") > 0).select(*items.columns, F.col("block").cast("int"))
+    challengers = _search_further_blocks(users.join(bars, "user_id", "left"), blocks, exclude, k, schema)
     merged = top_per_group(best.union(challengers).drop("place"), ["user_id"], [F.desc("score"), "item_id"], k)
     return merged.select(*best.columns)
 
 
-def _blocks_in_reach(users: DataFrame, ceilings: list[float]) -> DataFrame:
-    """One row per user and further ``block`` whose longest item could beat the user's ``bar``."""
-    rising = np.sort(ceilings) * _BOUND_MARGIN
-
-    @F.pandas_udf("int")
-    def blocks_longer_than(needed: pd.Series) -> pd.Series:
-        return pd.Series(len(rising) - np.searchsorted(rising, needed, side="right"))
+def _search_first_block(users: DataFrame, block: pa.Table, exclude: DataFrame | None, k: int, schema: str) -> DataFrame:
+    spark = users.sparkSession
+    shared_block, best_of = spark.sparkContext.broadcast(block), _block_scorer(k)
 
-    # Without a bar any item will do. A vector of no length scores 0 throughout, so none can beat its bar.
-    needed = F.when(F.col("bar").isNull(), -1.0).otherwise(
-        F.coalesce(F.try_divide("bar", "length"), F.lit(float("inf")))
-    )
-    reaching = users.withColumn("reach", blocks_longer_than(needed))
-    blocks = F.when(F.col("reach") > 0, F.sequence(F.lit(1), "reach"))
-    return reaching.select("user_id", "factors", F.explode(blocks).alias("block"))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from best_of(pa.table(batch), shared_block.value).to_batches()
 
+    users = spread(users, "user_id")
+    if exclude is not None:
+        in_block = exclude.select(*PAIR).join(F.broadcast(spark.createDataFrame(block.select(["item_id"]))), "item_id")
+        users = _with_hidden(users, in_block, ["user_id"])
+    return users.mapInArrow(score, schema)
 
-class _BlockSearch:
-    """Scores users against single blocks of ``items`` and keeps the best ``k`` of each."""
 
-    def __init__(self, items: DataFrame, k: int, exclude: DataFrame | None):
-        self._items = items.drop("length")
-        self._best_of = _block_scorer(k)
-        self._hidden = None
-        if exclude is not None:
-            # Grouped by block as well, so that a list is never longer than a block, however active the user.
-            slots = salted_join(exclude.select("user_id", "item_id"), items.select("item_id", "block", "slot"), "item_id")
-            self._hidden = slots.groupBy("user_id", "block").agg(F.collect_set("slot").alias("hidden"))
+def _search_further_blocks(
+    users: DataFrame, blocks: DataFrame, exclude: DataFrame | None, k: int, schema: str
+) -> DataFrame:
+    """Bring each block together with the users whose ``bar`` it could beat, in lanes if they are many."""
+    requests = _blocks_in_reach(checkpoint(users), blocks)
+    crowded = find_hot_keys(requests, "block")
+    if exclude is not None:
+        in_blocks = salted_join(exclude.select(*PAIR), blocks.select("item_id", "block"), "item_id")
+        requests = _with_hidden(requests, in_blocks, ["user_id", "block"])
+    lanes = Lanes(requests, "block", crowded)
+    askers, offers = (spread(side, *lanes.on).groupBy(*lanes.on) for side in (lanes.dealt, lanes.copied(blocks)))
+    return askers.cogroup(offers).applyInArrow(_block_scorer(k), schema)
 
-    def first_block(self, users: DataFrame) -> DataFrame:
-        """Score all users where they are."""
-        block = users.sparkSession.sparkContext.broadcast(self._items.where(F.col("block") == 0).toArrow())
-        best_of = self._best_of
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from best_of(pa.table(batch), block.value).to_batches()
+def _blocks_in_reach(users: DataFrame, blocks: DataFrame) -> DataFrame:
+    """One row per user and ``block`` whose longest item is long enough."""
+    ceilings = np.sort([row[1] for row in blocks.groupBy("block").max("length").collect()]) * _BOUND_MARGIN
 
-        requests = self._with_hidden(users.withColumn("block", F.lit(0)))
-        return spread(requests, "user_id", "block").mapInArrow(score, self._schema(users))
+    @F.pandas_udf("int")
+    def blocks_longer_than(needed: pd.Series) -> pd.Series:
+        return pd.Series(len(ceilings) - np.searchsorted(ceilings, needed, side="right"))
 
-    def further_blocks(self, requests: DataFrame) -> DataFrame:
-        """Bring each block together with the users who asked for it, in lanes if they are many."""
-        lanes = Lanes(self._with_hidden(requests), "block")
-        groups = lanes.dealt.groupBy(*lanes.on).cogroup(lanes.copied(self._items).groupBy(*lanes.on))
-        return groups.applyInArrow(self._best_of, self._schema(requests))
+    # Without a bar any item will do. A vector of no length scores 0 throughout, so nothing beats its bar.
+    needed = F.when(F.col("bar").isNull(), -1.0).otherwise(F.coalesce(F.try_divide("bar", "length"), F.lit(np.inf)))
+    reaching = users.withColumn("reach", blocks_longer_than(needed))
+    in_reach = F.when(F.col("reach") > 0, F.sequence(F.lit(1), "reach"))
+    return reaching.select("user_id", "factors", F.explode(in_reach).alias("block"))
 
-    def _with_hidden(self, requests: DataFrame) -> DataFrame:
-        if self._hidden is None:
-            return requests.withColumn("hidden", F.array().cast("array<int>"))
-        return requests.join(self._hidden, ["user_id", "block"], "left")
 
-    def _schema(self, users: DataFrame) -> str:
-        user_type, item_type = dict(users.dtypes)["user_id"], dict(self._items.dtypes)["item_id"]
-        return f"user_id {user_type}, place int, item_id {item_type}, score float"
+def _with_hidden(requests: DataFrame, excluded: DataFrame, keys: list[str]) -> DataFrame:
+    """Append the items to pass over. They are listed per block, so even a very active user's list is bounded."""
+    return requests.join(excluded.groupBy(*keys).agg(F.collect_set("item_id").alias("hidden")), keys, "left")
 
 
 def _block_scorer(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The work of one task, as a closure so that executors need not have this package installed."""
     step = _USERS_PER_PRODUCT
 
-    def matrix(table: pa.Table) -> np.ndarray:
+    def vectors(table: pa.Table) -> np.ndarray:
         return table["factors"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
+    def hidden_cells(users: pa.Table, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        if "hidden" not in users.column_names:
+            return np.empty(0, int), np.empty(0, int)
+        lists = users["hidden"].combine_chunks()
+        return lists.value_parent_indices().to_numpy(), pc.index_in(lists.flatten(), block["item_id"]).to_numpy()
+
     def best_of(users: pa.Table, block: pa.Table) -> pa.Table:
-        block = block.sort_by("slot")
-        item_vectors = np.ascontiguousarray(matrix(block).T)
-        kept = min(k, len(block))
-        slots = np.empty((len(users), kept), np.int64)
-        scores = np.empty((len(users), kept), np.float32)
-        for start in range(0, len(users), step):
-            some = users.slice(start, step)
-            product = matrix(some) @ item_vectors
-            hidden = some["hidden"].combine_chunks()
-            product[hidden.value_parent_indices().to_numpy(), hidden.flatten().to_numpy()] = -np.inf
-            top = np.argpartition(product, -kept, axis=1)[:, -kept:]
-            slots[start : start + step] = top
-            scores[start : start + step] = np.take_along_axis(product, top, axis=1)
-
-        order = np.lexsort((slots, -scores), axis=1)
-        slots, scores = np.take_along_axis(slots, order, axis=1), np.take_along_axis(scores, order, axis=1)
+        chosen = np.zeros((len(users), k), int)
+        scores = np.full((len(users), k), -np.inf, np.float32)
+        if len(users) and len(block):
+            user_vectors, item_vectors = vectors(users), np.ascontiguousarray(vectors(block).T)
+            hidden_rows, hidden_columns = hidden_cells(users, block)
+            for start in range(0, len(users), step):
+                product = user_vectors[start : start + step] @ item_vectors
+                cells = slice(*np.searchsorted(hidden_rows, [start, start + step]))
+                product[hidden_rows[cells] - start, hidden_columns[cells]] = -np.inf
+                rows = np.arange(len(product))
+                for place in range(k):
+                    top = product.argmax(axis=1)
+                    chosen[start + rows, place], scores[start + rows, place] = top, product[rows, top]
+                    product[rows, top] = -np.inf
+
         rows, places = np.nonzero(np.isfinite(scores))
         return pa.table(
             {
                 "user_id": users["user_id"].take(rows),
                 "place": pa.array(places + 1, pa.int32()),
-                "item_id": block["item_id"].take(slots[rows, places]),
+                "item_id": block["item_id"].take(chosen[rows, places]),
                 "score": scores[rows, places],
             }
         )

@@ -11,8 +11,9 @@ from clipgauge.operators.sampling import train_test_split
 from clipgauge.operators.sequences import LIKE, WATCH
 from clipgauge.operators.skew import find_hot_keys, salted_join
 from clipgauge.plans.viewers import distinct_actions
-from clipgauge.recommender.evaluation import PAIR, rmse
-from clipgauge.recommender.model import AlsSettings, FactorModel, fit_als
+from clipgauge.recommender.evaluation import rmse
+from clipgauge.recommender.least_squares import AlsSettings
+from clipgauge.recommender.model import PAIR, FactorModel, fit_als
 from clipgauge.recommender.retrieval import recommend
 from clipgauge.sources.folders import join_path, scratch_folder
 from clipgauge.sources.sinks import write_snapshot
@@ -49,13 +50,9 @@ def viewing_strengths(actions: DataFrame) -> DataFrame:
 def implicit_recommendations(actions: DataFrame, k: int = 10, settings: AlsSettings = VIEWING_SETTINGS) -> DataFrame:
     """Each viewer's ``k`` best new videos, learned from viewing. ``held_out`` marks hits on withheld pairs."""
     train, held_out = train_test_split(checkpoint(viewing_strengths(actions)), keys=PAIR)
-    return (
-        recommend(fit_als(train, settings), k, exclude=train)
-        .join(held_out, list(PAIR), "left")
-        .select(
-            "user_id", "place", F.col("item_id").alias("video_id"), "score", F.col("rating").isNotNull().alias("held_out")
-        )
-    )
+    best = recommend(fit_als(train, settings), k, exclude=train).join(held_out, list(PAIR), "left")
+    is_hit = F.col("rating").isNotNull()
+    return best.select("user_id", "place", F.col("item_id").alias("video_id"), "score", is_hit.alias("held_out"))
 
 
 def best_rated_videos(ratings: DataFrame, register: DataFrame, damping: int = 10) -> DataFrame:

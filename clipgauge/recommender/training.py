@@ -3,10 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import combinations_with_replacement
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +11,9 @@ from clipgauge.functions.periods import month_start
 from clipgauge.operators.reuse import checkpoint, side_by_side
 from clipgauge.operators.sampling import train_test_split
 from clipgauge.operators.skew import find_hot_keys, salted_join
-from clipgauge.recommender.evaluation import PAIR, rmse
-from clipgauge.recommender.model import AlsSettings, FactorModel, RatingMatrix, fit_als
+from clipgauge.recommender.evaluation import rmse
+from clipgauge.recommender.least_squares import AlsSettings, fit_vectors
+from clipgauge.recommender.model import PAIR, FactorModel, RatingMatrix, fit_als
 from clipgauge.sources.folders import scratch_folder
 from clipgauge.sources.tables import load_table
 
@@ -52,33 +50,15 @@ def tune(
 
 
 def refit_users(model: FactorModel, ratings: DataFrame, recent: DataFrame) -> FactorModel:
-    """Refit the users with a ``recent`` rating of a known item, from all their ``ratings`` of known items.
+    """Refit or add the users with a ``recent`` rating of a known item, from all their ``ratings`` of known items.
 
-    With the item vectors fixed, each user is one small ridge regression: half a step of the training. Its
-    normal equations are sums, so tasks add them up locally and a very active user costs no more than a row.
+    All other vectors stay as they are.
     """
-    hot = find_hot_keys(ratings, "user_id", "item_id")
+    hot = find_hot_keys(ratings, *PAIR)
     active = salted_join(recent.select(*PAIR), model.items.select("item_id"), "item_id", "left_semi", hot)
     history = salted_join(ratings.select(*PAIR, "rating"), active.select("user_id").distinct(), "user_id", hot=hot)
     rated = salted_join(history, model.items.select("item_id", "factors"), "item_id", hot=hot)
-
-    rank, reg_param = model.settings.rank, model.settings.reg_param
-    upper = combinations_with_replacement(range(rank), 2)
-    equations = rated.groupBy("user_id").agg(
-        F.count("*").alias("num_ratings"),
-        F.array(*(F.expr(f"sum(double(factors[{i}]) * factors[{j}])") for i, j in upper)).alias("gram"),
-        F.array(*(F.expr(f"sum(double(factors[{i}]) * rating)") for i in range(rank))).alias("moments"),
-    )
-
-    @F.pandas_udf("array<float>")
-    def solve(counts: pd.Series, grams: pd.Series, moments: pd.Series) -> pd.Series:
-        rows, columns = np.triu_indices(rank)
-        systems = np.zeros((len(counts), rank, rank))
-        systems[:, rows, columns] = systems[:, columns, rows] = np.stack(grams)
-        systems += reg_param * counts.to_numpy()[:, None, None] * np.eye(rank)
-        return pd.Series(list(np.linalg.solve(systems, np.stack(moments)[..., None])[..., 0].astype(np.float32)))
-
-    refitted = checkpoint(equations.select("user_id", "num_ratings", solve("num_ratings", "gram", "moments").alias("factors")))
+    refitted = checkpoint(fit_vectors(rated, "user_id", model.items, model.settings))
     return replace(model, users=model.users.join(refitted, "user_id", "left_anti").unionByName(refitted))
 
 

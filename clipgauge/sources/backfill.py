@@ -1,7 +1,4 @@
-"""Feeding an existing table to an incremental job or a stream, in several loads rather than one."""
-
-import math
-from dataclasses import dataclass
+"""Streams of Parquet files: a folder that is still filling, or an existing table in several loads."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,40 +13,23 @@ _FILE_BYTES = 128 * 2**20
 _ARRIVAL_ORDER = {"video_stats": "trending_date", "viewer_actions": "received_at"}
 
 
-@dataclass(frozen=True)
-class Backfill:
-    """A ``folder`` with all of a table's rows, and its files grouped into ``loads``."""
-
-    folder: str
-    loads: list[list[str]]
+def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
+    """The Parquet files in a folder, and those yet to land, as a stream under the schema of ``table``."""
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
-def split_into_loads(
-    spark: SparkSession, data_dir: str, table: str, out_dir: str, loads: int = DEFAULT_LOADS
-) -> Backfill:
-    """Divide a table into at least so many loads, if it has the rows for that.
+def stream_table(spark: SparkSession, data_dir: str, table: str, out_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
+    """One of the tables in the data folder as a stream of about ``loads`` batches.
 
-    A table of many files is used where it lies. One of too few is first copied below ``out_dir``, cut by
-    time of arrival. The copy is made once, so a restarted job sees the same loads.
+    A table of many files is streamed from where it lies. One of too few is first copied below ``out_dir``,
+    cut by time of arrival. The copy is made only once, so a restarted job sees the same files.
     """
     folder = table_path(data_dir, table)
     rows = load_table(spark, data_dir, table)
-    files = rows.inputFiles()
-    if len(files) < max(loads, 2):
-        parts = loads * math.ceil(max(1, size_in_bytes(spark, folder)) / (loads * _FILE_BYTES))
+    if len(rows.inputFiles()) < max(loads, 2):
+        # Every load gets at least a file per core, or it would be read by too few tasks.
+        parts = max(loads * spark.sparkContext.defaultParallelism, size_in_bytes(spark, folder) // _FILE_BYTES)
         by_arrival = rows.repartitionByRange(parts, _ARRIVAL_ORDER[table], F.xxhash64(*rows.columns))
         folder = join_path(out_dir, "backfill")
-        files = resume_or_build(spark, folder, lambda: by_arrival).inputFiles()
-    files, step = sorted(files), max(1, len(files) // loads)
-    return Backfill(folder, [files[start : start + step] for start in range(0, len(files), step)])
-
-
-def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files in a folder, and those yet to land, as a stream under the schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
-
-
-def stream_table(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> DataFrame:
-    """One of the tables in the data folder as a stream, a load to each batch."""
-    backfill = split_into_loads(spark, data_dir, table, out_dir)
-    return stream_folder(spark, backfill.folder, table, len(backfill.loads[0]))
+        rows = resume_or_build(spark, folder, lambda: by_arrival)
+    return stream_folder(spark, folder, table, max(1, len(rows.inputFiles()) // loads))

@@ -1,5 +1,6 @@
 """Reading headed CSV files as text, from a file, a folder or a glob."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,16 +31,18 @@ class CsvFiles:
 
     def __init__(self, spark: SparkSession, path: str, only: list[str] | None = None):
         require_inputs(spark, path)
-        self._spark = spark
-        self._only = only
+        self._spark, self._path, self._only = spark, path, only
         file = F.col("_metadata.file_path").alias("file")
         limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
 
         # Filters on file metadata prune the listing, so neither scan opens the other's files.
         is_small = F.col("_metadata.file_size") <= limit
         is_wanted = F.lit(True) if only is None else file.isin(only)
-        self._listing = spark.read.text(str(path), wholetext=True)
-        self._small = self._listing.where(is_wanted & is_small).select(file, F.col("value").alias("text"))
+        self._small = (
+            spark.read.text(str(path), wholetext=True)
+            .where(is_wanted & is_small)
+            .select(file, F.col("value").alias("text"))
+        )
         self._lines = (
             spark.read.text(str(path), lineSep="\n")
             .where(is_wanted & ~is_small)
@@ -56,20 +59,20 @@ class CsvFiles:
         return rows
 
     def headers(self) -> DataFrame:
-        """One row per ``file`` with its ``header``, which is null for a file that holds nothing."""
+        """One row per ``file`` with its ``header``, which is null for a file that holds no record."""
         found = self._small.select("file", first_record(F.col("text")).alias("header"))
         if self._has_large:
-            found = found.unionByName(_describe_blocks(self._lines).select("file", "header"))
-        return (
-            found.unionByName(self._listed(), allowMissingColumns=True)
-            .groupBy("file")
-            .agg(F.max("header").alias("header"))
-        )
+            found = found.union(_describe_blocks(self._lines).select("file", "header").distinct())
+        return found.union(empty_files(self._spark, self._path)) if self._only is None else found
+
 
-    def _listed(self) -> DataFrame:
-        """All paths, spelled as the scans spell them. No scan gives a row for a file of zero bytes."""
-        paths = self._listing.inputFiles() if self._only is None else self._only
-        return self._spark.createDataFrame([(path.replace(":///", ":/", 1),) for path in paths], "file string")
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of zero bytes, each with a null ``header``. Spark lists them, but no scan gives them a row."""
+    listing = spark.read.format("binaryFile").load(str(path))
+    paths = pa.array([uri.replace(":///", ":/", 1) for uri in listing.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"file": paths}))
+    scanned = listing.select(F.col("_metadata.file_path").alias("file"))
+    return listed.join(scanned, "file", "left_anti").withColumn("header", F.lit(None).cast("string"))
 
 
 def _mark_lines(lines: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from clipgauge.sources.tables import load_table
 
 
 def stored_name(name: Column) -> Column:
-    """A file name, percent-encoded so that it can neither leave its folder nor be hidden from Spark."""
+    """A file name, percent-encoded so that it stays in its folder and looks neither hidden nor compressed."""
     encoded = F.replace(F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(F.regexp_replace(encoded, "^_", "%5F"), r"^\.", "%2E")
+    return F.regexp_replace(F.regexp_replace(encoded, "^_", "%5F"), r"^\.|\.(?!csv$)", "%2E")
 
 
 def delivered_name(file: Column) -> Column:

@@ -13,14 +13,18 @@ _LOSSLESS_CSV = {
 }
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Save rows as headed CSV in which quotes, commas, line breaks and padding survive."""
+    rows.write.options(**_LOSSLESS_CSV).csv(str(path), mode="overwrite")
+
+
 def write_report(report: DataFrame, path: str, order: Sequence[Column], single_file: bool = True) -> None:
     """Save aggregated rows as a folder of headed CSV, in the given order.
 
     The report is computed in parallel either way, but one file has one writer. For a report too long
     for that, ``single_file=False`` writes range-sorted parts whose names follow the order.
     """
-    ordered = report.repartition(1).sortWithinPartitions(*order) if single_file else report.orderBy(*order)
-    ordered.write.options(**_LOSSLESS_CSV).csv(str(path), mode="overwrite")
+    write_csv(report.repartition(1).sortWithinPartitions(*order) if single_file else report.orderBy(*order), path)
 
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:

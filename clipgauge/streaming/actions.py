@@ -38,9 +38,6 @@ class NamedActivity(StreamJob):
         schema = f"{SCHEMAS['viewer_actions']}, known_user boolean, user_name string"
         self._activity = _action_log(spark, self.path("activity"), schema)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def apply(self, batch: DataFrame, load: str) -> None:
         hot = find_hot_keys(batch, "user_id")
         named = salted_join(_unseen(batch, self._activity), self._names, "user_id", "left", hot)
@@ -80,9 +77,6 @@ class HourlyActions(_NewActionsJob):
         super().__init__(spark, out_dir)
         self._counts = StoredTable(spark, self.path("counts"), self._SCHEMA, week_start(F.col("hour_start")))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def update(self, new: DataFrame, load: str) -> None:
         is_late = F.col("received_at") > F.col("acted_at") + duration(LATE_AFTER_MINUTES)
         reason = F.when(F.col("acted_at").isNull(), "undated").when(is_late, "late")

@@ -7,8 +7,9 @@ from clipgauge.operators.cleaning import clean
 from clipgauge.operators.enrichment import audience_readings
 from clipgauge.operators.ranking import rank_within
 from clipgauge.operators.reuse import checkpoint, side_by_side
+from clipgauge.plans.deliveries import report_rejected_files
 from clipgauge.sources.backfill import DEFAULT_LOADS
-from clipgauge.sources.csv_files import CsvFiles
+from clipgauge.sources.csv_files import CsvFiles, empty_files
 from clipgauge.sources.csv_layout import EXPORT_LAYOUT
 from clipgauge.sources.exports import delivered_name, land_files
 from clipgauge.sources.folders import join_path, scratch_folder
@@ -41,10 +42,7 @@ class DeliveryIngest(StreamJob):
         super().__init__(spark, out_dir)
         self._inbox = inbox
         self._readings = StoredTable(spark, self.path("readings"), self._SCHEMA)
-        self._rejected = StoredTable(spark, self.path("rejected_files"), "file string, status string, lacks string")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
+        self._headers = StoredTable(spark, self.path("headers"), "file string, header string")
 
     def apply(self, batch: DataFrame, load: str) -> None:
         files = CsvFiles(self.spark, self._inbox, only=[row.file for row in batch.collect()])
@@ -53,16 +51,20 @@ class DeliveryIngest(StreamJob):
             self.spark,
             [
                 lambda: self._readings.append(audience_readings(clean(records)), load),
-                lambda: self._rejected.append(EXPORT_LAYOUT.rejections(files.headers()), load),
+                lambda: self._headers.append(files.headers(), load),
             ],
         )
 
     def result(self) -> DataFrame:
         return self._readings.read()
 
-    def rejected_files(self) -> DataFrame:
-        """The files that gave no rows, and why."""
-        return self._rejected.read()
+    def report_rejected_files(self) -> None:
+        """Save which of the files so far were empty or lacked a required column.
+
+        A file of zero bytes uses up its name without showing in any batch, so those are recorded here.
+        """
+        self._headers.append(empty_files(self.spark, self._inbox).join(self._headers.read(), "file", "left_anti"))
+        report_rejected_files(self._headers.read(), self.out_dir)
 
 
 def first_deliveries(archive: DataFrame, loads: int = DEFAULT_LOADS) -> DataFrame:
@@ -82,4 +84,5 @@ def run_stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     for load in range(DEFAULT_LOADS):
         land_files(archive.join(queue.where(F.col("load") == load), "export_id"), F.col("file_name"), inbox)
         job.catch_up(watch_inbox(spark, inbox))
+    job.report_rejected_files()
     return job.result()

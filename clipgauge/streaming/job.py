@@ -21,9 +21,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.out_dir = out_dir or scratch_folder(spark, "stream")
 
-    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The transformations that run inside the streaming query."""
+        return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame, load: str) -> None:

@@ -70,19 +70,14 @@ class KeywordWindows(StreamJob):
     """
 
     _WINDOW_DAYS = 7
+    _COUNTS = "stats_day date, token string, freq bigint"
+    _LEADERS = "window_start date, place int, token string, freq bigint"
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None, k: int = 20):
         super().__init__(spark, out_dir)
         self._k = k
-        self._counts = StoredTable(
-            spark, self.path("daily_counts"), "stats_day date, token string, freq bigint", week_start(F.col("stats_day"))
-        )
-        self._leaders = StoredTable(
-            spark,
-            self.path("leaders"),
-            "window_start date, place int, token string, freq bigint",
-            week_start(F.col("window_start")),
-        )
+        self._counts = StoredTable(spark, self.path("daily_counts"), self._COUNTS, week_start(F.col("stats_day")))
+        self._leaders = StoredTable(spark, self.path("leaders"), self._LEADERS, week_start(F.col("window_start")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return dated(audience_readings(clean(stream))).select("stats_day", "title")
