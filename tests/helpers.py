@@ -1,15 +1,65 @@
 """Building small tables and comparing results."""
 
+import csv
+import hashlib
+import itertools
 import math
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clipgauge.definitions import sql_definition
+from clipgauge.operators.cleaning import clean
+from clipgauge.operators.enrichment import audience_readings
 from clipgauge.sources.tables import SCHEMAS, table_path
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def arrow_table(schema: str, rows) -> pa.Table:
+    """Tuples or dictionaries as an Arrow table of a Spark schema. Keys left out become null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
+
+
+def make(spark, schema: str, rows):
+    """A DataFrame of the given schema, or of the input table with that name."""
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def make_readings(spark, rows):
+    """Cleaned readings from dictionaries. Values are written out as text, and views default to 1000."""
+    texts = [{key: str(value) for key, value in {"views": 1000, **row}.items() if value is not None} for row in rows]
+    return clean(make(spark, "video_stats", texts))
+
+
+def make_audience(spark, rows):
+    """Like ``make_readings``, filtered and enriched."""
+    return audience_readings(make_readings(spark, rows))
+
+
+def draw(*keys) -> float:
+    """The keyed draw, worked out without Spark."""
+    return int(hashlib.md5(":".join(map(str, (42, *keys))).encode()).hexdigest()[:8], 16) / 2**32
+
+
+def csv_records(folder) -> list[list[str]]:
+    """The records of a saved CSV folder, part by part and without headers, as Python's reader sees them."""
+    records = []
+    for part in sorted(Path(folder).glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as stream:
+            records += list(csv.reader(stream))[1:]
+    return records
+
+
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table that the folder has."""
     connection = duckdb.connect()
@@ -76,3 +126,17 @@ def settings(spark, values: dict):
 def physical_plan(table) -> str:
     """The plan as ``explain`` prints it."""
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def stop_at(monkeypatch, owner, name: str, call: int = 1, afterwards: bool = False) -> None:
+    """Make one call of ``owner.name`` raise ``Stopped``, before its work or ``afterwards``."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if afterwards:
+            original(*args, **kwargs)
+        raise Stopped
+
+    monkeypatch.setattr(owner, name, interrupted)
