@@ -98,7 +98,7 @@ def _report_words(readings: DataFrame, out_dir: str) -> int:
 
 def _report_categories(readings: DataFrame, out_dir: str) -> int:
     labels = checkpoint(category_labels(readings))
-    write_report(labels, join_path(out_dir, "category_labels.csv"), [F.asc("category_id")])
+    write_report(labels, join_path(out_dir, "category_labels.csv"), [F.asc("category_id")], single_file=False)
     return labels.count()
 
 

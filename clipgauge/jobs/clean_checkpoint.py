@@ -25,7 +25,7 @@ def checkpointed_readings(spark: SparkSession, data_dir: str, folder: str, parti
         needed = size_in_bytes(spark, table_path(data_dir, "video_stats")) // _MAX_PARTITION_BYTES
         return rebalance(readings, partitions or max(DEFAULT_PARTITIONS, needed))
 
-    return resume_or_build(spark, folder, build)
+    return resume_or_build(spark, join_path(folder, "clean_readings"), build)
 
 
 def category_tallies(readings: DataFrame) -> DataFrame:
@@ -40,5 +40,4 @@ def category_tallies(readings: DataFrame) -> DataFrame:
 
 def run_checkpoint_and_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Checkpoint the clean rows, or pick up a finished checkpoint, and give control totals from it alone."""
-    folder = join_path(out_dir or scratch_folder(spark, "checkpoint"), "clean_readings")
-    return category_tallies(checkpointed_readings(spark, data_dir, folder))
+    return category_tallies(checkpointed_readings(spark, data_dir, out_dir or scratch_folder(spark, "checkpoint")))

@@ -46,8 +46,9 @@ class MonthlySnapshot:
 
     def create(self, rows: DataFrame) -> None:
         """Store the rows, unless an earlier run finished doing so."""
-        if not is_finished(self._spark, self._path):
-            self._write(rows, "static")
+        if not exists(self._spark, join_path(self._path, "_created")):
+            self._replace_months(rows)
+            publish_note(self._spark, self._path, "_created", "")
 
     def purge(self, video_ids: DataFrame, journal: str) -> DataFrame:
         """Delete all rows of these videos, and return ``rows_deleted`` for each month that lost any.
@@ -61,7 +62,7 @@ class MonthlySnapshot:
         losses = spark.read.parquet(join_path(journal, "losses"))
         if not exists(spark, join_path(journal, "done")):
             survivors = spark.read.parquet(join_path(journal, "survivors"))
-            self._write(survivors, "dynamic")
+            self._replace_months(survivors)
             # A dynamic overwrite passes over months that have no rows left to write.
             for month in losses.where(F.col("rows_deleted") == F.col("rows_before")).collect():
                 folder = join_path(self._path, f"stats_month={month.stats_month or _NO_MONTH}")
@@ -85,8 +86,8 @@ class MonthlySnapshot:
         survivors = salted_join(stored.where(is_affected), doomed, "video_id", "left_anti", hot)
         write_snapshot(survivors, join_path(journal, "survivors"))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.hint("rebalance", "stats_month").write.option("partitionOverwriteMode", overwrite_mode)
+    def _replace_months(self, rows: DataFrame) -> None:
+        writer = rows.hint("rebalance", "stats_month").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path, mode="overwrite", partitionBy="stats_month")
 
 

@@ -28,12 +28,11 @@ def overlapping_pairs(
     Gives ``item_a`` < ``item_b``, their ``overlap``, and each one's number of groups as ``groups_a`` and
     ``groups_b``.
     """
-    memberships = checkpoint(memberships.select("group", "item"))
-    prefixes = checkpoint(_prefixes(memberships, min_overlap, small_group))
+    members = checkpoint(_mark_prefixes(checkpoint(memberships.select("group", "item")), min_overlap, small_group))
 
     # Of the two lists of skipped groups, the one that reaches further down covers all the pair has missed.
     missed = F.least(*(F.struct(F.size(f"{side}.skipped"), f"{side}.skipped") for side in "ab"))["skipped"]
-    candidates = _candidates(prefixes, tile_size).select(
+    candidates = _candidates(members.where("in_prefix"), tile_size).select(
         F.col("a.item").alias("item_a"),
         F.col("b.item").alias("item_b"),
         F.col("a.groups").alias("groups_a"),
@@ -46,7 +45,8 @@ def overlapping_pairs(
 
     pair = ["item_a", "item_b", "groups_a", "groups_b"]
     lookups = candidates.select(*pair, F.explode("missed").alias("group"), "item")
-    confirmed = salted_join(lookups, memberships, ["group", "item"], "left_semi")
+    in_large_groups = members.where(F.col("size").isNotNull()).select("group", "member.item")
+    confirmed = salted_join(lookups, in_large_groups, ["group", "item"], "left_semi")
     return (
         candidates.select(*pair, "overlap")
         .unionByName(confirmed.select(*pair, F.lit(1).alias("overlap")))
@@ -56,8 +56,11 @@ def overlapping_pairs(
     )
 
 
-def _prefixes(memberships: DataFrame, min_overlap: int, small_group: int) -> DataFrame:
-    """The memberships that propose candidates: those of items common enough, outside their largest groups."""
+def _mark_prefixes(memberships: DataFrame, min_overlap: int, small_group: int) -> DataFrame:
+    """The memberships of items common enough to matter, ``in_prefix`` unless the item skips that group.
+
+    ``size`` is the group's, and null if it is small. ``member`` describes the item and what it skips.
+    """
     hot = find_hot_keys(memberships, "group", "item")
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
     sized = salted_join(memberships, sizes.where(F.col("size") > small_group), "group", "left", hot)
@@ -75,10 +78,11 @@ def _prefixes(memberships: DataFrame, min_overlap: int, small_group: int) -> Dat
         .join(skipped, "item", "left")
         .withColumn("skipped", F.coalesce("skipped", F.array()))
     )
-    return (
-        salted_join(sized, items, "item", hot=hot)
-        .where(~F.array_contains("skipped.group", F.col("group")))
-        .select("group", "size", F.struct("item", "groups", "skipped").alias("member"))
+    return salted_join(sized, items, "item", hot=hot).select(
+        "group",
+        "size",
+        F.struct("item", "groups", "skipped").alias("member"),
+        (~F.array_contains("skipped.group", F.col("group"))).alias("in_prefix"),
     )
 
 

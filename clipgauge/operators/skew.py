@@ -2,12 +2,13 @@
 
 A sample of the key columns finds the keys too heavy for one task. Their rows are dealt over several
 lanes, and only their matches on the other side are copied, once per lane. Without such keys the join
-is an ordinary one. Either way Spark broadcasts a side only when it has measured it to be small.
+is an ordinary one. Either way nothing forces a broadcast: Spark keeps to its own size threshold.
 """
 
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +69,8 @@ class Lanes:
         self._hot = find_hot_keys(facts, keys) if hot is None else hot
         if self._hot:
             self._hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in self.on))
-            self._counts = facts.sparkSession.createDataFrame(list(self._hot.items()), "_hash long, _lanes int")
+            counts = pa.table({"_hash": list(self._hot), "_lanes": pa.array(self._hot.values(), pa.int32())})
+            self._counts = facts.sparkSession.createDataFrame(counts)
             # The partition id parts exact copies and, unlike a random salt, is the same in a retried task.
             lane = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_lanes").cast("int")
             self.dealt = self._with_lane_count(facts).select(*facts.columns, lane.alias("_lane"))

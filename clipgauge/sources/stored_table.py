@@ -26,6 +26,7 @@ class StoredTable:
         self._path = path
         self._empty = no_rows(spark, schema)
         self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit("none"))
+        self._is_partitioned = partition is not None
         commits = child_names(spark, join_path(path, "commits"))
         self._state = {"version": 0, "loads": [], "partitions": {}, "last_written": []}
         if commits:
@@ -71,7 +72,10 @@ class StoredTable:
         version = self._state["version"] + 1
         folder = f"data/{version:08d}-{uuid.uuid4().hex[:8]}"
         placed = rows.to(self._empty.schema).withColumn("part", self._partition)
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(join_path(self._path, folder))
+        if self._is_partitioned:
+            # Gathers small partitions into few files, and cuts a large one over many tasks.
+            placed = placed.hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(join_path(self._path, folder))
 
         dropped = set(partitions)
         current = {name: list(folders) for name, folders in self._state["partitions"].items() if name not in dropped}

@@ -7,7 +7,6 @@ import math
 from contextlib import contextmanager
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,8 +59,11 @@ def csv_records(folder) -> list[list[str]]:
     return records
 
 
-def connect(data_dir) -> duckdb.DuckDBPyConnection:
+def connect(data_dir):
     """An in-memory DuckDB with a view for each table that the folder has."""
+    # Imported here: streaming's callback threads outlive this module, and DuckDB complains if still held at exit.
+    import duckdb
+
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(table_path(data_dir, table))

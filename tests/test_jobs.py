@@ -60,10 +60,9 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 
 
 def test_a_checkpoint_is_even_complete_and_used_without_its_source(spark, awkward_dir, tmp_path):
-    folder = tmp_path / "clean_readings"
-    saved = checkpointed_readings(spark, awkward_dir, folder, partitions=5)
+    saved = checkpointed_readings(spark, awkward_dir, tmp_path, partitions=5)
     assert_rows(saved, connect(awkward_dir).sql(sql_definition("clean_videos")).fetchall())
-    sizes = [pq.read_metadata(path).num_rows for path in data_files(folder)]
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(tmp_path)]
     assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
     resumed = run_checkpoint_and_resume(spark, tmp_path / "no such source", tmp_path)
     assert_matches_definition(resumed, "checkpoint_and_resume", awkward_dir)
@@ -110,7 +109,7 @@ def test_running_totals_weigh_loads_by_rows_and_skip_replays(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "stop",
-    [None, (purge, "write_snapshot", 2), (MonthlySnapshot, "_write", 1, True), (purge, "publish_note")],
+    [None, (purge, "write_snapshot", 2), (MonthlySnapshot, "_replace_months", 1, True), (purge, "publish_note")],
     ids=["unbroken", "stopped while planning", "stopped while replacing", "stopped at the end"],
 )
 def test_a_purge_empties_months_and_leaves_others_untouched(spark, tmp_path, monkeypatch, stop):

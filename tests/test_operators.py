@@ -152,7 +152,8 @@ def test_overlapping_pairs_are_exact(spark, baskets, min_overlap):
 
 
 def test_the_largest_groups_propose_no_pairs(spark, baskets):
-    proposing = {row[0] for row in rows_of(overlap._prefixes(memberships(spark, baskets), 3, 8).select("group"))}
+    marked = overlap._mark_prefixes(memberships(spark, baskets), min_overlap=3, small_group=8)
+    proposing = {group for (group,) in rows_of(marked.where("in_prefix").select("group"))}
     assert proposing and not proposing & {0, 2}
 
 
