@@ -38,7 +38,7 @@ def predict_engagement_rate(audience: DataFrame, features: int = 2**16, prior_vi
     train = videos.where(is_training())
     if size := train.count():
         ridge = LinearRegression(
-            labelCol="log_rate", regParam=prior_videos / size, standardization=False, solver="l-bfgs", tol=1e-4
+            labelCol="log_rate", regParam=prior_videos / size, standardization=False, solver="l-bfgs", maxIter=25
         )
         predicted = ridge.fit(train).transform(videos)
     else:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from clipgauge.functions.csv_text import first_record, header_names, raw_fields, records
 from clipgauge.functions.parsing import is_filled
 from clipgauge.operators.cleaning import clean
+from clipgauge.operators.enrichment import audience_readings
 from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.skew import salted_join
+from clipgauge.plans.readings import load_audience
+from clipgauge.plans.videos import daily_peaks
 from clipgauge.sources.csv_files import CsvFiles
 from clipgauge.sources.csv_layout import EXPORT_LAYOUT, absent_names
 from clipgauge.sources.exports import export_id_of, restore_exports
@@ -70,6 +73,30 @@ def export_file_audit(archive: DataFrame) -> DataFrame:
     return salted_join(files, originals, "digest", "left").select(*files.columns[:-1], copy_of.alias("copy_of"))
 
 
+def delivery_reconciliation(archive: DataFrame, audience: DataFrame) -> DataFrame:
+    """What merging each delivery would do: the video days it adds, confirms, raises and lowers.
+
+    Days are compared by their greatest views. ``days_late`` runs from a delivery's last day to its arrival.
+    Deliveries without a usable reading give no row; ``export_file_audit`` tells why.
+    """
+    delivered = audience_readings(conform_exports(archive.select("export_id", "arrived_at", "csv_text")))
+    claims = checkpoint(daily_peaks(delivered, by=["export_id", "arrived_at"]).drop("engagement"))
+    known = daily_peaks(audience).select("video_id", "stats_day", F.col("views").alias("known_views"))
+    return (
+        salted_join(claims, known, ["video_id", "stats_day"], "left")
+        .groupBy("export_id")
+        .agg(
+            F.min("stats_day").alias("first_day"),
+            F.max("stats_day").alias("last_day"),
+            F.datediff(F.max("arrived_at").cast("date"), F.max("stats_day")).alias("days_late"),
+            F.count_if(F.col("known_views").isNull()).alias("added"),
+            F.count_if(F.col("views") == F.col("known_views")).alias("confirmed"),
+            F.count_if(F.col("views") > F.col("known_views")).alias("raised"),
+            F.count_if(F.col("views") < F.col("known_views")).alias("lowered"),
+        )
+    )
+
+
 def run_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read CSV files of differing layouts into one table of text, and list the files that were rejected."""
     rows = ingest_csv(spark, restore_exports(spark, data_dir), out_dir or scratch_folder(spark, "ingest"))
@@ -84,3 +111,8 @@ def run_conform_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file for absent columns, ragged records and redelivery."""
     return export_file_audit(load_table(spark, data_dir, "video_exports"))
+
+
+def run_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every delivery with ``video_stats`` before it is merged, and show how late it came."""
+    return delivery_reconciliation(load_table(spark, data_dir, "video_exports"), load_audience(spark, data_dir))

@@ -1,4 +1,6 @@
-"""Checks on the statistics: how many rows there are, and how much of them cleaning had to repair."""
+"""Checks on the inputs: how many rows there are, what cleaning had to repair, and which ids lead nowhere."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,15 @@ from clipgauge.sources.folders import join_path, scratch_folder
 from clipgauge.sources.sinks import write_snapshot
 from clipgauge.sources.tables import load_table
 
+# A table, one of its id columns, and the table that ought to list those ids.
+ID_LINKS = (
+    ("video_stats", "video_id", "video_register"),
+    ("viewer_actions", "user_id", "viewers"),
+    ("viewer_actions", "video_id", "video_stats"),
+    ("video_ratings", "user_id", "viewers"),
+    ("video_ratings", "item_id", "video_register"),
+)
+
 
 def has_bad_title(rows: DataFrame) -> Column:
     """Whether a row's title is null or empty. Without a text column ``title``, every row's is bad."""
@@ -68,6 +79,20 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("invalid_columns", faults).where(F.col("invalid_columns") != "")
 
 
+def link_coverage(rows: DataFrame, key: str, listing: DataFrame) -> DataFrame:
+    """One row on what a join would lose: rows without an id, and rows and ids that ``listing`` lacks."""
+    uses = rows.groupBy(key).agg(F.count("*").alias("uses"))
+    listed = listing.select(key).distinct().withColumn("is_listed", F.lit(True))
+    is_unknown = F.col(key).isNotNull() & F.col("is_listed").isNull()
+    coverage = uses.join(listed, key, "left").agg(
+        F.sum("uses").alias("total_rows"),
+        F.sum(F.when(F.col(key).isNull(), F.col("uses"))).alias("null_rows"),
+        F.sum(F.when(is_unknown, F.col("uses"))).alias("unknown_rows"),
+        F.count_if(is_unknown).alias("unknown_ids"),
+    )
+    return coverage.fillna(0)
+
+
 def run_bad_title_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count readings without a usable title, beside the row counts before and after the views filter."""
     return bad_title_count(load_readings(spark, data_dir))
@@ -78,3 +103,14 @@ def run_coercion_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     raw = load_table(spark, data_dir, "video_stats")
     write_snapshot(invalid_rows(raw), join_path(out_dir or scratch_folder(spark, "audit"), "quarantine"))
     return coercion_audit(raw)
+
+
+def run_id_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows whose video, item or account is missing from the table that should list it."""
+    audits = (
+        link_coverage(load_table(spark, data_dir, table), key, load_table(spark, data_dir, listing)).select(
+            F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.lit(listing).alias("listed_in"), "*"
+        )
+        for table, key, listing in ID_LINKS
+    )
+    return reduce(DataFrame.union, audits)

@@ -4,6 +4,8 @@ Readings are reduced to one row per video and day before any window runs over a
 no more rows than the calendar has days, however often an id or a placeholder repeats.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -40,11 +42,11 @@ def top_distinct_videos(audience: DataFrame, k: int = 100) -> DataFrame:
     return top_overall(shown, [F.desc("engagement"), "video_id"], k)
 
 
-def daily_peaks(audience: DataFrame) -> DataFrame:
-    """Each video's greatest views and greatest engagement per day."""
+def daily_peaks(audience: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each video's greatest views and greatest engagement per day, overall or per ``by`` group."""
     return (
         dated(identified(audience))
-        .groupBy("video_id", "stats_day")
+        .groupBy(*by, "video_id", "stats_day")
         .agg(F.max("views").alias("views"), F.max("engagement").alias("engagement"))
     )
 

@@ -7,6 +7,7 @@ copies. The two activity listings keep such repeats; everything else counts an a
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clipgauge.functions.parsing import is_filled
 from clipgauge.functions.periods import week_start
 from clipgauge.operators.sequences import LIKE, WATCH
 from clipgauge.operators.skew import find_hot_keys, salted_join
@@ -127,6 +128,25 @@ def viewer_retention(actions: DataFrame) -> DataFrame:
     )
 
 
+def video_funnel(actions: DataFrame) -> DataFrame:
+    """Per video, the accounts that watched it and how many of those also liked, commented or shared.
+
+    It counts people, not actions, so one very busy account cannot make a video look engaging.
+    """
+    reactions = {"likers": LIKE, "commenters": "comment", "sharers": "share"}
+    steps = {"watchers": WATCH, **reactions}
+    watchers = (
+        actions.where(F.col("user_id").isNotNull() & is_filled("video_id"))
+        .groupBy("video_id", "user_id")
+        .agg(*(F.bool_or(F.col("action_type") == kind).alias(step) for step, kind in steps.items()))
+        .where("watchers")
+    )
+    return watchers.groupBy("video_id").agg(
+        *(F.count_if(step).alias(step) for step in steps),
+        (F.count_if(F.greatest(*reactions)) / F.count("*")).alias("reaction_rate"),
+    )
+
+
 def _viewers_and_actions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "viewers"), load_table(spark, data_dir, "viewer_actions")
 
@@ -161,3 +181,8 @@ def run_action_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many viewers come back in the weeks after their first action."""
     return viewer_retention(load_table(spark, data_dir, "viewer_actions"))
+
+
+def run_video_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each video's watchers also like, comment on or share it."""
+    return video_funnel(load_table(spark, data_dir, "viewer_actions"))
