@@ -29,7 +29,7 @@ def _export_reports(options: argparse.Namespace) -> None:
 
 def _analyse_everything(options: argparse.Namespace) -> None:
     inputs = RunInputs(options.csv, options.viewers, options.actions, options.ratings)
-    analytics_run(_session(), inputs, options.out).show(vertical=True)
+    analytics_run(_session(), inputs, options.out, single_files=not options.in_parts).show(vertical=True)
 
 
 def _answer_query(options: argparse.Namespace) -> None:
@@ -50,8 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (reports, everything):
         command.add_argument("--csv", required=True, help="file, folder or glob of delivered CSV files")
         command.add_argument("--out", required=True, help="folder for the outputs")
+        command.add_argument("--in-parts", action="store_true", help="write each report as sorted parts, not one file")
     reports.add_argument("--min-views", type=int, default=MIN_VIEWS, help="views that a reading needs to count")
-    reports.add_argument("--in-parts", action="store_true", help="write each report as sorted parts, not one file")
     reports.set_defaults(action=_export_reports)
     for table in ("viewers", "actions", "ratings"):
         everything.add_argument(f"--{table}", required=True, help=f"Parquet table of {table}")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 # The groups repeat possessively, which keeps matching linear and off the stack however long a field is.
 _RECORD = r'(?:[^"\r\n]+|"[^"]*"|\r(?!\n))++'
-_FIELD = r'((?:"[^"]*")*+[^,]*),'
-_PADDING = r"(?U)^[\s\x{FEFF}]+|\s+$"
+_FIELD = r'"?+((?<=")[^"]*(?:""[^"]*)*+|[^,]*)"?,'
+_PADDING = r'(?U)^[\s"\x{FEFF}]+|[\s"]+$'
 
 
 def records(text: Column) -> Column:
@@ -25,24 +25,15 @@ def first_record(text: Column) -> Column:
 
 
 def raw_fields(record: Column) -> Column:
-    """A record's fields as written, so that only those a query uses need to be unquoted."""
+    """A record's fields without their outer quotes. Only those that a query uses need to be unescaped."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
 
 
 def field_value(raw_field: Column) -> Column:
     """The text that a field stands for, or null if it is empty, quoted or not."""
-    inside = raw_field.substr(F.lit(2), F.length(raw_field) - 2)
-    return (
-        F.when(raw_field.isin("", '""'), None)
-        .when(raw_field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        .otherwise(raw_field)
-    )
+    return F.when(raw_field != "", F.replace(raw_field, F.lit('""'), F.lit('"')))
 
 
 def header_names(header: Column) -> Column:
     """The column names in a header record, without quotes, padding or a byte-order mark."""
-
-    def trimmed(text: Column) -> Column:
-        return F.regexp_replace(text, _PADDING, "")
-
-    return F.transform(raw_fields(header), lambda name: trimmed(field_value(trimmed(name))))
+    return F.transform(raw_fields(header), lambda name: F.regexp_replace(field_value(name), _PADDING, ""))

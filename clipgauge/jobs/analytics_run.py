@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipgauge.jobs.report_export import read_deliveries, write_outputs
-from clipgauge.operators.reuse import checkpoint, materialise, side_by_side
+from clipgauge.operators.parallel import side_by_side
 from clipgauge.operators.sampling import sample_rows
 from clipgauge.plans.categories import category_labels
 from clipgauge.plans.quality import bad_title_count
@@ -14,6 +14,7 @@ from clipgauge.plans.titles import top_words, word_counts
 from clipgauge.recommender.serving import RECOMMENDATIONS_NAME, train_and_recommend
 from clipgauge.sources.exports import restore_exports
 from clipgauge.sources.folders import join_path, require_inputs, scratch_folder
+from clipgauge.sources.reuse import checkpoint, materialise
 from clipgauge.sources.sinks import write_report, write_snapshot
 from clipgauge.sources.tables import read_table, table_path
 
@@ -33,7 +34,7 @@ class RunInputs:
     ratings_path: str
 
 
-def analytics_run(spark: SparkSession, inputs: RunInputs, out_dir: str) -> DataFrame:
+def analytics_run(spark: SparkSession, inputs: RunInputs, out_dir: str, single_files: bool = True) -> DataFrame:
     """Write every output to ``out_dir`` and return the one-row summary, which is saved last.
 
     All inputs are checked before anything is written. Every output is replaced, so after a stop the run
@@ -46,7 +47,7 @@ def analytics_run(spark: SparkSession, inputs: RunInputs, out_dir: str) -> DataF
     statistics, activity, error = side_by_side(
         spark,
         [
-            lambda: _report_statistics(spark, inputs.csv_path, out_dir),
+            lambda: _report_statistics(spark, inputs.csv_path, out_dir, single_files),
             lambda: activity_join_sizes(viewers, actions).first().asDict(),
             lambda: _publish_recommendations(ratings, out_dir),
         ],
@@ -67,13 +68,13 @@ def activity_join_sizes(viewers: DataFrame, actions: DataFrame) -> DataFrame:
     return sizes.fillna(0)
 
 
-def _report_statistics(spark: SparkSession, csv_path: str, out_dir: str) -> dict[str, int]:
+def _report_statistics(spark: SparkSession, csv_path: str, out_dir: str, single_files: bool) -> dict[str, int]:
     # The clean rows are checkpointed as Parquet, so that each consumer reads only its own columns.
     readings = materialise(read_deliveries(spark, csv_path, out_dir))
     _, counts, sampled_rows, distinct_words, category_ids = side_by_side(
         spark,
         [
-            lambda: write_outputs(readings, out_dir),
+            lambda: write_outputs(readings, out_dir, single_files=single_files),
             lambda: bad_title_count(readings).first(),
             lambda: sample_rows(readings).count(),
             lambda: _report_words(readings, out_dir),

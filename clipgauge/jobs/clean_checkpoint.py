@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipgauge.operators.enrichment import has_audience
-from clipgauge.operators.reuse import rebalance, resume_or_build
+from clipgauge.operators.parallel import rebalance
 from clipgauge.plans.quality import has_bad_title
 from clipgauge.plans.readings import load_readings
 from clipgauge.sources.folders import join_path, scratch_folder, size_in_bytes
+from clipgauge.sources.reuse import resume_or_build
 from clipgauge.sources.tables import table_path
 
 DEFAULT_PARTITIONS = 8

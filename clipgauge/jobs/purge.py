@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 from clipgauge.functions.parsing import is_switched_on
 from clipgauge.functions.periods import month_start
 from clipgauge.operators.enrichment import filter_min_views, identified, with_stats_day
-from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.skew import find_hot_keys, salted_join
 from clipgauge.plans.readings import load_readings
 from clipgauge.sources.folders import exists, is_finished, join_path, publish_note, scratch_folder
+from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.sinks import write_snapshot
 
 # What Spark calls the partition folder of rows without a month.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clipgauge.operators.cleaning import clean
 from clipgauge.operators.enrichment import DERIVED_COLUMNS, MIN_VIEWS, audience_readings
-from clipgauge.operators.reuse import checkpoint, side_by_side
+from clipgauge.operators.parallel import side_by_side
 from clipgauge.plans.deliveries import report_rejected_files
 from clipgauge.plans.readings import SNAPSHOT_NAME
 from clipgauge.plans.reports import REPORTS, Report
@@ -15,6 +15,7 @@ from clipgauge.sources.csv_files import CsvFiles, read_csv
 from clipgauge.sources.csv_layout import EXPORT_LAYOUT
 from clipgauge.sources.exports import restore_exports
 from clipgauge.sources.folders import join_path, scratch_folder
+from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.sinks import write_snapshot
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from clipgauge.learning.terms import descriptive_words, with_features
 from clipgauge.operators.enrichment import identified
-from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.sampling import is_training, with_split_name
 from clipgauge.plans.readings import load_readings
 from clipgauge.plans.videos import main_categories
+from clipgauge.sources.reuse import checkpoint
 
 # The model has a weight per category and feature, and is sent to every task.
 _MAX_WEIGHTS = 2**22

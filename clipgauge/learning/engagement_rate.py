@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from clipgauge.learning.terms import descriptive_words, with_features
 from clipgauge.operators.cleaning import FLAG_COLUMNS
 from clipgauge.operators.enrichment import identified, with_stats_day
-from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.sampling import is_training, with_split_name
 from clipgauge.plans.readings import load_audience
+from clipgauge.sources.reuse import checkpoint
 
 _TRAITS = ("category_id", "publish_hour", "publish_day", "channel_title", *FLAG_COLUMNS)
 

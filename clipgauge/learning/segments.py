@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipgauge.functions.draws import SEED
-from clipgauge.operators.reuse import checkpoint
 from clipgauge.plans.readings import load_audience
+from clipgauge.sources.reuse import checkpoint
 
 # Keeps the logarithm finite for channels without any engagement.
 _RATE_FLOOR = 0.001

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from clipgauge.functions.draws import SEED
 from clipgauge.learning.terms import descriptive_words
 from clipgauge.operators.enrichment import identified, with_stats_day
+from clipgauge.operators.parallel import spread
 from clipgauge.operators.ranking import greatest_row
-from clipgauge.operators.reuse import checkpoint, spread
 from clipgauge.plans.readings import load_audience
+from clipgauge.sources.reuse import checkpoint
 
 # A word in more than this share of the videos says nothing about any theme.
 _MAX_VIDEO_SHARE = 0.5

@@ -8,8 +8,8 @@ cheaper than the last (Bögeholz, Brand and Todor, "In-database connected compon
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipgauge.operators.reuse import checkpoint, materialise
 from clipgauge.operators.skew import HotKeys, find_hot_keys, salted_join
+from clipgauge.sources.reuse import checkpoint, materialise
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

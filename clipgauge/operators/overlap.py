@@ -10,9 +10,10 @@ looking each candidate up. A group that holds a third of all rows proposes no pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipgauge.operators.parallel import spread
 from clipgauge.operators.ranking import top_per_group
-from clipgauge.operators.reuse import checkpoint, spread
 from clipgauge.operators.skew import find_hot_keys, salted_join
+from clipgauge.sources.reuse import checkpoint
 
 # Skipping a group this small would cost more in lookups than it saves in candidates.
 SMALL_GROUP = 64

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.skew import lookup_join
+from clipgauge.sources.reuse import checkpoint
 
 Order = Sequence[Column | str]
 

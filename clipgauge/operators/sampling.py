@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipgauge.functions.draws import SEED, keyed_draw
-from clipgauge.operators.reuse import checkpoint
+from clipgauge.sources.reuse import checkpoint
 
 SAMPLE_FRACTION = 0.01
 TRAIN_FRACTION = 0.8

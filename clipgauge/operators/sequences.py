@@ -18,7 +18,8 @@ def sessions(actions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, hot: Ho
     """Group distinct, timed actions into sessions, which end after a pause longer than ``gap_minutes``.
 
     Actions in one slot of that length always share a session. Sessions are therefore found among a viewer's
-    slots, of which the calendar has few, and the actions then join theirs.
+    slots, of which the calendar has few, and the actions then join theirs. ``hot`` may pass on crowded
+    ``(user_id, slot)`` keys that the caller has found already.
     """
     slotted = actions.withColumn("slot", time_slot(F.col("acted_at"), gap_minutes))
     slots = slotted.groupBy("user_id", "slot").agg(F.min("acted_at").alias("first"), F.max("acted_at").alias("last"))

@@ -8,10 +8,10 @@ from clipgauge.functions.parsing import is_filled
 from clipgauge.operators.components import connected_components
 from clipgauge.operators.enrichment import MIN_VIEWS, dated, filter_min_views, has_audience
 from clipgauge.operators.ranking import rank_within, ranked_quantile
-from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.skew import salted_join
 from clipgauge.plans.readings import load_audience, load_readings
 from clipgauge.plans.videos import latest_video_stats
+from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.tables import load_table
 
 

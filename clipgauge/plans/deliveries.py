@@ -9,7 +9,6 @@ from clipgauge.functions.csv_text import first_record, header_names, raw_fields,
 from clipgauge.functions.parsing import is_filled
 from clipgauge.operators.cleaning import clean
 from clipgauge.operators.enrichment import audience_readings
-from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.skew import salted_join
 from clipgauge.plans.readings import load_audience
 from clipgauge.plans.videos import daily_peaks
@@ -17,6 +16,7 @@ from clipgauge.sources.csv_files import CsvFiles
 from clipgauge.sources.csv_layout import EXPORT_LAYOUT, absent_names
 from clipgauge.sources.exports import export_id_of, restore_exports
 from clipgauge.sources.folders import join_path, scratch_folder
+from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.sinks import write_csv
 from clipgauge.sources.tables import STATS_COLUMNS, load_table
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from clipgauge.functions.parsing import is_switched_on
 from clipgauge.operators.cleaning import COUNT_COLUMNS
 from clipgauge.operators.ranking import rank_within, ranked_quantile
-from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.skew import lookup_join
 from clipgauge.plans.readings import load_audience
+from clipgauge.sources.reuse import checkpoint
 
 # Keeps a rate that equals its fence from being flagged through floating-point error.
 _FENCE_TOLERANCE = 1e-12

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipgauge.functions.text import keywords
-from clipgauge.operators.reuse import checkpoint
 from clipgauge.plans.readings import load_audience
 from clipgauge.sources.folders import join_path, scratch_folder
+from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.sinks import write_report
 
 

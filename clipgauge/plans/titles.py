@@ -12,9 +12,9 @@ from clipgauge.functions.text import keywords, tag_set, words
 from clipgauge.operators.enrichment import dated, non_empty_titles
 from clipgauge.operators.overlap import overlapping_pairs
 from clipgauge.operators.ranking import top_overall, top_per_group
-from clipgauge.operators.reuse import checkpoint
 from clipgauge.plans.readings import load_audience
 from clipgauge.plans.reports import keyword_counts
+from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.tables import load_table
 
 

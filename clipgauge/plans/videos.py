@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from clipgauge.functions.measures import engagement_rate
 from clipgauge.operators.enrichment import dated, identified, non_empty_titles, with_stats_day
 from clipgauge.operators.ranking import greatest_row, rank_within, top_overall
-from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.skew import lookup_join
 from clipgauge.plans.readings import load_audience, load_readings
+from clipgauge.sources.reuse import checkpoint
 
 # What makes one reading later than another; the columns after the day settle differing readings of one day.
 LATEST_READING = ("last_day", "views", "likes", "comment_count", "category_id", "title", "channel_title")

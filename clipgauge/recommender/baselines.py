@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from clipgauge.operators.overlap import overlapping_pairs
 from clipgauge.operators.ranking import top_per_group
-from clipgauge.operators.reuse import cached, checkpoint
 from clipgauge.operators.skew import Lanes, find_hot_keys
 from clipgauge.recommender.evaluation import FAVOURITE_RATING
-from clipgauge.recommender.model import PAIR
-from clipgauge.recommender.training import both_sides
+from clipgauge.recommender.model import PAIR, both_sides
+from clipgauge.sources.reuse import cached, checkpoint
 from clipgauge.sources.tables import load_table
 
 

@@ -8,11 +8,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.sampling import is_training, train_test_split, with_split_name
 from clipgauge.operators.skew import find_hot_keys, salted_join
 from clipgauge.recommender.model import PAIR, RatingMatrix, fit_als
 from clipgauge.recommender.retrieval import recommend
+from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.tables import load_table
 
 FAVOURITE_RATING = 4

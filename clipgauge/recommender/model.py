@@ -9,10 +9,11 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipgauge.operators.reuse import checkpoint, side_by_side
+from clipgauge.operators.parallel import side_by_side
 from clipgauge.operators.skew import HotKeys, Lanes, find_hot_keys, salted_join
 from clipgauge.recommender.least_squares import AlsSettings, fit_vectors
 from clipgauge.sources.folders import child_names, join_path, publish_note, read_note
+from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.sinks import write_snapshot
 
 PAIR = ("user_id", "item_id")
@@ -129,6 +130,15 @@ def fit_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Factor
     return RatingMatrix(ratings).factorise(settings)
 
 
+def both_sides(users: DataFrame, items: DataFrame) -> DataFrame:
+    """Stack a table per user on one per item, under ``side`` and ``entity_id``."""
+    user_rows, item_rows = (
+        rows.select(F.lit(side).alias("side"), "*").withColumnRenamed(f"{side}_id", "entity_id")
+        for side, rows in (("user", users), ("item", items))
+    )
+    return user_rows.unionByName(item_rows)
+
+
 def _number_ids(ratings: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Give every id, or every lane of a hot one, its own small number by counting within hash buckets.
 

@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipgauge.operators.parallel import spread
 from clipgauge.operators.ranking import rank_within, top_per_group
-from clipgauge.operators.reuse import checkpoint, spread
 from clipgauge.operators.skew import Lanes, find_hot_keys, salted_join
 from clipgauge.recommender.model import PAIR, FactorModel, dot_product
+from clipgauge.sources.reuse import checkpoint
 
 BLOCK_SIZE = 16_384
 # Few enough that their scores against one block stay in the processor's cache.

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipgauge.operators.ranking import rank_within, top_per_group
-from clipgauge.operators.reuse import checkpoint
 from clipgauge.operators.sampling import train_test_split
 from clipgauge.operators.sequences import LIKE, WATCH
 from clipgauge.operators.skew import find_hot_keys, salted_join
@@ -16,6 +15,7 @@ from clipgauge.recommender.least_squares import AlsSettings
 from clipgauge.recommender.model import PAIR, FactorModel, fit_als
 from clipgauge.recommender.retrieval import recommend
 from clipgauge.sources.folders import join_path, scratch_folder
+from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.sinks import write_snapshot
 from clipgauge.sources.tables import load_table
 

@@ -3,28 +3,32 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipgauge.functions.periods import month_start
-from clipgauge.operators.reuse import checkpoint, side_by_side
+from clipgauge.operators.parallel import side_by_side
 from clipgauge.operators.sampling import train_test_split
 from clipgauge.operators.skew import find_hot_keys, salted_join
 from clipgauge.recommender.evaluation import rmse
 from clipgauge.recommender.least_squares import AlsSettings, fit_vectors
-from clipgauge.recommender.model import PAIR, FactorModel, RatingMatrix, fit_als
+from clipgauge.recommender.model import PAIR, FactorModel, RatingMatrix, both_sides, fit_als
 from clipgauge.sources.folders import scratch_folder
+from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.tables import load_table
 
+_TRIAL_SCHEMA = (
+    "factor_rank int, reg_param double, scored_rows bigint, rmse double, baseline_rmse double, is_best boolean"
+)
 
-def both_sides(users: DataFrame, items: DataFrame) -> DataFrame:
-    """Stack a table per user on one per item, under ``side`` and ``entity_id``."""
-    user_rows, item_rows = (
-        rows.select(F.lit(side).alias("side"), "*").withColumnRenamed(f"{side}_id", "entity_id")
-        for side, rows in (("user", users), ("item", items))
-    )
-    return user_rows.unionByName(item_rows)
+
+class _Trial(NamedTuple):
+    model: FactorModel
+    scored_rows: int
+    rmse: float | None
+    baseline_rmse: float | None
 
 
 def tune(
@@ -36,17 +40,15 @@ def tune(
     matrix = RatingMatrix(train)
     held_out = checkpoint(held_out.select(*PAIR, "rating"))
 
-    def trial(settings: AlsSettings) -> tuple[FactorModel, tuple]:
+    def trial(settings: AlsSettings) -> _Trial:
         model = matrix.factorise(settings)
-        errors = model.predict(held_out).agg(F.count("*"), rmse().alias("rmse"), rmse(F.lit(matrix.mean)))
-        return model, errors.first()
+        return _Trial(model, *model.predict(held_out).agg(F.count("*"), rmse(), rmse(F.lit(matrix.mean))).first())
 
-    grid = [AlsSettings(rank, reg_param) for rank in ranks for reg_param in reg_params]
+    grid = [AlsSettings(rank, reg_param) for rank in sorted(ranks) for reg_param in sorted(reg_params, reverse=True)]
     trials = side_by_side(spark, [partial(trial, settings) for settings in grid], at_once=3)
-    best, _ = min(trials, key=lambda tried: (tried[1].rmse or 0, tried[0].settings.rank, -tried[0].settings.reg_param))
-    rows = [(model.settings.rank, model.settings.reg_param, *errors, model is best) for model, errors in trials]
-    schema = "factor_rank int, reg_param double, scored_rows bigint, rmse double, baseline_rmse double, is_best boolean"
-    return best, spark.createDataFrame(rows, schema)
+    best = min(trials, key=lambda tried: tried.rmse or 0).model
+    rows = [(model.settings.rank, model.settings.reg_param, *figures, model is best) for model, *figures in trials]
+    return best, spark.createDataFrame(rows, _TRIAL_SCHEMA)
 
 
 def refit_users(model: FactorModel, ratings: DataFrame, recent: DataFrame) -> FactorModel:

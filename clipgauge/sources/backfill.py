@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipgauge.operators.reuse import resume_or_build
 from clipgauge.sources.folders import join_path, size_in_bytes
+from clipgauge.sources.reuse import resume_or_build
 from clipgauge.sources.tables import SCHEMAS, load_table, table_path
 
 DEFAULT_LOADS = 3

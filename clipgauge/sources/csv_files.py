@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clipgauge.functions.csv_text import first_record
 from clipgauge.sources.csv_layout import CsvLayout
 from clipgauge.sources.folders import require_inputs
+from clipgauge.sources.reuse import checkpoint
 
 WHOLE_FILE_SETTING = "spark.clipgauge.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
@@ -48,21 +49,20 @@ class CsvFiles:
             .where(is_wanted & ~is_small)
             .select(file, F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
         )
-        self._has_large = not self._lines.isEmpty()
+        self._blocks = None if self._lines.isEmpty() else checkpoint(_describe_blocks(self._lines))
 
     def read(self, layout: CsvLayout) -> DataFrame:
         """One row per record of the accepted files: its ``file`` and the layout's columns."""
         rows = layout.parse(self._small, "text")
-        if self._has_large:
-            blocks = layout.locate(_describe_blocks(self._lines))
-            rows = rows.union(layout.extract(_assemble_records(self._lines, blocks)))
+        if self._blocks is not None:
+            rows = rows.union(layout.extract(_assemble_records(self._lines, layout.locate(self._blocks))))
         return rows
 
     def headers(self) -> DataFrame:
         """One row per ``file`` with its ``header``, which is null for a file that holds no record."""
         found = self._small.select("file", first_record(F.col("text")).alias("header"))
-        if self._has_large:
-            found = found.union(_describe_blocks(self._lines).select("file", "header").distinct())
+        if self._blocks is not None:
+            found = found.union(self._blocks.select("file", "header").distinct())
         return found.union(empty_files(self._spark, self._path)) if self._only is None else found
 
 

@@ -90,7 +90,7 @@ class CsvLayout:
         # Exploding one element keeps later filters from being pushed down, each with its own copy of the split.
         split = rows.select(*kept, "positions", F.explode(F.array(raw_fields(F.col("record")))).alias("fields"))
         values = (
-            field_value(F.get("fields", F.col("positions")[index])).alias(name)
+            field_value(F.expr(f"get(fields, positions[{index}])")).alias(name)
             for index, name in enumerate([*self.columns, *self.further])
         )
         return split.select(*kept, *values)

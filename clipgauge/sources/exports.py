@@ -22,10 +22,12 @@ def stored_name(name: Column) -> Column:
 
 
 def delivered_name(file: Column) -> Column:
-    """The name that a file was delivered under, from its URI."""
-    name = F.replace(F.substring_index(file, "/", -1), F.lit("+"), F.lit("%252B"))
-    on_disk = F.url_decode(name)
-    return F.coalesce(F.try_url_decode(on_disk), F.replace(on_disk, F.lit("%2B"), F.lit("+")))
+    """The name that a file was delivered under: the end of its URI, decoded, and with ``stored_name`` undone."""
+
+    def decoded(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    return decoded(decoded(F.substring_index(file, "/", -1)))
 
 
 def land_files(archive: DataFrame, name: Column, folder: str) -> None:

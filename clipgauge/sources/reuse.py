@@ -1,42 +1,30 @@
 """Ways to compute a table once for several consumers. All of them survive the loss of an executor."""
 
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from clipgauge.sources.folders import is_finished, scratch_folder, shared_folder
 from clipgauge.sources.sinks import write_snapshot
 
-Result = TypeVar("Result")
-
-
-def rebalance(rows: DataFrame, partitions: int = 8) -> DataFrame:
-    """Deal the rows evenly over so many partitions, whatever their keys."""
-    return rows.repartition(partitions)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions, ahead of a step that is heavy for the bytes it reads.
-
-    Adaptive execution sizes tasks by their input, and would merge such a step into too few.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
 
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
-    """Keep a table on the executors for the length of a ``with`` block. Lost parts are recomputed."""
-    rows.persist()
+    """Keep a table on the executors for the length of a ``with`` block. Lost parts are recomputed.
+
+    A table that was cached already stays so.
+    """
+    is_ours = not rows.is_cached
+    if is_ours:
+        rows.persist()
     try:
         if eager:
             rows.count()
         yield rows
     finally:
-        rows.unpersist()
+        if is_ours:
+            rows.unpersist()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -58,10 +46,3 @@ def resume_or_build(spark: SparkSession, folder: str, build: Callable[[], DataFr
     if is_finished(spark, folder):
         return spark.read.parquet(str(folder))
     return write_snapshot(build(), folder)
-
-
-def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 4) -> list[Result]:
-    """Submit independent Spark actions together, so that one's last tasks do not idle the cluster."""
-    with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]

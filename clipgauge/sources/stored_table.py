@@ -9,15 +9,26 @@ There must be one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipgauge.operators.reuse import cached
 from clipgauge.sources.folders import child_names, join_path, publish_note, read_note
+from clipgauge.sources.reuse import cached
 from clipgauge.sources.tables import no_rows
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """The table as of one change. Folders are relative to the table's path."""
+
+    version: int
+    loads: list[str]
+    folders: dict[str, list[str]]
+    last_written: list[str]
+
+
 class StoredTable:
     """The table at ``path``. ``partition`` maps a row to a date or a bucket number, of which there are few."""
 
@@ -28,13 +39,13 @@ class StoredTable:
         self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit("none"))
         self._is_partitioned = partition is not None
         commits = child_names(spark, join_path(path, "commits"))
-        self._state = {"version": 0, "loads": [], "partitions": {}, "last_written": []}
+        self._commit = _Commit(version=0, loads=[], folders={}, last_written=[])
         if commits:
-            self._state = json.loads(read_note(spark, join_path(path, "commits", commits[-1])))
+            self._commit = _Commit(**json.loads(read_note(spark, join_path(path, "commits", commits[-1]))))
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(self._state["partitions"])
+        return set(self._commit.folders)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong in."""
@@ -42,17 +53,17 @@ class StoredTable:
 
     def has_load(self, load: str) -> bool:
         """Whether a change was committed under this name."""
-        return load in self._state["loads"]
+        return load in self._commit.loads
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions only."""
-        stored = self._state["partitions"]
+        stored = self._commit.folders
         wanted = sorted(stored if partitions is None else set(partitions))
         return self._read([folder for name in wanted for folder in stored.get(name, [])])
 
     def last_written(self) -> DataFrame:
         """The rows that the latest change wrote."""
-        return self._read(self._state["last_written"])
+        return self._read(self._commit.last_written)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, reading and rewriting none."""
@@ -69,31 +80,20 @@ class StoredTable:
         """Drop the given partitions and add ``rows`` in one step, unless ``load`` was applied before."""
         if self.has_load(load):
             return
-        version = self._state["version"] + 1
-        folder = f"data/{version:08d}-{uuid.uuid4().hex[:8]}"
-        placed = rows.to(self._empty.schema).withColumn("part", self._partition)
-        if self._is_partitioned:
-            # Gathers small partitions into few files, and cuts a large one over many tasks.
-            placed = placed.hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(join_path(self._path, folder))
+        version, dropped = self._commit.version + 1, set(partitions)
+        folders = {name: kept for name, kept in self._commit.folders.items() if name not in dropped}
+        written = self._write(rows, f"data/{version:08d}-{uuid.uuid4().hex[:8]}")
+        for name, folder in written.items():
+            folders[name] = [*folders.get(name, []), folder]
 
-        dropped = set(partitions)
-        current = {name: list(folders) for name, folders in self._state["partitions"].items() if name not in dropped}
-        written = child_names(self._spark, join_path(self._path, folder))
-        for child in written:
-            current.setdefault(child.removeprefix("part="), []).append(join_path(folder, child))
-        state = {
-            "version": version,
-            "loads": self._state["loads"] + ([] if load is None else [load]),
-            "partitions": current,
-            "last_written": [join_path(folder, child) for child in written],
-        }
-        publish_note(self._spark, join_path(self._path, "commits"), f"{version:08d}.json", json.dumps(state))
-        self._state = state
+        loads = self._commit.loads + ([] if load is None else [load])
+        commit = _Commit(version, loads, folders, list(written.values()))
+        publish_note(self._spark, join_path(self._path, "commits"), f"{version:08d}.json", json.dumps(asdict(commit)))
+        self._commit = commit
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. They may be deleted once earlier readers and writers are done."""
-        live = {folder for folders in self._state["partitions"].values() for folder in folders}
+        live = {folder for folders in self._commit.folders.values() for folder in folders}
         found = (
             join_path("data", version, child)
             for version in child_names(self._spark, join_path(self._path, "data"))
@@ -101,6 +101,16 @@ class StoredTable:
         )
         return [join_path(self._path, folder) for folder in found if folder not in live]
 
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Save rows in a new folder, and tell which subfolder each partition went to."""
+        placed = rows.to(self._empty.schema).withColumn("part", self._partition)
+        if self._is_partitioned:
+            # Gathers small partitions into few files, and cuts a large one over many tasks.
+            placed = placed.hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(join_path(self._path, folder))
+        children = child_names(self._spark, join_path(self._path, folder))
+        return {child.removeprefix("part="): join_path(folder, child) for child in children}
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self._empty

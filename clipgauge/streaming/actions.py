@@ -2,25 +2,31 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipgauge.functions.periods import duration, hour_start, week_start
-from clipgauge.operators.reuse import cached, checkpoint, side_by_side
-from clipgauge.operators.sequences import LIKE, SESSION_GAP_MINUTES, WATCH, sessions, watches_with_likes
+from clipgauge.functions.periods import duration, hour_start, time_slot, week_start
+from clipgauge.operators.sequences import (
+    LIKE,
+    LIKE_WITHIN_MINUTES,
+    SESSION_GAP_MINUTES,
+    WATCH,
+    sessions,
+    watches_with_likes,
+)
 from clipgauge.operators.skew import find_hot_keys, salted_join
 from clipgauge.plans.viewers import viewer_names
+from clipgauge.sources.reuse import cached, checkpoint
 from clipgauge.sources.sinks import write_snapshot
 from clipgauge.sources.stored_table import StoredTable
 from clipgauge.sources.tables import SCHEMAS, load_table
-from clipgauge.streaming.job import StreamJob
-from clipgauge.streaming.weeks import with_neighbours
+from clipgauge.streaming.job import StreamJob, weeks_between
 
 LATE_AFTER_MINUTES = 120
 
 
-def _action_log(spark: SparkSession, path: str, schema: str = SCHEMAS["viewer_actions"]) -> StoredTable:
-    return StoredTable(spark, path, schema, week_start(F.coalesce("acted_at", "received_at")))
+def _action_log(job: StreamJob, schema: str = SCHEMAS["viewer_actions"]) -> StoredTable:
+    return job.weekly_table("actions", schema, F.coalesce("acted_at", "received_at"))
 
 
 def _unseen(batch: DataFrame, log: StoredTable) -> DataFrame:
@@ -35,8 +41,7 @@ class NamedActivity(StreamJob):
     def __init__(self, spark: SparkSession, viewers: DataFrame, out_dir: str | None = None):
         super().__init__(spark, out_dir)
         self._names = checkpoint(viewer_names(viewers).withColumn("known_user", F.lit(True)))
-        schema = f"{SCHEMAS['viewer_actions']}, known_user boolean, user_name string"
-        self._activity = _action_log(spark, self.path("activity"), schema)
+        self._activity = _action_log(self, f"{SCHEMAS['viewer_actions']}, known_user boolean, user_name string")
 
     def apply(self, batch: DataFrame, load: str) -> None:
         hot = find_hot_keys(batch, "user_id")
@@ -49,20 +54,28 @@ class NamedActivity(StreamJob):
 
 
 class _NewActionsJob(StreamJob):
-    """A job that logs the actions it has seen, and updates its result from the new ones alone."""
+    """A job that logs the actions it has seen, and updates its ``table`` from the new ones alone."""
+
+    schema: str
+    time_column: str
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.log = _action_log(spark, self.path("actions"))
+        self.log = _action_log(self)
+        self.table = self.weekly_table("result", self.schema, F.col(self.time_column))
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        # The log is committed first. A repeated batch finds its new actions as the log's latest change.
-        self.log.append(_unseen(batch, self.log), load)
-        self.update(self.log.last_written(), load)
+        if not self.table.has_load(load):
+            # The log is committed first. A batch stopped after that finds its new actions as the latest change.
+            self.log.append(_unseen(batch, self.log), load)
+            self.update(self.log.last_written(), load)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
     @abstractmethod
     def update(self, new: DataFrame, load: str) -> None:
-        """Take in actions that no earlier batch held. They are already in the log."""
+        """Take in actions that no earlier batch held, ending with one commit to ``table``. They are in the log."""
 
 
 class HourlyActions(_NewActionsJob):
@@ -71,32 +84,22 @@ class HourlyActions(_NewActionsJob):
     An action is late if it was received over two hours after it happened, whichever batch it comes in.
     """
 
-    _SCHEMA = "hour_start timestamp_ntz, action_type string, on_time_actions bigint, late_actions bigint"
-
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
-        super().__init__(spark, out_dir)
-        self._counts = StoredTable(spark, self.path("counts"), self._SCHEMA, week_start(F.col("hour_start")))
+    schema = "hour_start timestamp_ntz, action_type string, on_time_actions bigint, late_actions bigint"
+    time_column = "hour_start"
 
     def update(self, new: DataFrame, load: str) -> None:
         is_late = F.col("received_at") > F.col("acted_at") + duration(LATE_AFTER_MINUTES)
         reason = F.when(F.col("acted_at").isNull(), "undated").when(is_late, "late")
         set_aside = new.withColumn("reason", reason).dropna(subset="reason")
+        write_snapshot(set_aside, self.path("set_aside", f"load={load}"))
+
         ones = new.dropna(subset="acted_at").select(
             hour_start(F.col("acted_at")).alias("hour_start"),
             "action_type",
             (~is_late).cast("bigint").alias("on_time_actions"),
             is_late.cast("bigint").alias("late_actions"),
         )
-        side_by_side(
-            self.spark,
-            [
-                lambda: write_snapshot(set_aside.hint("rebalance"), self.path("set_aside", f"load={load}")),
-                lambda: self._counts.upsert(self._add_up(ones), self._add_up, load),
-            ],
-        )
-
-    def result(self) -> DataFrame:
-        return self._counts.read()
+        self.table.upsert(self._add_up(ones), self._add_up, load)
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
@@ -107,80 +110,78 @@ class HourlyActions(_NewActionsJob):
 class ViewerSessions(_NewActionsJob):
     """Keeps every viewer's sessions, open ones included. A late action may join two sessions into one.
 
-    A batch reopens a viewer's sessions from the first that its actions can reach, and rebuilds those
-    from the log. All earlier sessions, and all other viewers' sessions, are kept as they are.
+    Time is cut into slots as long as the longest pause, so an action can only reach sessions in its own
+    slot and the two beside it. A batch reopens those and rebuilds them from the log; all others stay.
     """
 
-    _SCHEMA = (
+    schema = (
         "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "num_actions bigint, num_watches bigint, num_videos bigint"
     )
-
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
-        super().__init__(spark, out_dir)
-        self._sessions = StoredTable(spark, self.path("sessions"), self._SCHEMA, week_start(F.col("ended_at")))
+    time_column = "ended_at"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset=["user_id", "acted_at"])
 
     def update(self, new: DataFrame, load: str) -> None:
-        reach = new.groupBy("user_id").agg((F.min("acted_at") - duration(SESSION_GAP_MINUTES)).alias("since"))
-        weeks = self._weeks_since(self._sessions, reach)
-        recent = self._sessions.read(weeks)
-        reopened = recent.join(reach, "user_id").where(F.col("ended_at") >= F.col("since"))
-        firsts = reach.union(reopened.select("user_id", "started_at")).groupBy("user_id")
-
-        with cached(firsts.agg(F.min("since").alias("since"))) as restart:
-            logged = self.log.read(self._weeks_since(self.log, restart))
-            logged = logged.select("user_id", "acted_at", "action_type", "video_id")
-            replayed = salted_join(logged, restart, "user_id").where(F.col("acted_at") >= F.col("since"))
-            is_settled = F.col("since").isNull() | (F.col("ended_at") < F.col("since"))
-            settled = recent.join(restart, "user_id", "left").where(is_settled).drop("since")
-            with cached(replayed.drop("since")) as actions:
-                self._sessions.replace(weeks, settled.unionByName(sessions(actions)), load)
-
-    def result(self) -> DataFrame:
-        return self._sessions.read()
+        span, visit = ["user_id", "started_at", "ended_at"], ["user_id", "slot"]
+        instants = new.select("user_id", "acted_at", "acted_at").toDF(*span)
+        in_reach = self._by_slot(instants, margin=1).select(*visit).distinct()
+        reopened = self._by_slot(self._not_ended_before(new).select(*span)).join(in_reach, visit, "left_semi")
+
+        with cached(reopened.select(*span).distinct()) as reopened:
+            stale = reopened.union(instants)
+            logged = self.log.read(weeks_between(stale, F.col("started_at"), F.col("ended_at"))).select(
+                "user_id", "acted_at", "action_type", "video_id", self._slot("acted_at").alias("slot")
+            )
+            hot = find_hot_keys(logged, visit)
+            replayed = salted_join(logged, self._by_slot(stale).select(*visit).distinct(), visit, "left_semi", hot)
+            weeks = self.table.partitions_of(reopened)
+            settled = self.table.read(weeks).join(reopened, span, "left_anti")
+            self.table.replace(weeks, settled.unionByName(sessions(replayed, hot=hot)), load)
+
+    def _not_ended_before(self, new: DataFrame) -> DataFrame:
+        first_week = new.agg(week_start(F.min("acted_at") - duration(SESSION_GAP_MINUTES))).first()[0]
+        return self.table.read(week for week in self.table.partitions() if first_week and week >= str(first_week))
+
+    def _by_slot(self, spans: DataFrame, margin: int = 0) -> DataFrame:
+        """One row for every ``slot`` that a span covers, or comes within ``margin`` slots of."""
+        slots = F.sequence(self._slot("started_at") - margin, self._slot("ended_at") + margin)
+        return spans.withColumn("slot", F.explode(slots))
 
     @staticmethod
-    def _weeks_since(table: StoredTable, viewers: DataFrame) -> set[str]:
-        first = viewers.agg(week_start(F.min("since")).cast("string")).first()[0]
-        return {week for week in table.partitions() if first is not None and week >= first}
+    def _slot(time: str) -> Column:
+        return time_slot(F.col(time), SESSION_GAP_MINUTES)
 
 
 class WatchToLike(_NewActionsJob):
     """Keeps every watch with the like that follows it within an hour, whichever of the two arrives first.
 
-    A batch matches afresh the logged actions of its own viewer and video pairs around its weeks. More
+    A batch matches afresh the logged actions of its own viewer and video pairs in the weeks it reaches. More
     actions can only bring an earlier like, so the stored and the new match merge by taking the earlier.
     """
 
-    _WATCH = ("watch_id", "user_id", "video_id", "watched_at")
-    _SCHEMA = (
+    schema = (
         "watch_id bigint, user_id bigint, video_id string, watched_at timestamp_ntz, "
         "like_id bigint, liked_at timestamp_ntz"
     )
-
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
-        super().__init__(spark, out_dir)
-        self._watches = StoredTable(spark, self.path("watches"), self._SCHEMA, week_start(F.col("watched_at")))
+    time_column = "watched_at"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("action_type").isin(WATCH, LIKE)).dropna(subset=["user_id", "video_id", "acted_at"])
 
     def update(self, new: DataFrame, load: str) -> None:
-        pair = ["user_id", "video_id"]
-        nearby = self.log.read(with_neighbours(self.log.partitions_of(new), before=True, after=True))
-        nearby = nearby.select(*pair, "action_id", "action_type", "acted_at")
+        pair, reach = ["user_id", "video_id"], duration(LIKE_WITHIN_MINUTES)
+        weeks = weeks_between(new, F.col("acted_at") - reach, F.col("acted_at") + reach)
+        nearby = self.log.read(weeks).select(*pair, "action_id", "action_type", "acted_at")
         with cached(salted_join(nearby, new.select(*pair).distinct(), pair, "left_semi")) as actions:
-            self._watches.upsert(watches_with_likes(actions), self._earliest_like, load)
+            self.table.upsert(watches_with_likes(actions), self._earliest_like, load)
 
-    def result(self) -> DataFrame:
-        return self._watches.read()
-
-    def _earliest_like(self, matches: DataFrame) -> DataFrame:
+    @staticmethod
+    def _earliest_like(matches: DataFrame) -> DataFrame:
+        watch = ["watch_id", "user_id", "video_id", "watched_at"]
         like = F.when(F.col("like_id").isNotNull(), F.struct("liked_at", "like_id"))
-        return matches.groupBy(*self._WATCH).agg(F.min(like).alias("like")).select(*self._WATCH, "like.*")
+        return matches.groupBy(*watch).agg(F.min(like).alias("like")).select(*watch, "like.*")
 
 
 def run_stream_activity_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from clipgauge.operators.cleaning import clean
 from clipgauge.operators.enrichment import audience_readings
+from clipgauge.operators.parallel import side_by_side
 from clipgauge.operators.ranking import rank_within
-from clipgauge.operators.reuse import checkpoint, side_by_side
 from clipgauge.plans.deliveries import report_rejected_files
 from clipgauge.sources.backfill import DEFAULT_LOADS
 from clipgauge.sources.csv_files import CsvFiles, empty_files
 from clipgauge.sources.csv_layout import EXPORT_LAYOUT
 from clipgauge.sources.exports import delivered_name, land_files
 from clipgauge.sources.folders import join_path, scratch_folder
+from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.stored_table import StoredTable
 from clipgauge.sources.tables import load_table
 from clipgauge.streaming.job import StreamJob

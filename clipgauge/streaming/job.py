@@ -2,11 +2,20 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clipgauge.functions.periods import week_start
 from clipgauge.sources.backfill import stream_table
 from clipgauge.sources.folders import join_path, scratch_folder
+from clipgauge.sources.stored_table import StoredTable
+
+
+def weeks_between(rows: DataFrame, start: Column, end: Column) -> set[str]:
+    """The weekly partitions that any row's span of time touches, each named by the date of its Monday."""
+    mondays = F.sequence(week_start(start), week_start(end), F.expr("INTERVAL 7 DAYS")).cast("array<string>")
+    return {monday for (monday,) in rows.select(F.explode(mondays)).distinct().collect()}
 
 
 class StreamJob(ABC):
@@ -53,6 +62,10 @@ class StreamJob(ABC):
         """Stream a whole input table through the job and return the result."""
         return self.catch_up(stream_table(self.spark, data_dir, table, self.out_dir))
 
+    def weekly_table(self, name: str, schema: str, time: Column) -> StoredTable:
+        """One of the job's stored tables, partitioned by the week of ``time``."""
+        return StoredTable(self.spark, self.path(name), schema, week_start(time))
+
     def path(self, *names: str) -> str:
         """A path inside the job's folder."""
         return join_path(self.out_dir, *names)

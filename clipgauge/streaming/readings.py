@@ -7,12 +7,10 @@ from clipgauge.functions.periods import week_start
 from clipgauge.operators.cleaning import clean
 from clipgauge.operators.enrichment import audience_readings, dated, identified, with_stats_day
 from clipgauge.operators.ranking import greatest_row, top_per_group
-from clipgauge.operators.reuse import cached
 from clipgauge.plans.reports import category_totals, keyword_counts, top_categories
 from clipgauge.plans.videos import CURRENT_COLUMNS, LATEST_READING
-from clipgauge.sources.stored_table import StoredTable
-from clipgauge.streaming.job import StreamJob
-from clipgauge.streaming.weeks import with_neighbours
+from clipgauge.sources.reuse import cached
+from clipgauge.streaming.job import StreamJob, weeks_between
 
 
 class CategoryReport(StreamJob):
@@ -45,7 +43,7 @@ class LatestStats(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self._videos = StoredTable(spark, self.path("videos"), self._SCHEMA, week_start(F.col("last_day")))
+        self._videos = self.weekly_table("videos", self._SCHEMA, F.col("last_day"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = with_stats_day(identified(clean(stream))).withColumnRenamed("stats_day", "last_day")
@@ -76,22 +74,22 @@ class KeywordWindows(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str | None = None, k: int = 20):
         super().__init__(spark, out_dir)
         self._k = k
-        self._counts = StoredTable(spark, self.path("daily_counts"), self._COUNTS, week_start(F.col("stats_day")))
-        self._leaders = StoredTable(spark, self.path("leaders"), self._LEADERS, week_start(F.col("window_start")))
+        self._counts = self.weekly_table("daily_counts", self._COUNTS, F.col("stats_day"))
+        self._leaders = self.weekly_table("leaders", self._LEADERS, F.col("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return dated(audience_readings(clean(stream))).select("stats_day", "title")
 
     def apply(self, batch: DataFrame, load: str) -> None:
+        day, length = F.col("stats_day"), self._WINDOW_DAYS
         with cached(keyword_counts(batch, ["stats_day"])) as arrived:
-            weeks = self._counts.partitions_of(arrived)
-            self._counts.replace(weeks, _add_up(self._counts.read(weeks).unionByName(arrived), "stats_day"), load)
+            starts = weeks_between(arrived, F.date_sub(day, length - 1), day)
+            covered = weeks_between(arrived, F.date_sub(day, length - 1), F.date_add(day, length))
+            self._counts.upsert(arrived, lambda counts: _add_up(counts, "stats_day"), load)
 
-        starts = with_neighbours(weeks, before=True)
-        ages = F.explode(F.lit(list(range(self._WINDOW_DAYS))))
         in_windows = (
-            self._counts.read(with_neighbours(starts, after=True))
-            .withColumn("age", ages)
+            self._counts.read(covered)
+            .withColumn("age", F.explode(F.lit(list(range(length)))))
             .withColumn("window_start", F.date_sub("stats_day", "age"))
             .where(week_start(F.col("window_start")).cast("string").isin(starts))
         )

@@ -21,7 +21,7 @@ TAGS = [*WORDS, "", " red ", "a  b", "\tc"]
 ODD_TITLES = [None, "", " ", 'say "hi", \\ twice\nand\r\nagain ', "e\u0301te\u0301", "#1", "\uffee", "\U00010400"]
 CHANNELS = [None, "", " pad ", "Pad", 'The "Q", Co', "ünï", *(f"c{number}" for number in range(60))]
 ODD_COUNTS = [None, "", "0", "-5", "+5", " 7", "1.5", "1,200", "١٢", "0001000", "999", "1200\n", str(2**63), str(2**40)]
-ODD_DAYS = [None, "", "2024-02-30", "2024-3-1", "2024-03-01 ", "2024-03-01\n", "2023-12-31", "1969-12-31"]
+ODD_DAYS = [None, "", "2024-02-30", "2024-3-1", "2024-03-01 ", "2024-03-01\n", "2023-12-31", "1969-12-31", "9999-12-31"]
 ODD_TIMES = [None, "soon", "2024-03-01", "2024-02-30T10:00:00Z", "2024-03-01T24:00:00Z", "2024-03-10T02:30:00+05:30"]
 FLAGS = ["False"] * 20 + [None, "", "True", "TRUE", " true", "yes"]
 

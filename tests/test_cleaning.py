@@ -1,4 +1,4 @@
-"""Cleaning rules, derived columns and tokenizers, on values whose answers are known."""
+"""Cleaning rules, derived columns and tokenizers, on made-up and deliberately corrupted values."""
 
 import re
 from datetime import date, datetime

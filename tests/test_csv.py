@@ -1,4 +1,4 @@
-"""Reading and writing CSV files, checked against Python's own reader."""
+"""Reading and writing CSV files, checked against Python's own reader. The faulty files are made up."""
 
 import csv
 import io

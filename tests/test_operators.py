@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from clipgauge.definitions import sql_definition
 from clipgauge.operators import overlap, skew
 from clipgauge.operators.components import connected_components
+from clipgauge.operators.parallel import side_by_side
 from clipgauge.operators.ranking import rank_within, ranked_quantile, top_per_group
-from clipgauge.operators.reuse import cached, checkpoint, side_by_side
 from clipgauge.operators.skew import Lanes, find_hot_keys, lookup_join, salted_join
 from clipgauge.plans.channels import run_channel_identity_groups
 from clipgauge.plans.videos import daily_rank_moves
+from clipgauge.sources.folders import shared_folder
+from clipgauge.sources.reuse import cached, checkpoint
 from tests.helpers import Stopped, assert_rows, connect, make, make_audience, physical_plan, rows_of, settings
 
 
@@ -157,8 +160,10 @@ def test_the_largest_groups_propose_no_pairs(spark, baskets):
     assert proposing and not proposing & {0, 2}
 
 
-def test_a_cache_is_released_even_after_an_error(facts):
+def test_a_cache_is_released_by_its_owner_even_after_an_error(facts):
     with pytest.raises(Stopped), cached(facts, eager=True) as kept:
+        with cached(kept):
+            pass
         assert kept.storageLevel.useDisk
         raise Stopped
     assert not facts.storageLevel.useDisk
@@ -171,6 +176,18 @@ def test_a_checkpoint_goes_to_the_shared_folder_and_cuts_the_lineage(spark, fact
     assert spark.conf.get("spark.checkpoint.dir", "") in spark.sparkContext.getCheckpointDir()
 
 
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    def session(master: str):
+        context = Mock(master=master, getCheckpointDir=lambda: None)
+        return Mock(sparkContext=context, conf={})
+
+    local = session("local[2]")
+    folder = shared_folder(local)
+    local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session("yarn"))
+
+
 def test_steps_side_by_side_keep_their_order_and_their_errors(spark):
     assert side_by_side(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
