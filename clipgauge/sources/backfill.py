@@ -1,16 +1,13 @@
 """Streams of Parquet files: a folder that is still filling, or an existing table in several loads."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clipgauge.sources.folders import join_path, size_in_bytes
-from clipgauge.sources.reuse import resume_or_build
-from clipgauge.sources.tables import SCHEMAS, load_table, table_path
+from clipgauge.sources.folders import is_finished, join_path
+from clipgauge.sources.tables import SCHEMAS, read_table, table_path
 
 DEFAULT_LOADS = 3
-_FILE_BYTES = 128 * 2**20
-# The column that best reflects the order in which a table's rows once arrived.
-_ARRIVAL_ORDER = {"video_stats": "trending_date", "viewer_actions": "received_at"}
 
 
 def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -21,15 +18,16 @@ def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 def stream_table(spark: SparkSession, data_dir: str, table: str, out_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
     """One of the tables in the data folder as a stream of about ``loads`` batches.
 
-    A table of many files is streamed from where it lies. One of too few is first copied below ``out_dir``,
-    cut by time of arrival. The copy is made only once, so a restarted job sees the same files.
+    A table of many files is streamed from where it lies. One of too few is first copied below ``out_dir``
+    in smaller files. The copy is made only once, so a restarted job sees the same ones.
     """
     folder = table_path(data_dir, table)
-    rows = load_table(spark, data_dir, table)
+    rows = read_table(spark, folder, table)
     if len(rows.inputFiles()) < max(loads, 2):
-        # Every load gets at least a file per core, or it would be read by too few tasks.
-        parts = max(loads * spark.sparkContext.defaultParallelism, size_in_bytes(spark, folder) // _FILE_BYTES)
-        by_arrival = rows.repartitionByRange(parts, _ARRIVAL_ORDER[table], F.xxhash64(*rows.columns))
         folder = join_path(out_dir, "backfill")
-        rows = resume_or_build(spark, folder, lambda: by_arrival)
+        if not is_finished(spark, folder):
+            # Every load gets a file per core, or it would be read by too few tasks.
+            per_file = math.ceil(rows.count() / (loads * spark.sparkContext.defaultParallelism))
+            rows.write.option("maxRecordsPerFile", per_file).parquet(folder, mode="overwrite")
+        rows = read_table(spark, folder, table)
     return stream_folder(spark, folder, table, max(1, len(rows.inputFiles()) // loads))

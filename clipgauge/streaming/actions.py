@@ -14,7 +14,7 @@ from clipgauge.operators.sequences import (
     sessions,
     watches_with_likes,
 )
-from clipgauge.operators.skew import find_hot_keys, salted_join
+from clipgauge.operators.skew import HotKeys, find_hot_keys, salted_join
 from clipgauge.plans.viewers import viewer_names
 from clipgauge.sources.reuse import cached, checkpoint
 from clipgauge.sources.sinks import write_snapshot
@@ -120,25 +120,31 @@ class ViewerSessions(_NewActionsJob):
     )
     time_column = "ended_at"
 
+    _SPAN = ["user_id", "started_at", "ended_at"]
+    _VISIT = ["user_id", "slot"]
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset=["user_id", "acted_at"])
 
     def update(self, new: DataFrame, load: str) -> None:
-        span, visit = ["user_id", "started_at", "ended_at"], ["user_id", "slot"]
-        instants = new.select("user_id", "acted_at", "acted_at").toDF(*span)
-        in_reach = self._by_slot(instants, margin=1).select(*visit).distinct()
-        reopened = self._by_slot(self._not_ended_before(new).select(*span)).join(in_reach, visit, "left_semi")
-
-        with cached(reopened.select(*span).distinct()) as reopened:
-            stale = reopened.union(instants)
-            logged = self.log.read(weeks_between(stale, F.col("started_at"), F.col("ended_at"))).select(
-                "user_id", "acted_at", "action_type", "video_id", self._slot("acted_at").alias("slot")
-            )
-            hot = find_hot_keys(logged, visit)
-            replayed = salted_join(logged, self._by_slot(stale).select(*visit).distinct(), visit, "left_semi", hot)
+        instants = new.select("user_id", "acted_at", "acted_at").toDF(*self._SPAN)
+        in_reach = self._by_slot(instants, margin=1).select(*self._VISIT).distinct()
+        reached = self._by_slot(self._not_ended_before(new)).join(in_reach, self._VISIT, "left_semi")
+
+        with cached(reached.select(*self._SPAN).distinct()) as reopened:
             weeks = self.table.partitions_of(reopened)
-            settled = self.table.read(weeks).join(reopened, span, "left_anti")
-            self.table.replace(weeks, settled.unionByName(sessions(replayed, hot=hot)), load)
+            settled = self.table.read(weeks).join(reopened, self._SPAN, "left_anti")
+            actions, hot = self._logged_during(reopened.union(instants))
+            with cached(actions):
+                self.table.replace(weeks, settled.unionByName(sessions(actions, hot=hot)), load)
+
+    def _logged_during(self, spans: DataFrame) -> tuple[DataFrame, HotKeys]:
+        """The logged actions in the slots that the spans cover, and which of those slots are crowded."""
+        logged = self.log.read(weeks_between(spans, F.col("started_at"), F.col("ended_at")))
+        slotted = logged.select("user_id", "acted_at", "action_type", "video_id", self._slot("acted_at").alias("slot"))
+        hot = find_hot_keys(slotted, self._VISIT)
+        covered = self._by_slot(spans).select(*self._VISIT).distinct()
+        return salted_join(slotted, covered, self._VISIT, "left_semi", hot), hot
 
     def _not_ended_before(self, new: DataFrame) -> DataFrame:
         first_week = new.agg(week_start(F.min("acted_at") - duration(SESSION_GAP_MINUTES))).first()[0]
