@@ -4,7 +4,7 @@ The rows have to be gone from storage, so the months concerned are really replac
 are first saved to a journal; a purge that stops while replacing months is finished from there.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +16,11 @@ from clipgauge.plans.readings import load_readings
 from clipgauge.sources.folders import exists, is_finished, join_path, publish_note, scratch_folder
 from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.sinks import write_snapshot
+from clipgauge.sources.tables import no_rows
 
 # What Spark calls the partition folder of rows without a month.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+_LOSSES = "stats_month date, rows_before bigint, rows_deleted bigint"
 
 
 def monthly_rows(readings: DataFrame) -> DataFrame:
@@ -39,6 +41,8 @@ class MonthlySnapshot:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._survivors = join_path(path, "_journal", "survivors")
+        self._losses = join_path(path, "_journal", "losses")
 
     def read(self) -> DataFrame:
         """The rows stored now."""
@@ -50,41 +54,47 @@ class MonthlySnapshot:
             self._replace_months(rows)
             publish_note(self._spark, self._path, "_created", "")
 
-    def purge(self, video_ids: DataFrame, journal: str) -> DataFrame:
+    def purge(self, video_ids: DataFrame) -> DataFrame:
         """Delete all rows of these videos, and return ``rows_deleted`` for each month that lost any.
 
-        Other months are not written to. ``journal`` names this purge: pass the same folder to finish one
-        that was stopped, and a new one for the next.
+        Other months are not written to. If the last purge was stopped, it is finished first and counts too.
         """
-        spark = self._spark
-        if not is_finished(spark, join_path(journal, "survivors")):
-            self._prepare(video_ids, journal)
-        losses = spark.read.parquet(join_path(journal, "losses"))
-        if not exists(spark, join_path(journal, "done")):
-            survivors = spark.read.parquet(join_path(journal, "survivors"))
-            self._replace_months(survivors)
-            # A dynamic overwrite passes over months that have no rows left to write.
-            for month in losses.where(F.col("rows_deleted") == F.col("rows_before")).collect():
-                folder = join_path(self._path, f"stats_month={month.stats_month or _NO_MONTH}")
-                survivors.drop("stats_month").limit(0).write.parquet(folder, mode="overwrite")
-            publish_note(spark, journal, "done", "")
-        return losses.select("stats_month", "rows_deleted")
-
-    def _prepare(self, video_ids: DataFrame, journal: str) -> None:
+        losses = self._apply_journal()
+        self._write_journal(video_ids)
+        losses += self._apply_journal()
+        months = self._spark.createDataFrame(losses, _LOSSES).groupBy("stats_month")
+        return months.agg(F.sum("rows_deleted").alias("rows_deleted"))
+
+    def _write_journal(self, video_ids: DataFrame) -> None:
+        """Save the surviving rows of the affected months and then, to make the journal count, their losses."""
         stored = self.read()
         doomed = checkpoint(video_ids.select("video_id").distinct().withColumn("is_doomed", F.lit(True)))
         hot = find_hot_keys(stored, "video_id")
-        tallies = (
+        losses = checkpoint(
             salted_join(stored.select("video_id", "stats_month"), doomed, "video_id", "left", hot)
             .groupBy("stats_month")
             .agg(F.count("*").alias("rows_before"), F.count("is_doomed").alias("rows_deleted"))
             .where(F.col("rows_deleted") > 0)
         )
-        losses = write_snapshot(tallies, join_path(journal, "losses"))
-        months = [row.stats_month for row in losses.collect()]
+        months = [loss.stats_month for loss in losses.collect()]
         is_affected = F.col("stats_month").isin(months) | (F.col("stats_month").isNull() & F.lit(None in months))
-        survivors = salted_join(stored.where(is_affected), doomed, "video_id", "left_anti", hot)
-        write_snapshot(survivors, join_path(journal, "survivors"))
+        write_snapshot(salted_join(stored.where(is_affected), doomed, "video_id", "left_anti", hot), self._survivors)
+        write_snapshot(losses, self._losses)
+
+    def _apply_journal(self) -> list[Row]:
+        """Replace the months that the journal lists, empty it and return their losses."""
+        spark = self._spark
+        losses = spark.read.schema(_LOSSES).parquet(self._losses).collect() if is_finished(spark, self._losses) else []
+        if losses:
+            survivors = spark.read.schema(self._schema).parquet(self._survivors)
+            self._replace_months(survivors)
+            # A dynamic overwrite passes over months that have no rows left to write.
+            nothing = no_rows(spark, self._schema).drop("stats_month")
+            for month in (loss.stats_month for loss in losses if loss.rows_deleted == loss.rows_before):
+                write_snapshot(nothing, join_path(self._path, f"stats_month={month or _NO_MONTH}"))
+            write_snapshot(no_rows(spark, _LOSSES), self._losses)
+            write_snapshot(nothing, self._survivors)
+        return losses
 
     def _replace_months(self, rows: DataFrame) -> None:
         writer = rows.hint("rebalance", "stats_month").write.option("partitionOverwriteMode", "dynamic")
@@ -98,7 +108,7 @@ def run_snapshot_purge_removed(spark: SparkSession, data_dir: str, out_dir: str
     rows = monthly_rows(readings)
     snapshot = MonthlySnapshot(spark, join_path(out_dir, "snapshot"), rows.schema)
     snapshot.create(rows)
-    losses = snapshot.purge(removed_videos(readings), join_path(out_dir, "journal"))
+    losses = snapshot.purge(removed_videos(readings))
 
     left = snapshot.read().select("stats_month", F.lit(1).alias("rows_left"), F.col("views").alias("views_left"))
     figures = ["rows_deleted", "rows_left", "views_left"]

@@ -4,10 +4,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipgauge.sources.folders import is_finished, join_path
+from clipgauge.sources.folders import exists, join_path, publish_note, read_note
 from clipgauge.sources.tables import SCHEMAS, read_table, table_path
 
 DEFAULT_LOADS = 3
+_SOURCES_NOTE = "_sources"
 
 
 def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -21,13 +22,19 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, out_dir: str, l
     A table of many files is streamed from where it lies. One of too few is first copied below ``out_dir``
     in smaller files. The copy is made only once, so a restarted job sees the same ones.
     """
-    folder = table_path(data_dir, table)
+    folder, copy = table_path(data_dir, table), join_path(out_dir, "backfill")
     rows = read_table(spark, folder, table)
-    if len(rows.inputFiles()) < max(loads, 2):
-        folder = join_path(out_dir, "backfill")
-        if not is_finished(spark, folder):
-            # Every load gets a file per core, or it would be read by too few tasks.
-            per_file = math.ceil(rows.count() / (loads * spark.sparkContext.defaultParallelism))
-            rows.write.option("maxRecordsPerFile", per_file).parquet(folder, mode="overwrite")
-        rows = read_table(spark, folder, table)
+    if len(rows.inputFiles()) < max(loads, 2) or exists(spark, copy):
+        # Every load gets a file per core, or it would be read by too few tasks.
+        _copy_once(rows, copy, files=loads * spark.sparkContext.defaultParallelism)
+        folder, rows = copy, read_table(spark, copy, table)
     return stream_folder(spark, folder, table, max(1, len(rows.inputFiles()) // loads))
+
+
+def _copy_once(rows: DataFrame, folder: str, files: int) -> None:
+    spark, sources = rows.sparkSession, "\n".join(sorted(rows.inputFiles()))
+    if not exists(spark, join_path(folder, _SOURCES_NOTE)):
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder, mode="overwrite")
+        publish_note(spark, folder, _SOURCES_NOTE, sources)
+    elif read_note(spark, join_path(folder, _SOURCES_NOTE)) != sources:
+        raise ValueError(f"The table's files are no longer those copied to {folder}; follow it with stream_folder.")

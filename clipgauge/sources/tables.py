@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clipgauge.sources.folders import join_path, require_inputs
 
@@ -69,6 +70,6 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence | dict], table: str)
     return spark.createDataFrame(list(rows), SCHEMAS[table])
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).where(F.lit(False))

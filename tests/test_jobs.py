@@ -107,28 +107,54 @@ def test_running_totals_weigh_loads_by_rows_and_skip_replays(spark, tmp_path):
     assert_rows(ChannelTotals(spark, tmp_path).result(), [(None, 4000, 800, 0.2, 4), ("", 1000, 0, 0.0, 1)])
 
 
-@pytest.mark.parametrize(
-    "stop",
-    [None, (purge, "write_snapshot", 2), (MonthlySnapshot, "_replace_months", 1, True), (purge, "publish_note")],
-    ids=["unbroken", "stopped while planning", "stopped while replacing", "stopped at the end"],
-)
-def test_a_purge_empties_months_and_leaves_others_untouched(spark, tmp_path, monkeypatch, stop):
+@pytest.fixture
+def readings(spark):
     days = {"gone": ["2024-01-05", "2024-03-01", None], "kept": ["2024-01-06", "2024-02-01"]}
     rows = [{"video_id": video, "trending_date": day} for video in days for day in days[video]]
     rows.append({"video_id": "gone", "views": 3, "video_error_or_removed": "TRUE"})
     rows.append({"video_id": "", "trending_date": "2024-02-02", "video_error_or_removed": "True"})
-    readings = make_readings(spark, rows)
-    snapshot = MonthlySnapshot(spark, str(tmp_path / "snapshot"), monthly_rows(readings).schema)
-    snapshot.create(monthly_rows(readings))
-    february = data_files(tmp_path / "snapshot" / "stats_month=2024-02-01")
+    return make_readings(spark, rows)
+
+
+@pytest.fixture
+def snapshot(spark, readings, tmp_path):
+    stored = MonthlySnapshot(spark, str(tmp_path), monthly_rows(readings).schema)
+    stored.create(monthly_rows(readings))
+    return stored
+
+
+def videos_on_disk(folder) -> list[str]:
+    """The video ids in every file below a folder, the journal's included."""
+    files = (pq.ParquetFile(path).read().to_pydict() for path in data_files(folder))
+    return sorted(video for columns in files for video in columns.get("video_id", []))
 
+
+PURGE_STOPS = {
+    "unbroken": None,
+    "while planning": (purge, "write_snapshot", 2),
+    "while replacing months": (MonthlySnapshot, "_replace_months", 1, True),
+    "while emptying months": (purge, "write_snapshot", 4),
+}
+
+
+@pytest.mark.parametrize("stop", PURGE_STOPS.values(), ids=PURGE_STOPS)
+def test_a_purge_empties_months_and_leaves_others_untouched(snapshot, readings, tmp_path, monkeypatch, stop):
+    february = data_files(tmp_path / "stats_month=2024-02-01")
     if stop:
         stop_at(monkeypatch, *stop)
         with pytest.raises(Stopped):
-            snapshot.purge(removed_videos(readings), tmp_path / "journal")
-    losses = snapshot.purge(removed_videos(readings), tmp_path / "journal")
+            snapshot.purge(removed_videos(readings))
+    losses = snapshot.purge(removed_videos(readings))
 
     assert_rows(losses, [(date(2024, 1, 1), 1), (date(2024, 3, 1), 1), (None, 1)])
-    on_disk = pq.read_table(tmp_path / "snapshot", partitioning=None)
-    assert sorted(on_disk["video_id"].to_pylist()) == ["", "kept", "kept"]
-    assert february and february == data_files(tmp_path / "snapshot" / "stats_month=2024-02-01")
+    assert videos_on_disk(tmp_path) == ["", "kept", "kept"]
+    assert february and february == data_files(tmp_path / "stats_month=2024-02-01")
+
+
+def test_later_purges_delete_only_what_is_new(spark, snapshot, readings, tmp_path):
+    snapshot.purge(removed_videos(readings))
+    snapshot.create(monthly_rows(readings))
+    assert_rows(snapshot.purge(removed_videos(readings)), [])
+    losses = snapshot.purge(make(spark, "video_id string", [("kept",), ("gone",), (None,)]))
+    assert_rows(losses, [(date(2024, 1, 1), 1), (date(2024, 2, 1), 1)])
+    assert videos_on_disk(tmp_path) == [""]

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from clipgauge.operators.skew import ROWS_PER_TASK_SETTING
 from clipgauge.recommender import baselines, evaluation, serving, training
@@ -132,6 +133,12 @@ def test_a_hot_user_is_split_for_training_and_still_gets_one_good_vector(spark):
     assert error(predicted, predicted.prediction) < 0.3
 
 
+def test_a_rating_without_an_item_is_refused(spark, tmp_path):
+    make(spark, "video_ratings", [(1, None, 4.0, None)]).write.parquet(table_path(tmp_path, "video_ratings"))
+    with pytest.raises(PySparkException, match="item_id must not be null"):
+        load_table(spark, tmp_path, "video_ratings").collect()
+
+
 def test_the_recommender_job(spark, data_dir, ratings):
     lists = frame(serving.run_recommender_job(spark, data_dir))
     assert_ranked_lists(lists, 2)
