@@ -45,7 +45,7 @@ def export_reports(
 
 
 def saved_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
-    """What the files hold: every report record's place, label and sort figure, and the snapshot's row count."""
+    """Every record's place, label and sort figure in the single-file reports, and the snapshot's row count."""
 
     def records_of(report: Report) -> DataFrame:
         saved = read_csv(spark, join_path(out_dir, report.file_name))

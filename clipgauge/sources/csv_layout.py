@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipgauge.functions.csv_text import field_value, first_record, header_names, raw_fields, records
+from clipgauge.functions.csv_text import field_value, header_names, raw_fields, records
 from clipgauge.sources.tables import STATS_COLUMNS
 
 # More unknown names than this suggests files that are not exports at all.
@@ -22,6 +22,11 @@ def _text_array(values: Iterable[str]) -> Column:
     return F.lit(list(values)).cast("array<string>")
 
 
+def _once(value: Column) -> Column:
+    """The same value through a generator. Filters are not pushed below one, so they cannot compute it again."""
+    return F.explode(F.array(value))
+
+
 def _positions(wanted: Column, names: Column) -> Column:
     return F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
 
@@ -70,30 +75,33 @@ class CsvLayout:
         return replace(self, further=sorted(column.name for column in found))
 
     def parse(self, files: DataFrame, text: str) -> DataFrame:
-        """Replace a column that holds whole files with one row per record."""
-        located = self.locate(files.withColumn("header", first_record(F.col(text))))
-        numbered = located.select("*", F.posexplode(records(F.col(text))).alias("record_no", "record"))
-        return self.extract(numbered.where(F.col("record_no") > 0).drop(text, "record_no"))
+        """Replace a column that holds whole files with one row per record.
+
+        Each is split where it is read; its size is bounded by that of one value. ``CsvFiles`` cuts larger files.
+        """
+        split = files.withColumn("records", _once(records(F.col(text)))).drop(text)
+        located = self.locate(split.withColumn("header", F.get("records", 0)))
+        body = F.slice("records", 2, F.size("records"))
+        return self.extract(located.withColumn("record", F.explode(body)).drop("records"))
 
     def locate(self, files: DataFrame) -> DataFrame:
         """Once per file: keep it if accepted, and replace its ``header`` with the columns' ``positions``."""
-        names = header_names(F.col("header"))
+        named = files.withColumn("names", _once(header_names(F.col("header"))))
+        names = F.col("names")
         positions = _positions(_text_array(self.columns), names)
         if self.further:
             lowered = [F.transform(array, lambda name: F.lower(name)) for array in (_text_array(self.further), names)]
             positions = F.concat(positions, _positions(*lowered))
-        return files.where(self.status(names) == "accepted").withColumn("positions", positions).drop("header")
+        return named.where(self.status(names) == "accepted").withColumn("positions", positions).drop("header", "names")
 
     def extract(self, rows: DataFrame) -> DataFrame:
         """Once per record: replace ``record`` and ``positions`` with the columns' values."""
         kept = [name for name in rows.columns if name not in ("record", "positions")]
-        # Exploding one element keeps later filters from being pushed down, each with its own copy of the split.
-        split = rows.select(*kept, "positions", F.explode(F.array(raw_fields(F.col("record")))).alias("fields"))
-        values = (
-            field_value(F.expr(f"get(fields, positions[{index}])")).alias(name)
-            for index, name in enumerate([*self.columns, *self.further])
-        )
-        return split.select(*kept, *values)
+        # A loop, because an expression per column makes the generated method too long for the JVM to compile.
+        picked = F.transform("positions", lambda position: field_value(F.get("fields", position)))
+        values = rows.withColumn("fields", raw_fields(F.col("record"))).select(*kept, _once(picked).alias("picked"))
+        names = [*self.columns, *self.further]
+        return values.select(*kept, *(F.get("picked", index).alias(name) for index, name in enumerate(names)))
 
 
 EXPORT_LAYOUT = CsvLayout(STATS_COLUMNS, required=("video_id", "title", "channel_title"))

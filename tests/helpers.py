@@ -142,3 +142,11 @@ def stop_at(monkeypatch, owner, name: str, call: int = 1, afterwards: bool = Fal
         raise Stopped
 
     monkeypatch.setattr(owner, name, interrupted)
+
+
+def lose_executor_storage(spark) -> None:
+    """Forget all shuffle outputs and cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for dataset in list(spark._jsc.getPersistentRDDs().keys()):
+        environment.blockManager().master().removeRdd(dataset, True)

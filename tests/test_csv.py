@@ -2,14 +2,16 @@
 
 import csv
 import io
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clipgauge.plans.deliveries import REJECTED_FILES_NAME, ingest_csv
+from clipgauge.operators.enrichment import audience_readings
+from clipgauge.plans.deliveries import REJECTED_FILES_NAME, ingest_csv, run_conform_exports
 from clipgauge.sources.csv_files import WHOLE_FILE_SETTING, CsvFiles, read_csv
-from clipgauge.sources.csv_layout import EXPORT_LAYOUT, CsvLayout
+from clipgauge.sources.csv_layout import EXPORT_LAYOUT, MAX_FURTHER_COLUMNS, CsvLayout
 from clipgauge.sources.exports import delivered_name, export_id_of, land_files, restore_exports
 from clipgauge.sources.sinks import write_report
 from clipgauge.sources.tables import STATS_COLUMNS, table_path
@@ -57,6 +59,11 @@ def test_small_files_need_no_shuffle_and_fields_have_no_length_limit(spark, tmp_
     assert_rows(read, [("1", essay.replace('""', '"'))])
 
 
+def test_reading_and_cleaning_generates_methods_that_the_jvm_will_compile(spark, tiny_dir, capsys):
+    audience_readings(run_conform_exports(spark, tiny_dir)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_rejected_files_are_reported(spark, tmp_path):
     inbox = tmp_path / "in box"
     inbox.mkdir()
@@ -68,6 +75,15 @@ def test_rejected_files_are_reported(spark, tmp_path):
     assert report == {"bare": ["rejected", "channel_title,title"], "zero": ["empty", ""], "blank": ["empty", ""]}
 
 
+def test_further_columns_come_from_accepted_files_and_are_not_endless(spark):
+    def widened(*headers):
+        return CsvLayout(["id"], required=["id"]).widened(make(spark, "header string", zip(headers)), ["rate"])
+
+    assert widened('id,ID,Rate,, "zone" ', "id,Zone,a", "b,c", None).further == ["Zone", "a"]
+    with pytest.raises(ValueError, match="unknown columns"):
+        widened(",".join(["id", *map(str, range(MAX_FURTHER_COLUMNS + 1))]))
+
+
 @pytest.mark.parametrize("reader", [read_csv, CsvFiles])
 def test_a_missing_path_is_named(spark, tmp_path, reader):
     for missing in ("nowhere", "nothing-*.csv"):

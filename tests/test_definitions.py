@@ -4,7 +4,7 @@ import pytest
 
 from clipgauge.catalog import named_queries
 from clipgauge.definitions import defined_queries
-from tests.helpers import assert_matches_definition, physical_plan
+from tests.helpers import assert_matches_definition, lose_executor_storage, physical_plan
 
 QUERIES = named_queries()
 # The others meet the awkward tables in test_streaming, where they are also stopped and resumed.
@@ -18,6 +18,14 @@ def test_on_the_sample_tables(spark, data_dir, name):
     assert not any(node in physical_plan(result) for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
+@pytest.mark.parametrize("name", ["category_channel_share", "similar_videos", "top_channels"])
+def test_a_result_outlives_everything_that_executors_hold(spark, tiny_dir, name):
+    result = QUERIES[name](spark, tiny_dir)
+    result.collect()
+    lose_executor_storage(spark)
+    assert_matches_definition(result, name, tiny_dir)
+
+
 @pytest.mark.usefixtures("small_tasks", "many_partitions", "new_york")
 @pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, name):
