@@ -10,7 +10,10 @@ from clipgauge.sources.folders import require_inputs
 from clipgauge.sources.reuse import checkpoint
 
 WHOLE_FILE_SETTING = "spark.clipgauge.wholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
+# A task needs about ten times a whole file's size in memory; this much fits Spark's default heap.
+DEFAULT_WHOLE_FILE_BYTES = 4 * 2**20
+# The size of a compressed file does not bound that of its text.
+_COMPRESSED = r"\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)$"
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -26,8 +29,8 @@ class CsvFiles:
     """CSV files that each have a header of their own.
 
     Files up to ``spark.clipgauge.wholeFileBytes`` are split into records where they are read, with no
-    shuffle. Larger ones are read as blocks of lines by many tasks, at the price of one shuffle, so that
-    one huge file does not hold up the job. ``only`` restricts reading to the files with those paths.
+    shuffle. Larger and compressed ones are read as blocks of lines, at the price of a shuffle, so that no
+    task holds a huge file; their header must be one line. ``only`` restricts reading to those file paths.
     """
 
     def __init__(self, spark: SparkSession, path: str, only: list[str] | None = None):
@@ -37,7 +40,7 @@ class CsvFiles:
         limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
 
         # Filters on file metadata prune the listing, so neither scan opens the other's files.
-        is_small = F.col("_metadata.file_size") <= limit
+        is_small = (F.col("_metadata.file_size") <= limit) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
         is_wanted = F.lit(True) if only is None else file.isin(only)
         self._small = (
             spark.read.text(str(path), wholetext=True)

@@ -1,6 +1,7 @@
 """Reading and writing CSV files, checked against Python's own reader. The faulty files are made up."""
 
 import csv
+import gzip
 import io
 import re
 
@@ -59,6 +60,13 @@ def test_small_files_need_no_shuffle_and_fields_have_no_length_limit(spark, tmp_
     assert_rows(read, [("1", essay.replace('""', '"'))])
 
 
+def test_a_compressed_file_is_never_held_whole(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'text,id\n"two\nlines",1\n'))
+    read = CsvFiles(spark, tmp_path).read(CsvLayout(["id", "text"])).drop("file")
+    assert "file_block_start" in physical_plan(read)
+    assert_rows(read, [("1", "two\nlines")])
+
+
 def test_reading_and_cleaning_generates_methods_that_the_jvm_will_compile(spark, tiny_dir, capsys):
     audience_readings(run_conform_exports(spark, tiny_dir)).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
