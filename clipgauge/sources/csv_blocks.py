@@ -1,0 +1,72 @@
+"""Reading one CSV file with many tasks, although its records may span lines.
+
+Spark cuts a text file into blocks of lines. Whether a line ends inside a quoted field follows from the
+number of quotes before it, which one pass adds up per block. The functions take rows of ``file``,
+``is_huge``, ``block`` and ``line`` in the order they were read.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _mark_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines, and mark with ``flip`` those whose odd number of quotes opens or closes a field."""
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"'), F.lit("")))
+    return lines.withColumns(
+        {
+            "line_no": F.monotonically_increasing_id(),
+            "flip": quotes % 2,
+            "has_text": ~F.col("line").isin("", "\r"),
+        }
+    )
+
+
+def describe_blocks(lines: DataFrame) -> DataFrame:
+    """What a block cannot tell by itself: its file's header and line ending, and the flips before it."""
+    file = Window.partitionBy("file")
+    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.min(F.when(F.col("first_line").isNotNull(), F.struct("block", "first_line"))).over(file)
+    return (
+        _mark_lines(lines)
+        .groupBy("file", "is_huge", "block")
+        .agg(
+            F.sum("flip").alias("flips"),
+            F.min_by("line", F.when(F.col("has_text"), F.col("line_no"))).alias("first_line"),
+        )
+        .select(
+            "file",
+            "is_huge",
+            "block",
+            F.coalesce(F.sum("flips").over(earlier), F.lit(0)).alias("flips_before"),
+            opening["block"].alias("header_block"),
+            F.regexp_replace(opening["first_line"], r"\r\z", "").alias("header"),
+            F.when(opening["first_line"].endswith("\r"), "\r\n").otherwise("\n").alias("line_ending"),
+        )
+    )
+
+
+def assemble_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Put lines back together as records, each with the column ``positions`` that its block carries.
+
+    A line ends inside quotes if the flips up to it are odd in number. The n-th record with line breaks
+    therefore runs from flip ``2n - 1`` to flip ``2n``, and only those lines have to be regrouped.
+    """
+    so_far = Window.partitionBy("file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    is_header = (F.col("block") == F.col("header_block")) & (F.count_if("has_text").over(so_far) == 1)
+    body = (
+        _mark_lines(lines)
+        .join(blocks, ["file", "block"])
+        .withColumns({"flips": F.col("flips_before") + F.sum("flip").over(so_far), "is_header": is_header})
+        .where(~F.col("is_header"))
+    )
+
+    is_fragment = (F.col("flip") == 1) | (F.col("flips") % 2 == 1)
+    whole = body.where(~is_fragment & F.col("has_text")).select("file", "positions", F.col("line").alias("record"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
+    rejoined = (
+        body.where(is_fragment)
+        .groupBy("file", "positions", F.ceil(F.col("flips") / 2))
+        .agg(F.array_join(in_order, "\n").alias("record"))
+        .select(*whole.columns)
+    )
+    return whole.unionByName(rejoined).withColumn("record", F.regexp_replace("record", r"\r\z", ""))

@@ -1,73 +1,107 @@
 """Reading headed CSV files as text, from a file, a folder or a glob."""
 
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import unquote
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipgauge.functions.csv_text import first_record
+from clipgauge.functions.csv_text import first_record, raw_fields
+from clipgauge.sources.csv_blocks import assemble_records, describe_blocks
 from clipgauge.sources.csv_layout import CsvLayout
 from clipgauge.sources.folders import require_inputs
 from clipgauge.sources.reuse import checkpoint
 
-WHOLE_FILE_SETTING = "spark.clipgauge.wholeFileBytes"
-# A task needs about ten times a whole file's size in memory; this much fits Spark's default heap.
-DEFAULT_WHOLE_FILE_BYTES = 4 * 2**20
+SMALL_FILE_SETTING = "spark.clipgauge.smallFileBytes"
+HUGE_FILE_SETTING = "spark.clipgauge.hugeFileBytes"
+# A task needs about ten times a small file's size in memory; this much fits Spark's default heap.
+DEFAULT_SMALL_FILE_BYTES = 4 * 2**20
+DEFAULT_HUGE_FILE_BYTES = 2**30
+
 # The size of a compressed file does not bound that of its text.
 _COMPRESSED = r"\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)$"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+_DIALECT = {"header": True, "multiLine": True, "escape": '"'}
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Files that share one header, every column as text. Quoted fields may span lines.
 
-    Each file is read by one task. ``CsvFiles`` reads files whose headers differ, or that are very large.
+    Each file is read by one task. ``CsvFiles`` reads files whose headers differ, or that are huge.
     """
     require_inputs(spark, path)
-    return spark.read.csv(str(path), header=True, multiLine=True, escape='"')
+    return spark.read.csv(str(path), **_DIALECT)
 
 
 class CsvFiles:
-    """CSV files that each have a header of their own.
+    """CSV files that each have a header of their own. ``only`` restricts reading to those file URIs.
+
+    How a file is read depends on its size, and makes no difference to its rows:
+
+    - Small files, of which there may be very many, are held whole and split where they are read.
+    - Ordinary files are grouped by header and streamed through Spark's CSV reader, a task to each.
+    - Huge files are cut into blocks, at the price of a shuffle, so that none holds up the job.
 
-    Files up to ``spark.clipgauge.wholeFileBytes`` are split into records where they are read, with no
-    shuffle. Larger and compressed ones are read as blocks of lines, at the price of a shuffle, so that no
-    task holds a huge file; their header must be one line. ``only`` restricts reading to those file paths.
+    Except in small files the header must be a single line.
     """
 
     def __init__(self, spark: SparkSession, path: str, only: list[str] | None = None):
         require_inputs(spark, path)
         self._spark, self._path, self._only = spark, path, only
-        file = F.col("_metadata.file_path").alias("file")
-        limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+        small_limit = int(spark.conf.get(SMALL_FILE_SETTING, str(DEFAULT_SMALL_FILE_BYTES)))
+        huge_limit = int(spark.conf.get(HUGE_FILE_SETTING, str(DEFAULT_HUGE_FILE_BYTES)))
 
-        # Filters on file metadata prune the listing, so neither scan opens the other's files.
-        is_small = (F.col("_metadata.file_size") <= limit) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+        # Filters on file metadata prune the listing, so no scan opens another's files.
+        file, size = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size")
+        is_small = (size <= small_limit) & ~file.rlike(_COMPRESSED)
         is_wanted = F.lit(True) if only is None else file.isin(only)
-        self._small = (
-            spark.read.text(str(path), wholetext=True)
-            .where(is_wanted & is_small)
-            .select(file, F.col("value").alias("text"))
+        texts = spark.read.text(str(path), wholetext=True).where(is_wanted & is_small)
+        lines = spark.read.text(str(path), lineSep="\n").where(is_wanted & ~is_small)
+        self._texts = texts.select(file, F.col("value").alias("text"))
+        self._lines = lines.select(
+            file,
+            (size > huge_limit).alias("is_huge"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line"),
         )
-        self._lines = (
-            spark.read.text(str(path), lineSep="\n")
-            .where(is_wanted & ~is_small)
-            .select(file, F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
-        )
-        self._blocks = None if self._lines.isEmpty() else checkpoint(_describe_blocks(self._lines))
+        self._blocks = None if self._lines.isEmpty() else checkpoint(describe_blocks(self._lines))
 
     def read(self, layout: CsvLayout) -> DataFrame:
         """One row per record of the accepted files: its ``file`` and the layout's columns."""
-        rows = layout.parse(self._small, "text")
+        parts = [layout.parse(self._texts, "text")]
         if self._blocks is not None:
-            rows = rows.union(layout.extract(_assemble_records(self._lines, layout.locate(self._blocks))))
-        return rows
+            parts += self._read_ordinary(layout)
+            if not self._blocks.where("is_huge").isEmpty():
+                blocks = layout.locate(self._blocks.where("is_huge"))
+                parts.append(layout.extract(assemble_records(self._lines.where("is_huge"), blocks)))
+        return reduce(DataFrame.union, parts)
 
     def headers(self) -> DataFrame:
         """One row per ``file`` with its ``header``, which is null for a file that holds no record."""
-        found = self._small.select("file", first_record(F.col("text")).alias("header"))
+        found = self._texts.select("file", first_record(F.col("text")).alias("header"))
         if self._blocks is not None:
-            found = found.union(self._blocks.select("file", "header").distinct())
+            found = found.union(self._blocks.where("block = 0").select("file", "header"))
         return found.union(empty_files(self._spark, self._path)) if self._only is None else found
 
+    def _read_ordinary(self, layout: CsvLayout) -> Iterator[DataFrame]:
+        """One scan for each arrangement of columns. Only file names are gathered, as Spark's own listing does."""
+        files = self._blocks.where("block = 0 AND NOT is_huge").withColumn("width", F.size(raw_fields(F.col("header"))))
+        alike = defaultdict(list)
+        for file in layout.locate(files).select("file", "width", "line_ending", "positions").collect():
+            path = _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file.file))
+            alike[file.width, file.line_ending, tuple(file.positions)].append(path)
+
+        for (width, line_ending, positions), paths in alike.items():
+            # Fields go by position, so Spark's warning that the header differs from this schema is expected.
+            schema = ", ".join(f"field_{position} string" for position in range(width))
+            fields = (f"field_{position}" if position >= 0 else "string(NULL)" for position in positions)
+            scan = self._spark.read.csv(paths, schema, lineSep=line_ending, **_DIALECT)
+            yield scan.selectExpr("_metadata.file_path", *fields)
+
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
     """The files of zero bytes, each with a null ``header``. Spark lists them, but no scan gives them a row."""
@@ -76,64 +110,3 @@ def empty_files(spark: SparkSession, path: str) -> DataFrame:
     listed = spark.createDataFrame(pa.table({"file": paths}))
     scanned = listing.select(F.col("_metadata.file_path").alias("file"))
     return listed.join(scanned, "file", "left_anti").withColumn("header", F.lit(None).cast("string"))
-
-
-def _mark_lines(lines: DataFrame) -> DataFrame:
-    """Number the lines, and mark with ``flip`` those whose odd number of quotes opens or closes a field."""
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"'), F.lit("")))
-    return lines.withColumns(
-        {
-            "line_no": F.monotonically_increasing_id(),
-            "flip": quotes % 2,
-            "has_text": ~F.col("line").isin("", "\r"),
-        }
-    )
-
-
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """What a block cannot tell by itself: its file's header, where that is, and the flips before it."""
-    file = Window.partitionBy("file")
-    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    opening = F.min(F.when(F.col("first_line").isNotNull(), F.struct("block", "first_line"))).over(file)
-    return (
-        _mark_lines(lines)
-        .groupBy("file", "block")
-        .agg(
-            F.sum("flip").alias("flips"),
-            F.min_by("line", F.when(F.col("has_text"), F.col("line_no"))).alias("first_line"),
-        )
-        .select(
-            "file",
-            "block",
-            F.coalesce(F.sum("flips").over(earlier), F.lit(0)).alias("flips_before"),
-            opening["block"].alias("header_block"),
-            F.regexp_replace(opening["first_line"], r"\r\z", "").alias("header"),
-        )
-    )
-
-
-def _assemble_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Put the lines of large files back together as records.
-
-    A line ends inside quotes if the flips up to it are odd in number. The n-th record with line breaks
-    therefore runs from flip ``2n - 1`` to flip ``2n``, and only those lines have to be regrouped.
-    """
-    so_far = Window.partitionBy("file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    is_header = (F.col("block") == F.col("header_block")) & (F.count_if("has_text").over(so_far) == 1)
-    body = (
-        _mark_lines(lines)
-        .join(blocks, ["file", "block"])
-        .withColumns({"flips": F.col("flips_before") + F.sum("flip").over(so_far), "is_header": is_header})
-        .where(~F.col("is_header"))
-    )
-
-    is_fragment = (F.col("flip") == 1) | (F.col("flips") % 2 == 1)
-    whole = body.where(~is_fragment & F.col("has_text")).select("file", "positions", F.col("line").alias("record"))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
-    rejoined = (
-        body.where(is_fragment)
-        .groupBy("file", "positions", F.ceil(F.col("flips") / 2))
-        .agg(F.array_join(in_order, "\n").alias("record"))
-        .select(*whole.columns)
-    )
-    return whole.unionByName(rejoined).withColumn("record", F.regexp_replace("record", r"\r\z", ""))

@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 
 from clipgauge.operators.enrichment import audience_readings
 from clipgauge.plans.deliveries import REJECTED_FILES_NAME, ingest_csv, run_conform_exports
-from clipgauge.sources.csv_files import WHOLE_FILE_SETTING, CsvFiles, read_csv
+from clipgauge.sources.csv_files import HUGE_FILE_SETTING, SMALL_FILE_SETTING, CsvFiles, read_csv
 from clipgauge.sources.csv_layout import EXPORT_LAYOUT, MAX_FURTHER_COLUMNS, CsvLayout
 from clipgauge.sources.exports import delivered_name, export_id_of, land_files, restore_exports
 from clipgauge.sources.sinks import write_report
 from clipgauge.sources.tables import STATS_COLUMNS, table_path
 from tests.helpers import assert_rows, csv_records, make, physical_plan, settings
 
-AS_LARGE_FILES = {WHOLE_FILE_SETTING: "1000", "spark.sql.files.maxPartitionBytes": "2000"}
+# Limits that make every file count as of one size, or spread the test files over all three.
+SIZES = {
+    "small": {},
+    "ordinary": {SMALL_FILE_SETTING: "0"},
+    "huge": {SMALL_FILE_SETTING: "0", HUGE_FILE_SETTING: "0", "spark.sql.files.maxPartitionBytes": "2000"},
+    "mixed": {SMALL_FILE_SETTING: "1000", HUGE_FILE_SETTING: "3000"},
+}
 
 
 def python_rows(text: str | None) -> list[tuple]:
@@ -29,22 +35,23 @@ def python_rows(text: str | None) -> list[tuple]:
     return [tuple(dict(zip(names, record)).get(name) or None for name in STATS_COLUMNS) for record in records]
 
 
-@pytest.mark.parametrize("reading", [{}, AS_LARGE_FILES], ids=["whole", "in blocks"])
-def test_files_are_read_by_their_own_headers(spark, awkward_dir, reading):
+@pytest.mark.parametrize("size", SIZES)
+def test_files_are_read_by_their_own_headers(spark, awkward_dir, size):
     deliveries = pq.read_table(table_path(awkward_dir, "video_exports")).to_pylist()
     expected = [(delivery["export_id"], *row) for delivery in deliveries for row in python_rows(delivery["csv_text"])]
     folder = restore_exports(spark, awkward_dir)
-    with settings(spark, reading):
+    with settings(spark, SIZES[size]):
         rows = CsvFiles(spark, folder).read(EXPORT_LAYOUT)
         assert_rows(rows.withColumn("file", export_id_of(F.col("file"))), expected)
+        assert_rows(rows.select("description"), [row[-1:] for row in expected])
 
 
-def test_a_large_file_is_shared_among_tasks_even_inside_a_field(spark, tmp_path):
+def test_a_huge_file_is_shared_among_tasks_even_inside_a_field(spark, tmp_path):
     essay = 'a "quoted", line\r\n\n' * 1000
     rows = [(str(number), essay if number == 200 else f"line\n{number}") for number in range(400)]
     with (tmp_path / "large.csv").open("w", newline="", encoding="utf-8-sig") as stream:
         csv.writer(stream).writerows([("id", "text"), *rows])
-    with settings(spark, {**AS_LARGE_FILES, "spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, {**SIZES["huge"], "spark.sql.adaptive.enabled": "false"}):
         files = CsvFiles(spark, tmp_path)
         read = files.read(CsvLayout(["id", "text"])).drop("file")
         assert_rows(read, rows)
@@ -52,18 +59,20 @@ def test_a_large_file_is_shared_among_tasks_even_inside_a_field(spark, tmp_path)
         assert_rows(files.headers().select("header"), [("id,text",)])
 
 
-def test_small_files_need_no_shuffle_and_fields_have_no_length_limit(spark, tmp_path):
+@pytest.mark.parametrize("size", ["small", "ordinary"])
+def test_other_files_need_no_shuffle_and_fields_have_no_length_limit(spark, tmp_path, size):
     essay = '"", \n' * 200_000
-    (tmp_path / "a.csv").write_text(f'\ufeff"text",id\n"{essay}",1', encoding="utf-8")
-    read = CsvFiles(spark, tmp_path / "*.csv").read(CsvLayout(["id", "text"])).where("id = '1'").drop("file")
-    assert "Exchange" not in physical_plan(read)
-    assert_rows(read, [("1", essay.replace('""', '"'))])
+    (tmp_path / "50% {of} [it]*.csv").write_text(f'\ufeff"text",id,_metadata\n"{essay}",1,m', encoding="utf-8")
+    with settings(spark, SIZES[size]):
+        read = CsvFiles(spark, tmp_path / "*.csv").read(CsvLayout(["id", "text", "absent"])).where("id = '1'")
+        assert "Exchange" not in physical_plan(read)
+        assert_rows(read.drop("file"), [("1", essay.replace('""', '"'), None)])
 
 
 def test_a_compressed_file_is_never_held_whole(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'text,id\n"two\nlines",1\n'))
     read = CsvFiles(spark, tmp_path).read(CsvLayout(["id", "text"])).drop("file")
-    assert "file_block_start" in physical_plan(read)
+    assert "FileScan csv" in physical_plan(read)
     assert_rows(read, [("1", "two\nlines")])
 
 
@@ -72,13 +81,15 @@ def test_reading_and_cleaning_generates_methods_that_the_jvm_will_compile(spark,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
-def test_rejected_files_are_reported(spark, tmp_path):
+@pytest.mark.parametrize("size", ["small", "ordinary"])
+def test_rejected_files_are_reported(spark, tmp_path, size):
     inbox = tmp_path / "in box"
     inbox.mkdir()
     texts = {"good": "video_id,title,channel_title\na,b,c", "bare": "Title,video_id\nx,y\n", "zero": "", "blank": "\n"}
     for name, text in texts.items():
         (inbox / name).write_text(text)
-    assert ingest_csv(spark, inbox, tmp_path).count() == 1
+    with settings(spark, SIZES[size]):
+        assert ingest_csv(spark, inbox, tmp_path).count() == 1
     report = {file.rsplit("/", 1)[1]: verdict for file, *verdict in csv_records(tmp_path / REJECTED_FILES_NAME)}
     assert report == {"bare": ["rejected", "channel_title,title"], "zero": ["empty", ""], "blank": ["empty", ""]}
 
