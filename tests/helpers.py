@@ -72,10 +72,13 @@ def connect(data_dir):
     return connection
 
 
+def _as_arrow(table) -> pa.Table:
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def rows_of(table) -> list[tuple]:
     """The rows of a Spark or Arrow table as tuples, in its order."""
-    arrow = table.toArrow() if hasattr(table, "toArrow") else table
-    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -101,7 +104,7 @@ def assert_rows(table, expected, ordered: bool = False) -> None:
 
 def assert_matches_definition(table, name: str, data_dir) -> None:
     """The table has the columns, types and rows that the query's SQL statement gives."""
-    actual = table.toArrow()
+    actual = _as_arrow(table)
     expected = connect(data_dir).sql(sql_definition(name)).to_arrow_table()
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema

@@ -1,21 +1,66 @@
 """Every query with an exact answer agrees with its plain SQL statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from clipgauge.catalog import named_queries
 from clipgauge.definitions import defined_queries
-from tests.helpers import assert_matches_definition, lose_executor_storage, physical_plan
+from clipgauge.operators.skew import ROWS_PER_TASK_SETTING
+from tests.helpers import assert_matches_definition, lose_executor_storage, physical_plan, settings
 
 QUERIES = named_queries()
-# The others meet the awkward tables in test_streaming, where they are also stopped and resumed.
-BATCH_QUERIES = [name for name in defined_queries() if not name.startswith(("stream_", "incremental_"))]
+# These meet the awkward tables in test_streaming, where they are also stopped and resumed.
+STREAMED_QUERIES = [name for name in defined_queries() if name.startswith(("stream_", "incremental_"))]
+BATCH_QUERIES = [name for name in defined_queries() if name not in STREAMED_QUERIES]
+
+# Salted joins, several partitions after each shuffle, and a time zone with a daylight-saving gap in the data.
+DEMANDING = {
+    ROWS_PER_TASK_SETTING: "40",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
+
+def answer_selected(request, spark, folder: str) -> dict[str, Future]:
+    """The rows and plan of every query that a selected test needs. On so few rows, several fit the cores at once."""
+
+    def answer(name: str):
+        result = QUERIES[name](spark, folder)
+        return result.toArrow(), physical_plan(result)
 
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(answer, name) for name in names}
 
-@pytest.mark.parametrize("name", defined_queries())
-def test_on_the_sample_tables(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_definition(result, name, data_dir)
-    assert not any(node in physical_plan(result) for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+@pytest.fixture(scope="module")
+def sample_answers(request, spark, data_dir):
+    return answer_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_answers(request, spark, awkward_dir):
+    with settings(spark, DEMANDING):
+        return answer_selected(request, spark, awkward_dir)
+
+
+@pytest.mark.parametrize("name", BATCH_QUERIES)
+def test_on_the_sample_tables(sample_answers, data_dir, name):
+    rows, plan = sample_answers[name].result()
+    assert_matches_definition(rows, name, data_dir)
+    assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+
+@pytest.mark.parametrize("name", BATCH_QUERIES)
+def test_on_awkward_tables_with_hot_keys(awkward_answers, awkward_dir, name):
+    rows, _ = awkward_answers[name].result()
+    assert_matches_definition(rows, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", STREAMED_QUERIES)
+def test_streamed_from_the_sample_tables(spark, data_dir, name):
+    assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
 
 
 @pytest.mark.parametrize("name", ["category_channel_share", "similar_videos", "top_channels"])
@@ -24,9 +69,3 @@ def test_a_result_outlives_everything_that_executors_hold(spark, tiny_dir, name)
     result.collect()
     lose_executor_storage(spark)
     assert_matches_definition(result, name, tiny_dir)
-
-
-@pytest.mark.usefixtures("small_tasks", "many_partitions", "new_york")
-@pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, name):
-    assert_matches_definition(QUERIES[name](spark, awkward_dir), name, awkward_dir)
