@@ -18,9 +18,11 @@ judged AS (
   FROM cells
 )
 SELECT column_name,
-       count(*) FILTER (cell IS NULL) AS null_values,
+       count(is_valid) FILTER (cell IS NULL) AS null_values,
        count(*) FILTER (is_valid) AS valid_values,
        count(cell) FILTER (NOT is_valid) AS invalid_values,
        count(*) FILTER (is_kept AND NOT is_valid) AS reaching_reports
-FROM judged
+FROM unnest(['views', 'likes', 'dislikes', 'comment_count', 'category_id', 'publish_time',
+             'comments_disabled', 'ratings_disabled', 'video_error_or_removed']) audited(column_name)
+LEFT JOIN judged USING (column_name)
 GROUP BY column_name
