@@ -5,4 +5,11 @@ the readers and writers. On top of them, ``plans`` answers analytical questions,
 stored outputs, ``streaming`` keeps results current, and ``recommender`` and ``learning`` train models.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
