@@ -11,8 +11,8 @@ from clipgauge.operators.parallel import side_by_side
 from clipgauge.plans.deliveries import report_rejected_files
 from clipgauge.plans.readings import SNAPSHOT_NAME
 from clipgauge.plans.reports import REPORTS, Report
-from clipgauge.sources.csv_files import CsvFiles, read_csv
-from clipgauge.sources.csv_layout import EXPORT_LAYOUT
+from clipgauge.sources.csv_files import CsvFiles
+from clipgauge.sources.csv_layout import EXPORT_LAYOUT, CsvLayout
 from clipgauge.sources.exports import restore_exports
 from clipgauge.sources.folders import join_path, scratch_folder
 from clipgauge.sources.reuse import checkpoint
@@ -21,7 +21,7 @@ from clipgauge.sources.sinks import write_snapshot
 
 def read_deliveries(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     """The cleaned records of the files, with any further columns they bring. Rejected files are reported."""
-    files = CsvFiles(spark, csv_path)
+    files = CsvFiles.at(spark, csv_path)
     headers = checkpoint(files.headers())
     report_rejected_files(headers, out_dir)
     return clean(files.read(EXPORT_LAYOUT.widened(headers, reserved=("file", *DERIVED_COLUMNS))).drop("file"))
@@ -48,11 +48,12 @@ def saved_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every record's place, label and sort figure in the single-file reports, and the snapshot's row count."""
 
     def records_of(report: Report) -> DataFrame:
-        saved = read_csv(spark, join_path(out_dir, report.file_name))
+        label, files = report.tie_break[0], CsvFiles.at(spark, join_path(out_dir, report.file_name))
+        saved = files.read(CsvLayout([label, report.metric]), number_as="record_no")
         return saved.select(
             F.lit(report.file_name).alias("output_name"),
-            (F.monotonically_increasing_id() + 1).alias("record_no"),
-            F.col(saved.columns[0]).alias("label"),
+            "record_no",
+            F.col(label).alias("label"),
             F.col(report.metric).cast("double").alias("sort_value"),
         )
 

@@ -1,11 +1,13 @@
 """Reading and auditing the statistics that arrive as CSV files."""
 
 import logging
+from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from clipgauge.functions.csv_text import first_record, header_names, raw_fields, records
 from clipgauge.functions.parsing import is_filled
 from clipgauge.operators.cleaning import clean
 from clipgauge.operators.enrichment import audience_readings
@@ -14,6 +16,7 @@ from clipgauge.plans.readings import load_audience
 from clipgauge.plans.videos import daily_peaks
 from clipgauge.sources.csv_files import CsvFiles
 from clipgauge.sources.csv_layout import EXPORT_LAYOUT, absent_names
+from clipgauge.sources.csv_records import header_names, text_records
 from clipgauge.sources.exports import export_id_of, restore_exports
 from clipgauge.sources.folders import join_path, scratch_folder
 from clipgauge.sources.reuse import checkpoint
@@ -22,6 +25,8 @@ from clipgauge.sources.tables import STATS_COLUMNS, load_table
 
 REJECTED_FILES_NAME = "rejected_files.csv"
 
+_TALLIES = ("num_records", "short_records", "long_records")
+_SHAPE = pa.struct({"names": pa.list_(pa.string())} | dict.fromkeys(_TALLIES, pa.int64()))
 _log = logging.getLogger(__name__)
 
 
@@ -34,7 +39,7 @@ def report_rejected_files(headers: DataFrame, out_dir: str) -> None:
 
 def ingest_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     """The records of all acceptable files as ``file`` and the statistics columns, still as text."""
-    files = CsvFiles(spark, csv_path)
+    files = CsvFiles.at(spark, csv_path)
     report_rejected_files(files.headers(), out_dir)
     return files.read(EXPORT_LAYOUT)
 
@@ -44,27 +49,35 @@ def conform_exports(archive: DataFrame) -> DataFrame:
     return clean(EXPORT_LAYOUT.parse(archive, "csv_text"))
 
 
+def _shape(text: Column) -> Column:
+    """A file's header names, and how many records it has: in all, with too few fields and with too many."""
+
+    def measure(file: pa.Scalar) -> tuple:
+        records = text_records(file)
+        names, widths = header_names(records) or [], Counter(map(len, records))
+        short = sum(count for width, count in widths.items() if width < len(names))
+        return names if file.is_valid else None, widths.total(), short, widths.total() - short - widths[len(names)]
+
+    @F.arrow_udf(from_arrow_type(_SHAPE))
+    def shapes(files: pa.Array) -> pa.Array:
+        return pa.array(map(measure, files), _SHAPE)
+
+    return shapes(text)
+
+
 def export_file_audit(archive: DataFrame) -> DataFrame:
     """One row per delivery: its status, absent columns, ragged records and the delivery it is a copy of.
 
     Each file is measured where it is read. Copies are found by SHA-256, so no text is shuffled.
     """
     text = F.when(is_filled("csv_text"), F.col("csv_text"))
-    measured = archive.select(
-        "export_id",
-        F.sha2(text, 256).alias("digest"),
-        F.when(text.isNotNull(), F.coalesce(header_names(first_record(text)), F.array())).alias("names"),
-        F.coalesce(F.transform(records(text), lambda record: F.size(raw_fields(record))), F.array()).alias("widths"),
-    )
-    header_width = F.get("widths", 0)
+    measured = archive.select("export_id", F.sha2(text, 256).alias("digest"), _shape(text).alias("shape"))
     files = checkpoint(
         measured.select(
             "export_id",
-            EXPORT_LAYOUT.status(F.col("names")).alias("status"),
-            absent_names(F.col("names"), STATS_COLUMNS).alias("missing_columns"),
-            F.greatest(F.size("widths") - 1, F.lit(0)).cast("bigint").alias("num_records"),
-            F.size(F.filter("widths", lambda width: width < header_width)).cast("bigint").alias("short_records"),
-            F.size(F.filter("widths", lambda width: width > header_width)).cast("bigint").alias("long_records"),
+            EXPORT_LAYOUT.status(F.col("shape.names")).alias("status"),
+            absent_names(F.col("shape.names"), STATS_COLUMNS).alias("missing_columns"),
+            *(f"shape.{name}" for name in _TALLIES),
             "digest",
         )
     )

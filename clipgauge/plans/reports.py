@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from clipgauge.functions.text import keywords
 from clipgauge.plans.readings import load_audience
 from clipgauge.sources.folders import join_path, scratch_folder
-from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.sinks import write_report
 
 
@@ -38,9 +37,9 @@ class Report:
         ranked = self.measure(audience).orderBy(*self.order())
         return ranked if self.limit is None else ranked.limit(self.limit)
 
-    def write(self, ranked: DataFrame, out_dir: str, single_file: bool = True) -> None:
-        """Replace this report's folder in ``out_dir``."""
-        write_report(ranked, join_path(out_dir, self.file_name), self.order(), single_file)
+    def write(self, ranked: DataFrame, out_dir: str, single_file: bool = True) -> DataFrame:
+        """Replace this report's folder in ``out_dir``, and return the rows saved."""
+        return write_report(ranked, join_path(out_dir, self.file_name), self.order(), single_file)
 
 
 def category_totals(audience: DataFrame) -> DataFrame:
@@ -92,9 +91,7 @@ REPORTS = (top_categories, best_hours, top_videos, top_channels, trending_keywor
 
 def _publish(report: Report, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     """Save a report and return its rows, scanning the readings once for both."""
-    ranked = checkpoint(report(load_audience(spark, data_dir)))
-    report.write(ranked, out_dir or scratch_folder(spark, "report"))
-    return ranked
+    return report.write(report(load_audience(spark, data_dir)), out_dir or scratch_folder(spark, "report"))
 
 
 def run_top_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,112 +1,53 @@
 """Reading headed CSV files as text, from a file, a folder or a glob."""
 
-import re
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
-from urllib.parse import unquote
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipgauge.functions.csv_text import first_record, raw_fields
-from clipgauge.sources.csv_blocks import assemble_records, describe_blocks
 from clipgauge.sources.csv_layout import CsvLayout
-from clipgauge.sources.folders import require_inputs
-from clipgauge.sources.reuse import checkpoint
-
-SMALL_FILE_SETTING = "spark.clipgauge.smallFileBytes"
-HUGE_FILE_SETTING = "spark.clipgauge.hugeFileBytes"
-# A task needs about ten times a small file's size in memory; this much fits Spark's default heap.
-DEFAULT_SMALL_FILE_BYTES = 4 * 2**20
-DEFAULT_HUGE_FILE_BYTES = 2**30
-
-# The size of a compressed file does not bound that of its text.
-_COMPRESSED = r"\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)$"
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+from clipgauge.sources.csv_records import file_records, header_names
+from clipgauge.sources.folders import empty_files, filled_files, require_inputs
+
 _DIALECT = {"header": True, "multiLine": True, "escape": '"'}
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Files that share one header, every column as text. Quoted fields may span lines.
 
-    Each file is read by one task. ``CsvFiles`` reads files whose headers differ, or that are huge.
+    ``CsvFiles`` reads files whose headers differ.
     """
     require_inputs(spark, path)
     return spark.read.csv(str(path), **_DIALECT)
 
 
+@dataclass(frozen=True)
 class CsvFiles:
-    """CSV files that each have a header of their own. ``only`` restricts reading to those file URIs.
+    """CSV files that each have a header of their own, given as a table with a ``file`` URI per row.
 
-    How a file is read depends on its size, and makes no difference to its rows:
+    Every file is streamed once, by one task and in bounded memory. Other columns of the table are carried along.
+    Files of zero bytes may be listed apart, as ``empty``.
+    """
 
-    - Small files, of which there may be very many, are held whole and split where they are read.
-    - Ordinary files are grouped by header and streamed through Spark's CSV reader, a task to each.
-    - Huge files are cut into blocks, at the price of a shuffle, so that none holds up the job.
+    files: DataFrame
+    empty: DataFrame | None = None
 
-    Except in small files the header must be a single line.
-    """
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "CsvFiles":
+        """The files at a path, empty ones included."""
+        return cls(filled_files(spark, path), empty_files(spark, path))
 
-    def __init__(self, spark: SparkSession, path: str, only: list[str] | None = None):
-        require_inputs(spark, path)
-        self._spark, self._path, self._only = spark, path, only
-        small_limit = int(spark.conf.get(SMALL_FILE_SETTING, str(DEFAULT_SMALL_FILE_BYTES)))
-        huge_limit = int(spark.conf.get(HUGE_FILE_SETTING, str(DEFAULT_HUGE_FILE_BYTES)))
-
-        # Filters on file metadata prune the listing, so no scan opens another's files.
-        file, size = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size")
-        is_small = (size <= small_limit) & ~file.rlike(_COMPRESSED)
-        is_wanted = F.lit(True) if only is None else file.isin(only)
-        texts = spark.read.text(str(path), wholetext=True).where(is_wanted & is_small)
-        lines = spark.read.text(str(path), lineSep="\n").where(is_wanted & ~is_small)
-        self._texts = texts.select(file, F.col("value").alias("text"))
-        self._lines = lines.select(
-            file,
-            (size > huge_limit).alias("is_huge"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
-        )
-        self._blocks = None if self._lines.isEmpty() else checkpoint(describe_blocks(self._lines))
-
-    def read(self, layout: CsvLayout) -> DataFrame:
+    def read(self, layout: CsvLayout, number_as: str | None = None) -> DataFrame:
         """One row per record of the accepted files: its ``file`` and the layout's columns."""
-        parts = [layout.parse(self._texts, "text")]
-        if self._blocks is not None:
-            parts += self._read_ordinary(layout)
-            if not self._blocks.where("is_huge").isEmpty():
-                blocks = layout.locate(self._blocks.where("is_huge"))
-                parts.append(layout.extract(assemble_records(self._lines.where("is_huge"), blocks)))
-        return reduce(DataFrame.union, parts)
+        return layout.parse(self.files.withColumn("_uri", F.col("file")), "_uri", file_records, number_as)
 
     def headers(self) -> DataFrame:
-        """One row per ``file`` with its ``header``, which is null for a file that holds no record."""
-        found = self._texts.select("file", first_record(F.col("text")).alias("header"))
-        if self._blocks is not None:
-            found = found.union(self._blocks.where("block = 0").select("file", "header"))
-        return found.union(empty_files(self._spark, self._path)) if self._only is None else found
-
-    def _read_ordinary(self, layout: CsvLayout) -> Iterator[DataFrame]:
-        """One scan for each arrangement of columns. Only file names are gathered, as Spark's own listing does."""
-        files = self._blocks.where("block = 0 AND NOT is_huge").withColumn("width", F.size(raw_fields(F.col("header"))))
-        alike = defaultdict(list)
-        for file in layout.locate(files).select("file", "width", "line_ending", "positions").collect():
-            path = _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file.file))
-            alike[file.width, file.line_ending, tuple(file.positions)].append(path)
-
-        for (width, line_ending, positions), paths in alike.items():
-            # Fields go by position, so Spark's warning that the header differs from this schema is expected.
-            schema = ", ".join(f"field_{position} string" for position in range(width))
-            fields = (f"field_{position}" if position >= 0 else "string(NULL)" for position in positions)
-            scan = self._spark.read.csv(paths, schema, lineSep=line_ending, **_DIALECT)
-            yield scan.selectExpr("_metadata.file_path", *fields)
-
-
-def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of zero bytes, each with a null ``header``. Spark lists them, but no scan gives them a row."""
-    listing = spark.read.format("binaryFile").load(str(path))
-    paths = pa.array([uri.replace(":///", ":/", 1) for uri in listing.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file": paths}))
-    scanned = listing.select(F.col("_metadata.file_path").alias("file"))
-    return listed.join(scanned, "file", "left_anti").withColumn("header", F.lit(None).cast("string"))
+        """Every ``file`` with the ``names`` in its header, or null if it holds no record. Only its start is read."""
+
+        @F.arrow_udf("array<string>")
+        def names_in(uris: pa.Array) -> pa.Array:
+            return pa.array([header_names(file_records(uri)) for uri in uris], pa.list_(pa.string()))
+
+        found = self.files.withColumn("names", names_in.asNondeterministic()("file"))
+        return found if self.empty is None else found.unionByName(self.empty, allowMissingColumns=True)

@@ -1,34 +1,26 @@
 """Finding columns in CSV files by each file's own header."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from clipgauge.functions.csv_text import field_value, header_names, raw_fields, records
+from clipgauge.sources.csv_records import Record, header_names, text_records
 from clipgauge.sources.tables import STATS_COLUMNS
 
-# More unknown names than this suggests files that are not exports at all.
-MAX_FURTHER_COLUMNS = 1000
+Opener = Callable[[pa.Scalar], Iterator[Record]]
+
+_BATCH_CHARACTERS = 2**21
 
 
 def absent_names(names: Column, wanted: Iterable[str]) -> Column:
     """The wanted columns that are not among a header's names, sorted and joined by commas."""
-    return F.array_join(F.array_except(_text_array(sorted(wanted)), names), ",")
-
-
-def _text_array(values: Iterable[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
-
-
-def _once(value: Column) -> Column:
-    """The same value through a generator. Filters are not pushed below one, so they cannot compute it again."""
-    return F.explode(F.array(value))
-
-
-def _positions(wanted: Column, names: Column) -> Column:
-    return F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    return F.array_join(F.array_except(F.lit(sorted(wanted)).cast("array<string>"), names), ",")
 
 
 @dataclass(frozen=True)
@@ -50,8 +42,8 @@ class CsvLayout:
         return F.when(names.isNull(), "empty").when(lacking, "rejected").otherwise("accepted")
 
     def rejections(self, headers: DataFrame) -> DataFrame:
-        """Of ``(file, header)`` rows, the files that give no rows, and why."""
-        names = header_names(F.col("header"))
+        """Of ``(file, names)`` rows, the files that give no rows, and why."""
+        names = F.col("names")
         verdicts = headers.select(
             "file", self.status(names).alias("status"), absent_names(names, self.required).alias("lacks")
         )
@@ -59,49 +51,63 @@ class CsvLayout:
 
     def widened(self, headers: DataFrame, reserved: Iterable[str] = ()) -> "CsvLayout":
         """This layout plus all other columns of the accepted files, except case variants of taken names."""
-        names = header_names(F.col("header"))
         taken = [name.lower() for name in ("", *self.columns, *reserved)]
         found = (
-            headers.where(self.status(names) == "accepted")
-            .select(F.explode(names).alias("name"))
+            headers.where(self.status(F.col("names")) == "accepted")
+            .select(F.explode("names").alias("name"))
             .where(~F.lower("name").isin(taken))
             .groupBy(F.lower("name"))
             .agg(F.min("name").alias("name"))
-            .limit(MAX_FURTHER_COLUMNS + 1)
-            .collect()
         )
-        if len(found) > MAX_FURTHER_COLUMNS:
-            raise ValueError(f"The files name more than {MAX_FURTHER_COLUMNS} unknown columns.")
-        return replace(self, further=sorted(column.name for column in found))
+        return replace(self, further=sorted(column.name for column in found.collect()))
 
-    def parse(self, files: DataFrame, text: str) -> DataFrame:
-        """Replace a column that holds whole files with one row per record.
+    def parse(
+        self, files: DataFrame, source: str, records_of: Opener = text_records, number_as: str | None = None
+    ) -> DataFrame:
+        """Replace the column ``source``, which by default holds whole files, with one row per record.
 
-        Each is split where it is read; its size is bounded by that of one value. ``CsvFiles`` cuts larger files.
+        Records are streamed where the file's row lies, without a shuffle. ``number_as`` names a last column that
+        counts each file's records from 1.
         """
-        split = files.withColumn("records", _once(records(F.col(text)))).drop(text)
-        located = self.locate(split.withColumn("header", F.get("records", 0)))
-        body = F.slice("records", 2, F.size("records"))
-        return self.extract(located.withColumn("record", F.explode(body)).drop("records"))
-
-    def locate(self, files: DataFrame) -> DataFrame:
-        """Once per file: keep it if accepted, and replace its ``header`` with the columns' ``positions``."""
-        named = files.withColumn("names", _once(header_names(F.col("header"))))
-        names = F.col("names")
-        positions = _positions(_text_array(self.columns), names)
-        if self.further:
-            lowered = [F.transform(array, lambda name: F.lower(name)) for array in (_text_array(self.further), names)]
-            positions = F.concat(positions, _positions(*lowered))
-        return named.where(self.status(names) == "accepted").withColumn("positions", positions).drop("header", "names")
-
-    def extract(self, rows: DataFrame) -> DataFrame:
-        """Once per record: replace ``record`` and ``positions`` with the columns' values."""
-        kept = [name for name in rows.columns if name not in ("record", "positions")]
-        # A loop, because an expression per column makes the generated method too long for the JVM to compile.
-        picked = F.transform("positions", lambda position: field_value(F.get("fields", position)))
-        values = rows.withColumn("fields", raw_fields(F.col("record"))).select(*kept, _once(picked).alias("picked"))
-        names = [*self.columns, *self.further]
-        return values.select(*kept, *(F.get("picked", index).alias(name) for index, name in enumerate(names)))
+        carried = files.drop(source).schema
+        added = [StructField(name, StringType()) for name in (*self.columns, *self.further)]
+        schema = StructType([*carried, *added, *([StructField(number_as, LongType())] if number_as else [])])
+
+        def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in self._chunks(map(records_of, batch[source])):
+                    origins, numbers, values = zip(*rows)
+                    texts = (pa.array(column, pa.string()) for column in list(zip(*values))[:-1])
+                    columns = [batch[name].take(origins) for name in carried.names]
+                    columns += [pc.if_else(pc.equal(column, ""), None, column) for column in texts]
+                    yield pa.record_batch(columns + ([pa.array(numbers)] if number_as else []), schema.names)
+
+        return files.mapInArrow(parse_batches, schema)
+
+    def _chunks(self, files: Iterable[Iterator[Record]]) -> Iterator[list[tuple]]:
+        """Lists of bounded size that give each record's file, its number there, and its values."""
+        rows, size = [], 0
+        for origin, records in enumerate(files):
+            for number, values in enumerate(self._values(records), start=1):
+                rows.append((origin, number, values))
+                size += len("".join(values)) + len(values)
+                if size > _BATCH_CHARACTERS:
+                    yield rows
+                    rows, size = [], 0
+        if rows:
+            yield rows
+
+    def _values(self, records: Iterator[Record]) -> Iterator[tuple[str, ...]]:
+        """Each record's fields in this layout's order, and then the empty field that absent columns point at."""
+        names = header_names(records)
+        if names is None or not set(self.required) <= set(names):
+            return iter(())
+        exact = {name: position for position, name in reversed(list(enumerate(names)))}
+        folded = {name.lower(): position for name, position in exact.items()}
+        positions = [exact.get(name, -1) for name in self.columns]
+        positions += [folded.get(name.lower(), -1) for name in self.further]
+        pick, padding = itemgetter(*positions, -1), [""] * len(names)
+        return (pick(record + padding) for record in records)
 
 
 EXPORT_LAYOUT = CsvLayout(STATS_COLUMNS, required=("video_id", "title", "channel_title"))

@@ -6,28 +6,23 @@ The ingest jobs read folders, as they do for live deliveries; this lets them rep
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipgauge.sources.folders import full_uri, make_folder, scratch_folder
+from clipgauge.sources.folders import arrow_location, full_uri, make_folder, scratch_folder
 from clipgauge.sources.tables import load_table
 
 
 def stored_name(name: Column) -> Column:
-    """A file name, percent-encoded so that it stays in its folder and looks neither hidden nor compressed."""
-    encoded = F.replace(F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(F.regexp_replace(encoded, "^_", "%5F"), r"^\.|\.(?!csv$)", "%2E")
+    """A digest under which a file of any name can be stored, be that name empty, endless or full of slashes."""
+    return F.concat(F.sha2(name, 256), F.lit(".csv"))
 
 
-def delivered_name(file: Column) -> Column:
-    """The name that a file was delivered under: the end of its URI, decoded, and with ``stored_name`` undone."""
-
-    def decoded(text: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-    return decoded(decoded(F.substring_index(file, "/", -1)))
+def base_name(file: Column) -> Column:
+    """The name at the end of a file's URI, decoded."""
+    return F.url_decode(F.replace(F.substring_index(file, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
 def land_files(archive: DataFrame, name: Column, folder: str) -> None:
@@ -38,10 +33,10 @@ def land_files(archive: DataFrame, name: Column, folder: str) -> None:
     """
     spark = archive.sparkSession
     make_folder(spark, folder)
-    uri = full_uri(spark, folder).replace("s3a://", "s3://", 1)
+    uri = full_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+        file_system, root = arrow_location(uri)
         draft = f"{root}/_draft-{TaskContext.get().taskAttemptId()}"
         for batch in batches:
             for file_name, text in zip(batch["name"].to_pylist(), batch["text"]):
@@ -51,7 +46,7 @@ def land_files(archive: DataFrame, name: Column, folder: str) -> None:
                     file_system.move(draft, f"{root}/{file_name}")
             yield batch.select(["name"])
 
-    files = archive.select(stored_name(name).alias("name"), F.coalesce("csv_text", F.lit("")).alias("text"))
+    files = archive.select(name.alias("name"), F.coalesce("csv_text", F.lit("")).alias("text"))
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 

@@ -1,9 +1,13 @@
 """Paths and small files on whichever file system Spark is set up to reach. Nothing here deletes."""
 
+import re
 import tempfile
 import uuid
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -43,6 +47,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task reaches a full URI."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe="%/:@")))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     file_system, hadoop_path = _locate(spark, path)
@@ -62,6 +71,29 @@ def require_inputs(spark: SparkSession, *paths: str) -> None:
             raise FileNotFoundError(f"Input path does not exist: {path}")
 
 
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    require_inputs(spark, path)
+    return spark.read.format("binaryFile").load(str(path))
+
+
+def _scanned_files(listing: DataFrame) -> DataFrame:
+    return listing.select(F.col("_metadata.file_path").alias("file"))
+
+
+def filled_files(spark: SparkSession, path: str) -> DataFrame:
+    """The URI of every ``file`` with any bytes in a folder or glob, dealt to tasks by size. No file is opened."""
+    return _scanned_files(_listing(spark, path))
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The URI of every ``file`` of zero bytes. Scans skip those, so they come from Spark's listing, inside the JVM."""
+    listing, jvm = _listing(spark, path), spark._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    listed = DataFrame(table, spark).select(F.regexp_replace("value", "^([^:]+):///", "$1:/").alias("file"))
+    return listed.join(_scanned_files(listing), "file", "left_anti")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder has none."""
     file_system, hadoop_path = _locate(spark, folder)

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from clipgauge.sources.folders import shared_folder
+
 # By default Spark escapes quotes with a backslash and trims values, which would not read back.
 _LOSSLESS_CSV = {
     "header": True,
@@ -18,13 +20,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_LOSSLESS_CSV).csv(str(path), mode="overwrite")
 
 
-def write_report(report: DataFrame, path: str, order: Sequence[Column], single_file: bool = True) -> None:
-    """Save aggregated rows as a folder of headed CSV, in the given order.
+def write_report(report: DataFrame, path: str, order: Sequence[Column], single_file: bool = True) -> DataFrame:
+    """Save rows as a folder of headed CSV in the given order, and return them in that order.
 
-    The report is computed in parallel either way, but one file has one writer. For a report too long
-    for that, ``single_file=False`` writes range-sorted parts whose names follow the order.
+    They are sorted once, in parallel, into parts. For one file a last task strings those parts together without
+    sorting; ``single_file=False`` saves them as they are, under names that follow the order.
     """
-    write_csv(report.repartition(1).sortWithinPartitions(*order) if single_file else report.orderBy(*order), path)
+    shared_folder(report.sparkSession)
+    parts = report.orderBy(*order).checkpoint()
+    write_csv(parts.coalesce(1) if single_file else parts, path)
+    return parts
 
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from clipgauge.operators.cleaning import clean
 from clipgauge.operators.enrichment import audience_readings
-from clipgauge.operators.parallel import side_by_side
+from clipgauge.operators.parallel import side_by_side, spread
 from clipgauge.operators.ranking import rank_within
 from clipgauge.plans.deliveries import report_rejected_files
 from clipgauge.sources.backfill import DEFAULT_LOADS
-from clipgauge.sources.csv_files import CsvFiles, empty_files
+from clipgauge.sources.csv_files import CsvFiles
 from clipgauge.sources.csv_layout import EXPORT_LAYOUT
-from clipgauge.sources.exports import delivered_name, land_files
-from clipgauge.sources.folders import join_path, scratch_folder
-from clipgauge.sources.reuse import checkpoint
+from clipgauge.sources.exports import base_name, land_files, stored_name
+from clipgauge.sources.folders import empty_files, join_path, scratch_folder
+from clipgauge.sources.reuse import materialise
 from clipgauge.sources.stored_table import StoredTable
 from clipgauge.sources.tables import load_table
 from clipgauge.streaming.job import StreamJob
@@ -32,26 +32,29 @@ def watch_inbox(spark: SparkSession, inbox: str, files_per_batch: int = 10_000)
 
 
 class DeliveryIngest(StreamJob):
-    """Takes each file name in ``inbox`` once, and appends its records with enough views, enriched."""
+    """Takes each file name in ``inbox`` once, and appends its records with enough views, enriched.
+
+    A batch opens only its own files. Those that lie under a ``stored_name`` get their delivered name back from
+    ``names``, a table of distinct ``file_name`` values.
+    """
 
     _SCHEMA = (
         "file_name string, video_id string, trending_date string, title string, channel_title string, "
         "views bigint, engagement bigint, engagement_rate double, publish_hour int"
     )
 
-    def __init__(self, spark: SparkSession, inbox: str, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, inbox: str, out_dir: str | None = None, names: DataFrame | None = None):
         super().__init__(spark, out_dir)
-        self._inbox = inbox
+        self._inbox, self._names = inbox, names
         self._readings = StoredTable(spark, self.path("readings"), self._SCHEMA)
-        self._headers = StoredTable(spark, self.path("headers"), "file string, header string")
+        self._headers = StoredTable(spark, self.path("headers"), "file string, file_name string, names array<string>")
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        files = CsvFiles(self.spark, self._inbox, only=[row.file for row in batch.collect()])
-        records = files.read(EXPORT_LAYOUT).withColumn("file_name", delivered_name(F.col("file")))
+        files = CsvFiles(spread(self._named(batch), "file"))
         side_by_side(
             self.spark,
             [
-                lambda: self._readings.append(audience_readings(clean(records)), load),
+                lambda: self._readings.append(audience_readings(clean(files.read(EXPORT_LAYOUT))), load),
                 lambda: self._headers.append(files.headers(), load),
             ],
         )
@@ -60,30 +63,40 @@ class DeliveryIngest(StreamJob):
         return self._readings.read()
 
     def report_rejected_files(self) -> None:
-        """Save which of the files so far were empty or lacked a required column.
+        """Save the names of the files so far that were empty or lacked a required column.
 
         A file of zero bytes uses up its name without showing in any batch, so those are recorded here.
         """
-        self._headers.append(empty_files(self.spark, self._inbox).join(self._headers.read(), "file", "left_anti"))
-        report_rejected_files(self._headers.read(), self.out_dir)
+        unrecorded = empty_files(self.spark, self._inbox).join(self._headers.read(), "file", "left_anti")
+        self._headers.append(self._named(unrecorded))
+        report_rejected_files(self._headers.read().selectExpr("file_name AS file", "names"), self.out_dir)
+
+    def _named(self, files: DataFrame) -> DataFrame:
+        files = files.withColumn("landed_as", base_name(F.col("file")))
+        if self._names is None:
+            return files.withColumnRenamed("landed_as", "file_name")
+        known = self._names.select("file_name", stored_name(F.col("file_name")).alias("landed_as"))
+        named = files.join(known, "landed_as", "left")
+        return named.select("file", F.coalesce("file_name", "landed_as").alias("file_name"))
 
 
 def first_deliveries(archive: DataFrame, loads: int = DEFAULT_LOADS) -> DataFrame:
-    """The ``export_id`` of each file name's first delivery, dealt into numbered loads in order of arrival."""
+    """Each ``file_name`` with the ``export_id`` of its first delivery, in numbered loads by order of arrival."""
     firsts = archive.groupBy("file_name").agg(F.min(F.struct("arrived_at", "export_id")).alias("first"))
-    queue = rank_within(firsts.select("first.*"), [], ["arrived_at", "export_id"])
-    return queue.select("export_id", F.floor((F.col("place") - 1) * loads / F.col("group_size")).alias("load"))
+    queue = rank_within(firsts.select("file_name", "first.*"), [], ["arrived_at", "export_id"])
+    load = F.floor((F.col("place") - 1) * loads / F.col("group_size"))
+    return queue.select("file_name", "export_id", load.alias("load"))
 
 
 def run_stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the archived files in a watched folder, in order of arrival, and ingest each name exactly once."""
     archive = load_table(spark, data_dir, "video_exports")
     out_dir = out_dir or scratch_folder(spark, "stream")
-    inbox = join_path(out_dir, "inbox")
-    job = DeliveryIngest(spark, inbox, out_dir)
-    queue = checkpoint(first_deliveries(archive))
+    inbox, queue = join_path(out_dir, "inbox"), materialise(first_deliveries(archive))
+    job = DeliveryIngest(spark, inbox, out_dir, names=queue)
     for load in range(DEFAULT_LOADS):
-        land_files(archive.join(queue.where(F.col("load") == load), "export_id"), F.col("file_name"), inbox)
+        arriving = archive.join(queue.where(F.col("load") == load), "export_id", "left_semi")
+        land_files(arriving, stored_name(F.col("file_name")), inbox)
         job.catch_up(watch_inbox(spark, inbox))
     job.report_rejected_files()
     return job.result()

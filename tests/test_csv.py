@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from clipgauge.operators.enrichment import audience_readings
 from clipgauge.plans.deliveries import REJECTED_FILES_NAME, ingest_csv, run_conform_exports
-from clipgauge.sources.csv_files import HUGE_FILE_SETTING, SMALL_FILE_SETTING, CsvFiles, read_csv
-from clipgauge.sources.csv_layout import EXPORT_LAYOUT, MAX_FURTHER_COLUMNS, CsvLayout
-from clipgauge.sources.exports import delivered_name, export_id_of, land_files, restore_exports
+from clipgauge.sources.csv_files import CsvFiles, read_csv
+from clipgauge.sources.csv_layout import EXPORT_LAYOUT, CsvLayout
+from clipgauge.sources.exports import export_id_of, land_files, restore_exports
 from clipgauge.sources.sinks import write_report
 from clipgauge.sources.tables import STATS_COLUMNS, table_path
-from tests.helpers import assert_rows, csv_records, make, physical_plan, settings
-
-# Limits that make every file count as of one size, or spread the test files over all three.
-SIZES = {
-    "small": {},
-    "ordinary": {SMALL_FILE_SETTING: "0"},
-    "huge": {SMALL_FILE_SETTING: "0", HUGE_FILE_SETTING: "0", "spark.sql.files.maxPartitionBytes": "2000"},
-    "mixed": {SMALL_FILE_SETTING: "1000", HUGE_FILE_SETTING: "3000"},
+from tests.helpers import assert_rows, csv_records, make, physical_plan
+
+# A header, and records that can be repeated to any size.
+AWKWARD_FILES = {
+    "line break in a name": ('video_id,"my\nnote",title,channel_title\n', "a,n,t,c\nb,n,u,d\n"),
+    "line break in the last name": ('video_id,title,channel_title,"my\nnote"\n', "a,t,c,n\nb,u,d,n\n"),
+    "CRLF header and LF records": ("video_id,title,channel_title,views\r\n", "a,t,c,1000\nb,u,d,2\n"),
+    "LF header and CRLF records": ("video_id,title,channel_title,views\n", 'a,t,c,1000\r\nb,u,d,"2\r"\r\n'),
+    "bare quotes": ("video_id,title,channel_title\n", 'a,12" mix,c\nb,7" and ""9"",d\ne,"x,""y""",f"\n'),
 }
 
 
@@ -35,45 +36,45 @@ def python_rows(text: str | None) -> list[tuple]:
     return [tuple(dict(zip(names, record)).get(name) or None for name in STATS_COLUMNS) for record in records]
 
 
-@pytest.mark.parametrize("size", SIZES)
-def test_files_are_read_by_their_own_headers(spark, awkward_dir, size):
+def test_files_are_read_by_their_own_headers(spark, awkward_dir):
     deliveries = pq.read_table(table_path(awkward_dir, "video_exports")).to_pylist()
     expected = [(delivery["export_id"], *row) for delivery in deliveries for row in python_rows(delivery["csv_text"])]
-    folder = restore_exports(spark, awkward_dir)
-    with settings(spark, SIZES[size]):
-        rows = CsvFiles(spark, folder).read(EXPORT_LAYOUT)
-        assert_rows(rows.withColumn("file", export_id_of(F.col("file"))), expected)
-        assert_rows(rows.select("description"), [row[-1:] for row in expected])
-
-
-def test_a_huge_file_is_shared_among_tasks_even_inside_a_field(spark, tmp_path):
-    essay = 'a "quoted", line\r\n\n' * 1000
-    rows = [(str(number), essay if number == 200 else f"line\n{number}") for number in range(400)]
-    with (tmp_path / "large.csv").open("w", newline="", encoding="utf-8-sig") as stream:
-        csv.writer(stream).writerows([("id", "text"), *rows])
-    with settings(spark, {**SIZES["huge"], "spark.sql.adaptive.enabled": "false"}):
-        files = CsvFiles(spark, tmp_path)
-        read = files.read(CsvLayout(["id", "text"])).drop("file")
-        assert_rows(read, rows)
-        assert read.select(F.spark_partition_id()).distinct().count() > 1
-        assert_rows(files.headers().select("header"), [("id,text",)])
-
-
-@pytest.mark.parametrize("size", ["small", "ordinary"])
-def test_other_files_need_no_shuffle_and_fields_have_no_length_limit(spark, tmp_path, size):
+    rows = CsvFiles.at(spark, restore_exports(spark, awkward_dir)).read(EXPORT_LAYOUT)
+    assert_rows(rows.withColumn("file", export_id_of(F.col("file"))), expected)
+    assert_rows(rows.select("description"), [row[-1:] for row in expected])
+
+
+@pytest.mark.parametrize("header, records", AWKWARD_FILES.values(), ids=AWKWARD_FILES)
+def test_neither_size_nor_storage_changes_a_files_rows(spark, tmp_path, header, records):
+    filler = f"filler,{'x' * 1000},y,z\n" * 5000
+    texts = {"small.csv": header + records, "large.csv": header + records + filler + records}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+        (tmp_path / f"{name}.gz").write_bytes(gzip.compress(text.encode()))
+    expected = [row for text in texts.values() for row in python_rows(text)]
+    assert (tmp_path / "large.csv").stat().st_size > 4 * 2**20
+    assert_rows(CsvFiles.at(spark, tmp_path).read(EXPORT_LAYOUT).drop("file"), expected * 2)
+    assert_rows(EXPORT_LAYOUT.parse(make(spark, "text string", zip(texts.values())), "text"), expected)
+
+
+def test_a_lone_carriage_return_ends_no_record(spark):
+    parsed = CsvLayout(["a", "b"]).parse(make(spark, "text string", [('a,b\r\nx\ry,"\r"\r\n1,2',)]), "text")
+    assert_rows(parsed, [("x\ry", "\r"), ("1", "2")])
+
+
+def test_files_need_no_shuffle_and_fields_have_no_length_limit(spark, tmp_path):
     essay = '"", \n' * 200_000
-    (tmp_path / "50% {of} [it]*.csv").write_text(f'\ufeff"text",id,_metadata\n"{essay}",1,m', encoding="utf-8")
-    with settings(spark, SIZES[size]):
-        read = CsvFiles(spark, tmp_path / "*.csv").read(CsvLayout(["id", "text", "absent"])).where("id = '1'")
-        assert "Exchange" not in physical_plan(read)
-        assert_rows(read.drop("file"), [("1", essay.replace('""', '"'), None)])
+    (tmp_path / "50% {of} [it]* é.csv").write_text(f'\ufeff"text",id,_metadata\n"{essay}",1,m', encoding="utf-8")
+    read = CsvFiles.at(spark, tmp_path / "*.csv").read(CsvLayout(["id", "text", "absent"])).where("id = '1'")
+    assert "Exchange" not in physical_plan(read)
+    assert_rows(read.drop("file"), [("1", essay.replace('""', '"'), None)])
 
 
-def test_a_compressed_file_is_never_held_whole(spark, tmp_path):
-    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'text,id\n"two\nlines",1\n'))
-    read = CsvFiles(spark, tmp_path).read(CsvLayout(["id", "text"])).drop("file")
-    assert "FileScan csv" in physical_plan(read)
-    assert_rows(read, [("1", "two\nlines")])
+def test_headers_are_found_without_reading_on(spark, tmp_path):
+    # The file is cut short on purpose, so reading it to its end fails.
+    text = "id,text\n" + "".join(f"{number},{hash(str(number))}\n" for number in range(100_000))
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(text.encode())[:-100])
+    assert_rows(CsvFiles.at(spark, tmp_path).headers().select("names"), [(["id", "text"],)])
 
 
 def test_reading_and_cleaning_generates_methods_that_the_jvm_will_compile(spark, tiny_dir, capsys):
@@ -81,43 +82,35 @@ def test_reading_and_cleaning_generates_methods_that_the_jvm_will_compile(spark,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
-@pytest.mark.parametrize("size", ["small", "ordinary"])
-def test_rejected_files_are_reported(spark, tmp_path, size):
+def test_rejected_files_are_reported(spark, tmp_path):
     inbox = tmp_path / "in box"
     inbox.mkdir()
     texts = {"good": "video_id,title,channel_title\na,b,c", "bare": "Title,video_id\nx,y\n", "zero": "", "blank": "\n"}
     for name, text in texts.items():
         (inbox / name).write_text(text)
-    with settings(spark, SIZES[size]):
-        assert ingest_csv(spark, inbox, tmp_path).count() == 1
+    assert ingest_csv(spark, inbox, tmp_path).count() == 1
     report = {file.rsplit("/", 1)[1]: verdict for file, *verdict in csv_records(tmp_path / REJECTED_FILES_NAME)}
     assert report == {"bare": ["rejected", "channel_title,title"], "zero": ["empty", ""], "blank": ["empty", ""]}
 
 
-def test_further_columns_come_from_accepted_files_and_are_not_endless(spark):
-    def widened(*headers):
-        return CsvLayout(["id"], required=["id"]).widened(make(spark, "header string", zip(headers)), ["rate"])
-
-    assert widened('id,ID,Rate,, "zone" ', "id,Zone,a", "b,c", None).further == ["Zone", "a"]
-    with pytest.raises(ValueError, match="unknown columns"):
-        widened(",".join(["id", *map(str, range(MAX_FURTHER_COLUMNS + 1))]))
+def test_further_columns_come_from_accepted_files(spark):
+    headers = make(
+        spark, "names array<string>", zip([["id", "ID", "Rate", "", "zone"], ["id", "Zone", "a"], ["b"], None])
+    )
+    assert CsvLayout(["id"], required=["id"]).widened(headers, ["rate"]).further == ["Zone", "a"]
 
 
-@pytest.mark.parametrize("reader", [read_csv, CsvFiles])
+@pytest.mark.parametrize("reader", [read_csv, CsvFiles.at])
 def test_a_missing_path_is_named(spark, tmp_path, reader):
     for missing in ("nowhere", "nothing-*.csv"):
         with pytest.raises(FileNotFoundError, match="no(where|thing)"):
             reader(spark, tmp_path / missing)
 
 
-def test_landed_files_keep_their_names_and_are_never_replaced(spark, tmp_path):
-    names = ["plain.csv", "../up.csv", "_x", ".y", "a b+c%20*.csv", "ü:.csv", "packed.gz"]
+def test_landed_files_are_never_replaced(spark, tmp_path):
     for text in ("first", "second"):
-        archive = make(spark, "name string, csv_text string", [(name, text) for name in names])
-        land_files(archive, F.col("name"), tmp_path / "in box")
-    (tmp_path / "in box" / "by hand+100%.csv").write_text("first")
-    landed = CsvFiles(spark, tmp_path / "in box").headers().select(delivered_name(F.col("file")), "header")
-    assert_rows(landed, [(name, "first") for name in [*names, "by hand+100%.csv"]])
+        land_files(make(spark, "csv_text string", [(text,)]), F.lit("a.csv"), tmp_path / "in box")
+    assert [(path.name, path.read_text()) for path in (tmp_path / "in box").iterdir()] == [("a.csv", "first")]
 
 
 def test_written_text_survives(spark, tmp_path):
@@ -129,7 +122,9 @@ def test_written_text_survives(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_a_long_report_can_be_written_as_sorted_parts(spark, tmp_path):
-    write_report(spark.range(500), tmp_path / "report", [F.desc("id")], single_file=False)
-    assert len(list((tmp_path / "report").glob("part-*"))) > 1
+@pytest.mark.parametrize("single_file", [True, False])
+def test_a_report_is_sorted_by_many_tasks_and_saved_in_order(spark, tmp_path, single_file):
+    parts = write_report(spark.range(500), tmp_path / "report", [F.desc("id")], single_file)
+    assert parts.select(F.spark_partition_id()).distinct().count() > 1
+    assert (len(list((tmp_path / "report").glob("part-*"))) == 1) == single_file
     assert csv_records(tmp_path / "report") == [[str(number)] for number in reversed(range(500))]

@@ -7,7 +7,7 @@ import pytest
 from clipgauge.__main__ import main
 from clipgauge.definitions import sql_definition
 from clipgauge.jobs.analytics_run import RunInputs, analytics_run, run_full_analytics_run
-from clipgauge.jobs.report_export import export_reports
+from clipgauge.jobs.report_export import export_reports, saved_outputs
 from clipgauge.plans.readings import load_audience, run_enriched_snapshot
 from clipgauge.plans.reports import REPORTS, run_top_videos, top_categories, top_channels, top_videos
 from tests.helpers import assert_rows, connect, csv_records, physical_plan, rows_of
@@ -65,6 +65,24 @@ def test_a_rerun_replaces_everything_and_passes_on_further_columns(spark, inbox,
     assert saved(out / "top_channels.csv") == ["c,3000,0,0,2"]
 
 
+def test_any_number_of_further_columns_passes_through(spark, inbox, tmp_path):
+    further = [f"extra_{number}" for number in range(1001)]
+    (inbox / "five.csv").write_text(f"video_id,title,channel_title,views,{','.join(further)}\nx,t,c,1000{',v' * 1001}")
+    export_reports(spark, inbox, tmp_path / "out")
+    assert_rows(spark.read.parquet(str(tmp_path / "out" / "cleaned.parquet")).select(further), [("v",) * 1001])
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_records_are_numbered_in_report_order_across_partitions(spark, inbox, tmp_path):
+    counts = {f"word{number}": number % 7 + 1 for number in range(300)}
+    records = "".join(f"x,{word},c,1000\n" * count for word, count in counts.items())
+    (inbox / "five.csv").write_text(f"video_id,title,channel_title,views\n{records}")
+    export_reports(spark, inbox, tmp_path / "out")
+    listed = saved_outputs(spark, tmp_path / "out").where("output_name LIKE 'trending%'").drop("output_name")
+    ranked = sorted(counts, key=lambda word: (-counts[word], word))
+    assert_rows(listed, [(place, word, float(counts[word])) for place, word in enumerate(ranked, start=1)])
+
+
 def test_a_missing_input_fails_before_anything_is_written(spark, inbox, tiny_dir, tmp_path, capsys):
     out, missing = tmp_path / "out", str(tmp_path / "missing")
     inputs = RunInputs(str(inbox), f"{tiny_dir}/viewers.parquet", f"{tiny_dir}/viewer_actions.parquet", missing)
