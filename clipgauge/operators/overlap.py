@@ -7,6 +7,8 @@ largest. Candidates therefore come from the other groups only, and the skipped o
 looking each candidate up. A group that holds a third of all rows proposes no pair at all.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,17 +24,22 @@ TILE_SIZE = 512
 
 
 def overlapping_pairs(
-    memberships: DataFrame, min_overlap: int, small_group: int = SMALL_GROUP, tile_size: int = TILE_SIZE
+    memberships: DataFrame,
+    min_overlap: int,
+    small_group: int = SMALL_GROUP,
+    tile_size: int = TILE_SIZE,
+    giants: Sequence = (),
 ) -> DataFrame:
     """From distinct ``(group, item)`` rows, the item pairs with at least ``min_overlap`` groups in common.
 
     Gives ``item_a`` < ``item_b``, their ``overlap``, and each one's number of groups as ``groups_a`` and
-    ``groups_b``.
+    ``groups_b``. With ``giants`` from ``giant_groups``, pairs that share nothing but those groups are left out.
     """
-    members = checkpoint(_mark_prefixes(checkpoint(memberships.select("group", "item")), min_overlap, small_group))
+    memberships = checkpoint(memberships.select("group", "item"))
+    members = checkpoint(_mark_prefixes(memberships, min_overlap, small_group, giants))
 
     # Of the two lists of skipped groups, the one that reaches further down covers all the pair has missed.
-    missed = F.least(*(F.struct(F.size(f"{side}.skipped"), f"{side}.skipped") for side in "ab"))["skipped"]
+    missed = F.least("a.skipped", "b.skipped")
     candidates = _candidates(members.where("in_prefix"), tile_size).select(
         F.col("a.item").alias("item_a"),
         F.col("b.item").alias("item_b"),
@@ -57,7 +64,13 @@ def overlapping_pairs(
     )
 
 
-def _mark_prefixes(memberships: DataFrame, min_overlap: int, small_group: int) -> DataFrame:
+def giant_groups(memberships: DataFrame, min_size: int, most: int) -> list:
+    """The ``most`` largest groups among those of over ``min_size`` items, which is no less than a small group."""
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > min_size)
+    return [row.group for row in sizes.orderBy(F.desc("size"), F.desc("group")).limit(most).collect()]
+
+
+def _mark_prefixes(memberships: DataFrame, min_overlap: int, small_group: int, giants: Sequence) -> DataFrame:
     """The memberships of items common enough to matter, ``in_prefix`` unless the item skips that group.
 
     ``size`` is the group's, and null if it is small. ``member`` describes the item and what it skips.
@@ -68,7 +81,8 @@ def _mark_prefixes(memberships: DataFrame, min_overlap: int, small_group: int) -
 
     in_large_groups = sized.where(F.col("size").isNotNull())
     skipped = (
-        top_per_group(in_large_groups, ["item"], [F.desc("size"), F.desc("group")], min_overlap - 1)
+        top_per_group(in_large_groups, ["item"], [F.desc("size"), F.desc("group")], max(min_overlap - 1, len(giants)))
+        .where((F.col("place") < min_overlap) | F.col("group").isin(list(giants)))
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("size", "group"))).alias("skipped"))
     )

@@ -1,12 +1,9 @@
-"""Simple models to hold the recommender against: additive biases, and videos that share their fans."""
+"""A simple model to hold the recommender against: additive biases."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipgauge.operators.overlap import overlapping_pairs
-from clipgauge.operators.ranking import top_per_group
 from clipgauge.operators.skew import Lanes, find_hot_keys
-from clipgauge.recommender.evaluation import FAVOURITE_RATING
 from clipgauge.recommender.model import PAIR, both_sides
 from clipgauge.sources.reuse import cached, checkpoint
 from clipgauge.sources.tables import load_table
@@ -43,28 +40,6 @@ def rating_biases(ratings: DataFrame, sweeps: int = 10, damping: int = 10) -> Da
     return both_sides(users, items).withColumn("adjusted_rating", mean + F.col("bias")).drop("bias")
 
 
-def similar_videos(ratings: DataFrame, k: int = 10, min_fans: int = 3) -> DataFrame:
-    """Each item's ``k`` nearest items by the cosine of their sets of fans, given ``min_fans`` in common."""
-    liked = ratings.where(F.col("rating") >= FAVOURITE_RATING)
-    pairs = overlapping_pairs(liked.select(*PAIR).distinct().toDF("group", "item"), min_fans)
-    directions = (
-        F.struct(F.col(item).alias("item_id"), F.col(partner).alias("similar_item_id"))
-        for item, partner in (("item_a", "item_b"), ("item_b", "item_a"))
-    )
-    partners = pairs.select(
-        F.inline(F.array(*directions)),
-        F.col("overlap").alias("common_fans"),
-        (F.col("overlap") / F.sqrt(F.col("groups_a").cast("double") * F.col("groups_b"))).alias("similarity"),
-    )
-    nearest = top_per_group(partners, ["item_id"], [F.round("similarity", 9).desc(), "similar_item_id"], k)
-    return nearest.select("item_id", "place", "similar_item_id", "common_fans", "similarity")
-
-
 def run_rating_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate how good each video is from how generous each rater is."""
     return rating_biases(load_table(spark, data_dir, "video_ratings"))
-
-
-def run_similar_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for every video the ten that the same people like most."""
-    return similar_videos(load_table(spark, data_dir, "video_ratings"))

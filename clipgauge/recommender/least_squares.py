@@ -1,14 +1,21 @@
-"""Fitting one side of a factor model exactly while the other stays fixed: half a step of the training."""
+"""Fitting one side of a factor model exactly while the other stays fixed: half a step of the training.
 
+Every id is one small ridge regression, whose normal equations are sums over its ratings. Ratings are dealt into
+blocks by the id being fitted, and a task sums and solves one block. A hot id's ratings lie in all blocks; its
+partial sums are added up before they are solved. So the layout changes where sums are taken, never the model.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipgauge.functions.draws import SEED
+from clipgauge.sources.reuse import checkpoint
 
 
 @dataclass(frozen=True)
@@ -23,37 +30,110 @@ class AlsSettings:
     seed: int = SEED
 
 
-def fit_vectors(rated: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    """``(key, num_ratings, factors)`` from rows of a ``rating`` and the ``factors`` of what it pairs with.
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of equally long arrays as a matrix with a row for each."""
+    return pc.list_flatten(vectors).to_numpy().reshape(-1, width)
 
-    Every id is one small ridge regression. Its normal equations are sums, so tasks add them up locally and
-    an id with a great many ratings ends up as one row like any other. ``fixed`` is the whole other side;
-    implicit models need it because they also learn from the pairs that did not occur.
-    """
-    rank, reg_param = settings.rank, settings.reg_param
-    weight, target, background = "1", "rating", 0.0
-    if settings.implicit:
-        weight = f"{settings.alpha} * rating"
-        target = f"(1 + {weight})"
-        background = np.array(fixed.agg(_gram_matrix(rank, "1")).first()[0], dtype=float)
-
-    @F.pandas_udf("array<float>")
-    def solve(counts: pd.Series, grams: pd.Series, moments: pd.Series) -> pd.Series:
+
+def as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Consecutive values cut into a column of arrays."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), values)
+
+
+def _as_vectors(matrix: np.ndarray) -> pa.ListArray:
+    return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+@dataclass(frozen=True)
+class _Regressions:
+    """The work of tasks. An id's ``equations`` are the upper triangle of its matrix, then its right-hand side."""
+
+    settings: AlsSettings
+    background: np.ndarray
+
+    @property
+    def width(self) -> int:
+        return len(self.background) + self.settings.rank
+
+    def fit_block(self, ratings: pa.Table, partners: pa.Table) -> pa.Table:
+        ids = ratings["id"].combine_chunks().dictionary_encode()
+        owners, count = ids.indices.to_numpy().astype(np.int64), len(ids.dictionary)
+        partner_rows = pc.index_in(ratings["partner"], partners["partner"]).to_numpy()
+        vectors = as_matrix(partners["factors"], self.settings.rank).T.astype(np.float64)[:, partner_rows]
+        equations = self._sum_equations(owners, count, np.ascontiguousarray(vectors), ratings["rating"].to_numpy())
+
+        num_ratings = np.bincount(owners, minlength=count)
+        is_partial = np.bincount(owners, ratings["is_hot"].to_numpy(), count) > 0
+        routes = np.unique(owners << 32 | ratings["partner_block"].to_numpy())
+        return pa.table(
+            {
+                "id": ids.dictionary,
+                "num_ratings": num_ratings,
+                "factors": self._solve(num_ratings, equations),
+                "wanted_in": as_lists(routes.astype(np.int32), np.bincount(routes >> 32, minlength=count)),
+                "equations": as_lists(equations[is_partial].ravel(), is_partial * self.width),
+            }
+        )
+
+    def solve_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            factors = self._solve(batch["num_ratings"].to_numpy(), as_matrix(batch["equations"], self.width))
+            yield batch.drop_columns("equations").append_column("factors", factors)
+
+    def _sum_equations(self, owners: np.ndarray, count: int, vectors: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        weighted, targets = vectors, ratings
+        if self.settings.implicit:
+            weighted, targets = vectors * (self.settings.alpha * ratings), 1 + self.settings.alpha * ratings
+        pairs = [(weighted[i], vectors[j]) for i, j in zip(*np.triu_indices(len(vectors)))]
+        pairs += [(component, targets) for component in vectors]
+        return np.stack([np.bincount(owners, left * right, count) for left, right in pairs], axis=1, dtype=np.float64)
+
+    def _solve(self, num_ratings: np.ndarray, equations: np.ndarray) -> pa.ListArray:
+        rank = self.settings.rank
         rows, columns = np.triu_indices(rank)
-        systems = np.zeros((len(counts), rank, rank))
-        systems[:, rows, columns] = systems[:, columns, rows] = np.stack(grams) + background
-        systems += reg_param * counts.to_numpy()[:, None, None] * np.eye(rank)
-        return pd.Series(list(np.linalg.solve(systems, np.stack(moments)[..., None])[..., 0].astype(np.float32)))
-
-    equations = rated.groupBy(key).agg(
-        F.count("*").alias("num_ratings"),
-        _gram_matrix(rank, weight).alias("gram"),
-        F.array(*(F.expr(f"sum(double(factors[{i}]) * {target})") for i in range(rank))).alias("moments"),
-    )
-    return equations.select(key, "num_ratings", solve("num_ratings", "gram", "moments").alias("factors"))
+        systems = np.zeros((len(equations), rank, rank))
+        systems[:, rows, columns] = systems[:, columns, rows] = equations[:, :-rank] + self.background
+        systems += self.settings.reg_param * num_ratings[:, None, None] * np.eye(rank)
+        return _as_vectors(np.linalg.solve(systems, equations[:, -rank:, None])[..., 0].astype(np.float32))
+
+
+def _background(fixed: DataFrame, settings: AlsSettings) -> np.ndarray:
+    """Implicit models also learn from the pairs that did not occur, which adds one matrix to all equations."""
+    upper = list(zip(*np.triu_indices(settings.rank)))
+    if not settings.implicit:
+        return np.zeros(len(upper))
+    sums = ", ".join(f"coalesce(sum(double(factors[{i}]) * factors[{j}]), 0)" for i, j in upper)
+    return np.array(fixed.selectExpr(f"array({sums})").first()[0])
 
 
-def _gram_matrix(rank: int, weight: str) -> Column:
-    """Aggregate for the weighted sum of the vectors' outer products: its upper triangle, row by row."""
-    upper = combinations_with_replacement(range(rank), 2)
-    return F.array(*(F.expr(f"sum(double(factors[{i}]) * factors[{j}] * {weight})") for i, j in upper))
+def fit_vectors(ratings: DataFrame, fixed: DataFrame, settings: AlsSettings, hot_blocks: int = 0) -> DataFrame:
+    """Every ``id`` with its ``num_ratings``, its ``factors`` and the blocks of the other side it is ``wanted_in``.
+
+    ``fixed`` is the other side in the same form. ``ratings`` has an ``id`` and its ``block``, a ``partner`` and the
+    ``partner_block``, the ``rating``, and whether the id ``is_hot``. Hot ids, if any, span ``hot_blocks`` blocks.
+    A vector is shuffled once for each block that needs it, not once for each rating.
+    """
+    regressions = _Regressions(settings, _background(fixed, settings))
+    partners = fixed.select(F.col("id").alias("partner"), "factors", F.explode("wanted_in").alias("block"))
+    vectors = f"id {ratings.schema['id'].dataType.simpleString()}, num_ratings long, factors array<float>"
+    fitted = (
+        ratings.groupBy("block")
+        .cogroup(partners.groupBy("block"))
+        .applyInArrow(
+            lambda block, offered: regressions.fit_block(block, offered),
+            f"{vectors}, wanted_in array<int>, equations array<double>",
+        )
+    )
+    if not hot_blocks:
+        return fitted.drop("equations")
+
+    fitted, is_partial = checkpoint(fitted), F.size("equations") > 0
+    sums = ", ".join(f"sum(equations[{index}])" for index in range(regressions.width))
+    hot = (
+        fitted.where(is_partial)
+        .groupBy("id")
+        .agg(F.sum("num_ratings").alias("num_ratings"), F.expr(f"array({sums})").alias("equations"))
+        .mapInArrow(regressions.solve_sums, vectors)
+        .withColumn("wanted_in", F.sequence(F.lit(0), F.lit(hot_blocks - 1)))
+    )
+    return fitted.where(~is_partial).drop("equations").union(hot)

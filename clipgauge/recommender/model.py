@@ -3,24 +3,20 @@
 import json
 import math
 from dataclasses import asdict, dataclass
-from functools import partial
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipgauge.operators.parallel import side_by_side
-from clipgauge.operators.skew import HotKeys, Lanes, find_hot_keys, salted_join
+from clipgauge.operators.skew import find_hot_keys, rows_per_task, salted_join
 from clipgauge.recommender.least_squares import AlsSettings, fit_vectors
 from clipgauge.sources.folders import child_names, join_path, publish_note, read_note
 from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.sinks import write_snapshot
 
 PAIR = ("user_id", "item_id")
-
-_NUMBER = {"user_id": "user_no", "item_id": "item_no"}
-_ID_BUCKETS = 4099
-_RATINGS_PER_BLOCK_PAIR = 20_000
+_OTHER_SIDE = {"user": "item", "item": "user"}
+_ITERATIONS_PER_CHECKPOINT = 2
 
 
 def dot_product(left: str, right: str, rank: int) -> Column:
@@ -71,58 +67,67 @@ class FactorModel:
 
 
 class RatingMatrix:
-    """Ratings renumbered to the 32-bit ids that MLlib needs, ready to be factorised any number of times.
+    """Ratings dealt into blocks by user and by item, ready to be factorised any number of times.
 
-    MLlib gives all ratings of an id to one task. An id with too many is therefore entered under several
-    numbers, each with a share of its ratings, and gets its one vector from all of them after the training.
+    There is a block for every shuffle partition, or more where one would exceed the rows of a task. The ratings of a
+    hot id are spread over all blocks. None of this affects the model.
     """
 
     def __init__(self, ratings: DataFrame):
-        self._spark = ratings.sparkSession
-        self._hot = find_hot_keys(ratings, *PAIR)
-        numbered = side_by_side(self._spark, [partial(_number_ids, ratings, key, self._hot) for key in PAIR])
-        self._ids = dict(zip(PAIR, numbered))
-        cells = ratings.select(*PAIR, "rating")
-        for key in PAIR:
-            lanes = Lanes(cells, key, self._hot)
-            cells = lanes.dealt.join(self._ids[key].drop("num_ratings"), lanes.on).drop(*lanes.on)
-        self._cells = checkpoint(cells)
+        spark = ratings.sparkSession
+        self._cells = checkpoint(ratings.select(*PAIR, "rating", F.monotonically_increasing_id().alias("cell")))
         self.size, self.mean = self._cells.agg(F.count("*"), F.avg("rating")).first()
+        tasks = math.ceil(self.size / rows_per_task(spark))
+        self._blocks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._hot = {side: list(find_hot_keys(self._cells, f"{side}_id")) if tasks > 1 else [] for side in _OTHER_SIDE}
 
     def factorise(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Train a model."""
-        vectors = dict(zip(PAIR, self._train(settings)))
-        steps = [partial(self._by_own_id, key, other, vectors, settings) for key, other in (PAIR, PAIR[::-1])]
-        return FactorModel(*side_by_side(self._spark, steps), settings)
-
-    def _train(self, settings: AlsSettings) -> list[DataFrame]:
-        """The vectors of users and of items, by number. Blocks follow the data, not the size of the cluster."""
-        if not self.size:
-            return [self._cells.select(_NUMBER[key], F.array("rating").alias("factors")) for key in PAIR]
-        blocks = math.ceil(math.sqrt(self.size / _RATINGS_PER_BLOCK_PAIR))
-        fitted = ALS(
-            userCol="user_no",
-            itemCol="item_no",
-            rank=settings.rank,
-            regParam=settings.reg_param,
-            maxIter=settings.iterations,
-            implicitPrefs=settings.implicit,
-            alpha=settings.alpha,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self._cells)
-        return [fitted.userFactors.toDF("user_no", "factors"), fitted.itemFactors.toDF("item_no", "factors")]
-
-    def _by_own_id(self, key: str, other: str, vectors: dict[str, DataFrame], settings: AlsSettings) -> DataFrame:
-        ids, number = self._ids[key], _NUMBER[key]
-        side = ids.join(vectors[key], number).select(key, "num_ratings", "factors")
-        if self._hot:
-            is_split = F.xxhash64(key).isin(list(self._hot))
-            theirs = self._cells.join(ids.where(is_split).select(key, number), number)
-            refitted = fit_vectors(theirs.join(vectors[other], _NUMBER[other]), key, vectors[other], settings)
-            side = side.where(~is_split).union(refitted)
-        return checkpoint(side)
+        """Train a model: from user vectors drawn by id, fit the items and then the users in every iteration.
+
+        The draws lie between 0 and 1. Ratings are positive, so that start needs fewer iterations than one around 0.
+        """
+        draws = (f"float(0.5 + xxhash64(id, {settings.seed}, {index}) / pow(2, 64))" for index in range(settings.rank))
+        users = self._routes("user").withColumn("factors", F.expr(f"array({', '.join(draws)})"))
+        for remaining in reversed(range(settings.iterations)):
+            is_read_twice = settings.implicit or not remaining
+            items = self._fit("item", users, settings, is_read_twice)
+            users = self._fit("user", items, settings, is_read_twice or remaining % _ITERATIONS_PER_CHECKPOINT == 0)
+        return FactorModel(_as_side(users, "user"), _as_side(items, "item"), settings)
+
+    def fit_users(self, items: DataFrame, settings: AlsSettings) -> DataFrame:
+        """The users' best vectors for given item vectors, which must include every rated item."""
+        fixed = items.withColumnRenamed("item_id", "id").join(self._routes("item"), "id", "left")
+        return _as_side(self._fit("user", fixed, settings, keep=True), "user")
+
+    def seen_from(self, side: str) -> DataFrame:
+        """The ratings in the form that ``fit_vectors`` needs for the users or the items."""
+        other = _OTHER_SIDE[side]
+        return self._cells.select(
+            F.col(f"{side}_id").alias("id"),
+            self._block(side).alias("block"),
+            F.col(f"{other}_id").alias("partner"),
+            self._block(other).alias("partner_block"),
+            "rating",
+            self._is_hot(side).alias("is_hot"),
+        )
+
+    def _is_hot(self, side: str) -> Column:
+        return F.xxhash64(f"{side}_id").isin(self._hot[side])
+
+    def _block(self, side: str) -> Column:
+        dealt_by = F.when(self._is_hot(side), F.xxhash64("cell")).otherwise(F.xxhash64(f"{side}_id"))
+        return F.pmod(dealt_by, self._blocks).cast("int")
+
+    def _routes(self, side: str) -> DataFrame:
+        return self.seen_from(side).groupBy("id").agg(F.collect_set("partner_block").alias("wanted_in"))
+
+    def _fit(self, side: str, fixed: DataFrame, settings: AlsSettings, keep: bool) -> DataFrame:
+        vectors = fit_vectors(self.seen_from(side), fixed, settings, self._blocks if self._hot[side] else 0)
+        return checkpoint(vectors) if keep else vectors
+
+
+def _as_side(vectors: DataFrame, side: str) -> DataFrame:
+    return vectors.select(F.col("id").alias(f"{side}_id"), "num_ratings", "factors")
 
 
 def fit_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -137,19 +142,3 @@ def both_sides(users: DataFrame, items: DataFrame) -> DataFrame:
         for side, rows in (("user", users), ("item", items))
     )
     return user_rows.unionByName(item_rows)
-
-
-def _number_ids(ratings: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Give every id, or every lane of a hot one, its own small number by counting within hash buckets.
-
-    The numbers do not depend on the layout. MLlib assigns blocks by remainder, which a prime number of
-    buckets keeps even.
-    """
-    lanes = Lanes(ratings, key, hot)
-    ids = lanes.copied(ratings.groupBy(key).agg(F.count("*").alias("num_ratings")))
-    bucket = F.pmod(F.xxhash64(*lanes.on), F.lit(_ID_BUCKETS))
-    position = F.row_number().over(Window.partitionBy(bucket).orderBy(*lanes.on)).cast("bigint") - 1
-    number = F.coalesce(
-        (position * _ID_BUCKETS + bucket).try_cast("int"), F.raise_error(f"Too many values of {key} for 32 bits")
-    )
-    return checkpoint(ids.withColumn(_NUMBER[key], number))

@@ -1,15 +1,18 @@
 """Each user's exact best items, without scoring every user against every item.
 
-A score cannot exceed the product of the two vectors' lengths. Items are therefore cut into blocks by
-falling length. Everyone is scored against the first block, which is of fixed size and broadcast. A user's
-k-th best score there is a bar, and the user meets only the further blocks that are long enough to beat it
-(Teflioudi, Gemulla and Mykytiuk, "LEMP: fast retrieval of large entries in a matrix product", 2015).
+A score is the product of two lengths and a cosine. A user's k-th best score so far is a bar, and items are passed
+over once their length and direction cannot beat it (Teflioudi, Gemulla and Mykytiuk, "LEMP: fast retrieval of large
+entries in a matrix product", 2015).
+
+A fixed number of the longest items is broadcast, and each user walks down them until the rest are too short. All
+other items are cut into blocks of like direction and length. Users visit those in waves, the most promising first,
+and every wave raises their bars.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,124 +21,166 @@ from pyspark.sql import functions as F
 from clipgauge.operators.parallel import spread
 from clipgauge.operators.ranking import rank_within, top_per_group
 from clipgauge.operators.skew import Lanes, find_hot_keys, salted_join
+from clipgauge.recommender.least_squares import as_lists, as_matrix
 from clipgauge.recommender.model import PAIR, FactorModel, dot_product
-from clipgauge.sources.reuse import checkpoint
+from clipgauge.sources.reuse import checkpoint, materialise
 
 BLOCK_SIZE = 16_384
-# Few enough that their scores against one block stay in the processor's cache.
-_USERS_PER_PRODUCT = 16
-# Covers the error of single-precision scores when they are compared with the bound.
-_BOUND_MARGIN = 1.0001
+_ITEMS_PER_STEP = 256
+_USERS_AT_ONCE = 1_024
+_AXES_PER_FULL_BLOCK = 8
+_MAX_AXES = 1_024
+_WAVE_GROWTH = 4
+# Covers the error of single-precision scores when they are compared with a bound.
+_BOUND_MARGIN = 1e-4
 
 
 def recommend(model: FactorModel, k: int, exclude: DataFrame | None = None, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``(user_id, place, item_id, score)`` for every user's ``k`` best items outside the ``exclude`` pairs."""
     length = F.sqrt(dot_product("factors", "factors", model.settings.rank)).alias("length")
-    users = model.users.select("user_id", "factors", length)
-    items = model.items.select("item_id", "factors", length)
+    users, items = model.users.select("user_id", "factors"), model.items.select("item_id", "factors", length)
     schema = f"user_id {users.dtypes[0][1]}, place int, item_id {items.dtypes[0][1]}, score float"
 
-    longest_first = [F.desc("length"), "item_id"]
-    first_block = items.orderBy(*longest_first).limit(block_size).toArrow()
-    best = _search_first_block(users, first_block, exclude, k, schema)
-    if len(first_block) < block_size:
+    longest = items.orderBy(F.desc("length"), "item_id").limit(block_size + 1).toArrow()
+    first_ids = F.broadcast(items.sparkSession.createDataFrame(longest[:block_size].select(["item_id"])))
+    askers = spread(users, "user_id").withColumn("bar", F.lit(-math.inf))
+    if exclude is not None:
+        askers = _with_hidden(askers, exclude.select(*PAIR).join(first_ids, "item_id"), ["user_id"])
+    best = _search_first_block(askers, longest[:block_size], k, schema)
+    if len(longest) <= block_size:
         return best
 
-    best = checkpoint(best)
-    bars = best.where(F.col("place") == k).select("user_id", F.col("score").alias("bar"))
-    numbered = rank_within(items, [], longest_first).withColumn("block", F.floor((F.col("place") - 1) / block_size))
-    blocks = numbered.where(F.col("block") > 0).select(*items.columns, F.col("block").cast("int"))
-    challengers = _search_further_blocks(users.join(bars, "user_id", "left"), blocks, exclude, k, schema)
-    merged = top_per_group(best.union(challengers).drop("place"), ["user_id"], [F.desc("score"), "item_id"], k)
-    return merged.select(*best.columns)
+    cones = _Cones(items.join(first_ids, "item_id", "left_anti"), model.settings.rank, block_size)
+    if exclude is not None:
+        exclude = materialise(salted_join(exclude.select(*PAIR), cones.items.select("item_id", "block"), "item_id"))
+    visited = 0
+    while True:
+        best, wave = materialise(best), slice(visited, visited := _WAVE_GROWTH * visited + 2)
+        bars = best.where(F.col("place") == k).select("user_id", F.col("score").cast("double").alias("bar"))
+        requests = checkpoint(cones.requests(users.join(bars, "user_id", "left").fillna({"bar": -math.inf}), wave))
+        if requests.isEmpty():
+            return best
+        found = best.union(_search_blocks(requests, cones.items, exclude, k, schema)).drop("place")
+        best = top_per_group(found, ["user_id"], [F.desc("score"), "item_id"], k).select(*best.columns)
 
 
-def _search_first_block(users: DataFrame, block: pa.Table, exclude: DataFrame | None, k: int, schema: str) -> DataFrame:
-    spark = users.sparkSession
-    shared_block, best_of = spark.sparkContext.broadcast(block), _block_scorer(k)
+def _search_first_block(users: DataFrame, block: pa.Table, k: int, schema: str) -> DataFrame:
+    shared_block = users.sparkSession.sparkContext.broadcast(block)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from best_of(pa.table(batch), shared_block.value).to_batches()
+            yield from _best_of(pa.table(batch), shared_block.value, k).to_batches()
 
-    users = spread(users, "user_id")
-    if exclude is not None:
-        in_block = exclude.select(*PAIR).join(F.broadcast(spark.createDataFrame(block.select(["item_id"]))), "item_id")
-        users = _with_hidden(users, in_block, ["user_id"])
     return users.mapInArrow(score, schema)
 
 
-def _search_further_blocks(
-    users: DataFrame, blocks: DataFrame, exclude: DataFrame | None, k: int, schema: str
-) -> DataFrame:
-    """Bring each block together with the users whose ``bar`` it could beat, in lanes if they are many."""
-    requests = _blocks_in_reach(checkpoint(users), blocks)
+def _search_blocks(requests: DataFrame, items: DataFrame, excluded: DataFrame | None, k: int, schema: str) -> DataFrame:
+    """Bring each block together with the users who ask for it, in lanes if they are many."""
     crowded = find_hot_keys(requests, "block")
-    if exclude is not None:
-        in_blocks = salted_join(exclude.select(*PAIR), blocks.select("item_id", "block"), "item_id")
-        requests = _with_hidden(requests, in_blocks, ["user_id", "block"])
+    if excluded is not None:
+        requests = _with_hidden(requests, excluded, ["user_id", "block"])
     lanes = Lanes(requests, "block", crowded)
-    askers, offers = (spread(side, *lanes.on).groupBy(*lanes.on) for side in (lanes.dealt, lanes.copied(blocks)))
-    return askers.cogroup(offers).applyInArrow(_block_scorer(k), schema)
+    askers, offers = (spread(side, *lanes.on).groupBy(*lanes.on) for side in (lanes.dealt, lanes.copied(items)))
+    return askers.cogroup(offers).applyInArrow(lambda users, block: _best_of(users, block, k), schema)
+
 
+def _with_hidden(requests: DataFrame, excluded: DataFrame, keys: list[str]) -> DataFrame:
+    """Append the items to pass over. They are listed per block, so even a very active user's list is bounded."""
+    return requests.join(excluded.groupBy(*keys).agg(F.collect_set("item_id").alias("hidden")), keys, "left")
 
-def _blocks_in_reach(users: DataFrame, blocks: DataFrame) -> DataFrame:
-    """One row per user and ``block`` whose longest item is long enough."""
-    ceilings = np.sort([row[1] for row in blocks.groupBy("block").max("length").collect()]) * _BOUND_MARGIN
 
-    @F.pandas_udf("int")
-    def blocks_longer_than(needed: pd.Series) -> pd.Series:
-        return pd.Series(len(ceilings) - np.searchsorted(ceilings, needed, side="right"))
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
 
-    # Without a bar any item will do. A vector of no length scores 0 throughout, so nothing beats its bar.
-    needed = F.when(F.col("bar").isNull(), -1.0).otherwise(F.coalesce(F.try_divide("bar", "length"), F.lit(np.inf)))
-    reaching = users.withColumn("reach", blocks_longer_than(needed))
-    in_reach = F.when(F.col("reach") > 0, F.sequence(F.lit(1), "reach"))
-    return reaching.select("user_id", "factors", F.explode(in_reach).alias("block"))
 
+def _angles(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(_directions(vectors) @ axes.T, -1, 1))
 
-def _with_hidden(requests: DataFrame, excluded: DataFrame, keys: list[str]) -> DataFrame:
-    """Append the items to pass over. They are listed per block, so even a very active user's list is bounded."""
-    return requests.join(excluded.groupBy(*keys).agg(F.collect_set("item_id").alias("hidden")), keys, "left")
+
+def _slices(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]
+
+
+class _Cones:
+    """Items in blocks that each lie within a known angle of one axis, and between two lengths.
+
+    The axes are the directions of a few of the items, and affect only how much is pruned.
+    """
+
+    def __init__(self, items: DataFrame, rank: int, block_size: int):
+        count = min(_MAX_AXES, math.ceil(_AXES_PER_FULL_BLOCK * items.count() / block_size))
+        axes = _directions(as_matrix(items.orderBy(F.xxhash64("item_id")).limit(count).toArrow()["factors"], rank))
+
+        @F.arrow_udf("axis long, angle double")
+        def nearest_axis(factors: pa.Array) -> pa.Array:
+            angles = _angles(as_matrix(factors, rank), axes)
+            return pa.StructArray.from_arrays([angles.argmin(axis=1), angles.min(axis=1)], ["axis", "angle"])
+
+        placed = items.select("*", nearest_axis("factors").alias("cone")).select(*items.columns, "cone.*")
+        block = F.floor((F.col("place") - 1) / block_size) * len(axes) + F.col("axis")
+        ranked = materialise(rank_within(placed, ["axis"], [F.desc("length"), "item_id"]).withColumn("block", block))
+        extents = ranked.groupBy("block", "axis").agg(F.max("angle"), F.min("length"), F.max("length"))
+        self.items = ranked.select(*items.columns, "block")
+        self._axes, self._extents = axes, [column.to_numpy() for column in extents.toArrow().sort_by("block").columns]
+
+    def requests(self, users: DataFrame, wave: slice) -> DataFrame:
+        """Order each user's blocks by their bound, and keep those in the ``wave`` whose bound beats the ``bar``."""
+        axes, (blocks, axis, opening, shortest, longest) = self._axes, self._extents
+
+        def in_reach(vectors: np.ndarray, bars: np.ndarray) -> pa.Array:
+            cosines = np.cos(np.maximum(_angles(vectors, axes)[:, axis] - opening, 0))
+            per_length = np.maximum(cosines * longest, cosines * shortest) + _BOUND_MARGIN * longest
+            bounds = per_length * np.linalg.norm(vectors, axis=1, keepdims=True)
+            next_blocks = np.argsort(-bounds, axis=1, kind="stable")[:, wave]
+            is_open = np.take_along_axis(bounds, next_blocks, 1) > bars[:, None]
+            return as_lists(blocks[next_blocks[is_open]], is_open.sum(axis=1))
+
+        @F.arrow_udf("array<long>")
+        def blocks_to_visit(factors: pa.Array, bars: pa.Array) -> pa.Array:
+            vectors, parts = as_matrix(factors, axes.shape[1]), _slices(len(bars), 1 + 2**20 // len(blocks))
+            return pa.concat_arrays([in_reach(vectors[part], bars[part].to_numpy()) for part in parts])
+
+        return users.withColumn("block", F.explode(blocks_to_visit("factors", "bar")))
 
 
-def _block_scorer(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The work of one task, as a closure so that executors need not have this package installed."""
-    step = _USERS_PER_PRODUCT
+def _best_of(users: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    """Each user's ``k`` best items of a block, as far as they beat the user's ``bar`` and are not ``hidden``."""
+    block = block.sort_by([("length", "descending"), ("item_id", "ascending")])
+    chosen = np.full((len(users), k), -1)
+    scores = users["bar"].to_numpy().astype(np.float32)[:, None].repeat(k, axis=1)
+    if len(block):
+        for part in _slices(len(users), _USERS_AT_ONCE):
+            _walk_down(users[part], block, chosen[part], scores[part])
+    rows, places = np.nonzero(chosen >= 0)
+    return pa.table(
+        {
+            "user_id": users["user_id"].take(rows),
+            "place": pa.array(places + 1, pa.int32()),
+            "item_id": block["item_id"].take(chosen[rows, places]),
+            "score": scores[rows, places],
+        }
+    )
 
-    def vectors(table: pa.Table) -> np.ndarray:
-        return table["factors"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
-    def hidden_cells(users: pa.Table, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        if "hidden" not in users.column_names:
-            return np.empty(0, int), np.empty(0, int)
+def _walk_down(users: pa.Table, block: pa.Table, chosen: np.ndarray, scores: np.ndarray) -> None:
+    """Improve the users' lists in place, a few items at a time. Users drop out once the rest are too short."""
+    rank, k = len(block["factors"][0]), chosen.shape[1]
+    tastes, traits = as_matrix(users["factors"], rank), as_matrix(block["factors"], rank)
+    reach, lengths = np.linalg.norm(tastes, axis=1) * (1 + _BOUND_MARGIN), block["length"].to_numpy()
+    is_hidden = np.zeros((len(users), len(block)), bool)
+    if "hidden" in users.column_names:
         lists = users["hidden"].combine_chunks()
-        return lists.value_parent_indices().to_numpy(), pc.index_in(lists.flatten(), block["item_id"]).to_numpy()
-
-    def best_of(users: pa.Table, block: pa.Table) -> pa.Table:
-        chosen = np.zeros((len(users), k), int)
-        scores = np.full((len(users), k), -np.inf, np.float32)
-        if len(users) and len(block):
-            user_vectors, item_vectors = vectors(users), np.ascontiguousarray(vectors(block).T)
-            hidden_rows, hidden_columns = hidden_cells(users, block)
-            for start in range(0, len(users), step):
-                product = user_vectors[start : start + step] @ item_vectors
-                cells = slice(*np.searchsorted(hidden_rows, [start, start + step]))
-                product[hidden_rows[cells] - start, hidden_columns[cells]] = -np.inf
-                rows = np.arange(len(product))
-                for place in range(k):
-                    top = product.argmax(axis=1)
-                    chosen[start + rows, place], scores[start + rows, place] = top, product[rows, top]
-                    product[rows, top] = -np.inf
-
-        rows, places = np.nonzero(np.isfinite(scores))
-        return pa.table(
-            {
-                "user_id": users["user_id"].take(rows),
-                "place": pa.array(places + 1, pa.int32()),
-                "item_id": block["item_id"].take(chosen[rows, places]),
-                "score": scores[rows, places],
-            }
-        )
-
-    return best_of
+        is_hidden[pc.list_parent_indices(lists), pc.index_in(lists.flatten(), block["item_id"])] = True
+
+    for step in _slices(len(block), _ITEMS_PER_STEP):
+        active = np.flatnonzero(reach * lengths[step.start] > scores[:, -1])
+        if not len(active):
+            return
+        products = np.where(is_hidden[active, step], -np.inf, tastes[active] @ traits[step].T)
+        improves = products.max(axis=1) > scores[active, -1]
+        active, pool = active[improves], np.hstack([scores[active[improves]], products[improves]])
+        order = np.argsort(-pool, axis=1, kind="stable")[:, :k]
+        earlier = np.take_along_axis(chosen[active], np.minimum(order, k - 1), 1)
+        chosen[active] = np.where(order < k, earlier, order - k + step.start)
+        scores[active] = np.take_along_axis(pool, order, 1)

@@ -13,7 +13,7 @@ from clipgauge.operators.parallel import side_by_side
 from clipgauge.operators.sampling import train_test_split
 from clipgauge.operators.skew import find_hot_keys, salted_join
 from clipgauge.recommender.evaluation import rmse
-from clipgauge.recommender.least_squares import AlsSettings, fit_vectors
+from clipgauge.recommender.least_squares import AlsSettings
 from clipgauge.recommender.model import PAIR, FactorModel, RatingMatrix, both_sides, fit_als
 from clipgauge.sources.folders import scratch_folder
 from clipgauge.sources.reuse import checkpoint
@@ -59,8 +59,8 @@ def refit_users(model: FactorModel, ratings: DataFrame, recent: DataFrame) -> Fa
     hot = find_hot_keys(ratings, *PAIR)
     active = salted_join(recent.select(*PAIR), model.items.select("item_id"), "item_id", "left_semi", hot)
     history = salted_join(ratings.select(*PAIR, "rating"), active.select("user_id").distinct(), "user_id", hot=hot)
-    rated = salted_join(history, model.items.select("item_id", "factors"), "item_id", hot=hot)
-    refitted = checkpoint(fit_vectors(rated, "user_id", model.items, model.settings))
+    rated = salted_join(history, model.items.select("item_id"), "item_id", hot=hot)
+    refitted = RatingMatrix(rated).fit_users(model.items, model.settings)
     return replace(model, users=model.users.join(refitted, "user_id", "left_anti").unionByName(refitted))
 
 

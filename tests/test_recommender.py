@@ -8,15 +8,16 @@ import pytest
 from pyspark.errors import PySparkException
 
 from clipgauge.operators.skew import ROWS_PER_TASK_SETTING
-from clipgauge.recommender import baselines, evaluation, serving, training
+from clipgauge.recommender import baselines, evaluation, retrieval, serving, similarity, training
 from clipgauge.recommender import model as model_module
-from clipgauge.recommender.least_squares import AlsSettings, fit_vectors
+from clipgauge.recommender.least_squares import AlsSettings
 from clipgauge.recommender.model import FactorModel, RatingMatrix, fit_als
 from clipgauge.recommender.retrieval import recommend
 from clipgauge.sources.tables import load_table, table_path
 from tests.helpers import Stopped, assert_rows, draw, make, rows_of, settings, stop_at
 
 RATING = ["user_id", "item_id", "rating"]
+BOTH_KINDS = [AlsSettings(), AlsSettings(rank=4, implicit=True, alpha=3.0)]
 
 
 def read(folder, table) -> pd.DataFrame:
@@ -91,6 +92,33 @@ def test_retrieval_equals_scoring_everything(spark, toy_model, block_size, exclu
         assert list(listed.place) == list(range(1, len(listed) + 1)) and listed.item_id.is_unique
 
 
+def test_a_large_catalogue_is_searched_exactly_in_few_blocks(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    tastes, traits = random.normal(size=(1_500, 4)), random.normal(size=(80_000, 4))
+    # With all items of nearly one length, only their direction can rule a block out.
+    traits *= random.uniform(0.99, 1, (len(traits), 1)) / np.linalg.norm(traits, axis=1, keepdims=True)
+    sides = (
+        make(spark, f"{key} bigint, factors array<float>", enumerate(drawn.tolist())).coalesce(2)
+        for key, drawn in (("user_id", tastes), ("item_id", traits))
+    )
+    visits, search_blocks = [], retrieval._search_blocks
+
+    def counting(requests, items, *arguments):
+        visits.append(requests.count() / items.select("block").distinct().count())
+        return search_blocks(requests, items, *arguments)
+
+    monkeypatch.setattr(retrieval, "_search_blocks", counting)
+    best = np.stack([np.argsort(-(traits @ taste))[:6] for taste in tastes])
+    exclude = make(spark, "user_id bigint, item_id bigint", enumerate(best[:, 0].tolist()))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = frame(recommend(FactorModel(*sides, AlsSettings(rank=4)), 5, exclude)).sort_values(["user_id", "place"])
+    assert found.score.to_numpy() == pytest.approx(
+        np.einsum("uf,ukf->uk", tastes, traits[best[:, 1:]]).ravel(), abs=1e-5
+    )
+    assert not set(pairs(found)) & set(enumerate(best[:, 0]))
+    assert len(visits) > 1 and sum(visits) < 0.2 * len(tastes)
+
+
 def test_nothing_to_recommend(spark, toy_model):
     assert not rows_of(recommend(replace(toy_model, items=toy_model.items.limit(0)), 2))
     best, test_error = serving.train_and_recommend(make(spark, "video_ratings", []))
@@ -110,27 +138,44 @@ def test_a_saved_model_predicts_the_same_and_survives_a_stopped_save(spark, toy_
     assert rows_of(FactorModel.load(spark, tmp_path).predict(asked)) == [(5, 6, expected)] * 2
 
 
-@pytest.mark.parametrize("training_settings", [AlsSettings(), AlsSettings(rank=4, implicit=True, alpha=3.0)])
-def test_refitting_a_side_repeats_the_last_step_of_the_training(spark, awkward_dir, training_settings):
+@pytest.mark.parametrize("training_settings", BOTH_KINDS)
+def test_every_user_vector_solves_its_ridge_regression(spark, awkward_dir, training_settings):
     ratings = load_table(spark, awkward_dir, "video_ratings")
     model = fit_als(ratings, training_settings)
-    refitted = vectors(fit_vectors(ratings.join(model.items, "item_id"), "user_id", model.items, training_settings))
-    assert set(refitted) == set(read(awkward_dir, "video_ratings").user_id)
-    assert all(refitted[user] == pytest.approx(trained, abs=1e-3) for user, trained in vectors(model.users).items())
-
-
-def test_a_hot_user_is_split_for_training_and_still_gets_one_good_vector(spark):
+    users, items = vectors(model.users), vectors(model.items)
+    refitted = vectors(RatingMatrix(ratings).fit_users(model.items, training_settings))
+    assert set(users) == set(refitted) == set(read(awkward_dir, "video_ratings").user_id)
+
+    every_item = np.stack(list(items.values()))
+    for user, rated in read(awkward_dir, "video_ratings").groupby("user_id"):
+        traits, stars = np.stack([items[item] for item in rated.item_id]), rated.rating.to_numpy()
+        matrix, targets = traits.T @ traits, stars
+        if training_settings.implicit:
+            confidence = training_settings.alpha * stars
+            matrix, targets = every_item.T @ every_item + traits.T * confidence @ traits, 1 + confidence
+        ridge = training_settings.reg_param * len(rated) * np.eye(training_settings.rank)
+        expected = pytest.approx(np.linalg.solve(matrix + ridge, traits.T @ targets), abs=1e-3)
+        assert users[user] == expected and refitted[user] == expected
+
+
+@pytest.mark.parametrize("training_settings", BOTH_KINDS)
+def test_hot_ids_are_spread_over_blocks_without_changing_the_model(spark, training_settings):
     rated = [(user, item) for user in range(40) for item in range(30) if (user + item) % 4]
     rows = [(user, item, 1.0 + user % 3 * (item % 3), None) for user, item in rated]
     rows += [(2**40 + 1, item % 30, 1.0 + 2 * (item % 3), None) for item in range(450)]
+    rows += [(user, 2**41, 1.0 + user % 5, None) for user in range(400)]
     ratings = make(spark, "video_ratings", rows)
     with settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
-        matrix = RatingMatrix(ratings)
-        model = matrix.factorise()
-    assert matrix.size == len(rows) and frame(matrix._cells).user_no.value_counts().max() <= 100
-    assert_rows(model.users.where("user_id > 40").drop("factors"), [(2**40 + 1, 450)])
-    predicted = frame(model.predict(ratings.where("user_id > 40")))
-    assert error(predicted, predicted.prediction) < 0.3
+        matrix = RatingMatrix(ratings.repartition(3))
+        spread_out = matrix.factorise(training_settings)
+    assert all(frame(matrix.seen_from(side)).value_counts(["id", "block"]).max() <= 100 for side in ("user", "item"))
+    assert_rows(spread_out.users.where("user_id > 400").drop("factors"), [(2**40 + 1, 450)])
+
+    first, second = (
+        frame(model.predict(ratings)).sort_values(RATING).prediction.to_numpy()
+        for model in (spread_out, fit_als(ratings, training_settings))
+    )
+    assert len(first) == len(rows) and first == pytest.approx(second, abs=1e-3)
 
 
 def test_a_rating_without_an_item_is_refused(spark, tmp_path):
@@ -252,6 +297,29 @@ def test_biases_equal_the_plain_iteration(spark, awkward_dir):
     assert_rows(baselines.run_rating_bias_baseline(spark, awkward_dir), [*expected["user"], *expected["item"]])
 
 
+@pytest.mark.usefixtures("small_tasks")
+def test_similar_videos_equal_comparing_all_fan_sets_beside_giant_fans(spark):
+    random = np.random.default_rng(7)
+    likes = random.random((46, 150)) < np.array([0.95, 0.9, 0.8, 0.7, 0.6, 0.45] + [0.03] * 40)[:, None]
+    ratings = make(spark, "video_ratings", [(user, item, 5.0, None) for user, item in np.argwhere(likes).tolist()])
+    common, expected = (likes.T.astype(int) @ likes).tolist(), []
+    for item, shared in enumerate(common):
+        partners = [other for other, fans in enumerate(shared) if fans >= 3 and other != item]
+        cosines = {other: shared[other] / (shared[item] * common[other][other]) ** 0.5 for other in partners}
+        nearest = sorted(partners, key=lambda other: (-round(cosines[other], 9), other))[:4]
+        expected += [(item, place, other, shared[other], cosines[other]) for place, other in enumerate(nearest, 1)]
+    assert_rows(similarity.similar_videos(ratings, k=4, giant_size=80), expected)
+
+
+def test_three_fans_of_everything_cause_no_more_than_linear_work(spark, monkeypatch):
+    compared, nearest = [], similarity._nearest
+    monkeypatch.setattr(similarity, "_nearest", lambda rows, k: compared.append(rows.count()) or nearest(rows, k))
+    rows = [(user, item, 5.0, None) for item in range(4_000) for user in (-1, -2, -3, item)]
+    found = frame(similarity.similar_videos(make(spark, "video_ratings", rows)))
+    assert len(found) == 40_000 and set(found.similarity) == {0.75} and found.similar_item_id.max() == 10
+    assert sum(compared) < 50_000
+
+
 def test_cold_start_skips_any_number_of_watched_videos(spark):
     ratings = make(spark, "video_ratings", [(9, item, float(6 - item), None) for item in range(1, 6)])
     register = make(spark, "video_register", zip(range(1, 6), "abcde"))
