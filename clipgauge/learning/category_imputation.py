@@ -5,36 +5,20 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipgauge.learning.terms import descriptive_words, with_features
-from clipgauge.operators.enrichment import identified
+from clipgauge.learning.terms import hashed_terms, video_words, with_features
 from clipgauge.operators.sampling import is_training, with_split_name
 from clipgauge.plans.readings import load_readings
 from clipgauge.plans.videos import main_categories
 from clipgauge.sources.reuse import checkpoint
 
-# The model has a weight per category and feature, and is sent to every task.
-_MAX_WEIGHTS = 2**22
 
+def impute_categories(readings: DataFrame, features: int = 2**16) -> DataFrame:
+    """Every video's usual category, if any, beside the guess of a naive Bayes model trained on 80% of those.
 
-def described_videos(readings: DataFrame, buckets: int) -> DataFrame:
-    """One row per video with the words of all its titles and tags as ``terms``.
-
-    Words are hashed before they are gathered, so even a placeholder id has at most ``buckets`` terms.
+    The model has a weight for each category and each of the hashed ``features``.
     """
-    return (
-        identified(readings)
-        .select("video_id", "title", "tags")
-        .distinct()
-        .select("video_id", F.explode_outer(descriptive_words()).alias("word"))
-        .groupBy("video_id")
-        .agg(F.collect_set(F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64("word"), buckets))).alias("terms"))
-    )
-
-
-def impute_categories(readings: DataFrame, features: int = 2**16) -> DataFrame:
-    """Every video's usual category, if any, beside the guess of a naive Bayes model trained on 80% of those."""
     known = main_categories(readings).withColumnRenamed("category_id", "known_category")
-    described = described_videos(readings, 16 * features)
+    described = hashed_terms(video_words(readings), features)
     videos = with_split_name(described.join(known, "video_id", "left"), keys=["video_id"])
     side = F.when(F.col("known_category").isNull(), "unlabelled").otherwise(F.col("split_name"))
     videos = checkpoint(videos.withColumn("split_name", side))
@@ -43,7 +27,7 @@ def impute_categories(readings: DataFrame, features: int = 2**16) -> DataFrame:
     labels = StringIndexer(inputCol="known_category", outputCol="label").fit(videos.where(is_training()))
     if not labels.labels:
         return videos.select(*shown, F.lit(None).cast("int").alias("predicted_category"))
-    videos = with_features(videos, max(1, min(features, _MAX_WEIGHTS // len(labels.labels))))
+    videos = with_features(videos, features)
     model = NaiveBayes(modelType="complement").fit(labels.transform(videos.where(is_training())))
     naming = IndexToString(inputCol="prediction", outputCol="guess", labels=labels.labels)
     guesses = naming.transform(model.transform(videos))

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipgauge.functions.text import words
+from clipgauge.operators.enrichment import identified
 
 
 def descriptive_words() -> Column:
@@ -12,6 +13,21 @@ def descriptive_words() -> Column:
     return F.array_distinct(words(F.concat_ws(" ", "title", "tags")))
 
 
+def video_words(readings: DataFrame) -> DataFrame:
+    """Each ``video_id`` with every ``word`` of all its titles and tags, or with a null word where those have none."""
+    descriptions = identified(readings).select("video_id", "title", "tags").distinct()
+    return descriptions.select("video_id", F.explode_outer(descriptive_words()).alias("word"))
+
+
+def hashed_terms(words_used: DataFrame, features: int) -> DataFrame:
+    """One row per video with its words as ``terms``, for a model of so many features.
+
+    Words are hashed before they are gathered, so even a placeholder id has a bounded number of terms.
+    """
+    term = F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64("word"), 16 * features))
+    return words_used.groupBy("video_id").agg(F.collect_set(term).alias("terms"))
+
+
 def with_features(rows: DataFrame, size: int) -> DataFrame:
     """Replace the array ``terms`` with ``features``, a presence vector. Hashing needs no vocabulary."""
     hashing = HashingTF(numFeatures=size, binary=True, inputCol="terms", outputCol="features")

@@ -4,60 +4,66 @@ A title and its tags are a dozen words about one thing, too few to estimate a mi
 video is therefore given a single theme, by k-means on the directions of its TF-IDF vector.
 """
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipgauge.functions.draws import SEED
-from clipgauge.learning.terms import descriptive_words
-from clipgauge.operators.enrichment import identified, with_stats_day
+from clipgauge.learning.terms import hashed_terms, video_words, with_features
+from clipgauge.operators.enrichment import enrich, identified, with_stats_day
 from clipgauge.operators.parallel import spread
-from clipgauge.operators.ranking import greatest_row
-from clipgauge.plans.readings import load_audience
+from clipgauge.operators.ranking import greatest_row, top_per_group
+from clipgauge.operators.skew import lookup_join, salted_join
+from clipgauge.plans.readings import load_readings
 from clipgauge.sources.reuse import checkpoint
 
 # A word in more than this share of the videos says nothing about any theme.
 _MAX_VIDEO_SHARE = 0.5
 
 
-def latest_descriptions(audience: DataFrame) -> DataFrame:
-    """One row per video from its latest reading: views, rate, category and the ``terms`` that describe it."""
-    precedence = ["stats_day", "views", "engagement_rate", "category_name", "title", "tags"]
-    latest = greatest_row(with_stats_day(identified(audience)), ["video_id"], precedence)
-    return latest.select("video_id", "views", "engagement_rate", "category_name", descriptive_words().alias("terms"))
+def _latest_figures(readings: DataFrame) -> DataFrame:
+    precedence = ["stats_day", "views", "engagement_rate", "category_name"]
+    return greatest_row(with_stats_day(identified(enrich(readings))), ["video_id"], precedence).drop("stats_day")
+
+
+def _telling_words(readings: DataFrame, all_videos: int, min_videos: int) -> DataFrame:
+    """Each video's words that it shares with some videos but not with most, and their ``rarity``."""
+    used = checkpoint(video_words(readings).dropna().distinct())
+    counts = used.groupBy("word").count().where(F.col("count").between(min_videos, all_videos * _MAX_VIDEO_SHARE))
+    return salted_join(used, counts.select("word", F.log(all_videos / F.col("count")).alias("rarity")), "word")
+
+
+def _topic_names(words: DataFrame, themed: DataFrame, shown_terms: int) -> DataFrame:
+    """Each topic's ``top_terms``: the words with the most videos in it, weighted by rarity."""
+    weights = salted_join(words, themed, "video_id").groupBy("topic", "word").agg(F.sum("rarity").alias("weight"))
+    leaders = top_per_group(weights, ["topic"], [F.round("weight", 6).desc(), "word"], shown_terms)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leaders.groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_terms"))
 
 
 def assign_topics(
-    audience: DataFrame, topics: int = 24, vocabulary: int = 2**15, min_videos: int = 3, shown_terms: int = 8
+    readings: DataFrame, topics: int = 24, features: int = 2**15, min_videos: int = 3, shown_terms: int = 8
 ) -> DataFrame:
-    """Every video with its ``topic`` and that topic's ``top_terms``. Both are null if no word tells it apart.
+    """Every video's latest figures, its ``topic`` and that topic's ``top_terms``, null if no word tells it apart.
 
-    The model is ``topics`` centres over the commonest ``vocabulary`` words, whatever the size of the data.
+    All words of all its readings count. They are hashed, so the model is ``topics`` centres over ``features``
+    dimensions, whatever the size of the vocabulary.
     """
-    videos = checkpoint(spread(latest_descriptions(audience), "video_id").sortWithinPartitions("video_id"))
-    shown = videos.drop("terms").columns
-    no_topic = {"topic": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")}
-    if videos.count() * _MAX_VIDEO_SHARE < min_videos:
-        return videos.select(*shown).withColumns(no_topic)
-
-    counter = CountVectorizer(
-        vocabSize=vocabulary, minDF=min_videos, maxDF=_MAX_VIDEO_SHARE, inputCol="terms", outputCol="counts"
-    ).fit(videos)
-    if not (known_words := counter.vocabulary):
-        return videos.select(*shown).withColumns(no_topic)
-
-    counted = counter.transform(videos)
-    has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
-    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted.where(has_words))
-    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=12, seed=SEED, predictionCol="topic").fit(weighted)
-    names = [
-        ", ".join(known_words[index] for index in np.argsort(-centre)[:shown_terms] if centre[index] > 0)
-        for centre in model.clusterCenters()
-    ]
-    themed = model.transform(weighted).select(*shown, "topic", F.get(F.lit(names), "topic").alias("top_terms"))
-    return themed.unionByName(counted.where(~has_words).select(*shown).withColumns(no_topic))
+    videos = checkpoint(_latest_figures(readings))
+    words = checkpoint(_telling_words(readings, videos.count(), min_videos))
+    if words.isEmpty():
+        return videos.withColumns({"topic": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")})
+
+    present = with_features(hashed_terms(words, features), features)
+    present = checkpoint(spread(present, "video_id").sortWithinPartitions("video_id"))
+    # One video without words keeps every weight above zero, so that no vector loses its direction.
+    wordless = with_features(present.limit(1).selectExpr("video_id", "CAST(array() AS array<long>) AS terms"), features)
+    weighted = IDF(inputCol="features", outputCol="weights").fit(present.union(wordless)).transform(present)
+    clustering = KMeans(k=topics, distanceMeasure="cosine", maxIter=12, seed=SEED, featuresCol="weights")
+    themed = checkpoint(clustering.fit(weighted).transform(weighted).selectExpr("video_id", "prediction AS topic"))
+    named = lookup_join(themed, checkpoint(_topic_names(words, themed, shown_terms)), "topic")
+    return videos.join(named, "video_id", "left")
 
 
 def topic_report(videos: DataFrame) -> DataFrame:
@@ -79,4 +85,4 @@ def topic_report(videos: DataFrame) -> DataFrame:
 
 def run_title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover themes in titles and tags, and report each one's words, size and engagement."""
-    return topic_report(assign_topics(load_audience(spark, data_dir)))
+    return topic_report(assign_topics(load_readings(spark, data_dir)))

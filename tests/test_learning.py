@@ -1,15 +1,18 @@
 """The learned models, judged on videos that they were not taught with."""
 
 import random
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
 from clipgauge.definitions import sql_definition
+from clipgauge.learning import category_imputation
 from clipgauge.learning.category_imputation import impute_categories, run_category_imputation
 from clipgauge.learning.engagement_rate import predict_engagement_rate, run_engagement_rate_model
 from clipgauge.learning.segments import channel_segments, run_channel_segments
 from clipgauge.learning.topics import assign_topics, run_title_topics, topic_report
+from clipgauge.learning.view_forecast import forecast_views, run_view_forecast
 from tests.helpers import assert_rows, connect, draw, make_audience, make_readings, rows_of
 
 TRAINING_IDS = [video for video in map(str, range(60)) if draw(video) < 0.8]
@@ -69,6 +72,16 @@ def test_imputation_with_one_category_or_none(spark):
     assert_rows(impute_categories(make_readings(spark, [untaught, blank])).select("predicted_category"), [(None,)] * 2)
 
 
+def test_many_categories_keep_all_features(spark, monkeypatch):
+    sizes, hashed = [], category_imputation.with_features
+    monkeypatch.setattr(
+        category_imputation, "with_features", lambda rows, size: sizes.append(size) or hashed(rows, size)
+    )
+    rows = [{"video_id": key, "category_id": 1 + key % 100, "title": f"sign{key % 100}"} for key in range(1_000)]
+    guesses = impute_categories(make_readings(spark, rows))
+    assert sizes == [2**16] and guesses.where("known_category <> predicted_category").isEmpty()
+
+
 def test_segments_are_compact(spark, data_dir, audience):
     channels = run_channel_segments(spark, data_dir).toArrow().to_pandas().set_index("channel_title").sort_index()
     expected = audience.groupby("channel_title").agg({"likes": "size", "views": "mean", "engagement_rate": "mean"})
@@ -103,7 +116,7 @@ def test_planted_themes_are_found_across_categories(spark):
         for number in range(30)
     ]
     wordless = [{"video_id": "null title"}, {"video_id": "rare word", "title": "zyx"}, {"title": "no id"}]
-    report = rows_of(topic_report(assign_topics(make_audience(spark, rows * 2 + wordless), topics=3)))
+    report = rows_of(topic_report(assign_topics(make_readings(spark, rows * 2 + wordless), topics=3)))
     found = {
         terms and frozenset(terms.split(", ")): (videos, rate, share) for _, terms, videos, _, rate, _, share in report
     }
@@ -116,10 +129,49 @@ def test_planted_themes_are_found_across_categories(spark):
 @pytest.mark.parametrize("titles", [[], ["one title"], ["the same"] * 8, [None] * 8])
 def test_no_theme_is_made_up_from_too_little(spark, titles):
     rows = [{"video_id": number, "title": title} for number, title in enumerate(titles)]
-    assert_rows(assign_topics(make_audience(spark, rows)).select("topic"), [(None,)] * len(titles))
+    assert_rows(assign_topics(make_readings(spark, rows)).select("topic"), [(None,)] * len(titles))
 
 
-def test_the_theme_report_covers_every_video(spark, data_dir, audience):
+def test_the_theme_report_covers_every_video(spark, data_dir):
     report = run_title_topics(spark, data_dir).toArrow().to_pandas()
-    assert report.num_videos.sum() == audience.video_id[audience.video_id != ""].nunique()
+    videos = connect(data_dir).sql("SELECT count(DISTINCT video_id) FROM video_stats WHERE video_id <> ''").fetchall()
+    assert [(report.num_videos.sum(),)] == videos
     assert report.topic.nunique() == 24 and report.top_terms.is_unique
+
+
+def test_no_video_loses_its_theme_to_a_large_vocabulary_few_views_or_a_later_title(spark):
+    titles = [" ".join(f"w{word}" for word in range(first, first + 40)) for first in range(0, 40_000, 40)]
+    rows = [{"video_id": key, "title": title, "views": 5} for key, title in enumerate(titles * 3)]
+    rows.append({"video_id": 0, "title": "renamed", "trending_date": "2024-02-01"})
+    themed = assign_topics(make_readings(spark, rows), topics=2)
+    assert themed.where("topic IS NOT NULL AND top_terms <> ''").count() == 3_000
+
+
+def test_forecasts_beat_unchanged_views(spark, data_dir):
+    days = run_view_forecast(spark, data_dir).toArrow()
+    expected = connect(data_dir).sql(
+        f"""
+        WITH days AS ({sql_definition("daily_view_growth")})
+        SELECT a.video_id, a.stats_day, if(dense_rank() OVER (ORDER BY a.stats_day DESC) <= 28, 'test', 'train'),
+               a.views, b.views
+        FROM days a LEFT JOIN days b ON a.video_id = b.video_id AND a.stats_day + 1 = b.stats_day
+        """
+    )
+    assert_rows(days.drop_columns("forecast"), expected.fetchall())
+    assert np.isfinite(np.log(days["forecast"].to_numpy())).all()
+    test = days.to_pandas().dropna().query("split_name == 'test'")
+    assert np.log(
+        test.forecast / test.next_views
+    ).abs().mean() < 0.4 * np.log(test.views / test.next_views).abs().mean()
+
+
+def test_forecasts_learn_nothing_from_test_days(spark):
+    def forecasts(test_views: list[int], test_days: int = 2) -> list[float]:
+        days = [(date(2024, 1, 1) + timedelta(n), views) for n, views in enumerate([1000, 2000, 4000, *test_views])]
+        audience = make_audience(
+            spark, [{"video_id": "v", "trending_date": day, "views": views} for day, views in days]
+        )
+        return [row.forecast for row in forecast_views(audience, test_days, min_examples=1).sort("stats_day").collect()]
+
+    assert forecasts([5000, 90_000]) == pytest.approx([2000, 4000, 8000, 10_000, 180_000], rel=1e-3)
+    assert forecasts([5000], test_days=28) == [1000, 2000, 4000, 5000]
