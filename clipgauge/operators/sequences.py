@@ -1,4 +1,4 @@
-"""Order-dependent views of viewer actions. Both cut a viewer's timeline into slots before they sort it,
+"""Order-dependent views of viewer actions. All cut a viewer's timeline into slots before they sort it,
 so an account that holds a large share of all actions is still spread over many tasks.
 """
 
@@ -69,3 +69,21 @@ def watches_with_likes(actions: DataFrame, within_minutes: int = LIKE_WITHIN_MIN
         .withColumn("next", in_time)
         .select("watch_id", "user_id", "video_id", "watched_at", "next.like_id", "next.liked_at")
     )
+
+
+def watch_moves(watches: DataFrame, within_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """From distinct, timed watches, each ``video_id`` with a different ``next_video_id`` that directly follows it.
+
+    A watch's successor is in its own slot or is the first of the next, which is therefore handed back to it.
+    """
+    place = ["user_id", "slot"]
+    slot = time_slot(F.col("acted_at"), within_minutes).alias("slot")
+    slotted = watches.select("user_id", slot, F.struct("acted_at", "action_id", "video_id").alias("watch"))
+    handed_back = slotted.groupBy(*place).agg(F.min("watch").alias("watch")).withColumn("slot", F.col("slot") - 1)
+    in_time = F.col("next.acted_at") <= F.col("watch.acted_at") + duration(within_minutes)
+    return (
+        slotted.union(handed_back)
+        .withColumn("next", F.lead("watch").over(Window.partitionBy(*place).orderBy("watch")))
+        .where(in_time & (F.col("next.video_id") != F.col("watch.video_id")))
+        .select("watch.video_id", F.col("next.video_id").alias("next_video_id"))
+    )

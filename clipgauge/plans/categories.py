@@ -9,6 +9,7 @@ from clipgauge.operators.enrichment import dated, identified
 from clipgauge.operators.ranking import rank_within, top_per_group
 from clipgauge.operators.skew import lookup_join
 from clipgauge.plans.readings import load_audience, load_readings
+from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.tables import load_table
 
 
@@ -82,6 +83,35 @@ def time_to_trend(readings: DataFrame) -> DataFrame:
     )
 
 
+def trending_survival(readings: DataFrame) -> DataFrame:
+    """Per category, the Kaplan-Meier share of videos that trend for more than each number of days.
+
+    A video lives from its first day to its last, in the category of its first day. One that has a reading on the very
+    last day is still trending: it is at risk for as long as it was seen, but has not ended.
+    """
+    videos = dated(identified(readings)).groupBy("video_id")
+    lives = videos.agg(
+        F.min_by("category_id", F.struct("stats_day", -F.col("category_id"))).alias("category_id"),
+        (F.datediff(F.max("stats_day"), F.min("stats_day")) + 1).alias("num_days"),
+        F.max("stats_day").alias("last_day"),
+    )
+    cells = checkpoint(lives.groupBy("category_id", "num_days", "last_day").count())
+    lifetimes = (
+        cells.withColumn("has_ended", F.col("last_day") < cells.agg(F.max("last_day")).scalar())
+        .groupBy("category_id", "num_days")
+        .agg(F.sum("count").alias("videos"), F.sum(F.col("count") * F.col("has_ended").cast("int")).alias("num_ended"))
+    )
+    category = Window.partitionBy("category_id")
+    return lifetimes.withColumn("at_risk", F.sum("videos").over(category.orderBy(F.desc("num_days")))).select(
+        "category_id",
+        "num_days",
+        "at_risk",
+        "num_ended",
+        (F.col("videos") - F.col("num_ended")).alias("num_still_trending"),
+        F.product(1 - F.col("num_ended") / F.col("at_risk")).over(category.orderBy("num_days")).alias("survival"),
+    )
+
+
 def run_category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every category id in use, from the built-in dictionary and from the site's catalogue."""
     labels = category_labels(load_readings(spark, data_dir))
@@ -106,3 +136,8 @@ def run_category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_time_to_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per category how long videos take from publication to trending."""
     return time_to_trend(load_readings(spark, data_dir))
+
+
+def run_trending_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per category how long videos keep trending, allowing for those that still are."""
+    return trending_survival(load_readings(spark, data_dir))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from clipgauge.functions.parsing import is_filled
 from clipgauge.functions.periods import week_start
-from clipgauge.operators.sequences import LIKE, WATCH
+from clipgauge.operators.ranking import rank_within
+from clipgauge.operators.sequences import LIKE, WATCH, watch_moves
 from clipgauge.operators.skew import find_hot_keys, salted_join
 from clipgauge.plans.categories import with_catalogue_name
 from clipgauge.plans.readings import load_audience, load_readings
@@ -147,6 +148,20 @@ def video_funnel(actions: DataFrame) -> DataFrame:
     )
 
 
+def watch_next(actions: DataFrame) -> DataFrame:
+    """For every video, all videos that its viewers went straight on to within half an hour, commonest first."""
+    needed = ["user_id", "video_id", "acted_at"]
+    watches = distinct_actions(actions.where(F.col("action_type") == WATCH).dropna(subset=needed), *needed)
+    moves = watch_moves(watches).groupBy("video_id", "next_video_id").agg(F.count("*").alias("num_moves"))
+    return rank_within(moves, ["video_id"], [F.desc("num_moves"), "next_video_id"], total="num_moves").select(
+        "video_id",
+        F.col("place").cast("int"),
+        "next_video_id",
+        "num_moves",
+        (F.col("num_moves") / F.col("group_total")).alias("move_share"),
+    )
+
+
 def _viewers_and_actions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "viewers"), load_table(spark, data_dir, "viewer_actions")
 
@@ -186,3 +201,8 @@ def run_viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_video_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each video's watchers also like, comment on or share it."""
     return video_funnel(load_table(spark, data_dir, "viewer_actions"))
+
+
+def run_watch_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each video's audience goes with its next watch."""
+    return watch_next(load_table(spark, data_dir, "viewer_actions"))
