@@ -13,9 +13,12 @@ from clipgauge.operators.enrichment import MIN_VIEWS
 from clipgauge.sources.folders import join_path
 from clipgauge.sources.sinks import write_snapshot
 
+# With the second setting, Spark deletes a checkpoint once no table refers to it.
+SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("clipgauge").config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName("clipgauge").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _list_queries(options: argparse.Namespace) -> None:

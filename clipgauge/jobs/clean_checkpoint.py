@@ -39,6 +39,9 @@ def category_tallies(readings: DataFrame) -> DataFrame:
     )
 
 
-def run_checkpoint_and_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_checkpoint_and_resume(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Checkpoint the clean rows, or pick up a finished checkpoint, and give control totals from it alone."""
-    return category_tallies(checkpointed_readings(spark, data_dir, out_dir or scratch_folder(spark, "checkpoint")))
+    folder = out_dir or scratch_folder(spark, "checkpoint")
+    return category_tallies(checkpointed_readings(spark, data_dir, folder, partitions))

@@ -1,5 +1,7 @@
 """Stored outputs: what a merge, a replay, a stop and a restart do to them."""
 
+import gc
+import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -14,6 +16,8 @@ from clipgauge.jobs.daily_stats import DailyStats
 from clipgauge.jobs.purge import MonthlySnapshot, monthly_rows, removed_videos
 from clipgauge.jobs.running_totals import ChannelTotals
 from clipgauge.sources import stored_table
+from clipgauge.sources.folders import child_names, shared_folder
+from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.stored_table import StoredTable
 from tests.helpers import (
     Stopped,
@@ -68,6 +72,24 @@ def test_a_checkpoint_is_even_complete_and_used_without_its_source(spark, awkwar
     assert_matches_definition(resumed, "checkpoint_and_resume", awkward_dir)
 
 
+def test_a_checkpoint_that_no_table_needs_is_released(spark):
+    def saved() -> set[str]:
+        return set(child_names(spark, spark.sparkContext.getCheckpointDir()))
+
+    shared_folder(spark)
+    earlier = saved()
+    table = checkpoint(spark.range(10))
+    (folder,) = saved() - earlier
+    del table
+    deadline = time.monotonic() + 60
+    while folder in saved() and time.monotonic() < deadline:
+        gc.collect()
+        spark.range(1).count()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
+    assert folder not in saved()
+
+
 def test_an_unfinished_checkpoint_is_not_used(spark, tiny_dir, tmp_path):
     unfinished = tmp_path / "clean_readings"
     unfinished.mkdir()
