@@ -46,7 +46,7 @@ class TrainingSample:
         known = _one_label_each(labels).join(documents.select("doc_id").distinct(), "doc_id")
         draw = uniform_draw("doc_id")
         if self.balanced:
-            known = lookup_join(known, labels.groupBy("label").count(), "label")
+            known = lookup_join(known, known.groupBy("label").count(), "label")
             draw *= F.col("count")
         chosen = known.select("doc_id", "label", draw.alias("draw")).orderBy("draw", "doc_id").limit(self.max_rows)
         rows = materialise(

@@ -113,7 +113,7 @@ class Mix:
         return cls(keyed, drawn, materialise(_with_cutoffs(drawn, _with_targets(sources, budget_share, max_epochs))))
 
     def report(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, ``source_size``, the source's ``target``, ``taken``, ``copies``, ``source``."""
+        """Every row's size and how much of it is ``taken``, beside its source's size and ``target``."""
         return lookup_join(self.drawn, self.sources, "origin").select(
             "doc_id",
             "size",

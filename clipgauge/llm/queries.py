@@ -1,4 +1,7 @@
-"""Each operator with its production settings, on a folder of ``documents``, ``labels``, ``embeddings`` and ``pages``."""
+"""Each operator with its production settings.
+
+They read a data folder with the Parquet tables ``documents``, ``labels``, ``embeddings`` and ``pages``.
+"""
 
 import os
 

@@ -40,7 +40,9 @@ class Rule:
 
 # Assignments to telling names, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -179,7 +181,9 @@ def _rows_with_spans(documents: DataFrame, rules: Sequence[Rule], index: DataFra
     kinds = F.lit([rule.kind for rule in rules])
     spans = F.transform(
         F.sort_array(F.flatten(F.array_compact(F.array(*by_rule)))),
-        lambda span: F.struct(kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
+        lambda span: F.struct(
+            kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+        ),
     )
     return rows.select("row", spans.alias("spans"))
 
@@ -205,7 +209,9 @@ def _without_spans(text: Column, spans: Column, marker: str) -> Column:
     starts = F.array_prepend(_running(spans["end"], F.greatest), 0)
     ends = F.array_append(spans["start"], F.length(text))
     wide_text = F.encode(F.make_valid_utf8(text), "UTF-32")
-    return F.array_join(_let(wide_text, lambda wide: F.zip_with(starts, ends, lambda a, b: between(wide, a, b))), marker)
+    return F.array_join(
+        _let(wide_text, lambda wide: F.zip_with(starts, ends, lambda a, b: between(wide, a, b))), marker
+    )
 
 
 def redact_secrets(

@@ -21,15 +21,19 @@ from clipgauge.sources.reuse import materialise
 from clipgauge.sources.tables import no_rows
 
 SCALE = 1024
+# Components are held within this, so that they fit 64 bits.
+_LIMIT = 2.0**62
 _WAVE_GROWTH = 8
 _FOUND = "query_id long, vec_id long, score long"
 
 
 def quantise(vector: Column | str, scale: int = SCALE) -> Column:
     """``floor(scale * x)`` for each component. Null if the vector is, or has a null or non-finite component."""
-    is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
-    limited = F.transform(vector, lambda x: F.greatest(F.least(x.cast("double") * scale, F.lit(2.0**62)), F.lit(-(2.0**62))))
-    return F.when(is_finite, F.transform(limited, lambda x: F.floor(x)))
+
+    def whole(component: Column) -> Column:
+        return F.floor(F.greatest(F.least(component.cast("double") * scale, F.lit(_LIMIT)), F.lit(-_LIMIT)))
+
+    return F.when(F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf), F.transform(vector, whole))
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
@@ -79,7 +83,9 @@ def top_k_inner_products(
         return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
     rows = materialise(usable(rows))
-    queries = materialise(usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.max("vector").alias("vector")))
+    queries = materialise(
+        usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.max("vector").alias("vector"))
+    )
     extents = [table.agg(F.count("*"), F.max(F.size("vector"))).first() for table in (rows, queries)]
     width = max(1, *(width or 0 for _, width in extents))
     shards, blocks = (max(1, math.ceil(count * width / components_per_task)) for count, _ in extents)

@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from clipgauge.llm.warc_writer import PAGE_ID_FIELD, sha1_base32
 from clipgauge.operators.parallel import spread
 from clipgauge.operators.skew import salted_join
-from clipgauge.sources.folders import require_inputs
+from clipgauge.sources.folders import arrow_location, require_inputs
 from clipgauge.sources.reuse import materialise
 
 RANGE_BYTES = 32 * 2**20
@@ -91,7 +90,7 @@ class _Archive:
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, _Archive]]:
     for batch in batches:
         for uri, start, end in zip(*(column.to_pylist() for column in batch.columns)):
-            file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+            file_system, path = arrow_location(uri)
             with file_system.open_input_file(path) as file:
                 yield uri, start, end, _Archive(file, start, end)
 
