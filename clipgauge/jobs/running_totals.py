@@ -28,8 +28,9 @@ def combine_totals(totals: DataFrame) -> DataFrame:
 class ChannelTotals(StreamJob):
     """Stored totals that a scheduled run brings up to date with the files that have landed since the last.
 
-    Spark's file source keeps track of which files make up which load. The totals are committed together
-    with the load's name, so a replay changes nothing and a restart continues with the unfinished load.
+    Spark's file source keeps track of which files make up which load. A load appends its own totals
+    under its name, so a replay changes nothing and a restart continues with the unfinished load. Partial totals are
+    folded together now and then, and on reading.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
@@ -40,11 +41,10 @@ class ChannelTotals(StreamJob):
         return audience_readings(clean(stream)).select("channel_title", "views", "engagement", "engagement_rate")
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        updated = combine_totals(self._totals.read().unionByName(channel_totals(batch)))
-        self._totals.replace(self._totals.partitions(), updated, load)
+        self._totals.append(channel_totals(batch), load, fold=combine_totals)
 
     def result(self) -> DataFrame:
-        return self._totals.read()
+        return combine_totals(self._totals.read())
 
 
 def run_incremental_channel_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,37 +4,37 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipgauge.sources.folders import exists, join_path, publish_note, read_note
+from clipgauge.sources.folders import exists, join_path
 from clipgauge.sources.tables import SCHEMAS, read_table, table_path
 
 DEFAULT_LOADS = 3
-_SOURCES_NOTE = "_sources"
 
 
-def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files in a folder, and those yet to land, as a stream under the schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(str(folder))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, out_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
-    """One of the tables in the data folder as a stream of about ``loads`` batches.
+    """One of the tables in the data folder as a stream of about ``loads`` batches. The table may grow between runs.
 
-    A table of many files is streamed from where it lies. One of too few is first copied below ``out_dir``
-    in smaller files. The copy is made only once, so a restarted job sees the same ones.
+    A table of many files is streamed from where it lies. One of too few is relayed through smaller files below
+    ``out_dir``. Either way Spark keeps track of the source files, so each is taken exactly once.
     """
-    folder, copy = table_path(data_dir, table), join_path(out_dir, "backfill")
+    folder, relay = table_path(data_dir, table), join_path(out_dir, "backfill")
     rows = read_table(spark, folder, table)
-    if len(rows.inputFiles()) < max(loads, 2) or exists(spark, copy):
+    if _file_count(rows) < loads or exists(spark, relay):
+        folder = join_path(relay, "files")
         # Every load gets a file per core, or it would be read by too few tasks.
-        _copy_once(rows, copy, files=loads * spark.sparkContext.defaultParallelism)
-        folder, rows = copy, read_table(spark, copy, table)
-    return stream_folder(spark, folder, table, max(1, len(rows.inputFiles()) // loads))
-
-
-def _copy_once(rows: DataFrame, folder: str, files: int) -> None:
-    spark, sources = rows.sparkSession, "\n".join(sorted(rows.inputFiles()))
-    if not exists(spark, join_path(folder, _SOURCES_NOTE)):
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder, mode="overwrite")
-        publish_note(spark, folder, _SOURCES_NOTE, sources)
-    elif read_note(spark, join_path(folder, _SOURCES_NOTE)) != sources:
-        raise ValueError(f"The table's files are no longer those copied to {folder}; follow it with stream_folder.")
+        rows_per_file = math.ceil(rows.count() / (loads * spark.sparkContext.defaultParallelism))
+        # As a glob, the path may name a single file as well as a folder.
+        source = stream_folder(spark, table_path(data_dir, f"{{{table}}}"), table)
+        copying = source.writeStream.options(maxRecordsPerFile=rows_per_file).trigger(availableNow=True)
+        copying.start(folder, "parquet", checkpointLocation=join_path(relay, "progress")).awaitTermination()
+        rows = read_table(spark, folder, table)
+    return stream_folder(spark, folder, table, max(1, _file_count(rows) // loads))
+
+
+def _file_count(rows: DataFrame) -> int:
+    return len(rows._jdf.inputFiles())

@@ -2,29 +2,41 @@
 
 A change writes only the partitions it touches, to a new folder, and then publishes a small commit file
 that lists the table's current folders. Until that file appears readers see the earlier table, so a stopped
-job leaves nothing half done. The commit also names the loads applied so far, which makes replays harmless.
-There must be one writer at a time.
+job leaves nothing half done. The commit also names its load, and earlier loads leave a marker each, which
+makes replays harmless. There must be one writer at a time.
 """
 
+import hashlib
+import itertools
 import json
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipgauge.sources.folders import child_names, join_path, publish_note, read_note
+from clipgauge.sources.folders import (
+    child_names,
+    exists,
+    join_path,
+    make_folder,
+    publish_note,
+    read_note,
+    size_in_bytes,
+)
 from clipgauge.sources.reuse import cached
 from clipgauge.sources.tables import no_rows
 
+FOLDERS_BEFORE_COMPACTION = 8
+
 
 @dataclass(frozen=True)
 class _Commit:
     """The table as of one change. Folders are relative to the table's path."""
 
     version: int
-    loads: list[str]
+    load: str | None
     folders: dict[str, list[str]]
     last_written: list[str]
 
@@ -39,7 +51,7 @@ class StoredTable:
         self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit("none"))
         self._is_partitioned = partition is not None
         commits = child_names(spark, join_path(path, "commits"))
-        self._commit = _Commit(version=0, loads=[], folders={}, last_written=[])
+        self._commit = _Commit(version=0, load=None, folders={}, last_written=[])
         if commits:
             self._commit = _Commit(**json.loads(read_note(spark, join_path(path, "commits", commits[-1]))))
 
@@ -51,9 +63,9 @@ class StoredTable:
         """The partitions that these rows belong in."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
-    def has_load(self, load: str) -> bool:
+    def has_load(self, load: str | None) -> bool:
         """Whether a change was committed under this name."""
-        return load in self._commit.loads
+        return load is not None and (load == self._commit.load or exists(self._spark, self._marker(load)))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions only."""
@@ -65,9 +77,13 @@ class StoredTable:
         """The rows that the latest change wrote."""
         return self._read(self._commit.last_written)
 
-    def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add rows, reading and rewriting none."""
-        self.replace((), rows, load)
+    def append(
+        self, rows: DataFrame, load: str | None = None, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows. Now and then a partition's small folders are merged first, and ``fold`` may reduce their rows."""
+        if not self.has_load(load):
+            self._compact(fold or (lambda merged: merged.hint("rebalance")))
+            self.replace((), rows, load)
 
     def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], load: str | None = None) -> None:
         """Update and insert. ``merge`` reduces stored and new rows to one per key; a key has one partition."""
@@ -80,16 +96,9 @@ class StoredTable:
         """Drop the given partitions and add ``rows`` in one step, unless ``load`` was applied before."""
         if self.has_load(load):
             return
-        version, dropped = self._commit.version + 1, set(partitions)
-        folders = {name: kept for name, kept in self._commit.folders.items() if name not in dropped}
-        written = self._write(rows, f"data/{version:08d}-{uuid.uuid4().hex[:8]}")
-        for name, folder in written.items():
-            folders[name] = [*folders.get(name, []), folder]
-
-        loads = self._commit.loads + ([] if load is None else [load])
-        commit = _Commit(version, loads, folders, list(written.values()))
-        publish_note(self._spark, join_path(self._path, "commits"), f"{version:08d}.json", json.dumps(asdict(commit)))
-        self._commit = commit
+        dropped = {folder for name in partitions for folder in self._commit.folders.get(name, [])}
+        written = self._write(rows)
+        self._publish(dropped, written, load=load, last_written=list(written.values()))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. They may be deleted once earlier readers and writers are done."""
@@ -101,8 +110,39 @@ class StoredTable:
         )
         return [join_path(self._path, folder) for folder in found if folder not in live]
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _compact(self, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge a folder only with others that together are as large, so a row is rewritten only a few times."""
+        merged = []
+        for folders in self._commit.folders.values():
+            if len(folders) >= FOLDERS_BEFORE_COMPACTION:
+                sizes = {folder: size_in_bytes(self._spark, join_path(self._path, folder)) for folder in folders}
+                by_size = sorted(folders, key=sizes.get)
+                smaller = itertools.accumulate(map(sizes.get, by_size), initial=0)
+                outweighed = [n + 1 for n, (folder, rest) in enumerate(zip(by_size, smaller)) if sizes[folder] <= rest]
+                merged += by_size[: max(outweighed, default=0)]
+        if merged:
+            self._publish(set(merged), self._write(fold(self._read(merged))))
+
+    def _publish(self, dropped: set[str], written: dict[str, str], **changes) -> None:
+        """Commit the next version, which has the ``written`` folders in place of the ``dropped`` ones."""
+        folders = {name: [kept for kept in old if kept not in dropped] for name, old in self._commit.folders.items()}
+        for name, folder in written.items():
+            folders.setdefault(name, []).append(folder)
+        folders = {name: kept for name, kept in folders.items() if kept}
+        commit = replace(self._commit, version=self._commit.version + 1, folders=folders, **changes)
+
+        if self._commit.load is not None:
+            make_folder(self._spark, self._marker(self._commit.load))
+        note = json.dumps(asdict(commit))
+        publish_note(self._spark, join_path(self._path, "commits"), f"{commit.version:08d}.json", note)
+        self._commit = commit
+
+    def _marker(self, load: str) -> str:
+        return join_path(self._path, "loads", hashlib.sha256(load.encode()).hexdigest())
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         """Save rows in a new folder, and tell which subfolder each partition went to."""
+        folder = f"data/{self._commit.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         placed = rows.to(self._empty.schema).withColumn("part", self._partition)
         if self._is_partitioned:
             # Gathers small partitions into few files, and cuts a large one over many tasks.

@@ -54,15 +54,19 @@ class NamedActivity(StreamJob):
 
 
 class _NewActionsJob(StreamJob):
-    """A job that logs the actions it has seen, and updates its ``table`` from the new ones alone."""
+    """A job that logs the actions it has seen, and updates its ``table`` from the new ones alone.
+
+    The table is partitioned by the weeks of its ``time_columns``.
+    """
 
     schema: str
-    time_column: str
+    time_columns: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
         self.log = _action_log(self)
-        self.table = self.weekly_table("result", self.schema, F.col(self.time_column))
+        weeks = F.concat_ws("_", *(week_start(F.col(name)) for name in self.time_columns))
+        self.table = StoredTable(spark, self.path("result"), self.schema, weeks)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         if not self.table.has_load(load):
@@ -85,7 +89,7 @@ class HourlyActions(_NewActionsJob):
     """
 
     schema = "hour_start timestamp_ntz, action_type string, on_time_actions bigint, late_actions bigint"
-    time_column = "hour_start"
+    time_columns = ("hour_start",)
 
     def update(self, new: DataFrame, load: str) -> None:
         is_late = F.col("received_at") > F.col("acted_at") + duration(LATE_AFTER_MINUTES)
@@ -118,7 +122,7 @@ class ViewerSessions(_NewActionsJob):
         "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "num_actions bigint, num_watches bigint, num_videos bigint"
     )
-    time_column = "ended_at"
+    time_columns = ("started_at", "ended_at")
 
     _SPAN = ["user_id", "started_at", "ended_at"]
     _VISIT = ["user_id", "slot"]
@@ -129,7 +133,7 @@ class ViewerSessions(_NewActionsJob):
     def update(self, new: DataFrame, load: str) -> None:
         instants = new.select("user_id", "acted_at", "acted_at").toDF(*self._SPAN)
         in_reach = self._by_slot(instants, margin=1).select(*self._VISIT).distinct()
-        reached = self._by_slot(self._not_ended_before(new)).join(in_reach, self._VISIT, "left_semi")
+        reached = self._by_slot(self._in_weeks_of(new)).join(in_reach, self._VISIT, "left_semi")
 
         with cached(reached.select(*self._SPAN).distinct()) as reopened:
             weeks = self.table.partitions_of(reopened)
@@ -146,9 +150,12 @@ class ViewerSessions(_NewActionsJob):
         covered = self._by_slot(spans).select(*self._VISIT).distinct()
         return salted_join(slotted, covered, self._VISIT, "left_semi", hot), hot
 
-    def _not_ended_before(self, new: DataFrame) -> DataFrame:
-        first_week = new.agg(week_start(F.min("acted_at") - duration(SESSION_GAP_MINUTES))).first()[0]
-        return self.table.read(week for week in self.table.partitions() if first_week and week >= str(first_week))
+    def _in_weeks_of(self, new: DataFrame) -> DataFrame:
+        """The stored sessions that run through any week within a pause of a new action."""
+        pause = duration(SESSION_GAP_MINUTES)
+        weeks = weeks_between(new, F.col("acted_at") - pause, F.col("acted_at") + pause)
+        spans = {name: name.split("_") for name in self.table.partitions()}
+        return self.table.read(name for name, (first, last) in spans.items() if any(first <= w <= last for w in weeks))
 
     def _by_slot(self, spans: DataFrame, margin: int = 0) -> DataFrame:
         """One row for every ``slot`` that a span covers, or comes within ``margin`` slots of."""
@@ -171,7 +178,7 @@ class WatchToLike(_NewActionsJob):
         "watch_id bigint, user_id bigint, video_id string, watched_at timestamp_ntz, "
         "like_id bigint, liked_at timestamp_ntz"
     )
-    time_column = "watched_at"
+    time_columns = ("watched_at",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("action_type").isin(WATCH, LIKE)).dropna(subset=["user_id", "video_id", "acted_at"])

@@ -10,6 +10,7 @@ from clipgauge.operators.ranking import greatest_row, top_per_group
 from clipgauge.plans.reports import category_totals, keyword_counts, top_categories
 from clipgauge.plans.videos import CURRENT_COLUMNS, LATEST_READING
 from clipgauge.sources.reuse import cached
+from clipgauge.sources.stored_table import StoredTable
 from clipgauge.streaming.job import StreamJob, weeks_between
 
 
@@ -32,8 +33,8 @@ class CategoryReport(StreamJob):
 class LatestStats(StreamJob):
     """Keeps each video's latest reading. A late, older reading never replaces a newer one.
 
-    Rows are stored by the week of that reading. Videos trend briefly, so a batch rewrites the few recent
-    weeks, and of all others reads only the ids to see whether a video has come back.
+    The table merges on read: a batch adds its own latest rows and looks at no stored ones. Outdated rows go when
+    folders are compacted, and are never shown.
     """
 
     _SCHEMA = (
@@ -43,21 +44,21 @@ class LatestStats(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self._videos = self.weekly_table("videos", self._SCHEMA, F.col("last_day"))
+        self._videos = StoredTable(spark, self.path("videos"), self._SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = with_stats_day(identified(clean(stream))).withColumnRenamed("stats_day", "last_day")
         return readings.select("video_id", *CURRENT_COLUMNS)
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        with cached(greatest_row(batch, ["video_id"], LATEST_READING)) as arrived:
-            known = self._videos.read().join(arrived, "video_id", "left_semi")
-            weeks = self._videos.partitions_of(known.unionByName(arrived))
-            merged = greatest_row(self._videos.read(weeks).unionByName(arrived), ["video_id"], LATEST_READING)
-            self._videos.replace(weeks, merged, load)
+        self._videos.append(self._latest(batch), load, fold=self._latest)
 
     def result(self) -> DataFrame:
-        return self._videos.read()
+        return self._latest(self._videos.read())
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        return greatest_row(rows, ["video_id"], LATEST_READING).select("video_id", *CURRENT_COLUMNS)
 
 
 class KeywordWindows(StreamJob):
