@@ -34,8 +34,8 @@ _SHINGLES_AT_ONCE = 2**16 - 1
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[place:] for place in range(min(shingle_words, len(words))))))
-    hashes = map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED))
+    shingles = zip(*(itertools.islice(words, place, None) for place in range(min(shingle_words, len(words)))))
+    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), itertools.repeat(HASH_SEED))
     ones, total = np.zeros(BITS, np.int64), 0
     while len(some := np.fromiter(itertools.islice(hashes, _SHINGLES_AT_ONCE), np.uint64)):
         ones += unpack_bits(some).sum(axis=0, dtype=np.uint16)

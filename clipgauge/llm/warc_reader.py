@@ -1,4 +1,4 @@
-"""Reading uncompressed WARC archives in parallel, with verified record boundaries.
+"""Reading WARC archives in parallel, with verified record boundaries.
 
 A task in the middle of a file cannot tell a record from an archive quoted inside a payload. So tasks first report
 every candidate in their byte range with the offset of its successor. Real records are those that the chain of
@@ -8,9 +8,7 @@ payloads are never shuffled.
 """
 
 import math
-import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from clipgauge.llm.warc_ranges import BLANK_LINE, GzippedRange, PlainRange
 from clipgauge.llm.warc_writer import PAGE_ID_FIELD, sha1_base32
 from clipgauge.operators.parallel import spread
 from clipgauge.operators.skew import salted_join
@@ -27,11 +26,6 @@ from clipgauge.sources.reuse import materialise
 RANGE_BYTES = 32 * 2**20
 UNREADABLE = "unreadable"
 
-_MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
-_MAGIC_BYTES = len(b"WARC/1.1\r\n")
-_HEADER = re.compile(_MAGIC.pattern + rb"((?:[^\s:]+:[^\r\n]*\r\n|[ \t][^\r\n]*\r\n)*+)")
-_BLANK_LINE = b"\r\n\r\n"
-_USUAL_HEADER_BYTES = 2**10
 _BATCH_BYTES = 4 * 2**20
 _RECORDS = pa.schema(
     {
@@ -45,54 +39,12 @@ _RECORDS = pa.schema(
 )
 
 
-class _Record(NamedTuple):
-    fields: dict[str, str]
-    block_start: int
-    successor: int
-
-
-class _Archive:
-    """One byte range of an open file, held in memory. A record that runs past it is read on from the file."""
-
-    def __init__(self, file: pa.NativeFile, start: int, end: int):
-        self._file, self._start, self._end, self._size = file, start, end, file.size()
-        self._held = file.read_at(min(end + _USUAL_HEADER_BYTES, self._size) - start, start)
-
-    def read(self, start: int, end: int) -> bytes:
-        if end - self._start <= len(self._held):
-            return self._held[start - self._start : end - self._start]
-        return self._file.read_at(min(end, self._size) - start, start)
-
-    def magic_offsets(self) -> list[int]:
-        matches = _MAGIC.finditer(self._held, 0, self._end - self._start + _MAGIC_BYTES - 1)
-        return [self._start + match.start() for match in matches]
-
-    def record_at(self, offset: int) -> _Record | None:
-        """The record at an offset, if it has a sound header and a block that ends where the header says."""
-        wanted = _USUAL_HEADER_BYTES
-        while (header := _HEADER.match(head := self.read(offset, offset + wanted))) and len(head) == wanted:
-            if b"\n" in head[header.end() :]:
-                break
-            wanted *= 4
-        if not header or not head.startswith(b"\r\n", header.end()):
-            return None
-        lines = re.sub(r"\r\n[ \t]+", " ", header[1].decode(errors="replace")).split("\r\n")[:-1]
-        fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
-        if not re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")):
-            return None
-        block_start = offset + header.end() + 2
-        block_end = block_start + int(fields["content-length"])
-        successor = block_end + len(_BLANK_LINE)
-        is_closed = successor <= self._size and self.read(block_end, successor) == _BLANK_LINE
-        return _Record(fields, block_start, successor) if is_closed else None
-
-
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, _Archive]]:
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, PlainRange]]:
     for batch in batches:
         for uri, start, end in zip(*(column.to_pylist() for column in batch.columns)):
             file_system, path = arrow_location(uri)
             with file_system.open_input_file(path) as file:
-                yield uri, start, end, _Archive(file, start, end)
+                yield uri, start, end, (GzippedRange if uri.endswith(".gz") else PlainRange)(file, start, end)
 
 
 def _find_candidates(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,9 +83,9 @@ def _read_records(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while offset < end:
             rows, batch_end = [], min(end, offset + _BATCH_BYTES)
             while offset < batch_end and (record := archive.record_at(offset)):
-                http_header, payload = None, archive.read(record.block_start, record.successor - len(_BLANK_LINE))
+                http_header, payload = None, record.read_block()
                 if record.fields.get("content-type", "").startswith("application/http"):
-                    http_header, _, payload = payload.partition(_BLANK_LINE)
+                    http_header, _, payload = payload.partition(BLANK_LINE)
                 rows.append((uri, offset, record.fields.get("warc-type"), record.fields, http_header, payload))
                 offset = record.successor
             if offset < batch_end:
@@ -145,6 +97,8 @@ def _read_records(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Every record of the archives at a path or glob, whose files tasks open through Arrow's file systems.
 
+    Files named ``.gz`` must have each record compressed on its own.
+
     Gives ``file``, ``offset``, ``record_type``, the header's ``fields`` by lower-case name, the ``http_header`` if
     there is one, and the ``payload``. Where a damaged file's chain breaks, one row of type ``unreadable`` marks the
     offset, and nothing behind it is trusted. Empty files have no rows. ``range_bytes`` does not affect the result.

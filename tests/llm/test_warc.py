@@ -1,6 +1,7 @@
 """WARC round trips. The pages, and the archives that are damaged on purpose, are made up for the test."""
 
 import base64
+import gzip
 import hashlib
 import re
 from pathlib import Path
@@ -97,6 +98,17 @@ def test_foreign_archives_are_read_and_damage_is_reported(spark, tmp_path):
     assert_rows(found.selectExpr("substring_index(file, '/', -1)", "offset", "record_type", "fields.note"), expected)
 
 
+@pytest.mark.parametrize("range_bytes", [2**20, 5_000])
+def test_gzipped_records_are_told_from_members_inside_payloads(spark, tmp_path, range_bytes):
+    def member(block: bytes) -> bytes:
+        return gzip.compress(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block), compresslevel=0)
+
+    blocks = [b"", member(b"inner") * 200, b"\x1f\x8b\x08 no member", b"last"]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(member, blocks)) + member(b"cut short")[:-3])
+    found = read_warc(spark, tmp_path, range_bytes).select("record_type", "payload")
+    assert_rows(found, [(None, block) for block in blocks] + [("unreadable", None)])
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(make(spark, PAGES, []), tmp_path / "out")
     assert archived_pages(read_warc(spark, tmp_path / "out")).isEmpty()
