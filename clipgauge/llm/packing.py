@@ -7,14 +7,15 @@ once and never shuffled, unless the caller asks for assembled sequences.
 
 import itertools
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,67 +31,95 @@ SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 ID_BYTES = 4
 
-# The larger a block, the more of its words are repeats.
-_BLOCK_BYTES = 2**25
-_BYTES_PER_CALL = 2**16
-# First bytes in UTF-8 of the characters that are certainly not white space.
-_STARTS_A_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-
-
-def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its parts, when it is cut before each space that leads a word."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
-    )
+_BLOCK_BYTES = 2**22
+_BYTES_PER_CALL = 2**14
+_REMEMBERED_WORDS = 2**19
+_REMEMBERED_BYTES = 2**24
 
 
-def _encode_each(tokenizer: Tokenizer, texts: pa.LargeBinaryArray) -> pa.LargeListArray:
-    ids, counts = [], []
-    for part in bounded_slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-        strings = [text.decode(errors="replace") for text in texts[part].to_pylist()]
-        encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
-        counts.extend(map(len, encoded))
-    return pa.LargeListArray.from_arrays(offsets_of(counts), np.concatenate(ids))
+def _byte_table(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
 
 
-def encode_block(tokenizer: Tokenizer, block: TextBlock, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, each followed by ``end_id``, and the offsets of the texts among them.
+_IS_ASCII_LETTER = _byte_table(string.ascii_letters.encode())
+# First bytes in UTF-8 of the characters that are certainly not white space.
+_STARTS_A_WORD = _byte_table(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
+
 
-    Where the tokenizer allows, texts are cut into words and each distinct word is encoded only once.
+class WordEncoder:
+    """Gives a tokenizer's own ids, but asks it only about words that it has not met lately.
+
+    A byte-level tokenizer never merges across a space that leads a word, nor from a letter into punctuation. So texts
+    can be cut there into words, nearly all of which repeat. Any other tokenizer is given whole texts.
     """
-    data = np.frombuffer(block.data, np.uint8)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if _encodes_word_by_word(tokenizer):
-        is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_A_WORD[data[1:]]
-    is_cut[block.offsets] = is_cut[block.offsets[1:] - 1] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(block.data)]
-    parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-    # The line break that closes each text in the block is a part of its own, and stands for the end id.
-    first_parts, choices = np.searchsorted(cuts, block.offsets), parts.indices.to_numpy().copy()
-    choices[first_parts[1:] - 1] = len(parts.dictionary)
-    distinct = _encode_each(tokenizer, parts.dictionary)
-    encoded = pa.concat_arrays([distinct, pa.array([[end_id]], distinct.type)]).take(choices)
-    return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_parts]
-
-
-def _tokenise_partition(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        self._tokenizer = tokenizer
+        self._cuts_words = (
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        )
+        in_added_tokens = "".join(token.content for token in added)
+        self._ends_a_word = _byte_table(ord(mark) for mark in string.punctuation if mark not in in_added_tokens)
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+
+    def encode(self, block: TextBlock, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, each followed by ``end_id``, and the offsets of the texts among them."""
+        cuts, known = self._cuts(block), len(self._words)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(block.data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        # Known words come first and so keep their numbers.
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        ending = pa.array([[end_id]], self._ids.type)
+        ids = pa.concat_arrays([self._ids, *self._ask_tokenizer(numbered.dictionary[known:]), ending])
+        self._remember(numbered.dictionary, ids)
+
+        # The line break that closes each text in the block is a word of its own, and stands for the ending.
+        first_words, numbers = np.searchsorted(cuts, block.offsets), numbered.indices[known:].to_numpy().copy()
+        numbers[first_words[1:] - 1] = len(ids) - 1
+        encoded = ids.take(numbers)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words]
+
+    def _cuts(self, block: TextBlock) -> np.ndarray:
+        data = np.frombuffer(block.data, np.uint8)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._cuts_words:
+            is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_A_WORD[data[1:]]
+            is_cut[1:-1] |= _IS_ASCII_LETTER[data[:-1]] & self._ends_a_word[data[1:]]
+        is_cut[block.offsets] = is_cut[block.offsets[1:] - 1] = True
+        return np.flatnonzero(is_cut)
+
+    def _ask_tokenizer(self, words: pa.LargeBinaryArray) -> Iterator[pa.LargeListArray]:
+        for part in bounded_slices(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
+            strings = [word.decode(errors="replace") for word in words[part].to_pylist()]
+            encoded = [found.ids for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32)
+            yield pa.LargeListArray.from_arrays(offsets_of(list(map(len, encoded))), ids)
+
+    def _remember(self, words: pa.LargeBinaryArray, ids: pa.LargeListArray) -> None:
+        """Keep a bounded number of words: those met first, since the common ones are among them."""
+        sizes = pc.binary_length(words[:_REMEMBERED_WORDS]).to_numpy()
+        count = np.searchsorted(np.cumsum(sizes), _REMEMBERED_BYTES)
+        self._words, self._ids = words[:count], ids[:count]
+
+
+def _tokenise_partition(shared: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, tokens_so_far = Tokenizer.from_str(definition), 0
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    # A Python worker keeps its copy of a broadcast between tasks, and with it the words that the encoder has met.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = WordEncoder(Tokenizer.from_str(shared.value["definition"]))
+    encoder, tokens_so_far = shared.value["encoder"], 0
     for batch in batches:
         first_row = 0
         for block in text_blocks(batch["text"], _BLOCK_BYTES):
-            ids, offsets = encode_block(tokenizer, block, end_id)
+            ids, offsets = encoder.encode(block, end_id)
             packed = [document.tobytes() for document in np.split(ids.astype("<u4", copy=False), offsets[1:-1])]
             yield pa.record_batch(
                 {
@@ -116,7 +145,8 @@ def pack(
     ``length``, ``ids`` as little-endian unsigned 32-bit numbers, ``doc_tokens``, ``sequence_id``, ``offset`` within
     the sequence, and ``doc_position``, where the document starts in the stream. That tells repeated rows apart.
     """
-    tokenise = partial(_tokenise_partition, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
+    definition = {"definition": Path(tokenizer_file).read_text(encoding="utf-8")}
+    tokenise = partial(_tokenise_partition, documents.sparkSession.sparkContext.broadcast(definition), end_id)
     tokenised = materialise(
         documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
             tokenise, "doc_id long, part long, part_offset long, doc_tokens long, ids binary"

@@ -9,13 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clipgauge.llm.packing import assemble, encode_block, pack
+from clipgauge.llm.packing import WordEncoder, assemble, pack
 from clipgauge.llm.queries import tokenizer_file
 from clipgauge.llm.texts import TextBlock
 from tests.helpers import lose_executor_storage, physical_plan
 from tests.llm.corpus import make_documents, odd_rows, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　​'sé1.😀", "  ", "word", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　​'sé1.,_|😀", "  ", "word", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -23,6 +23,11 @@ def tokenizer(request) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer) -> WordEncoder:
+    return WordEncoder(tokenizer)
+
+
 def plain_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
@@ -33,8 +38,8 @@ def unpacked(ids: bytes) -> list[int]:
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
-def test_encoding_distinct_words_changes_no_id(tokenizer, texts):
-    ids, offsets = encode_block(tokenizer, TextBlock([text.encode() for text in texts]), end_id=1)
+def test_remembering_words_changes_no_id(tokenizer, encoder, texts):
+    ids, offsets = encoder.encode(TextBlock([text.encode() for text in texts]), end_id=1)
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [plain_ids(tokenizer, text) for text in texts]
 
 
