@@ -13,7 +13,7 @@ The counts cover all labelled documents and stay a Spark table, so the models gr
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -40,6 +40,7 @@ MAX_BROADCAST_ENTRIES = 6_000_000
 _TEXT_BOUNDARY = 1
 _HALF = 32
 _LOW_HALF = 2**_HALF - 1
+_BLOCK_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -87,19 +88,16 @@ def _expressions(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch, how many of its documents have each bigram, and how many of those are toxic."""
+    """For each block, how many of its documents have each bigram, and how many of those are toxic."""
     for batch in batches:
-        is_toxic, first_row, sightings = pc.not_equal(batch["label"], 0).to_numpy(False), 0, []
-        for block in text_blocks(batch["text"]):
+        is_toxic, first_row = pc.not_equal(batch["label"], 0).to_numpy(False), 0
+        for block in text_blocks(batch["text"], _BLOCK_BYTES):
             rows, keys = _bigrams(block)
             _, once = np.unique(hash_pairs(rows, keys), return_index=True)
-            sightings.append(keys[once].astype(np.uint64) << 1 | is_toxic[first_row + rows[once]])
+            distinct, which, total = np.unique(keys[once], return_inverse=True, return_counts=True)
+            toxic = np.bincount(which[is_toxic[first_row + rows[once]]], minlength=len(distinct))
+            yield pa.record_batch({"key": distinct, "toxic": toxic, "total": total})
             first_row += len(block)
-        marked = np.sort(np.concatenate(sightings))
-        keys = (marked >> 1).view(np.int64)
-        firsts = np.flatnonzero(np.diff(keys, prepend=0))
-        toxic = np.add.reduceat((marked & 1).view(np.int64), firsts)
-        yield pa.record_batch({"key": keys[firsts], "toxic": toxic, "total": np.diff(firsts, append=len(keys))})
 
 
 def _count_expressions(examples: DataFrame, smoothing: Smoothing) -> DataFrame:
@@ -143,6 +141,33 @@ def _word_probabilities(words: DataFrame, smoothing: Smoothing) -> tuple[DataFra
     return words.select("word", *probabilities), unknown, toxic_share
 
 
+def _in_backoff_form(bigrams: DataFrame, words: DataFrame, unknown: dict[str, float]) -> DataFrame:
+    """Each key's correction per class.
+
+    With ``odds`` for a bigram's kept count over its context's reserved one, a bigram adds ``log(1 + odds / P(word))``.
+    A word adds ``log(P(word) / unknown)``, and as the next word's context takes off ``log(1 + its bigrams' odds)``.
+    """
+
+    def entry(key: str, value: Callable[[str], Column]) -> Column:
+        return F.struct(F.col(key).alias("key"), *(value(name).alias(name) for name in CLASSES))
+
+    def odds(name: str) -> Column:
+        return F.col(f"kept_{name}") / F.col("reserved")
+
+    def correction(name: str) -> Column:
+        through_bigrams = F.log1p(F.coalesce(F.sum(name), F.lit(0.0)))
+        of_word = F.log(F.max(f"p_{name}") / unknown[name]) - through_bigrams
+        return F.when(F.col("key") > _LOW_HALF, through_bigrams).otherwise(of_word).cast("float").alias(name)
+
+    entries = F.array(entry("key", lambda name: odds(name) / F.col(f"p_{name}")), entry("context", odds))
+    return (
+        bigrams.select(F.inline(entries))
+        .unionByName(words.withColumnRenamed("word", "key"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(*map(correction, CLASSES))
+    )
+
+
 @dataclass(frozen=True)
 class ClassModels:
     """Both language models in backoff form, where a log-likelihood is a plain sum.
@@ -167,42 +192,19 @@ class ClassModels:
         bigrams = counts.where("context > 0 AND word > 0").drop("reserved")
         hot = find_hot_keys(bigrams, "context", "word")
         bigrams = salted_join(salted_join(bigrams, words, "word", hot=hot), contexts, "context", hot=hot)
-
-        # A bigram corrects its own probability, and adds to the norm of its context.
-        def entry(key: str, value) -> Column:
-            return F.struct(F.col(key).alias("key"), *(value(name).alias(name) for name in CLASSES))
-
-        def odds(name: str) -> Column:
-            return F.col(f"kept_{name}") / F.col("reserved")
-
-        entries = F.array(entry("key", lambda name: odds(name) / F.col(f"p_{name}")), entry("context", odds))
-        sign = F.when(F.col("key") > _LOW_HALF, 1).otherwise(-1)
-        of_bigrams = (
-            bigrams.withColumns(smoothing.kept(F.col("expected")))
-            .select(F.inline(entries))
-            .unionByName(words.withColumnRenamed("word", "key"), allowMissingColumns=True)
-        )
-        corrections = of_bigrams.groupBy("key").agg(
-            *(
-                (
-                    sign * F.log1p(F.coalesce(F.sum(name), F.lit(0.0)))
-                    + F.coalesce(F.log(F.max(f"p_{name}") / unknown[name]), F.lit(0.0))
-                )
-                .cast("float")
-                .alias(name)
-                for name in CLASSES
-            )
-        )
-        return cls(materialise(corrections), {name: math.log(value) for name, value in unknown.items()})
+        bigrams = bigrams.withColumns(smoothing.kept(F.col("expected")))
+        corrections = materialise(_in_backoff_form(bigrams, words, unknown))
+        return cls(corrections, {name: math.log(value) for name, value in unknown.items()})
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
         """The corrections as sorted arrays, if they are few enough. A last key beyond all others ends every search."""
         if self.corrections.count() > self.max_broadcast_entries:
             return None
-        keys, *values = (column.to_numpy() for column in self.corrections.toArrow().sort_by("key").columns)
-        arrays = [np.append(keys, np.iinfo(np.int64).max), *(np.append(column, np.float32(0)) for column in values)]
-        return self.corrections.sparkSession.sparkContext.broadcast(arrays)
+        spark = self.corrections.sparkSession
+        last = spark.range(1).select(F.lit(2**63 - 1), *(F.lit(0).cast("float") for _ in CLASSES))
+        columns = self.corrections.union(last).orderBy("key").toArrow().columns
+        return spark.sparkContext.broadcast([column.to_numpy() for column in columns])
 
     def log_likelihoods(self, documents: DataFrame, carry: str = "doc_id") -> DataFrame:
         """For every row, its ``carry`` column and its ``toxic`` and ``ordinary`` log-likelihood per word."""
@@ -223,7 +225,7 @@ class ClassModels:
             sums = (block.per_text(rows, (values[place] * is_known)[which]) for values in corrections)
             return struct_array(**{name: total / lengths for name, total in zip(CLASSES, sums)})
 
-        means = text_udf(mean_corrections, "toxic double, ordinary double", block_bytes=2**20)("text")
+        means = text_udf(mean_corrections, "toxic double, ordinary double", _BLOCK_BYTES)("text")
         return texts.select("carried", means.alias("means")).select("carried", "means.*")
 
     def _means_by_join(self, texts: DataFrame) -> DataFrame:
