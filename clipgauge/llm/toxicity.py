@@ -1,6 +1,7 @@
 """Toxicity from two Kneser-Ney word bigram models, one of toxic and one of ordinary documents.
 
-A text's margin is its log-likelihood per word under the first model minus that under the second. For class ``c``,
+A passage's margin is its log-likelihood per word under the first model minus that under the second. A text is as
+toxic as its worst passage, so that a long harmless part cannot hide an abusive one. For class ``c``,
 
     P_c(word | context) = (kept_c(context, word) + reserved(context) * P_c(word)) / norm_c(context)
 
@@ -24,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipgauge.llm.arrays import hash_pairs, offsets_of
+from clipgauge.llm.arrays import hash_pairs, offsets_of, unfold
 from clipgauge.llm.examples import TrainingSample, labelled_texts
 from clipgauge.llm.logistic import Calibration
 from clipgauge.llm.texts import BARE_WORDS, TextBlock, struct_array, text_blocks, text_udf
@@ -34,6 +35,9 @@ from clipgauge.sources.reuse import materialise
 CLASSES = ("toxic", "ordinary")
 # At 16 bytes each. Larger models are joined to the texts instead, with the same result.
 MAX_BROADCAST_ENTRIES = 6_000_000
+# Texts are cut into equal passages of up to so many words. None counts as shorter than half of that, lest a single
+# odd word decide a very short text.
+PASSAGE_WORDS = 128
 
 # A word is a 31-bit hash from 2 up, and 1 marks both ends of a text. A bigram's key has the context in its high
 # half and the word in its low half; a key with one half zero stands for the other half alone.
@@ -49,15 +53,17 @@ class Smoothing:
 
     A bigram gives up ``discount`` to the backoff, or its whole count if fewer than ``min_documents`` have it. The
     classes' own counts of an expression weigh half once they explain it better than the shared count by a log ratio
-    of ``doubt``. Words come in bursts, so no expression counts as more than ``max_evidence`` independent sightings.
+    of ``word_doubt`` or ``bigram_doubt``. Bigrams need more, because copies of a document inflate their counts but not
+    a word's continuation count. Words come in bursts, so nothing counts as over ``max_evidence`` independent sightings.
     """
 
     discount: float = 0.75
     min_documents: int = 3
-    doubt: float = 7.0
+    word_doubt: float = 7.0
+    bigram_doubt: float = 25.0
     max_evidence: float = 20.0
 
-    def kept(self, expected: Column) -> dict[str, Column]:
+    def kept(self, expected: Column, doubt: float) -> dict[str, Column]:
         """Each class's discounted count of an expression, on the scale of both classes together.
 
         Of its ``total``, the part ``toxic`` was seen in toxic documents, where ``expected`` is the share by chance.
@@ -66,7 +72,7 @@ class Smoothing:
         shares = {"toxic": (observed, expected), "ordinary": (1 - observed, 1 - expected)}
         divergence = sum(F.coalesce(seen * F.log(seen / chance), F.lit(0.0)) for seen, chance in shares.values())
         sightings = total * self.max_evidence / (total + self.max_evidence)
-        trust = 1 / (1 + F.exp(self.doubt - sightings * divergence))
+        trust = 1 / (1 + F.exp(doubt - sightings * divergence))
         return {
             f"kept_{name}": (total - self.discount) * (trust * seen / chance + 1 - trust)
             for name, (seen, chance) in shares.items()
@@ -81,10 +87,14 @@ def _bigrams(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(block)), block.per_text(words.rows) + 1), stream[:-1] << _HALF | stream[1:]
 
 
-def _expressions(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the key of every bigram and every word, text by text."""
+def _expressions(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passage and the key of every bigram and every word, in order, and each text's first passage."""
     rows, bigrams = _bigrams(block)
-    return rows.repeat(2), np.column_stack([bigrams, bigrams & _LOW_HALF]).ravel()
+    lengths = block.per_text(rows)
+    counts = -(-lengths // PASSAGE_WORDS)
+    firsts = offsets_of(counts)[:-1]
+    passages = firsts[rows] + unfold(lengths)[1] * counts[rows] // lengths[rows]
+    return passages.repeat(2), np.column_stack([bigrams, bigrams & _LOW_HALF]).ravel(), firsts
 
 
 def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +139,7 @@ def _word_probabilities(words: DataFrame, smoothing: Smoothing) -> tuple[DataFra
     """``P_c(word)`` for the known words, the same for an unknown word, and the toxic share of all counts."""
     toxic, total, size = (value or 0 for value in words.agg(F.sum("toxic"), F.sum("total"), F.count("*")).first())
     toxic_share = (toxic + 0.5) / (total + 1)
-    words = words.withColumns(smoothing.kept(F.lit(toxic_share)))
+    words = words.withColumns(smoothing.kept(F.lit(toxic_share), smoothing.word_doubt))
     kept = words.agg(*(F.sum(f"kept_{name}").alias(name) for name in CLASSES)).first()
 
     reserved = smoothing.discount * (size + 1)
@@ -192,7 +202,7 @@ class ClassModels:
         bigrams = counts.where("context > 0 AND word > 0").drop("reserved")
         hot = find_hot_keys(bigrams, "context", "word")
         bigrams = salted_join(salted_join(bigrams, words, "word", hot=hot), contexts, "context", hot=hot)
-        bigrams = bigrams.withColumns(smoothing.kept(F.col("expected")))
+        bigrams = bigrams.withColumns(smoothing.kept(F.col("expected"), smoothing.bigram_doubt))
         corrections = materialise(_in_backoff_form(bigrams, words, unknown))
         return cls(corrections, {name: math.log(value) for name, value in unknown.items()})
 
@@ -207,48 +217,61 @@ class ClassModels:
         return spark.sparkContext.broadcast([column.to_numpy() for column in columns])
 
     def log_likelihoods(self, documents: DataFrame, carry: str = "doc_id") -> DataFrame:
-        """For every row, its ``carry`` column and its ``toxic`` and ``ordinary`` log-likelihood per word."""
+        """Every row's ``carry`` column, ``toxic`` and ``ordinary`` log-likelihood per word, and worst ``margin``."""
         texts = documents.select(F.col(carry).alias("carried"), "text")
-        means = self._means_by_lookup(texts) if self._broadcast else self._means_by_join(texts)
-        likelihoods = ((F.col(name) + self.unknown[name]).alias(name) for name in CLASSES)
-        return means.select(F.col("carried").alias(carry), *likelihoods)
+        scored = self._by_lookup(texts) if self._broadcast else self._by_join(texts)
+        return scored.select(F.col("carried").alias(carry), *CLASSES, "margin")
 
-    def _means_by_lookup(self, texts: DataFrame) -> DataFrame:
-        model = self._broadcast
+    def _by_lookup(self, texts: DataFrame) -> DataFrame:
+        model, unknown = self._broadcast, self.unknown
 
-        def mean_corrections(block: TextBlock) -> pa.Array:
+        def likelihoods(block: TextBlock) -> pa.Array:
             known, *corrections = model.value
-            rows, keys = _expressions(block)
+            passages, keys, firsts = _expressions(block)
             distinct, which = np.unique(keys, return_inverse=True)
             place = np.searchsorted(known, distinct)
-            is_known, lengths = known[place] == distinct, block.per_text(rows) / 2
-            sums = (block.per_text(rows, (values[place] * is_known)[which]) for values in corrections)
-            return struct_array(**{name: total / lengths for name, total in zip(CLASSES, sums)})
-
-        means = text_udf(mean_corrections, "toxic double, ordinary double", _BLOCK_BYTES)("text")
-        return texts.select("carried", means.alias("means")).select("carried", "means.*")
-
-    def _means_by_join(self, texts: DataFrame) -> DataFrame:
+            is_known, words = known[place] == distinct, np.bincount(passages) / 2
+            sums = {
+                name: np.bincount(passages, (values[place] * is_known)[which]) + words * unknown[name]
+                for name, values in zip(CLASSES, corrections)
+            }
+            means = {name: np.add.reduceat(sums[name], firsts) / np.add.reduceat(words, firsts) for name in CLASSES}
+            margins = (sums["toxic"] - sums["ordinary"]) / np.maximum(words, PASSAGE_WORDS / 2)
+            return struct_array(**means, margin=np.maximum.reduceat(margins, firsts))
+
+        scores = text_udf(likelihoods, "toxic double, ordinary double, margin double", _BLOCK_BYTES)("text")
+        return texts.select("carried", scores.alias("scores")).select("carried", "scores.*")
+
+    def _by_join(self, texts: DataFrame) -> DataFrame:
         def tallies(block: TextBlock) -> pa.Array:
-            rows, keys = _expressions(block)
-            _, first, times = np.unique(hash_pairs(rows, keys), return_index=True, return_counts=True)
+            passages, keys, firsts = _expressions(block)
+            _, first, times = np.unique(hash_pairs(passages, keys), return_index=True, return_counts=True)
             order = np.argsort(first)
-            entries = struct_array(key=keys[first[order]], times=times[order])
-            return pa.ListArray.from_arrays(offsets_of(block.per_text(rows[first])), entries)
+            passages, keys = passages[first[order]], keys[first[order]]
+            starts = np.append(np.searchsorted(passages, firsts), len(passages))
+            entries = struct_array(passage=passages - firsts.repeat(np.diff(starts)), key=keys, times=times[order])
+            return pa.ListArray.from_arrays(starts, entries)
 
-        tallied = text_udf(tallies, "array<struct<key: long, times: long>>")("text")
+        tallied = text_udf(tallies, "array<struct<passage: long, key: long, times: long>>")("text")
         found = texts.select("carried", F.xxhash64("text").alias("text_hash"), F.inline(tallied))
-        times = F.col("times")
-        length = F.sum(F.when(F.col("key") <= _LOW_HALF, times))
-        means = ((F.coalesce(F.sum(times * F.col(name).cast("double")), F.lit(0.0)) / length) for name in CLASSES)
-        # Repeated rows meet in one group, which has as many text ends as there were rows.
-        copies = F.sum(F.when(F.col("key") == _TEXT_BOUNDARY, times)).alias("copies")
-        return (
+        key, times = F.col("key"), F.col("times")
+        words = F.sum(F.when(key <= _LOW_HALF, times))
+        sums = (F.sum(times * F.col(name).cast("double")) + words * self.unknown[name] for name in CLASSES)
+        passages = (
             salted_join(found, self.corrections, "key", "left")
-            .groupBy("carried", "text_hash")
-            .agg(*(mean.alias(name) for name, mean in zip(CLASSES, means)), copies)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .fillna(0, list(CLASSES))
+            .groupBy("carried", "text_hash", "passage")
+            .agg(*sums, words, F.sum(F.when(key == _TEXT_BOUNDARY, times)))
+            .toDF("carried", "text_hash", "passage", *CLASSES, "words", "ends")
         )
+        # Repeated rows meet in one group, which has as many text ends as there were rows. Only a text's sole
+        # passage can be too short.
+        copies = F.sum("ends")
+        shortness = F.least(F.sum("words") / copies / (PASSAGE_WORDS / 2), F.lit(1.0))
+        margin = F.max((F.col("toxic") - F.col("ordinary")) / F.col("words")) * shortness
+        means = ((F.sum(name) / F.sum("words")).alias(name) for name in CLASSES)
+        scored = passages.groupBy("carried", "text_hash").agg(*means, margin.alias("margin"), copies.alias("copies"))
+        return scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
 @dataclass(frozen=True)
@@ -271,18 +294,18 @@ class ToxicityScorer:
         Only the two numbers of the calibration come from a sample. Without labels, all scores are one half.
         """
         models = ClassModels.fit(labelled_texts(documents, labels), smoothing)
-        scored = models.log_likelihoods(calibration_sample.draw(documents, labels), carry="label").toArrow()
-        scored = scored.sort_by([(name, "ascending") for name in scored.column_names])
-        label, toxic, ordinary = (column.to_numpy() for column in scored.columns)
+        scored = models.log_likelihoods(calibration_sample.draw(documents, labels), carry="label")
+        in_order = scored.toArrow().sort_by([("margin", "ascending"), ("label", "ascending")])
+        margin, label = in_order["margin"].to_numpy(), in_order["label"].to_numpy()
         if len(set(label)) == 1:
             return cls(models, Calibration(0.0, math.log(len(label) + 1) * (1 if label[0] else -1)))
-        return cls(models, Calibration.fit(toxic - ordinary, label))
+        return cls(models, Calibration.fit(margin, label))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row for each row given, even with a null or repeated id, from its whole text alone.
 
-        It has ``doc_id``, the ``toxic`` and ``ordinary`` log-likelihoods per word, and ``score``, the chance of being
-        toxic. A text without words is scored on how likely a document is to end at once.
+        It has the ``log_likelihoods`` and ``score``, the chance of being toxic. A text without words is scored on how
+        likely a document is to end at once.
         """
-        log_odds = self.calibration.log_odds(F.col("toxic") - F.col("ordinary"))
+        log_odds = self.calibration.log_odds(F.col("margin"))
         return self.models.log_likelihoods(documents).withColumn("score", 1 / (1 + F.exp(-log_odds)))
