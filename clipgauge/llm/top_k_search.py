@@ -2,7 +2,7 @@
 
 Rows are dealt into shards of bounded size by a hash, so copies of one vector spread out. Shards are searched in
 waves that grow eightfold. After each wave the results are merged, and every query's ``k``-th score goes to all later
-shards as the bar to beat. A task holds one shard and one block of queries; nothing passes through the driver.
+shards as the bar to beat. A task holds one shard and one block of queries, and nothing is collected or broadcast.
 """
 
 import math
