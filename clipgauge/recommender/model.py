@@ -2,7 +2,9 @@
 
 import json
 import math
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,13 @@ from clipgauge.operators.parallel import side_by_side
 from clipgauge.operators.skew import find_hot_keys, rows_per_task, salted_join
 from clipgauge.recommender.least_squares import AlsSettings, fit_vectors
 from clipgauge.sources.folders import child_names, join_path, publish_note, read_note
-from clipgauge.sources.reuse import checkpoint
+from clipgauge.sources.reuse import cached, checkpoint
 from clipgauge.sources.sinks import write_snapshot
 
 PAIR = ("user_id", "item_id")
 _OTHER_SIDE = {"user": "item", "item": "user"}
-_ITERATIONS_PER_CHECKPOINT = 2
+_ITERATIONS_PER_CHECKPOINT = 5
+_LEAST_RATINGS_PER_BLOCK = 20_000
 
 
 def dot_product(left: str, right: str, rank: int) -> Column:
@@ -69,8 +72,8 @@ class FactorModel:
 class RatingMatrix:
     """Ratings dealt into blocks by user and by item, ready to be factorised any number of times.
 
-    There is a block for every shuffle partition, or more where one would exceed the rows of a task. The ratings of a
-    hot id are spread over all blocks. None of this affects the model.
+    There is a block for every core that the ratings can keep busy, or more where one would exceed the rows of a task.
+    The ratings of a hot id are spread over all blocks. None of this affects the model.
     """
 
     def __init__(self, ratings: DataFrame):
@@ -78,26 +81,23 @@ class RatingMatrix:
         self._cells = checkpoint(ratings.select(*PAIR, "rating", F.monotonically_increasing_id().alias("cell")))
         self.size, self.mean = self._cells.agg(F.count("*"), F.avg("rating")).first()
         tasks = math.ceil(self.size / rows_per_task(spark))
-        self._blocks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._blocks = max(1, tasks, min(spark.sparkContext.defaultParallelism, self.size // _LEAST_RATINGS_PER_BLOCK))
         self._hot = {side: list(find_hot_keys(self._cells, f"{side}_id")) if tasks > 1 else [] for side in _OTHER_SIDE}
 
     def factorise(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Train a model: from user vectors drawn by id, fit the items and then the users in every iteration.
+        """Train a model."""
+        return self.factorise_each([settings])[0]
 
-        The draws lie between 0 and 1. Ratings are positive, so that start needs fewer iterations than one around 0.
-        """
-        draws = (f"float(0.5 + xxhash64(id, {settings.seed}, {index}) / pow(2, 64))" for index in range(settings.rank))
-        users = self._routes("user").withColumn("factors", F.expr(f"array({', '.join(draws)})"))
-        for remaining in reversed(range(settings.iterations)):
-            is_read_twice = settings.implicit or not remaining
-            items = self._fit("item", users, settings, is_read_twice)
-            users = self._fit("user", items, settings, is_read_twice or remaining % _ITERATIONS_PER_CHECKPOINT == 0)
-        return FactorModel(_as_side(users, "user"), _as_side(items, "item"), settings)
+    def factorise_each(self, grid: Iterable[AlsSettings]) -> list[FactorModel]:
+        """Train a model for each of the settings, all on one layout of the ratings."""
+        with cached(self._laid_out("user")) as by_user, cached(self._laid_out("item")) as by_item:
+            trainings = [partial(self._alternate, by_user, by_item, settings) for settings in grid]
+            return side_by_side(self._cells.sparkSession, trainings, at_once=3)
 
     def fit_users(self, items: DataFrame, settings: AlsSettings) -> DataFrame:
         """The users' best vectors for given item vectors, which must include every rated item."""
         fixed = items.withColumnRenamed("item_id", "id").join(self._routes("item"), "id", "left")
-        return _as_side(self._fit("user", fixed, settings, keep=True), "user")
+        return _as_side(self._fit("user", self._laid_out("user"), fixed, settings, keep=True), "user")
 
     def seen_from(self, side: str) -> DataFrame:
         """The ratings in the form that ``fit_vectors`` needs for the users or the items."""
@@ -121,8 +121,25 @@ class RatingMatrix:
     def _routes(self, side: str) -> DataFrame:
         return self.seen_from(side).groupBy("id").agg(F.collect_set("partner_block").alias("wanted_in"))
 
-    def _fit(self, side: str, fixed: DataFrame, settings: AlsSettings, keep: bool) -> DataFrame:
-        vectors = fit_vectors(self.seen_from(side), fixed, settings, self._blocks if self._hot[side] else 0)
+    def _laid_out(self, side: str) -> DataFrame:
+        """Kept in this layout, the ratings are shuffled once, and the iterations move only vectors."""
+        return self.seen_from(side).repartition(self._blocks, "block").sortWithinPartitions("block")
+
+    def _alternate(self, by_user: DataFrame, by_item: DataFrame, settings: AlsSettings) -> FactorModel:
+        """From user vectors drawn by id, fit the items and then the users in every iteration.
+
+        The draws lie between 0 and 1. Ratings are positive, so that start needs fewer iterations than one around 0.
+        """
+        draws = (f"float(0.5 + xxhash64(id, {settings.seed}, {index}) / pow(2, 64))" for index in range(settings.rank))
+        users = self._routes("user").withColumn("factors", F.expr(f"array({', '.join(draws)})"))
+        for remaining in reversed(range(settings.iterations)):
+            keep = settings.implicit or remaining % _ITERATIONS_PER_CHECKPOINT == 0
+            items = self._fit("item", by_item, users, settings, keep)
+            users = self._fit("user", by_user, items, settings, keep)
+        return FactorModel(_as_side(users, "user"), _as_side(items, "item"), settings)
+
+    def _fit(self, side: str, ratings: DataFrame, fixed: DataFrame, settings: AlsSettings, keep: bool) -> DataFrame:
+        vectors = fit_vectors(ratings, fixed, settings, self._blocks if self._hot[side] else 0)
         return checkpoint(vectors) if keep else vectors
 
 

@@ -40,12 +40,11 @@ def tune(
     matrix = RatingMatrix(train)
     held_out = checkpoint(held_out.select(*PAIR, "rating"))
 
-    def trial(settings: AlsSettings) -> _Trial:
-        model = matrix.factorise(settings)
+    def trial(model: FactorModel) -> _Trial:
         return _Trial(model, *model.predict(held_out).agg(F.count("*"), rmse(), rmse(F.lit(matrix.mean))).first())
 
     grid = [AlsSettings(rank, reg_param) for rank in sorted(ranks) for reg_param in sorted(reg_params, reverse=True)]
-    trials = side_by_side(spark, [partial(trial, settings) for settings in grid], at_once=3)
+    trials = side_by_side(spark, [partial(trial, model) for model in matrix.factorise_each(grid)])
     best = min(trials, key=lambda tried: tried.rmse or 0).model
     rows = [(model.settings.rank, model.settings.reg_param, *figures, model is best) for model, *figures in trials]
     return best, spark.createDataFrame(rows, _TRIAL_SCHEMA)
