@@ -70,7 +70,7 @@ def giant_groups(memberships: DataFrame, min_size: int, most: int) -> list:
     return [row.group for row in sizes.orderBy(F.desc("size"), F.desc("group")).limit(most).collect()]
 
 
-def _mark_prefixes(memberships: DataFrame, min_overlap: int, small_group: int, giants: Sequence) -> DataFrame:
+def _mark_prefixes(memberships: DataFrame, min_overlap: int, small_group: int, giants: Sequence = ()) -> DataFrame:
     """The memberships of items common enough to matter, ``in_prefix`` unless the item skips that group.
 
     ``size`` is the group's, and null if it is small. ``member`` describes the item and what it skips.
