@@ -24,6 +24,7 @@ SCALE = 1024
 # Components are held within this, so that they fit 64 bits.
 _LIMIT = 2.0**62
 _WAVE_GROWTH = 8
+_SMALLEST_SHARD = 1_000
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -89,6 +90,7 @@ def top_k_inner_products(
     extents = [table.agg(F.count("*"), F.max(F.size("vector"))).first() for table in (rows, queries)]
     width = max(1, *(width or 0 for _, width in extents))
     shards, blocks = (max(1, math.ceil(count * width / components_per_task)) for count, _ in extents)
+    shards = max(shards, min(rows.sparkSession.sparkContext.defaultParallelism, extents[0][0] // _SMALLEST_SHARD))
 
     # The position in the written table parts repeated rows, and is the same whenever the table is read.
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id", "_metadata.row_index"), shards).cast("int"))
