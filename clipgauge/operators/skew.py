@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.clipgauge.rowsPerTask"
@@ -18,6 +18,8 @@ DEFAULT_ROWS_PER_TASK = 250_000
 # Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows and joins unsalted.
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 8 * 2**20
+# Bounds the broadcast Bloom filter, whose words of 64 bits tell apart some tens of millions of keys.
+MAX_SIEVE_WORDS = 2**21
 _SAMPLED_ROWS_PER_LANE = 100
 # Lanes are hashed to tasks, and two or three might well end up in the same one.
 _MIN_LANES = 16
@@ -101,6 +103,24 @@ def salted_join(
     return lanes.dealt.join(lanes.copied(lookup), lanes.on, how).drop("_lane")
 
 
+def sieve(facts: DataFrame, lookup: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame]:
+    """Part ``facts``, without a shuffle, into the rows that may have a match in ``lookup`` and those that cannot."""
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in _names(on)))
+
+    def bit(shift: int) -> Column:
+        place = F.shiftrightunsigned(key_hash, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word, bits = F.pmod(key_hash, MAX_SIEVE_WORDS), bit(32).bitwiseOR(bit(40)).bitwiseOR(bit(48))
+    words = F.broadcast(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return facts.join(words, passes, "left_semi"), facts.join(words, passes, "left_anti")
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    return (lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
@@ -108,7 +128,19 @@ def lookup_join(
 
     This spares ``facts`` both the sample and the shuffle in the usual case. ``lookup`` is read twice.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), _names(on), how)
     return salted_join(facts, lookup, on, how, hot)
+
+
+def sparse_join(facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Like ``lookup_join``, for heavy rows of which few have a match.
+
+    Where ``lookup`` is too large to broadcast, only the rows that pass a ``sieve`` are shuffled. So a few million ids
+    never move a whole corpus. A join that keeps unmatched rows then reads ``facts`` a second time.
+    """
+    if _fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), _names(on), how)
+    possible, unmatched = sieve(facts, lookup, on)
+    joined = salted_join(possible, lookup, on, how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined

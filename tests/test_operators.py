@@ -15,7 +15,7 @@ from clipgauge.operators import overlap, skew
 from clipgauge.operators.components import connected_components
 from clipgauge.operators.parallel import side_by_side
 from clipgauge.operators.ranking import rank_within, ranked_quantile, top_per_group
-from clipgauge.operators.skew import Lanes, find_hot_keys, lookup_join, salted_join
+from clipgauge.operators.skew import Lanes, find_hot_keys, lookup_join, salted_join, sieve, sparse_join
 from clipgauge.plans.channels import run_channel_identity_groups
 from clipgauge.plans.videos import daily_rank_moves
 from clipgauge.sources.folders import shared_folder
@@ -59,6 +59,20 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, facts, lookup, monk
         assert_rows(joined, rows_of(facts.join(lookup, "key")))
 
 
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sieved_join_equals_the_plain_one(facts, lookup, monkeypatch, how):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert_rows(sparse_join(facts, lookup, "key", how), rows_of(facts.join(lookup, "key", how)))
+
+
+def test_a_sieve_passes_every_match_and_few_others_without_shuffling_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SIEVE_WORDS", 256)
+    possible, unmatched = sieve(spark.range(50_000), spark.range(1_000), "id")
+    assert possible.where("id < 1000").count() == 1_000 and possible.count() == 50_000 - unmatched.count() < 2_000
+    assert "SortMergeJoin" not in physical_plan(possible)
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("by", [["key"], []])
 def test_ranking_in_slices_equals_one_window(facts, by):
