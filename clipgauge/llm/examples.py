@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipgauge.llm.columns import text_or_empty, uniform_draw
-from clipgauge.operators.skew import lookup_join
+from clipgauge.operators.skew import lookup_join, sparse_join
 from clipgauge.sources.reuse import materialise
 
 
@@ -26,7 +26,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Every labelled document's ``doc_id``, ``text`` and ``label``."""
-    return lookup_join(_texts(documents), _one_label_each(labels), "doc_id")
+    return sparse_join(_texts(documents), _one_label_each(labels), "doc_id")
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clipgauge.llm.columns import packed_row, text_or_empty
 from clipgauge.llm.trigram_query import NO_DEMAND, TrigramQuery, trigram_query
-from clipgauge.operators.skew import lookup_join
+from clipgauge.operators.skew import sparse_join
 from clipgauge.sources.reuse import materialise
 
 REDACTED = "[REDACTED]"
@@ -172,7 +172,7 @@ def _rows_with_spans(documents: DataFrame, rules: Sequence[Rule], index: DataFra
     if indexed:
         if index is None:
             index = build_index(documents, set().union(*(query.trigrams() for query in indexed.values())))
-        rows = lookup_join(rows, materialise(candidates(index, indexed)), "doc_id", "left")
+        rows = sparse_join(rows, materialise(candidates(index, indexed)), "doc_id", "left")
 
     def is_candidate(number: int) -> Column:
         return F.isnull("doc_id") | F.array_contains("rules", number) if number in indexed else F.lit(True)

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipgauge.operators.skew import lookup_join
+from clipgauge.operators.skew import sparse_join
 from clipgauge.sources.reuse import materialise
 
 PAGE_ID_FIELD = "Page-ID"
@@ -88,5 +88,5 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
         .where(F.col("pages") > 1)
         .drop("pages")
     )
-    records = lookup_join(captures, repeated, "digest", "left").select(_record(captured_at or datetime.now(UTC)))
+    records = sparse_join(captures, repeated, "digest", "left").select(_record(captured_at or datetime.now(UTC)))
     records.write.text(str(folder), lineSep=_BLANK_LINE, compression="none")

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from clipgauge.llm.secret_scan import RULES, Rule, build_index, candidates, find_secrets, redact_secrets
 from clipgauge.llm.trigram_query import NO_DEMAND, trigram_query
+from clipgauge.operators import skew
 from tests.helpers import assert_rows, physical_plan, rows_of
 from tests.llm.corpus import make_documents, odd_rows, prose, with_clashing_columns
 
@@ -72,7 +73,9 @@ def test_postings_narrow_the_search_to_documents_with_all_trigrams(spark):
     assert_rows(found, [(-1, [0]), (64, [0, 1])])
 
 
-def test_spans_equal_a_full_scan_and_need_no_python(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["few candidates", "many candidates"])
+def test_spans_equal_a_full_scan_and_need_no_python(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     found = find_secrets(with_clashing_columns(make_documents(spark, ROWS)))
     assert_spans(found, ROWS)
     assert {kind for _, text in ROWS for kind, *_ in plain_spans(text)} == {rule.kind for rule in RULES}

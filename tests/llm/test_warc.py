@@ -10,6 +10,7 @@ import pytest
 
 from clipgauge.llm.warc_reader import archived_pages, read_warc
 from clipgauge.llm.warc_writer import write_warc
+from clipgauge.operators import skew
 from tests.helpers import assert_rows, make
 from tests.llm.corpus import with_clashing_columns
 
@@ -78,7 +79,8 @@ def test_a_repeated_payload_is_stored_once(archives):
     assert sum(file.read_bytes().count(b"the same") for file in archives.glob("part-*")) == 1
 
 
-def test_payloads_below_the_threshold_are_never_revisited(spark, tmp_path):
+def test_payloads_below_the_threshold_are_never_revisited_even_among_many_repeats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     rows = [(1, "u", "tiny"), (2, "u", "tiny"), (3, "u", "large"), (4, "u", "large")]
     write_warc(make(spark, PAGES, rows), tmp_path / "out", min_revisit_bytes=5)
     assert_rows(archived_pages(read_warc(spark, tmp_path / "out")).drop("url"), expected_pages(rows, 5))
