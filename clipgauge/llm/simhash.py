@@ -129,6 +129,13 @@ def drop_near_duplicates(
     """
     identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("id")
     fingerprinted = documents.select(identity, fingerprint("text", shingle_words).alias("fingerprint"))
-    staying = _smallest_reachable(fingerprinted, radius, lane_size).select(F.col("component_id").alias("id")).distinct()
-    rows = documents.select(identity, packed_row(documents)).dropDuplicates(["id"])
-    return rows.join(staying, "id", "left_semi").select("row.*")
+    staying = _smallest_reachable(fingerprinted, radius, lane_size).selectExpr("component_id AS id", "true AS stays")
+    # One aggregate both picks the rows and merges repeats, so the texts are shuffled once.
+    return (
+        documents.select(identity, packed_row(documents))
+        .unionByName(staying, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.bool_or("stays").alias("stays"))
+        .where("stays")
+        .select("row.*")
+    )
