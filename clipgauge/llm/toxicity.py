@@ -16,12 +16,11 @@ The counts cover all labelled documents and stay a Spark table, so the models gr
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +28,12 @@ from clipgauge.llm.arrays import hash_pairs, offsets_of, unfold
 from clipgauge.llm.examples import TrainingSample, labelled_texts
 from clipgauge.llm.logistic import Calibration
 from clipgauge.llm.texts import BARE_WORDS, TextBlock, struct_array, text_blocks, text_udf
+from clipgauge.llm.tiers import ResidentEntries, Tiers
 from clipgauge.operators.skew import find_hot_keys, salted_join
 from clipgauge.sources.reuse import materialise
 
 CLASSES = ("toxic", "ordinary")
-# At 16 bytes each. Larger models are joined to the texts instead, with the same result.
+# At 16 bytes each. The rarer entries of a larger model are joined to the passages that use them, with the same result.
 MAX_BROADCAST_ENTRIES = 6_000_000
 # Texts are cut into equal passages of up to so many words. None counts as shorter than half of that, lest a single
 # odd word decide a very short text.
@@ -45,6 +45,7 @@ _TEXT_BOUNDARY = 1
 _HALF = 32
 _LOW_HALF = 2**_HALF - 1
 _BLOCK_BYTES = 2**19
+_PASSAGES = "array<struct<words: double, toxic: double, ordinary: double, pending: array<long>>>"
 
 
 @dataclass(frozen=True)
@@ -148,18 +149,19 @@ def _word_probabilities(words: DataFrame, smoothing: Smoothing) -> tuple[DataFra
         ((F.col(f"kept_{name}") * (total + 1) / reserved + F.col("total")) * unknown[name]).alias(f"p_{name}")
         for name in CLASSES
     ]
-    return words.select("word", *probabilities), unknown, toxic_share
+    return words.select("word", F.col("total").alias("uses"), *probabilities), unknown, toxic_share
 
 
 def _in_backoff_form(bigrams: DataFrame, words: DataFrame, unknown: dict[str, float]) -> DataFrame:
-    """Each key's correction per class.
+    """Each key's correction per class, and its ``uses``: about how often the training texts have it.
 
     With ``odds`` for a bigram's kept count over its context's reserved one, a bigram adds ``log(1 + odds / P(word))``.
     A word adds ``log(P(word) / unknown)``, and as the next word's context takes off ``log(1 + its bigrams' odds)``.
     """
 
     def entry(key: str, value: Callable[[str], Column]) -> Column:
-        return F.struct(F.col(key).alias("key"), *(value(name).alias(name) for name in CLASSES))
+        values = (value(name).alias(name) for name in CLASSES)
+        return F.struct(F.col(key).alias("key"), F.col("total").alias("uses"), *values)
 
     def odds(name: str) -> Column:
         return F.col(f"kept_{name}") / F.col("reserved")
@@ -174,7 +176,35 @@ def _in_backoff_form(bigrams: DataFrame, words: DataFrame, unknown: dict[str, fl
         bigrams.select(F.inline(entries))
         .unionByName(words.withColumnRenamed("word", "key"), allowMissingColumns=True)
         .groupBy("key")
-        .agg(*map(correction, CLASSES))
+        .agg(*map(correction, CLASSES), F.sum("uses").alias("uses"))
+    )
+
+
+def _sum_passages(resident: ResidentEntries, unknown: dict[str, float], block: TextBlock) -> pa.Array:
+    """Each text's passages: their words, their log-likelihoods so far, and the keys still ``pending`` a correction."""
+    passages, keys, firsts = _expressions(block)
+    corrections, pending = resident.look_up(keys)
+    words = np.bincount(passages) / 2
+    sums = {name: np.bincount(passages, corrections[name]) + words * unknown[name] for name in CLASSES}
+    pending_starts = offsets_of(np.bincount(passages[pending], minlength=len(words)))
+    summed = struct_array(words=words, **sums, pending=pa.ListArray.from_arrays(pending_starts, keys[pending]))
+    return pa.ListArray.from_arrays(np.append(firsts, len(words)), summed)
+
+
+def _add_pending(texts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Complete the sums of the ``passages``. Rows are numbered as they are saved, so retries see the same numbers."""
+    numbered = materialise(texts.withColumn("text_no", F.monotonically_increasing_id()))
+    passages = numbered.select("text_no", "carried", F.posexplode("passages").alias("passage_no", "passage"))
+    place, sums = ("text_no", "passage_no"), ("words", *CLASSES)
+    found = salted_join(passages.select(*place, F.explode("passage.pending").alias("key")), corrections, "key")
+    carried = F.first("carried", ignorenulls=True).alias("carried")
+    return (
+        passages.select(*place, "carried", "passage.*")
+        .unionByName(found, allowMissingColumns=True)
+        .groupBy(*place)
+        .agg(carried, *(F.sum(name).alias(name) for name in sums))
+        .groupBy("text_no")
+        .agg(carried, F.collect_list(F.struct(*sums)).alias("passages"))
     )
 
 
@@ -207,71 +237,28 @@ class ClassModels:
         return cls(corrections, {name: math.log(value) for name, value in unknown.items()})
 
     @cached_property
-    def _broadcast(self) -> Broadcast | None:
-        """The corrections as sorted arrays, if they are few enough. A last key beyond all others ends every search."""
-        if self.corrections.count() > self.max_broadcast_entries:
-            return None
-        spark = self.corrections.sparkSession
-        last = spark.range(1).select(F.lit(2**63 - 1), *(F.lit(0).cast("float") for _ in CLASSES))
-        columns = self.corrections.union(last).orderBy("key").toArrow().columns
-        return spark.sparkContext.broadcast([column.to_numpy() for column in columns])
+    def tiers(self) -> Tiers:
+        """The corrections that every task holds, and those that are too rare for that."""
+        return Tiers.split(self.corrections, CLASSES, self.max_broadcast_entries)
 
     def log_likelihoods(self, documents: DataFrame, carry: str = "doc_id") -> DataFrame:
         """Every row's ``carry`` column, ``toxic`` and ``ordinary`` log-likelihood per word, and worst ``margin``."""
-        texts = documents.select(F.col(carry).alias("carried"), "text")
-        scored = self._by_lookup(texts) if self._broadcast else self._by_join(texts)
-        return scored.select(F.col("carried").alias(carry), *CLASSES, "margin")
-
-    def _by_lookup(self, texts: DataFrame) -> DataFrame:
-        model, unknown = self._broadcast, self.unknown
-
-        def likelihoods(block: TextBlock) -> pa.Array:
-            known, *corrections = model.value
-            passages, keys, firsts = _expressions(block)
-            distinct, which = np.unique(keys, return_inverse=True)
-            place = np.searchsorted(known, distinct)
-            is_known, words = known[place] == distinct, np.bincount(passages) / 2
-            sums = {
-                name: np.bincount(passages, (values[place] * is_known)[which]) + words * unknown[name]
-                for name, values in zip(CLASSES, corrections)
-            }
-            means = {name: np.add.reduceat(sums[name], firsts) / np.add.reduceat(words, firsts) for name in CLASSES}
-            margins = (sums["toxic"] - sums["ordinary"]) / np.maximum(words, PASSAGE_WORDS / 2)
-            return struct_array(**means, margin=np.maximum.reduceat(margins, firsts))
-
-        scores = text_udf(likelihoods, "toxic double, ordinary double, margin double", _BLOCK_BYTES)("text")
-        return texts.select("carried", scores.alias("scores")).select("carried", "scores.*")
-
-    def _by_join(self, texts: DataFrame) -> DataFrame:
-        def tallies(block: TextBlock) -> pa.Array:
-            passages, keys, firsts = _expressions(block)
-            _, first, times = np.unique(hash_pairs(passages, keys), return_index=True, return_counts=True)
-            order = np.argsort(first)
-            passages, keys = passages[first[order]], keys[first[order]]
-            starts = np.append(np.searchsorted(passages, firsts), len(passages))
-            entries = struct_array(passage=passages - firsts.repeat(np.diff(starts)), key=keys, times=times[order])
-            return pa.ListArray.from_arrays(starts, entries)
-
-        tallied = text_udf(tallies, "array<struct<passage: long, key: long, times: long>>")("text")
-        found = texts.select("carried", F.xxhash64("text").alias("text_hash"), F.inline(tallied))
-        key, times = F.col("key"), F.col("times")
-        words = F.sum(F.when(key <= _LOW_HALF, times))
-        sums = (F.sum(times * F.col(name).cast("double")) + words * self.unknown[name] for name in CLASSES)
-        passages = (
-            salted_join(found, self.corrections, "key", "left")
-            .fillna(0, list(CLASSES))
-            .groupBy("carried", "text_hash", "passage")
-            .agg(*sums, words, F.sum(F.when(key == _TEXT_BOUNDARY, times)))
-            .toDF("carried", "text_hash", "passage", *CLASSES, "words", "ends")
+        passages = text_udf(partial(_sum_passages, self.tiers.resident, self.unknown), _PASSAGES, _BLOCK_BYTES)
+        texts = documents.select(F.col(carry).alias("carried"), passages("text").alias("passages"))
+        if self.tiers.remote is not None:
+            texts = _add_pending(texts, self.tiers.remote)
+
+        def total(name: str) -> Column:
+            return F.aggregate("passages", F.lit(0.0), lambda so_far, passage: so_far + passage[name])
+
+        def margin(passage: Column) -> Column:
+            return (passage["toxic"] - passage["ordinary"]) / F.greatest(passage["words"], F.lit(PASSAGE_WORDS / 2))
+
+        return texts.select(
+            F.col("carried").alias(carry),
+            *((total(name) / total("words")).alias(name) for name in CLASSES),
+            F.array_max(F.transform("passages", margin)).alias("margin"),
         )
-        # Repeated rows meet in one group, which has as many text ends as there were rows. Only a text's sole
-        # passage can be too short.
-        copies = F.sum("ends")
-        shortness = F.least(F.sum("words") / copies / (PASSAGE_WORDS / 2), F.lit(1.0))
-        margin = F.max((F.col("toxic") - F.col("ordinary")) / F.col("words")) * shortness
-        means = ((F.sum(name) / F.sum("words")).alias(name) for name in CLASSES)
-        scored = passages.groupBy("carried", "text_hash").agg(*means, margin.alias("margin"), copies.alias("copies"))
-        return scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
 @dataclass(frozen=True)
