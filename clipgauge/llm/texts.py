@@ -55,10 +55,10 @@ class TextBlock:
         wanted = np.flatnonzero(kind[1:][edges] != 0)
         starts, ends = edges[wanted], edges[wanted + 1]
         rows = np.repeat(np.arange(len(self)), np.diff(np.searchsorted(starts, self.offsets)))
-        return Runs(rows, starts, ends, self._hashes(starts, ends))
+        return Runs(rows, starts, ends, self.hashes(starts, ends))
 
-    def _hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A run's hash adds up those of its eight-byte pieces, each paired with its distance from the end."""
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A stretch's hash adds up those of its eight-byte pieces, each paired with its distance from the end."""
         eight_bytes_at = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
         piece_counts = (ends - starts + 7) >> 3
         run, place = unfold(piece_counts)

@@ -8,7 +8,8 @@ toxic as its worst passage, so that a long harmless part cannot hide an abusive
 ``reserved`` is what discounting takes from a context's bigrams, and both classes share it. ``P_c(word)`` has the
 same form on continuation counts, and backs off to the continuation counts of both classes together. ``kept_c``
 leans on the class's own count as far as the evidence carries, and on the shared count otherwise. A rare expression
-is thus about equally likely in both models, however unequal the classes are in size.
+is thus about equally likely in both models, however unequal the classes are in size. Only a rare word whose stem is
+known to lean to one class leans with it, as the inflections and compounds of an insult should.
 
 The counts cover all labelled documents and stay a Spark table, so the models grow with the corpus.
 """
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from clipgauge.llm.arrays import hash_pairs, offsets_of, unfold
 from clipgauge.llm.examples import TrainingSample, labelled_texts
 from clipgauge.llm.logistic import Calibration
-from clipgauge.llm.texts import BARE_WORDS, TextBlock, struct_array, text_blocks, text_udf
+from clipgauge.llm.texts import BARE_WORDS, Runs, TextBlock, struct_array, text_blocks, text_udf
 from clipgauge.llm.tiers import ResidentEntries, Tiers
 from clipgauge.operators.skew import find_hot_keys, salted_join
 from clipgauge.sources.reuse import materialise
@@ -56,6 +57,7 @@ class Smoothing:
     classes' own counts of an expression weigh half once they explain it better than the shared count by a log ratio
     of ``word_doubt`` or ``bigram_doubt``. Bigrams need more, because copies of a document inflate their counts but not
     a word's continuation count. Words come in bursts, so nothing counts as over ``max_evidence`` independent sightings.
+    Words have the same stem if they begin with the same ``stem_bytes``.
     """
 
     discount: float = 0.75
@@ -63,34 +65,48 @@ class Smoothing:
     word_doubt: float = 7.0
     bigram_doubt: float = 25.0
     max_evidence: float = 20.0
+    stem_bytes: int = 6
 
-    def kept(self, expected: Column, doubt: float) -> dict[str, Column]:
-        """Each class's discounted count of an expression, on the scale of both classes together.
-
-        Of its ``total``, the part ``toxic`` was seen in toxic documents, where ``expected`` is the share by chance.
-        """
+    def toxic_share(self, expected: Column, doubt: float) -> Column:
+        """An expression's share of ``toxic`` in its ``total`` as far as the evidence carries, else the expected one."""
         total, observed = F.col("total"), F.least(F.col("toxic") / F.col("total"), F.lit(1.0))
-        shares = {"toxic": (observed, expected), "ordinary": (1 - observed, 1 - expected)}
-        divergence = sum(F.coalesce(seen * F.log(seen / chance), F.lit(0.0)) for seen, chance in shares.values())
+        shares = ((observed, expected), (1 - observed, 1 - expected))
+        divergence = sum(F.coalesce(seen * F.log(seen / chance), F.lit(0.0)) for seen, chance in shares)
         sightings = total * self.max_evidence / (total + self.max_evidence)
-        trust = 1 / (1 + F.exp(doubt - sightings * divergence))
-        return {
-            f"kept_{name}": (total - self.discount) * (trust * seen / chance + 1 - trust)
-            for name, (seen, chance) in shares.items()
-        }
+        return expected + (observed - expected) / (1 + F.exp(doubt - sightings * divergence))
+
+    def kept(self, share: Column, chance: Column) -> dict[str, Column]:
+        """Each class's discounted count of an expression with this toxic share, on the scale of both together."""
+        discounted = F.col("total") - self.discount
+        return {"kept_toxic": discounted * share / chance, "kept_ordinary": discounted * (1 - share) / (1 - chance)}
+
+
+def _words(block: TextBlock) -> tuple[TextBlock, Runs]:
+    """The texts in lower case, and their words without punctuation."""
+    lowered = TextBlock([text.decode(errors="replace").lower().encode() for text in block.texts])
+    return lowered, lowered.runs(BARE_WORDS)
 
 
-def _bigrams(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the key of every bigram, ignoring case and punctuation. A text has one more than it has words."""
-    words = TextBlock([text.decode(errors="replace").lower().encode() for text in block.texts]).runs(BARE_WORDS)
+def _half_keys(hashes: np.ndarray) -> np.ndarray:
+    return np.maximum(hashes >> _HALF + 1, _TEXT_BOUNDARY + 1).view(np.int64)
+
+
+def _bigrams(block: TextBlock, words: Runs) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the key of every bigram. A text has one more than it has words."""
     stream = np.full(len(words.rows) + len(block) + 1, _TEXT_BOUNDARY)
-    stream[np.arange(len(words.rows)) + words.rows + 1] = np.maximum(words.hashes >> 33, _TEXT_BOUNDARY + 1)
+    stream[np.arange(len(words.rows)) + words.rows + 1] = _half_keys(words.hashes)
     return np.repeat(np.arange(len(block)), block.per_text(words.rows) + 1), stream[:-1] << _HALF | stream[1:]
 
 
+def _stem_links(block: TextBlock, words: Runs, stem_bytes: int) -> np.ndarray:
+    """For every distinct word, the negated key of a bigram of its stem and itself."""
+    stems = block.hashes(words.starts, np.minimum(words.ends, words.starts + stem_bytes))
+    return -np.unique(_half_keys(stems) << _HALF | _half_keys(words.hashes))
+
+
 def _expressions(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The passage and the key of every bigram and every word, in order, and each text's first passage."""
-    rows, bigrams = _bigrams(block)
+    rows, bigrams = _bigrams(*_words(block))
     lengths = block.per_text(rows)
     counts = -(-lengths // PASSAGE_WORDS)
     firsts = offsets_of(counts)[:-1]
@@ -98,49 +114,74 @@ def _expressions(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return passages.repeat(2), np.column_stack([bigrams, bigrams & _LOW_HALF]).ravel(), firsts
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, how many of its documents have each bigram, and how many of those are toxic."""
+def _count_bigrams(stem_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, how many of its documents have each bigram, and how many of those are toxic.
+
+    The ``_stem_links`` go along with counts of zero.
+    """
     for batch in batches:
         is_toxic, first_row = pc.not_equal(batch["label"], 0).to_numpy(False), 0
-        for block in text_blocks(batch["text"], _BLOCK_BYTES):
-            rows, keys = _bigrams(block)
+        for block, words in map(_words, text_blocks(batch["text"], _BLOCK_BYTES)):
+            rows, keys = _bigrams(block, words)
             _, once = np.unique(hash_pairs(rows, keys), return_index=True)
             distinct, which, total = np.unique(keys[once], return_inverse=True, return_counts=True)
             toxic = np.bincount(which[is_toxic[first_row + rows[once]]], minlength=len(distinct))
             yield pa.record_batch({"key": distinct, "toxic": toxic, "total": total})
+            links = _stem_links(block, words, stem_bytes)
+            yield pa.record_batch({"key": links, "toxic": np.zeros_like(links), "total": np.zeros_like(links)})
             first_row += len(block)
 
 
 def _count_expressions(examples: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """One table of continuation counts by word, totals by context, and the counts of the bigrams that are not rare.
+    """One table of continuation counts and stems by word, totals by context, and the counts of common bigrams.
 
     A bigram adds one to its word's continuation count, and the classes divide that one as they divide the bigram.
     """
     bigrams = (
         examples.select("text", "label")
-        .mapInArrow(_count_bigrams, "key long, toxic long, total long")
+        .mapInArrow(partial(_count_bigrams, smoothing.stem_bytes), "key long, toxic long, total long")
         .groupBy(F.col("key").alias("bigram"))
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     )
     bigram, key, toxic, total = map(F.col, ("bigram", "key", "toxic", "total"))
-    word, is_word, is_rare = bigram.bitwiseAND(_LOW_HALF), key <= _LOW_HALF, total < smoothing.min_documents
+    word, is_link = F.abs(bigram).bitwiseAND(_LOW_HALF), bigram < 0
+    is_word, is_rare = ~is_link & (key <= _LOW_HALF), total < smoothing.min_documents
+    keys = F.when(is_link, F.array(word)).otherwise(F.array(word, bigram - word, bigram))
     return (
-        bigrams.withColumn("key", F.explode(F.array(word, bigram - word, bigram)))
+        bigrams.withColumn("key", F.explode(keys))
         .where((key != bigram) | ~is_rare)
         .groupBy("key")
         .agg(
             F.sum(F.when(is_word, toxic / total).otherwise(toxic)).alias("toxic"),
             F.sum(F.when(is_word, 1).otherwise(total)).alias("total"),
             F.sum(F.when(is_word, 0).when(is_rare, total).otherwise(smoothing.discount)).alias("reserved"),
+            F.max(F.when(is_link, F.shiftright(-bigram, _HALF)).otherwise(0)).alias("stem"),
         )
     )
 
 
+def _expected_share(overall: float) -> Column:
+    """The share of ``toxic`` in ``total`` after one more sighting, which keeps it strictly between 0 and 1."""
+    return (F.col("toxic") + overall) / (F.col("total") + 1)
+
+
+def _with_kept_counts(words: DataFrame, overall: float, smoothing: Smoothing) -> DataFrame:
+    """Divide the words' counts between the classes: a word's share backs off to its stem's, and that to the overall."""
+    stems = (
+        words.groupBy("stem")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+        .withColumn("toxic", _expected_share(overall) * F.col("total"))
+        .select("stem", smoothing.toxic_share(F.lit(overall), smoothing.word_doubt).alias("expected"))
+    )
+    share = smoothing.toxic_share(F.col("expected"), smoothing.word_doubt)
+    return salted_join(words, stems, "stem").withColumns(smoothing.kept(share, F.lit(overall)))
+
+
 def _word_probabilities(words: DataFrame, smoothing: Smoothing) -> tuple[DataFrame, dict[str, float], float]:
     """``P_c(word)`` for the known words, the same for an unknown word, and the toxic share of all counts."""
     toxic, total, size = (value or 0 for value in words.agg(F.sum("toxic"), F.sum("total"), F.count("*")).first())
     toxic_share = (toxic + 0.5) / (total + 1)
-    words = words.withColumns(smoothing.kept(F.lit(toxic_share), smoothing.word_doubt))
+    words = materialise(_with_kept_counts(words, toxic_share, smoothing))
     kept = words.agg(*(F.sum(f"kept_{name}").alias(name) for name in CLASSES)).first()
 
     reserved = smoothing.discount * (size + 1)
@@ -226,13 +267,14 @@ class ClassModels:
         halves = {"context": F.shiftright("key", _HALF), "word": F.col("key").bitwiseAND(_LOW_HALF)}
         counts = materialise(_count_expressions(examples, smoothing)).withColumns(halves)
         words, unknown, toxic_share = _word_probabilities(counts.where("context = 0"), smoothing)
-        expected = ((F.col("toxic") + toxic_share) / (F.col("total") + 1)).alias("expected")
+        expected = _expected_share(toxic_share).alias("expected")
         contexts = counts.where("word = 0").select("context", "reserved", expected)
 
-        bigrams = counts.where("context > 0 AND word > 0").drop("reserved")
+        bigrams = counts.where("context > 0 AND word > 0").drop("reserved", "stem")
         hot = find_hot_keys(bigrams, "context", "word")
         bigrams = salted_join(salted_join(bigrams, words, "word", hot=hot), contexts, "context", hot=hot)
-        bigrams = bigrams.withColumns(smoothing.kept(F.col("expected"), smoothing.bigram_doubt))
+        share = smoothing.toxic_share(F.col("expected"), smoothing.bigram_doubt)
+        bigrams = bigrams.withColumns(smoothing.kept(share, F.col("expected")))
         corrections = materialise(_in_backoff_form(bigrams, words, unknown))
         return cls(corrections, {name: math.log(value) for name, value in unknown.items()})
 
