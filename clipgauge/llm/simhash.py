@@ -2,13 +2,14 @@
 
 Equal fingerprints are merged first, so a flood of copies is one row. The bits are then dealt into ``radius + 2``
 bands. Two fingerprints within the radius agree on at least two bands, so they meet in the bucket of some pair of
-bands, and no link is missed. A crowded bucket is cut into tiles for several tasks. A task reports just enough links
-to connect what it found, never all pairs.
+bands, and no link is missed. A flood of near copies fills a few buckets, which are split again by the same argument
+on further bits. What is still crowded is cut into tiles for several tasks. A task reports just enough links to
+connect what it found, never all pairs.
 """
 
 import itertools
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ HASH_SEED = 42
 LANE_SIZE = 8_192
 
 _SHINGLES_AT_ONCE = 2**16 - 1
+# After so many splits a bucket is tiled, whatever its size.
+_MOST_SPLITS = 4
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -56,22 +59,49 @@ def fingerprint(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS)
     return text_udf(fingerprints, "long")(text)
 
 
+def _bands(bits: Sequence[int], count: int) -> list[int]:
+    """The masks of ``count`` bands, into which the bits are dealt in turn."""
+    return [sum(1 << bit for bit in bits[band::count]) for band in range(count)]
+
+
+def _split(members: DataFrame, masks: Sequence[int]) -> DataFrame:
+    """Part every ``bucket`` once for each mask, by its members' bits under that mask."""
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    keys = [F.xxhash64("bucket", F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed]
+    return members.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+
+
+def _buckets(fingerprints: DataFrame, radius: int, lane_size: int) -> Iterator[DataFrame]:
+    """Tables of ``fingerprint``, ``bucket`` and its size in ``lanes``, where any two within the radius share a bucket.
+
+    Tiling copies a member once per lane. Splitting copies it once for each of ``radius + 1`` bands, of which two
+    linked members have at least one in common. So a bucket is split while it has far more lanes than that.
+    """
+    pairs = [first | second for first, second in itertools.combinations(_bands(range(BITS), radius + 2), 2)]
+    members = _split(fingerprints.select("fingerprint", F.lit(0).alias("bucket")), pairs)
+    is_flooded = F.col("lanes") > 2 * (radius + 1)
+    for splits in itertools.count():
+        sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
+        crowded = materialise(sizes.where(F.col("lanes") > 2))
+        members = lookup_join(members, crowded, "bucket", "left").fillna({"lanes": 2})
+        if splits == _MOST_SPLITS or crowded.where(is_flooded).isEmpty():
+            yield members
+            return
+        yield members.where(~is_flooded)
+        shuffled_bits = np.random.default_rng(splits).permutation(BITS).tolist()
+        members = _split(materialise(members.where(is_flooded)), _bands(shuffled_bits, radius + 1))
+
+
 def _tiles(fingerprints: DataFrame, radius: int, lane_size: int) -> DataFrame:
-    """Send distinct fingerprints to tiles of bounded size, so that any two within the radius share one."""
-    bands = [sum(1 << bit for bit in range(band, BITS, radius + 2)) for band in range(radius + 2)]
-    masks = np.array([first | second for first, second in itertools.combinations(bands, 2)], np.uint64).view(np.int64)
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks.tolist()]
-    members = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
-    crowded = materialise(sizes.where(F.col("lanes") > 2))
-    # A tile is a pair of lanes, so a bucket of two lanes is one tile.
-    lanes = F.coalesce("lanes", F.lit(2))
-    own = F.pmod(F.xxhash64("fingerprint"), lanes)
-    other = (own + F.col("step")) % lanes
+    """Send distinct fingerprints to tiles of bounded size, so that any two within the radius share one.
+
+    A tile is a pair of lanes, so a bucket of two lanes is one tile.
+    """
+    own = F.pmod(F.xxhash64("fingerprint"), "lanes")
+    other = (own + F.col("step")) % F.col("lanes")
     return (
-        lookup_join(members, crowded, "bucket", "left")
-        .withColumn("step", F.explode(F.sequence(F.lit(1), lanes - 1)))
+        reduce(DataFrame.unionByName, _buckets(fingerprints, radius, lane_size))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.col("lanes") - 1)))
         .select(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"), "fingerprint")
     )
 

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 import xxhash
 
+from clipgauge.llm import simhash
 from clipgauge.llm.bit_planes import link_within_groups
 from clipgauge.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, make
 from tests.llm.corpus import make_documents, odd_rows, prose, with_clashing_columns, words_of
 
 
@@ -72,6 +73,19 @@ def test_groups_equal_comparing_every_pair(spark, lane_size):
     assert_rows(found, zip((key for key, _ in rows), signed, least))
 
 
+def test_splitting_a_flood_of_near_copies_saves_most_copying_and_loses_no_link(spark, monkeypatch):
+    chooser, free_bits = random.Random(4), [bit for bit in range(63) if bit % 5 > 1]
+    originals = [sum(chooser.getrandbits(1) << bit for bit in free_bits) for _ in range(1_500)]
+    links = [(one, one ^ sum(1 << bit for bit in chooser.sample(free_bits, 3))) for one in originals]
+    flood = make(spark, "fingerprint long", [(one,) for link in links for one in link])
+    tiles = simhash._tiles(flood, radius=3, lane_size=10).toArrow().to_pandas()
+    tiles_of = tiles.groupby("fingerprint").tile.agg(set)
+    assert all(tiles_of[one] & tiles_of[other] for one, other in links) and tiles.tile.value_counts().max() < 40
+
+    monkeypatch.setattr(simhash, "_MOST_SPLITS", 0)
+    assert simhash._tiles(flood, radius=3, lane_size=10).count() > 20 * len(tiles)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c, d, e = (prose(random.Random(seed), 50) for seed in range(5))
     rows = [(5, a), (5, a), (7, a.upper()), (None, a), (None, b), (None, c), (8, d), (8, e), (2, None), (3, "")]
