@@ -46,10 +46,13 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+# An armoured private key. Its body may have headers with single hyphens, or break off before the closing line.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|-[^-])*+-----END {_KEY_LABEL}|(?:\s++[A-Za-z0-9+/=]{{40,}})*+)"
 # Published formats of keys and tokens, and passwords inside addresses.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github_token", r"\bgh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),

@@ -105,6 +105,18 @@ def test_redaction_removes_every_span_and_nothing_else(spark):
     assert not any(plain_spans(text) for _, text, _ in expected)
 
 
+def test_no_line_of_an_encrypted_or_broken_off_key_survives(spark):
+    # These keys are made up for the test.
+    body = "\n".join(["madeUpKeyLine0" * 4] * 3)
+    keys = [
+        f"-----BEGIN {label}-----\n{headers}{body}\n-----END {label}-----"
+        for label in ("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
+        for headers in ("", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n", "a-" * 50_000)
+    ]
+    texts = [f"before {key} after" for key in (*keys, f"-----BEGIN PRIVATE KEY-----\n{body}")]
+    assert_rows(redact_secrets(make_documents(spark, texts)).select("text"), [("before [REDACTED] after",)] * 7)
+
+
 def test_an_empty_corpus_has_no_secrets(spark):
     nothing = make_documents(spark, [])
     assert find_secrets(nothing).isEmpty() and redact_secrets(nothing).isEmpty()
