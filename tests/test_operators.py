@@ -198,8 +198,9 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
     local = session("local[2]")
     folder = shared_folder(local)
     local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session("yarn"))
+    for master in ("yarn", "local-cluster[3,2,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session(master))
 
 
 def test_steps_side_by_side_keep_their_order_and_their_errors(spark):
