@@ -53,19 +53,36 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: float) ->
 
 
 def _with_cutoffs(drawn: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add each source's complete ``epochs``, and the ``cutoff`` up to which a key is taken once more."""
+    """Add each source's complete ``epochs``, and the ``cutoff`` up to which a key is taken once more.
+
+    Repeats of a row share their key. ``surplus`` counts those at the cutoff for which the target has no room.
+    """
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = targets.select("origin", (F.col("target") - epochs * F.col("source_size")).alias("rest"))
-    sizes = drawn.groupBy("origin", "key").agg(F.sum("size").alias("size"))
+    sizes = drawn.groupBy("origin", "key").agg(F.sum("size").alias("size"), F.count("*").alias("repeats"))
     in_key_order = lookup_join(rank_within(sizes, ["origin"], ["key"], total="size"), rest, "origin")
     # A document is taken if that leaves the source nearer to its target.
-    taken = in_key_order.where(F.col("running_total") - F.col("size") / 2 < F.col("rest"))
-    cutoffs = taken.groupBy("origin").agg(F.max("key").alias("cutoff"))
-    return targets.join(cutoffs, "origin", "left").withColumn("epochs", epochs)
+    room, row_size = F.col("rest") - (F.col("running_total") - F.col("size")), F.col("size") / F.col("repeats")
+    surplus = F.greatest(F.col("repeats") - F.ceil(F.try_divide(room, row_size) - 0.5), F.lit(0))
+    taken = in_key_order.where(row_size / 2 < room)
+    cutoffs = taken.groupBy("origin").agg(F.max("key").alias("cutoff"), F.max(surplus).alias("surplus"))
+    return targets.join(cutoffs, "origin", "left").fillna({"surplus": 0}).withColumn("epochs", epochs)
+
 
+def _with_copies(keyed: DataFrame, sources: DataFrame) -> DataFrame:
+    """Give every row its source's columns and its ``copies``. Only repeats that a cutoff divides are numbered."""
+    once_more = F.coalesce(F.col("key") <= F.col("cutoff"), F.lit(False))
+    planned = lookup_join(keyed, sources, "origin").withColumn("copies", F.col("epochs") + once_more.cast("long"))
+    has_surplus = F.col("surplus") > 0
+    if sources.where(has_surplus).isEmpty():
+        return planned
 
-def _copies() -> Column:
-    return F.col("epochs") + F.coalesce(F.col("key") <= F.col("cutoff"), F.lit(False)).cast("long")
+    is_divided = has_surplus & (F.col("key") == F.col("cutoff"))
+    # The content orders rows alike in every run. The serial number only parts rows that nothing else can.
+    order = {"content": F.xxhash64(F.to_json(F.struct(*keyed.columns))), "serial": F.monotonically_increasing_id()}
+    numbered = rank_within(materialise(planned.where(is_divided).withColumns(order)), ["origin"], list(order))
+    divided = numbered.withColumn("copies", F.col("epochs") + (F.col("place") > F.col("surplus")).cast("long"))
+    return planned.where(~is_divided).unionByName(divided.select(*planned.columns))
 
 
 @dataclass(frozen=True)
@@ -73,7 +90,8 @@ class Mix:
     """How often each document of a corpus is taken.
 
     Documents stay whole, so a source misses its target by at most half a document. Keys depend only on id, text and
-    seed: reruns agree, and exact repeats of a row are taken together. Null is a source like any other.
+    seed, so reruns agree. Repeats of a row are taken together, or as many of them as the target still has room for.
+    Null is a source like any other.
     """
 
     keyed_documents: DataFrame
@@ -114,17 +132,11 @@ class Mix:
 
     def report(self) -> DataFrame:
         """Every row's size and how much of it is ``taken``, beside its source's size and ``target``."""
-        return lookup_join(self.drawn, self.sources, "origin").select(
-            "doc_id",
-            "size",
-            "source_size",
-            "target",
-            (_copies() * F.col("size")).alias("taken"),
-            _copies().alias("copies"),
-            "origin.source",
-        )
+        taken = (F.col("copies") * F.col("size")).alias("taken")
+        planned = _with_copies(self.drawn, self.sources)
+        return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "origin.source")
 
     def documents(self) -> DataFrame:
         """The mixed corpus: every row with all its columns, as often as it is taken."""
-        planned = lookup_join(self.keyed_documents.select("row", "origin", "key"), self.sources, "origin")
-        return planned.select("row", F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))).select("row.*")
+        planned = _with_copies(self.keyed_documents.select("row", "origin", "key"), self.sources)
+        return planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")

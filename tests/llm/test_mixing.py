@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clipgauge.llm.mixing import Mix, prose_weight
 from clipgauge.llm.queries import production_mix
+from clipgauge.sources.reuse import materialise
 from tests.helpers import assert_rows, make, rows_of
 from tests.llm.corpus import make_documents, odd_rows, prose, with_clashing_columns, words_of
 
@@ -49,6 +50,19 @@ def test_sources_meet_their_targets_with_complete_epochs_and_then_the_lowest_key
     assert_rows(production_mix(make_documents(spark, rows[::-1]).repartition(7)).report(), report.values())
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_flood_of_repeated_rows_is_divided_at_the_target(spark):
+    rows = [(None, "one row repeated")] * 1_800 + [(key, f"another text {key}") for key in range(200)]
+    documents = with_clashing_columns(make_documents(spark, rows)).withColumn("note", F.monotonically_increasing_id())
+    documents, weights = materialise(documents), make(spark, WEIGHTS, [("web", 1.0)])
+    mix, rerun = (Mix.plan(table, weights, budget_share=1.5) for table in (documents, documents.repartition(7)))
+
+    assert rows_of(mix.report().agg(F.count("*"), F.sum("taken"), F.max("copies"))) == [(2_000, 9_000, 2)]
+    notes = rows_of(mix.documents().select("note"))
+    assert len(notes) == 3_000
+    assert_rows(rerun.documents().select("note"), notes)
+
+
 def test_better_documents_are_likelier_to_be_chosen(spark):
     documents, weights = make_documents(spark, ["word"] * 4_000), make(spark, WEIGHTS, [("web", 1.0)])
     quality = F.get(F.array(*map(F.lit, (3.0, 1.0, None, float("nan")))), (F.col("doc_id") % 4).cast("int"))
