@@ -233,19 +233,23 @@ def _sum_passages(resident: ResidentEntries, unknown: dict[str, float], block: T
 
 
 def _add_pending(texts: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Complete the sums of the ``passages``. Rows are numbered as they are saved, so retries see the same numbers."""
-    numbered = materialise(texts.withColumn("text_no", F.monotonically_increasing_id()))
-    passages = numbered.select("text_no", "carried", F.posexplode("passages").alias("passage_no", "passage"))
-    place, sums = ("text_no", "passage_no"), ("words", *CLASSES)
-    found = salted_join(passages.select(*place, F.explode("passage.pending").alias("key")), corrections, "key")
-    carried = F.first("carried", ignorenulls=True).alias("carried")
+    """Complete the sums of the ``passages``. Rows are numbered as they are saved, so retries see the same numbers.
+
+    Lookups far outnumber passages, so each carries only its passage's number, on the way there and back.
+    """
+    numbered = texts.withColumn("text_no", F.monotonically_increasing_id())
+    passages = numbered.select("text_no", "carried", F.inline("passages"))
+    passages = materialise(passages.withColumn("passage_no", F.monotonically_increasing_id()))
+    found = (
+        salted_join(passages.select("passage_no", F.explode("pending").alias("key")), corrections, "key")
+        .groupBy("passage_no")
+        .agg(*(F.sum(name).alias(f"found_{name}") for name in CLASSES))
+    )
+    sums = ((F.col(name) + F.coalesce(f"found_{name}", F.lit(0.0))).alias(name) for name in CLASSES)
     return (
-        passages.select(*place, "carried", "passage.*")
-        .unionByName(found, allowMissingColumns=True)
-        .groupBy(*place)
-        .agg(carried, *(F.sum(name).alias(name) for name in sums))
+        passages.join(found, "passage_no", "left")
         .groupBy("text_no")
-        .agg(carried, F.collect_list(F.struct(*sums)).alias("passages"))
+        .agg(F.first("carried").alias("carried"), F.collect_list(F.struct("words", *sums)).alias("passages"))
     )
 
 
