@@ -11,10 +11,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from clipgauge.llm import queries
+from clipgauge.llm.definitions import ARCHIVED_PAGES_SQL, TOP_INNER_PRODUCTS_SQL
 from clipgauge.llm.secret_scan import BASE_RULES
 from clipgauge.sources.reuse import materialise
 from clipgauge.sources.tables import table_path
-from tests.helpers import assert_rows, make, rows_of
+from tests.helpers import assert_rows, connect, make, rows_of
 from tests.llm.corpus import graded_texts, make_documents, odd_rows, with_clashing_columns
 from tests.llm.test_mixing import plain_targets
 from tests.llm.test_packing import plain_ids
@@ -129,6 +130,22 @@ def test_archived_pages_read_back(answer, data_dir):
     assert_rows(answer(queries.archive_pages), expected)
 
 
+@pytest.mark.parametrize(
+    "query, table, statement",
+    [
+        (queries.search_embeddings, "embeddings", TOP_INNER_PRODUCTS_SQL),
+        (queries.archive_pages, "pages", ARCHIVED_PAGES_SQL),
+    ],
+    ids=["search", "archive"],
+)
+def test_results_equal_their_sql_definition(answer, data_dir, query, table, statement):
+    connection = connect(data_dir)
+    connection.read_parquet(table_path(data_dir, table)).create_view(table)
+    actual, expected = answer(query), connection.sql(statement).to_arrow_table()
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert_rows(actual, rows_of(expected))
+
+
 def test_the_pipeline_packs_no_rejected_document_and_no_copy(answer, documents):
     packed = documents[documents.doc_id.isin(answer(corpus_pipeline.run)["doc_id"].to_numpy())]
     kept = answer(queries.apply_quality_rules).to_pandas().query("kept")
