@@ -1,5 +1,7 @@
 """Cleaning once for several consumers, and carrying on from the clean rows after a stop."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,24 +9,35 @@ from clipgauge.operators.enrichment import has_audience
 from clipgauge.operators.parallel import rebalance
 from clipgauge.plans.quality import has_bad_title
 from clipgauge.plans.readings import load_readings
-from clipgauge.sources.folders import join_path, scratch_folder, size_in_bytes
+from clipgauge.sources.folders import join_path, scratch_folder
 from clipgauge.sources.reuse import resume_or_build
-from clipgauge.sources.tables import table_path
 
 DEFAULT_PARTITIONS = 8
-_MAX_PARTITION_BYTES = 256 * 2**20
+_MAX_PARTITION_BYTES = 128 * 2**20
+_FIELD_BYTES = 8
+
+
+def _default_partitions(readings: DataFrame) -> int:
+    """Eight partitions, or as many more as keep each from being oversized. It costs one scan of the text columns.
+
+    File sizes cannot tell: Parquet stores a repeated text once, but a task receives it with every row.
+    """
+    texts = [name for name, data_type in readings.dtypes if data_type == "string"]
+    fixed_bytes = F.lit(_FIELD_BYTES * len(readings.columns)).cast("bigint")
+    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed_bytes)
+    total_bytes = readings.agg(F.sum(row_bytes)).first()[0] or 0
+    return max(DEFAULT_PARTITIONS, math.ceil(total_bytes / _MAX_PARTITION_BYTES))
 
 
 def checkpointed_readings(spark: SparkSession, data_dir: str, folder: str, partitions: int | None = None) -> DataFrame:
     """The clean readings as saved in ``folder``. The source is read only if no run has finished saving them.
 
-    They are spread evenly over ``partitions``: by default eight, or more where eight would be oversized.
+    They are spread evenly over ``partitions``: by default eight, or one per 128 MiB of decoded rows if that is more.
     """
 
     def build() -> DataFrame:
         readings = load_readings(spark, data_dir)
-        needed = size_in_bytes(spark, table_path(data_dir, "video_stats")) // _MAX_PARTITION_BYTES
-        return rebalance(readings, partitions or max(DEFAULT_PARTITIONS, needed))
+        return rebalance(readings, partitions or _default_partitions(readings))
 
     return resume_or_build(spark, join_path(folder, "clean_readings"), build)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipgauge.definitions import sql_definition
-from clipgauge.jobs import purge
+from clipgauge.jobs import clean_checkpoint, purge
 from clipgauge.jobs.clean_checkpoint import checkpointed_readings, run_checkpoint_and_resume
 from clipgauge.jobs.daily_stats import DailyStats
 from clipgauge.jobs.purge import MonthlySnapshot, monthly_rows, removed_videos
@@ -19,8 +19,10 @@ from clipgauge.sources import stored_table
 from clipgauge.sources.folders import child_names, shared_folder
 from clipgauge.sources.reuse import checkpoint
 from clipgauge.sources.stored_table import StoredTable
+from clipgauge.sources.tables import SCHEMAS, table_path
 from tests.helpers import (
     Stopped,
+    arrow_table,
     assert_matches_definition,
     assert_rows,
     connect,
@@ -72,6 +74,29 @@ def test_a_checkpoint_is_even_complete_and_used_without_its_source(spark, awkwar
     assert_matches_definition(resumed, "checkpoint_and_resume", awkward_dir)
 
 
+def test_checkpoint_partitions_stay_small_however_well_the_source_compresses(spark, tmp_path, monkeypatch):
+    limit = 64 * 2**10
+    monkeypatch.setattr(clean_checkpoint, "_MAX_PARTITION_BYTES", limit)
+    rows = [{"video_id": f"v{number % 10}", "description": "語" * 400} for number in range(1000)]
+    source = Path(table_path(tmp_path, "video_stats"))
+    pq.write_table(arrow_table(SCHEMAS["video_stats"], rows), source)
+    assert source.stat().st_size < limit
+
+    saved = checkpointed_readings(spark, tmp_path, tmp_path / "default")
+    assert_rows(saved.select("video_id", "description"), [row.values() for row in rows])
+    sizes = [pq.read_table(path).nbytes for path in data_files(tmp_path / "default")]
+    assert limit / 2 < min(sizes) and max(sizes) <= limit
+
+    checkpointed_readings(spark, tmp_path, tmp_path / "chosen", partitions=3)
+    assert len(data_files(tmp_path / "chosen")) == 3
+
+
+def test_a_source_without_rows_is_checkpointed_and_resumed(spark, tmp_path):
+    pq.write_table(arrow_table(SCHEMAS["video_stats"], []), table_path(tmp_path, "video_stats"))
+    for source in (tmp_path, tmp_path / "no such source"):
+        assert_rows(run_checkpoint_and_resume(spark, source, tmp_path / "saved"), [])
+
+
 def test_a_checkpoint_that_no_table_needs_is_released(spark):
     def saved() -> set[str]:
         return set(child_names(spark, spark.sparkContext.getCheckpointDir()))
